@@ -1,0 +1,108 @@
+"""What the order load and the sales reports read: accepted lines with their header's columns.
+
+Every function works within each drop and never mixes drops.
+"""
+
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.model.dimensions import DIM_ORDER
+from starloom.model.rules import HEADER_RULES, LINE_RULES
+from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
+from starloom.operators.dedupe import latest_per_key
+from starloom.operators.drops import drop_of, latest_day
+from starloom.operators.rules import (
+    REASON,
+    Screened,
+    passes_all,
+    primary_key,
+    split_rejects,
+    tag_rejects,
+    tag_superseded,
+)
+from starloom.operators.skew import salted_join
+from starloom.plans.warehouse import as_rejects
+from starloom.sources.scratch import materialize
+from starloom.sources.tables import read_table
+
+LINE_KEY = ("data_date", "order_detail_code")
+ORDER_KEY = ("data_date", "order_number")
+BRANCH_KEY = ("data_date", "branch_code")
+NO_ACCEPTED_HEADER = "NO ACCEPTED HEADER"
+
+
+class OrderTables(NamedTuple):
+    """The raw tables that make up an order."""
+
+    lines: DataFrame
+    headers: DataFrame
+    warehouses: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "OrderTables":
+        """All drops in a folder of tables."""
+        return cls(*(read_table(spark, folder, t) for t in (ORDER_DETAILS, ORDER_HEADER, WAREHOUSE)))
+
+    def on(self, day: date | None) -> "OrderTables":
+        """The drops of one day."""
+        return OrderTables(*(drop_of(rows, day) for rows in self))
+
+    def latest(self) -> "OrderTables":
+        """The drops of the last day that has lines."""
+        return self.on(latest_day(self.lines))
+
+
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """Each line's last valid row."""
+    return latest_per_key(lines.where(passes_all(LINE_RULES)), LINE_KEY, ["row_id"])
+
+
+def valid_headers(headers: DataFrame) -> DataFrame:
+    """The headers that pass their rules, repeats included, with order_date as a date."""
+    valid = headers.where(passes_all(HEADER_RULES))
+    return valid.withColumn("order_date", F.expr("try_cast(order_date AS date)"))
+
+
+def accepted_headers(headers: DataFrame) -> DataFrame:
+    """Each order's last valid header."""
+    return latest_per_key(valid_headers(headers), ORDER_KEY, ["row_id"]).drop("row_id")
+
+
+def order_source(tables: OrderTables) -> DataFrame:
+    """Per drop, the accepted lines that have an accepted header, as the dimension's attributes."""
+    lines = accepted_lines(tables.lines)
+    joined = salted_join(lines, _located_headers(tables), ORDER_KEY, probe=tables.lines)
+    return joined.selectExpr("data_date", *DIM_ORDER.attribute_names)
+
+
+def screen_orders(tables: OrderTables, scratch: str) -> Screened:
+    """`order_source`, and every row of the three tables that was left out, with the reason.
+
+    The lines are judged once and stored in `scratch`, from where both sides are read.
+    """
+    lines = tag_superseded(tag_rejects(tables.lines, LINE_RULES), LINE_KEY)
+    joined = salted_join(lines, _located_headers(tables), ORDER_KEY, "left", probe=tables.lines)
+    reason = f"coalesce({REASON}, IF(order_date IS NULL, '{NO_ACCEPTED_HEADER}', NULL))"
+    judged = materialize(joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines")
+    headers = tag_superseded(tag_rejects(tables.headers, HEADER_RULES), ORDER_KEY)
+    branches = tag_rejects(tables.warehouses, [primary_key("branch_code")])
+    rejected = (
+        as_rejects(judged, ORDER_DETAILS)
+        .unionByName(as_rejects(headers, ORDER_HEADER))
+        .unionByName(as_rejects(tag_superseded(branches, BRANCH_KEY), WAREHOUSE))
+    )
+    return Screened(split_rejects(judged).accepted, rejected)
+
+
+def _located_headers(tables: OrderTables) -> DataFrame:
+    """Accepted headers with their branch's warehouse, joined before they multiply into lines."""
+    branches = latest_per_key(tables.warehouses, BRANCH_KEY, ["row_id"]).selectExpr(
+        *BRANCH_KEY, "warehouse_branch_code", "country_code", "city AS warehouse_city"
+    )
+    headers = accepted_headers(tables.headers).selectExpr(
+        *ORDER_KEY, "branch_code", "order_date", "order_close_date"
+    )
+    return salted_join(headers, branches, BRANCH_KEY, "left", probe=tables.headers)
