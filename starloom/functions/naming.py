@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
+STAMP_FORMAT = "%Y%m%d%H%M%S"
 STAMP_SUFFIX = r"r'_([0-9]{14})\z'"
 
 
 def extract_name(table_name: str, run_time: datetime) -> str:
     """The name of a table's extract, such as PRODUCT_20250308090000.csv. Not a SQL expression."""
-    return f"{table_name}_{run_time:%Y%m%d%H%M%S}.csv"
+    return f"{table_name}_{run_time:{STAMP_FORMAT}}.csv"
 
 
 def stem(file_name: str) -> str:
@@ -30,9 +31,16 @@ def before_last_underscore(file_name: str) -> str:
     return rf"regexp_replace({file_name}, r'_[^_]*\z', '')"
 
 
-def landed_name(file_name: str, moment: str) -> str:
-    """The name that a delivered file gets in the raw layer: its stem and the landing time."""
-    return f"concat({stem(file_name)}, '_', translate({_clock(moment)}, '-: ', ''), '.csv')"
+def landed_name(file_name: str, moment: str, piece: str = "0") -> str:
+    """A delivered file's name in the raw layer: its stem, the landing time, and any piece number."""
+    stamp = f"translate({_clock(moment)}, '-: ', '')"
+    suffix = f"IF({piece} = 0, '.csv', format_string('.%06d.csv', {piece}))"
+    return f"concat({stem(file_name)}, '_', {stamp}, {suffix})"
+
+
+def piece_of(file_name: str) -> str:
+    """The piece number in a landed name."""
+    return f"coalesce(try_cast(split_part({file_name}, '.', 2) AS bigint), 0)"
 
 
 def lineage_time(moment: str) -> str:

@@ -7,7 +7,6 @@ from starloom.operators.conform import Field
 from starloom.sources.tables import Table
 
 MONEY = "decimal(18,2)"
-BY_DROP = ("data_date",)
 
 ORDER_HEADER = Table(
     name="order_header",
@@ -24,7 +23,6 @@ ORDER_HEADER = Table(
         "order_close_date": "date",
         "data_date": "date",
     },
-    partition_by=BY_DROP,
     converted={"order_date": "date"},
 )
 PRODUCT = Table(
@@ -43,7 +41,6 @@ PRODUCT = Table(
         "discontinued_date": "date",
         "data_date": "date",
     },
-    partition_by=BY_DROP,
 )
 ORDER_DETAILS = Table(
     name="order_details",
@@ -61,7 +58,6 @@ ORDER_DETAILS = Table(
         "unit_sale_price": MONEY,
         "data_date": "date",
     },
-    partition_by=BY_DROP,
 )
 RETURNED_ITEM = Table(
     name="returned_item",
@@ -75,7 +71,6 @@ RETURNED_ITEM = Table(
         "return_quantity": "int",
         "data_date": "date",
     },
-    partition_by=BY_DROP,
 )
 INVENTORY_LEVELS = Table(
     name="inventory_levels",
@@ -92,7 +87,6 @@ INVENTORY_LEVELS = Table(
         "closing_units": "int",
         "data_date": "date",
     },
-    partition_by=BY_DROP,
 )
 BRANCH = Table(
     name="branch_office",
@@ -141,7 +135,6 @@ RETAILER = Table(
         "retailer_contact_code": "bigint",
         "data_date": "date",
     },
-    partition_by=BY_DROP,
 )
 PRODUCT_NAME = Table(
     name="product_name_lookup",
@@ -154,7 +147,6 @@ PRODUCT_NAME = Table(
         "product_description": "string",
         "data_date": "date",
     },
-    partition_by=BY_DROP,
 )
 CODE_LOOKUP = Table(
     name="code_lookup",
@@ -185,6 +177,13 @@ LINKS = [
     (ORDER_HEADER, WAREHOUSE),
 ]
 
+# The code lists that arrive as files of their own, and their headers for code_lookup's columns.
+CODE_LIST_HEADERS = {
+    "COUNTRY": {"lookup_code": "country_code", "lookup_text": "country_name"},
+    "ORDER_METHOD": {"lookup_code": "order_method_code", "lookup_text": "order_method_en"},
+    "RETURN_REASON": {"lookup_code": "return_reason_code", "lookup_text": "reason_description_en"},
+}
+
 # Delivered files kept as a table, one row per file.
 LANDING_FILES = Table(
     name="landing_files",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.parsing import parse_as
 from starloom.functions.sql import array_of, exprs, listed, literal
 
+# All repeats are possessive, so no field is too long for the regex engine's stack.
 QUOTED_WITH_BACKSLASHES = r'"(?:[^"\\]++|\\.)*+"'
 QUOTED_WITH_DOUBLING = r'"(?:[^"]++|"")*+"'
 INFERABLE_TYPES = ("bigint", "double", "date")
@@ -113,17 +114,26 @@ def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
+def with_record_pattern(files: DataFrame) -> DataFrame:
+    """Add record_pattern, a regular expression for one whole record and its line break."""
+    field = _field_pattern(opening='(?s:%1$s|(?!"))')
+    record = rf"format_string(r'%1$s(?:%2$s%1$s)*+\r?\n', {field}, {_regex_for('delimiter')})"
+    return files.selectExpr("*", f"{record} AS record_pattern")
+
+
+def _field_pattern(opening: str) -> str:
+    """An `opening` around the quoted part, then all up to a delimiter or line end."""
+    styles = f"{literal(QUOTED_WITH_DOUBLING)}, {literal(QUOTED_WITH_BACKSLASHES)}"
+    template = literal(opening + r"(?:[^%3$s\r\n]++|(?!%2$s|\r\n)[%3$s\r])*+")
+    delimiter, its_start = _regex_for("delimiter"), _regex_for("left(delimiter, 1)")
+    return f"""format_string({template}, IF(escape = '"', {styles}), {delimiter}, {its_start})"""
+
+
 def _split(files: DataFrame) -> DataFrame:
     """Add `header` (its names), `_head` and `_body` (the records' texts) and `_field` (a regex)."""
-    delimiter, its_start = _regex_for("delimiter"), _regex_for("left(delimiter, 1)")
-    quoted = (
-        f"""IF(escape = '"', {literal(QUOTED_WITH_DOUBLING)}, {literal(QUOTED_WITH_BACKSLASHES)})"""
-    )
-    # An optional quoted part, then all up to a delimiter or line end. Nothing ever backtracks.
-    template = literal(r"(?s:%1$s)?+(?:[^%3$s\r\n]++|(?!%2$s|\r\n)[%3$s\r])*+")
-    field = f"format_string({template}, {quoted}, {delimiter}, {its_start})"
+    field, delimiter = _field_pattern(opening="(?s:%1$s)?+"), _regex_for("delimiter")
     record = rf"format_string(r'(?!\r?\n|\z)%1$s(?:%2$s%1$s)*+', {field}, {delimiter})"
-    texts = rf"regexp_extract_all(trim(LEADING '﻿' FROM file_text), {record}, 0)"
+    texts = rf"regexp_extract_all(trim(LEADING '\uFEFF' FROM file_text), {record}, 0)"
     # Exploding a one-element array computes a value once and keeps later steps from inlining it.
     cut = files.selectExpr(
         "* EXCEPT (file_text)",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import exprs, listed, literal
 from starloom.operators.dedupe import latest_per_key
-from starloom.operators.dimension import ACTIVE, Dimension, Role
+from starloom.operators.dimension import ACTIVE, Dimension
 from starloom.operators.sequence import with_neighbours
 from starloom.operators.skew import salted_join
 
@@ -52,19 +52,37 @@ def join_version_in_force(
 ) -> DataFrame:
     """Add `columns` from the version in force on each event's `day`; null if there is none.
 
-    Versions meet only the distinct days of their key, never its events, so the work for a version
-    is bounded by the calendar however many events and versions share a key.
+    Where versions overlap, the one begun last wins. A key's events and versions are never paired
+    up. Instead, each period is covered with aligned blocks of 1, 2, 4, ... days, every block keeps
+    its best version, and a day asks the one block of each size that holds it.
     """
-    days = events.select(*keys, day).distinct()
-    candidates = salted_join(versions, days.withColumnRenamed(day, "_day"), keys)
-    choice = f"max_by(struct({listed(columns)}), struct({listed(_timeline(dimension))}))"
-    in_force = (
-        candidates.where(valid_on("_day"))
-        .groupBy(*keys, F.expr(f"_day AS {day}"))
-        .agg(F.expr(f"{choice} AS _version"))
+    dated = events.selectExpr("*", f"unix_date({day}) AS _day")
+    # The calendar bounds a key's set of days.
+    spans = dated.where("_day IS NOT NULL").groupBy(*keys).agg(
+        *exprs("min(_day) AS _first", "max(_day) + 1 AS _stop", "collect_set(_day) AS _days")
     )
-    joined = salted_join(events, in_force, [*keys, day], "left")
-    return joined.selectExpr(*events.columns, "_version.*")
+    periods = salted_join(versions.where(f"{BEGIN} IS NOT NULL"), spans, keys).selectExpr(
+        *keys,
+        f"struct({listed(_timeline(dimension))}, struct({listed(columns)}) AS wanted) AS _version",
+        f"greatest(unix_date({BEGIN}), _first) AS _first",
+        f"least(unix_date({END}), _stop) AS _stop",
+    )
+    sizes = "explode(sequence(0, int(ceil(log2(_stop - _first))))) AS _size"
+    low, high = "-shiftright(-_first, _size)", "shiftright(_stop, _size) - 1"
+    block, best = [*keys, "_size", "_block"], F.expr("max(_version) AS _version")
+    covers = (
+        periods.where("_first < _stop")
+        .groupBy(*keys, "_first", "_stop")
+        .agg(best)
+        .selectExpr("*", sizes)
+        .where(f"{low} <= {high}")
+        .selectExpr("*", f"explode(array_distinct(array({low}, {high}))) AS _block")
+    )
+    days = spans.selectExpr(*keys, "_first", "_stop", "explode(_days) AS _day")
+    asked = days.selectExpr("*", sizes).selectExpr("*", "shiftright(_day, _size) AS _block")
+    in_force = asked.join(covers.groupBy(block).agg(best), block).groupBy(*keys, "_day").agg(best)
+    joined = salted_join(dated, in_force, [*keys, "_day"], "left")
+    return joined.selectExpr(*events.columns, "_version.wanted.*")
 
 
 def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
@@ -121,20 +139,16 @@ def repair(versions: DataFrame, dimension: Dimension) -> DataFrame:
 
     Versions without a begin cannot be placed and stay as they are. A second repair changes nothing.
     """
-    keys = dimension.keys
     placed = versions.where(f"{BEGIN} IS NOT NULL")
-    linked = with_neighbours(placed, keys, _timeline(dimension), [BEGIN])
-    first_loads = placed.groupBy(keys).agg(F.expr("min(data_date) AS _first_loaded"))
+    linked = with_neighbours(placed, dimension.keys, _timeline(dimension), [BEGIN], "data_date")
     end = f"coalesce(next.{BEGIN}, {END})"
     fixes = {
-        "data_date": "_first_loaded",
+        "data_date": "least",
         END: end,
         "version_num": "int(position)",
         "change_info": f"IF({end} IS NULL, 'I', 'U')",
     }
-    repaired = salted_join(linked, first_loads, keys, probe=placed).selectExpr(
-        *(f"{fixes.get(name, name)} AS {name}" for name in versions.columns)
-    )
+    repaired = linked.selectExpr(*(f"{fixes.get(c, c)} AS {c}" for c in versions.columns))
     return repaired.unionByName(versions.where(f"{BEGIN} IS NULL"))
 
 
@@ -170,7 +184,7 @@ def change_log(versions: DataFrame, dimension: Dimension) -> DataFrame:
         f"""IF({differs}, named_struct('column_name', '{name}',
                                        'old_value', string(previous.{name}),
                                        'new_value', string({name})), NULL)"""
-        for name, differs in dimension.changes("previous", Role.TRACKED).items()
+        for name, differs in dimension.changes("previous").items()
     )
     later = linked.where("previous IS NOT NULL")
     entries = later.selectExpr("*", f"explode(array({changes})) AS _change")

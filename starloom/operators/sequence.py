@@ -40,45 +40,52 @@ def with_neighbours(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
+    least_of: str = "0",
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's `position` within its key, from 1, and its `previous` and `next` row.
 
     The neighbours are structs of the `carry` columns, null at the ends. `order` is ascending with
-    nulls first and must be unique within a key. `probe` is as for `salted_join`.
+    nulls first and must be unique within a key. A further column, `least`, is the key's minimum of
+    `least_of`. `probe` is as for `salted_join`.
     """
+    carried = f"struct({listed(carry)})"
     is_hot = hot_key_condition(rows if probe is None else probe, keys)
     if is_hot is None:
-        return _neighbours_by_window(rows, keys, order, carry)
-    ordinary = _neighbours_by_window(rows.where(f"NOT ({is_hot})"), keys, order, carry)
-    return ordinary.unionByName(_neighbours_by_block(rows.where(is_hot), keys, order, carry))
+        return _by_window(rows, keys, order, carried, least_of)
+    ordinary = _by_window(rows.where(f"NOT ({is_hot})"), keys, order, carried, least_of)
+    return ordinary.unionByName(_by_block(rows.where(is_hot), keys, order, carried, least_of))
 
 
-def _neighbours_by_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+def _by_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: str, least_of: str
 ) -> DataFrame:
-    window = f"OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)})"
+    window = f"PARTITION BY {listed(keys)} ORDER BY {listed(order)}"
+    all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return rows.selectExpr(
         "*",
-        f"CAST(row_number() {window} AS bigint) AS position",
-        f"lag(struct({listed(carry)})) {window} AS previous",
-        f"lead(struct({listed(carry)})) {window} AS next",
+        f"bigint(row_number() OVER ({window})) AS position",
+        f"lag({carried}) OVER ({window}) AS previous",
+        f"lead({carried}) OVER ({window}) AS next",
+        f"min({least_of}) OVER ({window} {all_rows}) AS least",
     )
 
 
-def _neighbours_by_block(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+def _by_block(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: str, least_of: str
 ) -> DataFrame:
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    block_count, block = shuffle_partitions(rows.sparkSession), ["_key", "_block"]
     blocks = materialize(
-        ranged.selectExpr("*", f"struct({listed(keys)}) AS _key", "spark_partition_id() AS _block")
+        rows.repartitionByRange(block_count, *keys, *order).selectExpr(
+            "*", f"struct({listed(keys)}) AS _key", "spark_partition_id() AS _block"
+        )
     )
-    block = ["_key", "_block"]
     ends = blocks.groupBy(block).agg(
         *exprs(
             "count(*) AS size",
-            f"min_by(struct({listed(carry)}), struct({listed(order)})) AS head",
-            f"max_by(struct({listed(carry)}), struct({listed(order)})) AS tail",
+            f"min_by({carried}, struct({listed(order)})) AS head",
+            f"max_by({carried}, struct({listed(order)})) AS tail",
+            f"min({least_of}) AS least",
         )
     )
     window = "OVER (PARTITION BY _key ORDER BY _block)"
@@ -87,12 +94,15 @@ def _neighbours_by_block(
         f"sum(size) {window} - size AS _rows_before",
         f"lag(tail) {window} AS _before",
         f"lead(head) {window} AS _after",
+        "min(least) OVER (PARTITION BY _key) AS _least",
     )
+    one_per_task = blocks.repartitionById(block_count, "_block")
+    inside = _by_window(one_per_task, block, order, carried, least_of)
     # There are at most as many seams as hot keys and blocks together.
-    joined = _neighbours_by_window(blocks, block, order, carry).join(F.broadcast(seams), block)
-    return joined.selectExpr(
+    return inside.join(F.broadcast(seams), block).selectExpr(
         *rows.columns,
         "_rows_before + position AS position",
         "coalesce(previous, _before) AS previous",
         "coalesce(next, _after) AS next",
+        "_least AS least",
     )

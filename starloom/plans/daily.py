@@ -28,6 +28,7 @@ def run_daily_load(
     warehouse_folder: str,
     load_date: date,
     run_id: str | None = None,
+    rule_set: RuleSet = STANDARD_RULES,
     retry_seconds: float = RETRY_SECONDS,
 ) -> list[dict]:
     """Load one day's products and orders side by side, and return the audit entries.
@@ -40,8 +41,8 @@ def run_daily_load(
     retrying = {"retries": PRODUCT_RETRIES, "retry_seconds": retry_seconds}
     return warehouse.load_independently(
         [
-            partial(load_products, warehouse, staging_folder, run, **retrying),
-            partial(load_orders, warehouse, staging_folder, run),
+            partial(load_products, warehouse, staging_folder, run, rule_set, **retrying),
+            partial(load_orders, warehouse, staging_folder, run, rule_set=rule_set),
         ]
     )
 
@@ -64,7 +65,7 @@ def run_full_day(
     with warehouse.audit.logging_failure(run, "Integration"):
         stage_raw_files(spark, raw_folder, staged, rejected, rule_set, load_date)
     refresh_lookups(spark, staged, warehouse_folder, load_date, run.run_id)
-    run_daily_load(spark, staged, warehouse_folder, load_date, run.run_id)
+    run_daily_load(spark, staged, warehouse_folder, load_date, run.run_id, rule_set)
     with warehouse.audit.logging_failure(run, "MONTHLY_REVENUE"):
         report = monthly_revenue(warehouse.stored(DIM_ORDER).current())
         return VersionedTable(spark, f"{warehouse_folder}/MONTHLY_REVENUE").replace(report)

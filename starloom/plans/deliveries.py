@@ -5,7 +5,7 @@
     control/      control_config.csv
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,6 @@ from starloom.functions.parsing import matches
 from starloom.functions.sql import exprs, literal
 from starloom.operators import delimited
 from starloom.operators.conform import Field, conform
-from starloom.operators.rules import Screened
 from starloom.operators.skew import salted_join
 from starloom.sources.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect
 from starloom.sources.tables import Table
@@ -103,20 +102,20 @@ def extract_columns(table: Table) -> list[str]:
 
 
 def typed_records(
-    files: DataFrame, table: Table, keep: Sequence[str] = ("file_path",)
-) -> Screened:
+    files: DataFrame,
+    table: Table,
+    keep: Sequence[str] = ("file_path",),
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Files of one table as typed rows, whatever the order and number of their columns.
 
-    Accepted rows have record_number and bad_columns, the fields that did not convert. Records that
-    are not as wide as their header are rejected, with their text.
+    `headers` gives the columns that the files name differently. Each row also has its
+    record_number and `record` text, is_well_formed, and the bad_columns that did not convert.
     """
-    columns = extract_columns(table)
-    bound = delimited.bind_by_header(files, columns, keep)
-    fields = [Field(name, table.schema[name]) for name in columns]
-    return Screened(
-        conform(bound.where("is_well_formed"), fields, [*keep, "record_number"]),
-        bound.where("NOT is_well_formed").selectExpr(*keep, "record_number", "record"),
-    )
+    sources = {name: (headers or {}).get(name, name) for name in extract_columns(table)}
+    bound = delimited.bind_by_header(files, list(sources.values()), keep)
+    fields = [Field(name, table.schema[name], source) for name, source in sources.items()]
+    return conform(bound, fields, [*keep, "record_number", "record", "is_well_formed"])
 
 
 def _lookup_files(files: DataFrame) -> DataFrame:

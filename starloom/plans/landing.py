@@ -4,7 +4,8 @@
     <raw>/malformed/<delivered path>/<stem>_<run time>.csv  the others, as they came
 
 The delivered path and the run time are both part of a landed path, so neither files of equal name
-nor later runs overwrite anything. Repeating a run with the same time is harmless.
+nor later runs overwrite anything. Repeating a run with the same time is harmless. A large file
+continues in numbered pieces, <stem>_<run time>.000001.csv and so on.
 """
 
 from datetime import datetime
@@ -12,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions import naming
-from starloom.functions.sql import literal
+from starloom.functions.sql import exprs, literal
 from starloom.operators import delimited
 from starloom.plans import deliveries
 from starloom.sources.csv import BACKSLASH_ESCAPES
@@ -30,29 +31,25 @@ LEDGER_SCHEMA = {"file_path": "string", "landed_rows": "bigint", "malformed_rows
 def land_extracts(
     spark: SparkSession, landing_folder: str, raw_folder: str, run_time: datetime
 ) -> DataFrame:
-    """Land every database extract in the landing folder. Returns the ledger of `land_files`."""
+    """Land every database extract. Returns each file's landed_rows and malformed_rows."""
     listed = list_files(spark, landing_folder, deliveries.EXTRACT_FOLDER)
-    files = deliveries.extracts(read_files(listed, landing_folder))
-    return materialize(land_files(files, raw_folder, DATABASE_SOURCE, literal(run_time)))
+    return _land(deliveries.extracts(listed), landing_folder, raw_folder, DATABASE_SOURCE, run_time)
 
 
 def land_lookups(
     spark: SparkSession, landing_folder: str, raw_folder: str, run_time: datetime
 ) -> DataFrame:
-    """Land the lookup files that the manifest names. Returns the ledger of `land_files`."""
-    listed = list_files(spark, landing_folder, deliveries.LOOKUP_FOLDER)
+    """Land the lookup files that the manifest names. Returns counts like `land_extracts`."""
+    listed = materialize(list_files(spark, landing_folder, deliveries.LOOKUP_FOLDER))
     manifest = read_files(listed.where(f"file_path = '{deliveries.MANIFEST_PATH}'"), landing_folder)
-    files = read_files(deliveries.listed_lookup_files(listed, manifest), landing_folder)
-    return materialize(land_files(files, raw_folder, LOOKUP_SOURCE, literal(run_time)))
+    named = deliveries.listed_lookup_files(listed, manifest)
+    return _land(named, landing_folder, raw_folder, LOOKUP_SOURCE, run_time)
 
 
 def land_files(files: DataFrame, raw_folder: str, source_id: str, moment: str) -> DataFrame:
-    """The ledger of landing `files` at `moment`, a SQL expression. Computing it lands them.
-
-    The ledger has each file's path with its landed_rows and malformed_rows.
-    """
+    """The ledger of landing `files` at `moment`, a SQL expression. Computing it lands them."""
     lineage = {"SOURCE_ID": literal(source_id), "DATA_DATE": naming.lineage_time(moment)}
-    target = f"concat(file_path, '/', {naming.landed_name('file_name', moment)})"
+    target = f"concat(file_path, '/', {naming.landed_name('file_name', moment, 'piece')})"
     rewritten = delimited.to_comma_csv(
         files.selectExpr("*", f"{target} AS target"), lineage, keep=["file_path", "target"]
     )
@@ -64,13 +61,23 @@ def land_files(files: DataFrame, raw_folder: str, source_id: str, moment: str) -
     return write_files(ledger, raw_folder)
 
 
-def landed_files(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The landed files with their dialect, under the file_path and file_name they arrived with."""
-    files = read_files(list_files(spark, raw_folder, LANDED, spread_levels=2), raw_folder)
-    return files.selectExpr(
-        f"regexp_extract(file_path, '(?s)^{LANDED}/(.*)/') AS file_path",
+def list_landed(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The landed files, each with the delivered_path and file_name that it arrived with."""
+    return list_files(spark, raw_folder, LANDED, spread_levels=2).selectExpr(
+        "file_path",
+        f"regexp_extract(file_path, '(?s)^{LANDED}/(.*)/') AS delivered_path",
         "split_part(file_path, '/', -2) AS file_name",
         "file_name AS landed_name",
+    )
+
+
+def read_landed(listed: DataFrame, raw_folder: str) -> DataFrame:
+    """The content of files from `list_landed`, under the file_path that they arrived with."""
+    return read_files(listed, raw_folder).selectExpr(
+        "delivered_path AS file_path",
+        "file_name",
+        f"{naming.stem('landed_name')} || '.csv' AS landed_name",
+        f"{naming.piece_of('landed_name')} AS piece",
         "file_text",
         f"{literal(BACKSLASH_ESCAPES.delimiter)} AS delimiter",
         f"{literal(BACKSLASH_ESCAPES.escape)} AS escape",
@@ -79,10 +86,20 @@ def landed_files(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def landed_records(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Every record in the raw layer: where it came from, its original fields and its lineage."""
+    files = read_landed(list_landed(spark, raw_folder), raw_folder)
     keep = ["file_path", "landed_name"]
-    return delimited.records(landed_files(spark, raw_folder), keep).selectExpr(
+    return delimited.records(files, keep).selectExpr(
         *keep,
         "slice(fields, 1, size(fields) - 2) AS field_values",
         "element_at(fields, -2) AS source_id",
         "element_at(fields, -1) AS data_date",
     )
+
+
+def _land(
+    listed: DataFrame, landing_folder: str, raw_folder: str, source_id: str, run_time: datetime
+) -> DataFrame:
+    pieces = read_files(delimited.with_record_pattern(listed), landing_folder)
+    landed = land_files(pieces, raw_folder, source_id, literal(run_time)).groupBy("file_path")
+    counts = exprs("sum(landed_rows) AS landed_rows", "sum(malformed_rows) AS malformed_rows")
+    return materialize(landed.agg(*counts))

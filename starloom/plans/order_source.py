@@ -3,19 +3,22 @@
 Every function works within each drop and never mixes drops.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.parsing import parse_date
 from starloom.model.dimensions import DIM_ORDER
-from starloom.model.rules import HEADER_RULES, LINE_RULES
+from starloom.model.rules import HEADER_RULES, LINE_RULES, STANDARD_RULES, RuleSet, rules_for
 from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.drops import drop_of, latest_day
 from starloom.operators.rules import (
     REASON,
+    Rule,
     Screened,
     passes_all,
     primary_key,
@@ -60,34 +63,39 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines.where(passes_all(LINE_RULES)), LINE_KEY, ["row_id"])
 
 
-def valid_headers(headers: DataFrame) -> DataFrame:
+def valid_headers(headers: DataFrame, rules: Sequence[Rule] = HEADER_RULES) -> DataFrame:
     """The headers that pass their rules, repeats included, with order_date as a date."""
-    valid = headers.where(passes_all(HEADER_RULES))
-    return valid.withColumn("order_date", F.expr("try_cast(order_date AS date)"))
+    valid = headers.where(passes_all(rules))
+    return valid.withColumn("order_date", F.expr(parse_date("order_date")))
 
 
-def accepted_headers(headers: DataFrame) -> DataFrame:
+def accepted_headers(headers: DataFrame, rules: Sequence[Rule] = HEADER_RULES) -> DataFrame:
     """Each order's last valid header."""
-    return latest_per_key(valid_headers(headers), ORDER_KEY, ["row_id"]).drop("row_id")
+    return latest_per_key(valid_headers(headers, rules), ORDER_KEY, ["row_id"]).drop("row_id")
 
 
 def order_source(tables: OrderTables) -> DataFrame:
     """Per drop, the accepted lines that have an accepted header, as the dimension's attributes."""
-    lines = accepted_lines(tables.lines)
-    joined = salted_join(lines, _located_headers(tables), ORDER_KEY, probe=tables.lines)
+    headers = _located_headers(tables, HEADER_RULES)
+    joined = salted_join(accepted_lines(tables.lines), headers, ORDER_KEY, probe=tables.lines)
     return joined.selectExpr("data_date", *DIM_ORDER.attribute_names)
 
 
-def screen_orders(tables: OrderTables, scratch: str) -> Screened:
+def screen_orders(
+    tables: OrderTables, scratch: str, rule_set: RuleSet = STANDARD_RULES
+) -> Screened:
     """`order_source`, and every row of the three tables that was left out, with the reason.
 
     The lines are judged once and stored in `scratch`, from where both sides are read.
     """
-    lines = tag_superseded(tag_rejects(tables.lines, LINE_RULES), LINE_KEY)
-    joined = salted_join(lines, _located_headers(tables), ORDER_KEY, "left", probe=tables.lines)
-    reason = f"coalesce({REASON}, IF(order_date IS NULL, '{NO_ACCEPTED_HEADER}', NULL))"
+    line_rules = [*DIM_ORDER.source_rules, *rules_for(ORDER_DETAILS, rule_set)]
+    header_rules = rules_for(ORDER_HEADER, rule_set)
+    lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY)
+    located = _located_headers(tables, header_rules).selectExpr("*", "true AS has_header")
+    joined = salted_join(lines, located, ORDER_KEY, "left", probe=tables.lines)
+    reason = f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))"
     judged = materialize(joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines")
-    headers = tag_superseded(tag_rejects(tables.headers, HEADER_RULES), ORDER_KEY)
+    headers = tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY)
     branches = tag_rejects(tables.warehouses, [primary_key("branch_code")])
     rejected = (
         as_rejects(judged, ORDER_DETAILS)
@@ -97,12 +105,12 @@ def screen_orders(tables: OrderTables, scratch: str) -> Screened:
     return Screened(split_rejects(judged).accepted, rejected)
 
 
-def _located_headers(tables: OrderTables) -> DataFrame:
+def _located_headers(tables: OrderTables, rules: Sequence[Rule]) -> DataFrame:
     """Accepted headers with their branch's warehouse, joined before they multiply into lines."""
     branches = latest_per_key(tables.warehouses, BRANCH_KEY, ["row_id"]).selectExpr(
         *BRANCH_KEY, "warehouse_branch_code", "country_code", "city AS warehouse_city"
     )
-    headers = accepted_headers(tables.headers).selectExpr(
+    headers = accepted_headers(tables.headers, rules).selectExpr(
         *ORDER_KEY, "branch_code", "order_date", "order_close_date"
     )
     return salted_join(headers, branches, BRANCH_KEY, "left", probe=tables.headers)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starloom.model.dimensions import DIM_ORDER
+from starloom.model.rules import STANDARD_RULES, RuleSet
 from starloom.operators import history
 from starloom.operators.dimension import Dimension
 from starloom.operators.drops import drop_days
@@ -21,6 +22,7 @@ def load_orders(
     staging_folder: str,
     run: Run,
     dimension: Dimension = DIM_ORDER,
+    rule_set: RuleSet = STANDARD_RULES,
     **options,
 ) -> dict | None:
     """Close changed versions, open new ones and refresh the others from the run day's drop.
@@ -31,7 +33,7 @@ def load_orders(
 
     def screening(scratch: str) -> Screened | None:
         drop = OrderTables.read(warehouse.spark, staging_folder).on(run.load_date)
-        return None if drop.lines.isEmpty() else screen_orders(drop, scratch)
+        return None if drop.lines.isEmpty() else screen_orders(drop, scratch, rule_set)
 
     return warehouse.load(dimension, run, screening, **options)
 

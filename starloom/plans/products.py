@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.model.dimensions import DIM_PRODUCT, DIM_PRODUCT_NAME, PRODUCT_NAME_LOOKUP
-from starloom.model.rules import PRODUCT_RULES
+from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
 from starloom.model.tables import PRODUCT
 from starloom.operators.drops import drop_of
 from starloom.operators.rules import Screened, split_rejects, tag_rejects, tag_superseded
@@ -13,7 +13,13 @@ from starloom.sources.audit import Run
 from starloom.sources.tables import read_table
 
 
-def load_products(warehouse: Warehouse, staging_folder: str, run: Run, **options) -> dict | None:
+def load_products(
+    warehouse: Warehouse,
+    staging_folder: str,
+    run: Run,
+    rule_set: RuleSet = STANDARD_RULES,
+    **options,
+) -> dict | None:
     """Upsert the run day's products, after bringing the name dimension up to that day.
 
     `options` are those of `Warehouse.load`. Returns the audit entry; None if the day has no drop.
@@ -24,14 +30,14 @@ def load_products(warehouse: Warehouse, staging_folder: str, run: Run, **options
         if drop.isEmpty():
             return None
         catch_up_lookup(warehouse, staging_folder, PRODUCT_NAME_LOOKUP, run.load_date, run.run_id)
-        return screen_products(drop, warehouse.stored(DIM_PRODUCT_NAME).read())
+        return screen_products(drop, warehouse.stored(DIM_PRODUCT_NAME).read(), rule_set)
 
     return warehouse.load(DIM_PRODUCT, run, screening, **options)
 
 
-def screen_products(drop: DataFrame, names: DataFrame) -> Screened:
+def screen_products(drop: DataFrame, names: DataFrame, rule_set: RuleSet) -> Screened:
     """Each product's last valid row of a drop with its name, unless that name is too long."""
-    tagged = tag_superseded(tag_rejects(drop, PRODUCT_RULES), DIM_PRODUCT.keys)
+    tagged = tag_superseded(tag_rejects(drop, rules_for(PRODUCT, rule_set)), DIM_PRODUCT.keys)
     winners = split_rejects(tagged).accepted
     named = winners.join(names.select("product_number", "product_name"), "product_number", "left")
     fitted = tag_rejects(named, DIM_PRODUCT.source_rules)

@@ -72,6 +72,7 @@ class StoredDimension:
 
     def adopt(self, path: str) -> None:
         """Start from a dimension kept as plain Parquet. It is read in place and must stay there."""
+        path = Folder(self.table.spark, path).address
         rows = read_parquet(self.table.spark, self.dimension.schema, path)
         notes = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in self._totals.items())).first()
         self.table.publish(Version().next(self._in_one_folder(path), **notes.asDict()))

@@ -8,8 +8,10 @@ from starloom.functions.naming import before_last_underscore
 from starloom.model import tables
 from starloom.operators import delimited
 from starloom.plans import deliveries
+from starloom.plans.assembly import assemble_drop
 from starloom.plans.export import drop_spans, export_staging
 from starloom.plans.extract import export_csv, extract_tables
+from starloom.plans.staging import stage_raw_files
 from starloom.sources.csv import write_csv
 from starloom.sources.jdbc import Database, embedded_database
 from starloom.sources.scratch import scratch_folder
@@ -57,9 +59,10 @@ def control_file_scan(spark: SparkSession, folder: str) -> DataFrame:
 def extract_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """All order-line extracts as one typed table, with each record's number of bad_values."""
     files = deliveries.extracts(_delivered(spark, folder), tables.ORDER_DETAILS)
-    typed, malformed = deliveries.typed_records(files, tables.ORDER_DETAILS)
+    typed = deliveries.typed_records(files, tables.ORDER_DETAILS)
+    malformed = typed.where("NOT is_well_formed").select("file_path", "record_number", "record")
     write_csv(malformed, scratch_folder(spark, "malformed"))
-    return typed.selectExpr(
+    return typed.where("is_well_formed").selectExpr(
         "file_path",
         *deliveries.extract_columns(tables.ORDER_DETAILS),
         "coalesce(array_size(split(bad_columns, ',')), 0) AS bad_values",
@@ -88,5 +91,16 @@ def extract_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.header_drift(files, expected)
 
 
+def delivered_files_staging(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Turn all delivered files into one drop of the raw tables, stage it, and count the outcomes."""
+    delivered = _delivered(spark, folder).selectExpr("*", "0 AS piece")
+    lookups = deliveries.listed_lookup_files(delivered, delivered)
+    output = scratch_folder(spark, "staging")
+    assemble_drop(deliveries.extracts(delivered).unionByName(lookups), f"{output}/raw", run_time)
+    return stage_raw_files(spark, f"{output}/raw", f"{output}/Integration", f"{output}/Rejected")
+
+
 def _delivered(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, tables.LANDING_FILES)

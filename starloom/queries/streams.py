@@ -1,73 +1,92 @@
-"""The streaming jobs, each run until it has taken in all files of its input tables."""
+"""The streaming jobs, each run until it has taken in all files of its input tables.
+
+Given the same `output` folder again, a stream resumes and takes in only the files added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import tables
 from starloom.model.dimensions import DIM_ORDER, RETAILER_LOOKUP
 from starloom.model.rules import LINE_RULES
+from starloom.plans.warehouse import Warehouse
 from starloom.queries.orders import trial_warehouse
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import stream_table
+from starloom.sources.tables import Table, stream_table
 from starloom.streaming.dimensions import LookupUpsert, start_order_loads
 from starloom.streaming.ingest import FileLanding, Quarantine, ReturnFeed
 from starloom.streaming.lines import LineHeaderPairs, LineHistory, MonthlyRevenue
 
+# A backlog is worked off in batches of this many files, which bounds what a stop can lose.
+FILES_PER_BATCH = 10_000
+
 
-def stream_file_landing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_landing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The ledger of landing every delivered extract once."""
-    job = FileLanding(spark, scratch_folder(spark, "stream"), scratch_folder(spark, "raw"))
-    job.run(stream_table(spark, folder, tables.LANDING_FILES))
+    output = _or_scratch(spark, output)
+    job = FileLanding(spark, f"{output}/ledger", raw_folder=output)
+    job.run(_stream(spark, folder, tables.LANDING_FILES))
     return job.ledger()
 
 
-def stream_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def stream_line_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The running counts of accepted and rejected order lines."""
-    job = Quarantine(spark, scratch_folder(spark, "stream"), tables.ORDER_DETAILS, LINE_RULES)
-    job.run(_lines(spark, folder))
+    job = Quarantine(spark, _or_scratch(spark, output), tables.ORDER_DETAILS, LINE_RULES)
+    job.run(_stream(spark, folder, tables.ORDER_DETAILS))
     return job.counts()
 
 
-def stream_return_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+def stream_return_dedupe(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each distinct return record, once."""
-    job = ReturnFeed(spark, scratch_folder(spark, "stream"))
-    job.run(stream_table(spark, folder, tables.RETURNED_ITEM))
+    job = ReturnFeed(spark, _or_scratch(spark, output))
+    job.run(_stream(spark, folder, tables.RETURNED_ITEM))
     return job.records()
 
 
-def stream_retailer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_retailer_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The retailer dimension, kept current from rows in any order."""
-    job = LookupUpsert(spark, scratch_folder(spark, "stream"), RETAILER_LOOKUP)
-    job.run(stream_table(spark, folder, tables.RETAILER))
+    job = LookupUpsert(spark, _or_scratch(spark, output), RETAILER_LOOKUP)
+    job.run(_stream(spark, folder, tables.RETAILER))
     return job.dimension()
 
 
-def stream_order_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The order dimension, with each drop merged as it arrives."""
-    warehouse = trial_warehouse(spark, folder)
-    start_order_loads(_lines(spark, folder), folder, warehouse, availableNow=True).awaitTermination()
+def stream_order_dimension_load(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The order dimension, with each drop merged as it arrives. `output` is a warehouse."""
+    warehouse = Warehouse(spark, output) if output else trial_warehouse(spark, folder)
+    # No limit on a batch, since it could cut a drop in two.
+    lines = stream_table(spark, folder, tables.ORDER_DETAILS)
+    start_order_loads(lines, folder, warehouse, availableNow=True).awaitTermination()
     return warehouse.stored(DIM_ORDER).read()
 
 
-def stream_line_history(spark: SparkSession, folder: str) -> DataFrame:
+def stream_line_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The versions of each line's quantity and prices."""
-    job = LineHistory(spark, scratch_folder(spark, "stream"))
-    job.run(_lines(spark, folder))
+    job = LineHistory(spark, _or_scratch(spark, output))
+    job.run(_stream(spark, folder, tables.ORDER_DETAILS))
     return job.history()
 
 
-def stream_lines_with_headers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines_with_headers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Every pair of a valid line and a valid header of its order and drop."""
-    job = LineHeaderPairs(spark, scratch_folder(spark, "stream"))
-    job.run(job.arrivals(_lines(spark, folder), stream_table(spark, folder, tables.ORDER_HEADER)))
+    job = LineHeaderPairs(spark, _or_scratch(spark, output))
+    lines, headers = (_stream(spark, folder, t) for t in (tables.ORDER_DETAILS, tables.ORDER_HEADER))
+    job.run(job.arrivals(lines, headers))
     return job.pairs()
 
 
-def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Shipped revenue and its growth per month."""
-    job = MonthlyRevenue(spark, scratch_folder(spark, "stream"))
-    job.run(_lines(spark, folder))
+    job = MonthlyRevenue(spark, _or_scratch(spark, output))
+    job.run(_stream(spark, folder, tables.ORDER_DETAILS))
     return job.report()
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, tables.ORDER_DETAILS)
+def _stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return stream_table(spark, folder, table, maxFilesPerTrigger=FILES_PER_BATCH)
+
+
+def _or_scratch(spark: SparkSession, output: str | None) -> str:
+    return output or scratch_folder(spark, "stream")

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from starloom.functions.sql import Schema, ddl
+from starloom.functions.sql import Schema, ddl, listed
 
-UNPARSED = "unparsed_record"
+UNPARSED = "unparsed_text"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def read_csv(
     """Read a file, folder or glob of CSV files with headers.
 
     A header that departs from the schema fails the read, so values are never swapped. So does a
-    record that does not fit the schema, unless `keep_unparsed` asks for its text in one more
+    record that does not fit the schema, unless `keep_unparsed` asks for the text in one more
     column. Without a schema the types are inferred, at the cost of a further scan.
 
     Only text can hold line breaks, so files without text columns are split between tasks.
@@ -63,6 +63,15 @@ def read_csv(
     if schema is None:
         return reader.csv(path, inferSchema=True, mode="FAILFAST")
     if keep_unparsed:
-        widened = ddl({**schema, UNPARSED: "string"})
-        return reader.csv(path, schema=widened, columnNameOfCorruptRecord=UNPARSED)
+        return _read_keeping_unparsed(reader, schema, path)
     return reader.csv(path, schema=ddl(schema), mode="FAILFAST")
+
+
+def _read_keeping_unparsed(reader: DataFrameReader, schema: Schema, path: str) -> DataFrame:
+    # Decimals are cast afterwards, because the CSV source would read '12,50' as 1250.
+    casts = {c: f"try_cast({c} AS {kind})" for c, kind in schema.items() if "decimal" in kind}
+    as_read = {**schema, **dict.fromkeys([*casts, UNPARSED], "string")}
+    unparsed = [UNPARSED, *(f"IF({cast} IS NULL, {c}, NULL)" for c, cast in casts.items())]
+    return reader.csv(path, schema=ddl(as_read), columnNameOfCorruptRecord=UNPARSED).selectExpr(
+        *(f"{casts.get(c, c)} AS {c}" for c in schema), f"coalesce({listed(unparsed)}) AS {UNPARSED}"
+    )

@@ -4,10 +4,12 @@ Spark's file sources list a whole tree in one process, skip empty files and choo
 what they write. A landing area needs the opposite, so tasks list, read and write the files here.
 """
 
+import re
 import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from io import TextIOWrapper
 from itertools import chain
 from os.path import abspath
 from posixpath import dirname
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Ships the task functions below with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCH_BYTES = 16 << 20
+PIECE_SIZE = 4 << 20
 ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_folder boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -48,10 +50,15 @@ def list_files(
     )
 
 
-def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's UTF-8 content as file_text."""
-    schema = f"{files.schema.toDDL()}, file_text string"
-    return _spread(files).mapInArrow(partial(_read_texts, _absolute(root)), schema)
+def read_files(files: DataFrame, root: str, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """Add each listed file's UTF-8 content as file_text, and a `piece` number from 0.
+
+    If `files` has a record_pattern, the regular expression for one whole record, a file of more
+    than `piece_size` characters gives several rows. Each holds the file's header and whole records,
+    so no file has to fit in memory.
+    """
+    schema = f"{files.schema.toDDL()}, piece bigint, file_text string"
+    return _spread(files).mapInArrow(partial(_read_texts, _absolute(root), piece_size), schema)
 
 
 def write_files(rows: DataFrame, root: str) -> DataFrame:
@@ -97,17 +104,32 @@ def _open_folders(root: str, to_the_bottom: bool, batches: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
-def _read_texts(root: str, batches: Batches) -> Batches:
+def _read_texts(root: str, piece_size: int, batches: Batches) -> Batches:
     store, base = fs.FileSystem.from_uri(root)
     for batch in batches:
-        texts, size = [], 0
-        for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
-            texts.append(_content(store, f"{base}/{path}").decode(errors="replace"))
-            size += len(texts[-1])
-            if size >= BATCH_BYTES or done == len(batch):
-                rows = batch.slice(done - len(texts), len(texts))
-                yield rows.append_column("file_text", pa.array(texts, pa.string()))
-                texts, size = [], 0
+        schema = pa.schema([*batch.schema, ("piece", pa.int64()), ("file_text", pa.string())])
+        rows, size = [], 0
+        for file in batch.to_pylist():
+            with store.open_input_stream(f"{base}/{file['file_path']}", compression=None) as stream:
+                text = TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
+                for number, piece in enumerate(_cut(text, file.get("record_pattern"), piece_size)):
+                    rows.append(file | {"piece": number, "file_text": piece})
+                    size += len(piece)
+                    if size >= piece_size:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _cut(text: TextIOWrapper, record_pattern: str | None, piece_size: int) -> Iterator[str]:
+    header, pending = "", text.read(piece_size if record_pattern else -1)
+    while more := text.read(piece_size):
+        if end := re.match(f"(?:{record_pattern})*+", pending).end():
+            yield header + pending[:end]
+            if not header.strip("\r\n"):
+                header = re.match(f"[\r\n]*{record_pattern}", pending)[0]
+        pending = pending[end:] + more
+    yield header + pending
 
 
 def _write_texts(root: str, batches: Batches) -> Batches:

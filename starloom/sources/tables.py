@@ -49,7 +49,9 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: Table, **options: object) -> DataFrame:
     """A table's files as a stream. Options such as maxBytesPerTrigger bound the size of a batch."""
-    files, reader = Folder(spark, folder), spark.readStream.options(**options)
+    # By default Spark would ignore a late file that is dated over a week before the newest.
+    reader = spark.readStream.options(maxFileAge="36500d", **options)
+    files = Folder(spark, folder)
     if files.has(table.label):
         staged = reader.schema(ddl(table.staged_schema)).parquet(f"{folder}/{table.label}")
         return as_declared(staged, table)

@@ -9,6 +9,7 @@ A table has one writer at a time.
 import json
 import uuid
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from starloom.sources.parquet import read_parquet, write_parquet
 from starloom.sources.storage import Folder
 
 ROWS = "rows"
+# A table's own folders are stored relative to it, so that it can be moved or copied.
+HERE = "./"
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,8 @@ class VersionedTable:
 
     def version(self, number: int) -> Version:
         """A version published earlier."""
-        return Version(**json.loads(self._log.read(_file_name(number))))
+        stored = Version(**json.loads(self._log.read(_file_name(number))))
+        return _rebased(stored, HERE, f"{self.path}/")
 
     def read(self, part: str, schema: Schema, version: Version | None = None) -> DataFrame:
         """The rows of one part, by default as last published."""
@@ -84,7 +88,23 @@ class VersionedTable:
 
     def publish(self, version: Version) -> None:
         """Make a version visible. Raises FileExistsError if another writer got there first."""
-        self._log.create(_file_name(version.number), json.dumps(asdict(version), indent=1))
+        stored = _rebased(version, f"{self.path}/", HERE)
+        self._log.create(_file_name(version.number), json.dumps(asdict(stored), indent=1))
+
+    def expired_folders(self, keep: int) -> list[str]:
+        """The table's own folders that only versions older than the last `keep` still name."""
+        numbers = range(1, self.latest().number + 1)
+        named = [set(chain(*self.version(number).parts.values())) for number in numbers]
+        expired = set().union(*named[:-keep]).difference(*named[-keep:])
+        return sorted(folder for folder in expired if folder.startswith(f"{self.path}/"))
+
+
+def _rebased(version: Version, old: str, new: str) -> Version:
+    parts = {
+        part: [new + path.removeprefix(old) if path.startswith(old) else path for path in folders]
+        for part, folders in version.parts.items()
+    }
+    return Version(version.number, parts, version.notes)
 
 
 def _file_name(number: int) -> str:

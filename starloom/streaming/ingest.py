@@ -40,7 +40,8 @@ class FileLanding(StreamJob):
 
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
         """Land the batch's extracts that the ledger does not have."""
-        new = deliveries.extracts(batch).join(self.ledger(base), "file_path", "left_anti")
+        whole_files = deliveries.extracts(batch).selectExpr("*", "0 AS piece")
+        new = whole_files.join(self.ledger(base), "file_path", "left_anti")
         write_parquet(land_files(new, self.raw_folder, DATABASE_SOURCE, "modified_at"), folder)
         return base.next(base.appending(ledger=folder))
 
