@@ -130,6 +130,7 @@ def publish(spark: SparkSession, staged: str, warehouse: str) -> DataFrame:
     versions = Warehouse(spark, warehouse).stored(DIM_ORDER).read()
     returns = latest_drop(read_table(spark, staged, RETURNED_ITEM))
     facts.publish_order_fact(spark, staged, warehouse)
+    facts.publish_sales_fact(spark, staged, warehouse)
     facts.publish_returns_fact(returns, versions, warehouse)
     return dashboard.refresh_dashboard(spark, staged, versions, warehouse)
 
@@ -159,7 +160,9 @@ def stream(spark: SparkSession, name: str, source: str, output: str) -> DataFram
     return _named(stream_queries(), name)(spark, source, output)
 
 
-def query(spark: SparkSession, name: str, source: str, output: str | None = None) -> DataFrame | None:
+def query(
+    spark: SparkSession, name: str, source: str, output: str | None = None
+) -> DataFrame | None:
     """Run a named query on a folder of tables, and show its result or write it as Parquet."""
     result = _named(all_queries(), name)(spark, source)
     if output is None:

@@ -32,7 +32,7 @@ def before_last_underscore(file_name: str) -> str:
 
 
 def landed_name(file_name: str, moment: str, piece: str = "0") -> str:
-    """A delivered file's name in the raw layer: its stem, the landing time, and any piece number."""
+    """A delivered file's name in the raw layer: its stem, landing time and any piece number."""
     stamp = f"translate({_clock(moment)}, '-: ', '')"
     suffix = f"IF({piece} = 0, '.csv', format_string('.%06d.csv', {piece}))"
     return f"concat({stem(file_name)}, '_', {stamp}, {suffix})"

@@ -74,11 +74,9 @@ def to_comma_csv(
 
 
 def infer_types(files: DataFrame, by: str) -> DataFrame:
-    """Per `by` group and header name, the number of filled values and the first type they all fit."""
+    """Per `by` group and header name, the filled values and the first type that fits them all."""
     # The header takes part as a record without values, so that unfilled columns are reported too.
-    with_header = _split(files).selectExpr(
-        by, "header", "delimiter", "escape", "_field", "explode(array_prepend(_body, NULL)) AS record"
-    )
+    with_header = _split(files).selectExpr("*", "explode(array_prepend(_body, NULL)) AS record")
     parsed = with_header.selectExpr(by, "header", f"explode(array({_fields('record')})) AS fields")
     cells = parsed.where("fields IS NULL OR size(fields) = size(header)").selectExpr(
         by, "inline(arrays_zip(header, coalesce(fields, array()))) AS (column_name, value)"
@@ -174,8 +172,8 @@ def _fields(record: str) -> str:
 
 
 def _csv_line(values: str) -> str:
-    escaped = rf"""transform({values}, value -> replace(replace(value, '\\', '\\\\'), '"', '\\"'))"""
-    return f"""concat('"', array_join({escaped}, '","'), '"')"""
+    escaped = r"""replace(replace(value, '\\', '\\\\'), '"', '\\"')"""
+    return f"""concat('"', array_join(transform({values}, value -> {escaped}), '","'), '"')"""
 
 
 def _regex_for(text: str) -> str:

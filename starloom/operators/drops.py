@@ -5,13 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.sql import exprs, literal
+from starloom.functions.sql import exprs, listed, literal
 
 COPIES_PER_TASK = 100_000
 
 
 def drop_days(*tables: DataFrame) -> list[date]:
-    """The days on which any of the tables has a drop, ascending. The calendar bounds their number."""
+    """The days on which any of the tables has a drop, ascending. The calendar bounds them."""
     days = reduce(DataFrame.union, (rows.selectExpr("data_date") for rows in tables))
     return sorted(day for (day,) in days.distinct().collect() if day)
 
@@ -21,9 +21,9 @@ def latest_day(rows: DataFrame) -> date | None:
     return rows.selectExpr("max(data_date)").first()[0]
 
 
-def drop_of(rows: DataFrame, day: date | None) -> DataFrame:
-    """One day's rows. The day is a literal, so the scan skips the other days' files."""
-    return rows.where(f"data_date = {literal(day)}")
+def drop_of(rows: DataFrame, *days: date | None) -> DataFrame:
+    """The rows of one or more days. These are literals, so the scan skips other days' files."""
+    return rows.where(f"data_date IN ({listed(map(literal, days))})")
 
 
 def latest_drop(rows: DataFrame) -> DataFrame:

@@ -91,9 +91,9 @@ def _double_stride(state: DataFrame) -> DataFrame:
             "value",
             "up.ancestor",
             "least(lowest, up.lowest) AS lowest",
-            "try_add(size, coalesce(size_in, 0)) AS size",
+            "size + coalesce(size_in, 0) AS size",
             "total + coalesce(total_in, 0) AS total",
-            "total_in IS NOT NULL AS reached",
+            "size_in IS NOT NULL AS reached",
             "up.lowest < lowest AS renamed",
         )
     )

@@ -91,29 +91,29 @@ def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataF
     A version starts with a key's first snapshot and with every tracked change. Its overwritten
     columns and update_date come from its last snapshot. A window holds one row per day.
     """
-    keys = listed(dimension.keys)
-    by_day = f"OVER (PARTITION BY {keys} ORDER BY data_date)"
-    lagged = snapshots.selectExpr(
+    by_day = f"PARTITION BY {listed(dimension.keys)} ORDER BY data_date"
+    all_days = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    passed_on = f"struct({listed([*dimension.overwritten, 'data_date'])})"
+    starts = snapshots.selectExpr(
         "*",
-        f"lag(struct({listed(dimension.tracked)})) {by_day} AS _previous",
-        f"lead(data_date) {by_day} AS _next_day",
+        f"lag(struct({listed(dimension.tracked)})) OVER ({by_day}) AS _previous",
+        f"lag({passed_on}) OVER ({by_day}) AS _before",
+        f"last({passed_on}) OVER ({by_day} {all_days}) AS _final",
+    ).where(f"_previous IS NULL OR {dimension.any_change('_previous')}")
+    # A version's last snapshot is the one before the next start, or else the key's final one.
+    versions = starts.selectExpr(
+        "*",
+        f"coalesce(lead(_before) OVER ({by_day}), _final) AS _last",
+        f"lead(data_date) OVER ({by_day}) AS {END}",
+        f"row_number() OVER ({by_day}) AS version_num",
     )
-    starts = f"_previous IS NULL OR {dimension.any_change('_previous')}"
-    numbered = lagged.selectExpr("*", f"int(count_if({starts}) {by_day}) AS version_num")
-    values = [
-        f"{'max_by' if name in dimension.overwritten else 'min_by'}({name}, data_date) AS {name}"
-        for name in dimension.attribute_names
-        if name not in dimension.keys
-    ]
-    built = numbered.groupBy(*dimension.keys, "version_num").agg(
-        *exprs(
-            *values,
-            "max(data_date) AS update_date",
-            f"min(data_date) AS {BEGIN}",
-            f"max_by(_next_day, data_date) AS {END}",
-        )
+    return versions.selectExpr(
+        *(f"_last.{c}" if c in dimension.overwritten else c for c in dimension.attribute_names),
+        "_last.data_date AS update_date",
+        f"data_date AS {BEGIN}",
+        END,
+        "version_num",
     )
-    return built.selectExpr(*dimension.attribute_names, "update_date", BEGIN, END, "version_num")
 
 
 def check_integrity(versions: DataFrame, dimension: Dimension) -> DataFrame:

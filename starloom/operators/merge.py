@@ -87,7 +87,8 @@ def insert(
         folded = proposed.groupBy(dimension.attribute_names).agg(
             *exprs("max(version_num) AS _last_version", "min(data_date) AS _first_loaded")
         )
-        fresh = folded.join(still_current, dimension.keys, "left_anti")
+        taken = still_current.selectExpr(*dimension.keys).distinct()
+        fresh = folded.join(taken, dimension.keys, "left_anti")
         values |= {
             "begin_effective_date": today,
             "end_effective_date": "date(NULL)",
@@ -117,7 +118,8 @@ def map_surrogate_keys(target: DataFrame, source: DataFrame, dimension: Dimensio
     )
     found = materialize(summary.where("_wanted").drop("_wanted"))
     known = found.where("_known IS NOT NULL").selectExpr("*", f"_known AS {surrogate}")
-    new = number_rows(found.where("_known IS NULL"), keys, surrogate, highest_key(target, dimension))
+    last_key = highest_key(target, dimension)
+    new = number_rows(found.where("_known IS NULL"), keys, surrogate, after=last_key)
     return known.unionByName(new).selectExpr(*keys, surrogate, "_known IS NULL AS is_new")
 
 

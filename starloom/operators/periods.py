@@ -45,7 +45,9 @@ def open_per_day(items: DataFrame, by: Sequence[str], first: date, last: date) -
         *by, "value", f"greatest(opened, {literal(first)}) AS _in", f"least(closed, {stop}) AS _out"
     ).where("_in < _out")
     moves = spans.selectExpr(*by, "value", "stack(2, _in, 1, _out, -1) AS (day, _sign)")
-    net = moves.groupBy(*by, "day").agg(*exprs("sum(_sign) AS items", "sum(_sign * value) AS value"))
+    net = moves.groupBy(*by, "day").agg(
+        *exprs("sum(_sign) AS items", "sum(_sign * value) AS value")
+    )
     so_far = f"OVER (PARTITION BY {listed(by)} ORDER BY day)"
     levels = net.selectExpr(
         *by,

@@ -35,7 +35,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
             f"approx_top_k(value, {most}, {max(most, TRACKED_ITEMS)}) AS _top",
         )
     )
-    values = top.selectExpr("column_name", "inline(_top) AS (key_value, estimated_rows)", "filled_rows")
+    values = top.selectExpr(
+        "column_name", "inline(_top) AS (key_value, estimated_rows)", "filled_rows"
+    )
     return values.where(f"estimated_rows >= {share} * filled_rows")
 
 

@@ -45,19 +45,18 @@ def assemble_drop(
     run_time: datetime,
     read: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Write the drop of `run_time`'s day. `read` fetches the content of files that are only listed."""
+    """Write the drop of `run_time`'s day. `read` fetches the content of files only listed."""
 
     def records(table: Table, label: str) -> DataFrame:
         chosen = files.where(f"{naming.table_of('file_name')} = {literal(label)}")
         content = read(chosen) if read else chosen
-        return typed_records(content, table, RECORD_ORDER[:-1], CODE_LIST_HEADERS.get(label))
+        typed = typed_records(content, table, RECORD_ORDER[:-1], CODE_LIST_HEADERS.get(label))
+        return typed.withColumn("lookup_name", F.lit(label)) if table is CODE_LOOKUP else typed
 
     def assemble(table: Table) -> None:
-        if table is CODE_LOOKUP:
-            lists = [records(table, n).withColumn("lookup_name", F.lit(n)) for n in CODE_LIST_HEADERS]
-            _write(reduce(DataFrame.union, lists), table, raw_folder, run_time)
-        else:
-            _write(records(table, table.label), table, raw_folder, run_time)
+        labels = CODE_LIST_HEADERS if table is CODE_LOOKUP else [table.label]
+        parts = [records(table, label) for label in labels]
+        _write(reduce(DataFrame.union, parts), table, raw_folder, run_time)
 
     concurrently(files.sparkSession, [partial(assemble, table) for table in RAW_TABLES])
 

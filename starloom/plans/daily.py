@@ -11,7 +11,7 @@ from starloom.plans.lookups import refresh_lookups
 from starloom.plans.orders import load_orders
 from starloom.plans.products import load_products
 from starloom.plans.staging import stage_raw_files
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import Load, Warehouse
 from starloom.reports.revenue import monthly_revenue
 from starloom.sources.audit import Run, new_run_id
 from starloom.sources.versions import VersionedTable
@@ -29,7 +29,6 @@ def run_daily_load(
     load_date: date,
     run_id: str | None = None,
     rule_set: RuleSet = STANDARD_RULES,
-    retry_seconds: float = RETRY_SECONDS,
 ) -> list[dict]:
     """Load one day's products and orders side by side, and return the audit entries.
 
@@ -38,13 +37,27 @@ def run_daily_load(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     run = Run(DAILY_JOB, load_date, run_id or new_run_id())
-    retrying = {"retries": PRODUCT_RETRIES, "retry_seconds": retry_seconds}
-    return warehouse.load_independently(
-        [
-            partial(load_products, warehouse, staging_folder, run, rule_set, **retrying),
-            partial(load_orders, warehouse, staging_folder, run, rule_set=rule_set),
-        ]
-    )
+    return warehouse.load_independently(_main_loads(warehouse, staging_folder, run, rule_set))
+
+
+def load_all_dimensions(
+    spark: SparkSession,
+    staging_folder: str,
+    warehouse_folder: str,
+    load_date: date,
+    run_id: str | None = None,
+    rule_set: RuleSet = STANDARD_RULES,
+) -> None:
+    """Load one day into all eight dimensions. Only the products wait for the lookups."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    run = Run(DAILY_JOB, load_date, run_id or new_run_id(), pipeline_name=FULL_RUN_JOB)
+    products, orders = _main_loads(warehouse, staging_folder, run, rule_set)
+
+    def lookups_then_products() -> dict | None:
+        refresh_lookups(spark, staging_folder, warehouse_folder, load_date, run.run_id)
+        return products()
+
+    warehouse.load_independently([lookups_then_products, orders])
 
 
 def run_full_day(
@@ -64,8 +77,17 @@ def run_full_day(
     staged, rejected = f"{warehouse_folder}/Integration", f"{warehouse_folder}/Rejected"
     with warehouse.audit.logging_failure(run, "Integration"):
         stage_raw_files(spark, raw_folder, staged, rejected, rule_set, load_date)
-    refresh_lookups(spark, staged, warehouse_folder, load_date, run.run_id)
-    run_daily_load(spark, staged, warehouse_folder, load_date, run.run_id, rule_set)
+    load_all_dimensions(spark, staged, warehouse_folder, load_date, run.run_id, rule_set)
     with warehouse.audit.logging_failure(run, "MONTHLY_REVENUE"):
         report = monthly_revenue(warehouse.stored(DIM_ORDER).current())
         return VersionedTable(spark, f"{warehouse_folder}/MONTHLY_REVENUE").replace(report)
+
+
+def _main_loads(
+    warehouse: Warehouse, staging_folder: str, run: Run, rule_set: RuleSet
+) -> tuple[Load, Load]:
+    retrying = {"retries": PRODUCT_RETRIES, "retry_seconds": RETRY_SECONDS}
+    return (
+        partial(load_products, warehouse, staging_folder, run, rule_set=rule_set, **retrying),
+        partial(load_orders, warehouse, staging_folder, run, rule_set=rule_set),
+    )

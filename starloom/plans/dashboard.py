@@ -17,7 +17,7 @@ from starloom.operators.rules import passes_all
 from starloom.plans.facts import returns_fact
 from starloom.reports import products, retailers, revenue
 from starloom.session import concurrently
-from starloom.sources.parquet import read_parquet, write_parquet
+from starloom.sources.parquet import write_parquet
 from starloom.sources.tables import read_table
 from starloom.sources.versions import VersionedTable
 
@@ -82,7 +82,8 @@ def curated_tables(spark: SparkSession, folder: str, versions: DataFrame) -> dic
     """The dataset's tables: two facts, their dimensions, and the aggregates behind each page."""
     read = partial(read_table, spark, folder)
     day = latest_day(read(tables.ORDER_DETAILS))
-    lines, headers = drop_of(read(tables.ORDER_DETAILS), day), drop_of(read(tables.ORDER_HEADER), day)
+    lines = drop_of(read(tables.ORDER_DETAILS), day)
+    headers = drop_of(read(tables.ORDER_HEADER), day)
     catalogue = read(tables.PRODUCT)
     sales = revenue.active_sales(versions)
     return {

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.model import dimensions
 from starloom.model.dimensions import COUNTRY_LOOKUP, DIM_ORDER, ORDER_METHOD_LOOKUP, Lookup
 from starloom.model.rules import RETURN_RULES
 from starloom.model.tables import CODE_LOOKUP, PRODUCT_NAME
 from starloom.operators.dedupe import latest_per_key
+from starloom.operators.dimension import Dimension
 from starloom.operators.history import join_version_in_force
 from starloom.operators.rules import passes_all
 from starloom.operators.skew import salted_join
 from starloom.plans.order_source import ORDER_KEY, OrderTables, accepted_headers, accepted_lines
+from starloom.plans.warehouse import Warehouse
 from starloom.reports.products import LINE_MARGIN
 from starloom.reports.revenue import LINE_VALUE
 from starloom.sources.tables import read_table
@@ -17,16 +20,31 @@ from starloom.sources.versions import VersionedTable
 
 ORDER_FACT = "FACT_ORDER"
 RETURNS_FACT = "FACT_RETURN"
+SALES_FACT = "FACT_SALES"
+MEASURES = ("quantity", f"{LINE_VALUE} AS revenue", f"{LINE_MARGIN} AS margin")
 
 
-def publish_order_fact(spark: SparkSession, staging_folder: str, warehouse_folder: str) -> DataFrame:
+def publish_order_fact(
+    spark: SparkSession, staging_folder: str, warehouse_folder: str
+) -> DataFrame:
     """Replace the order fact table and return it as stored."""
     names, codes = (read_table(spark, staging_folder, t) for t in (PRODUCT_NAME, CODE_LOOKUP))
     fact = order_fact(OrderTables.read(spark, staging_folder), names, codes)
     return VersionedTable(spark, f"{warehouse_folder}/{ORDER_FACT}").replace(fact)
 
 
-def publish_returns_fact(returns: DataFrame, versions: DataFrame, warehouse_folder: str) -> DataFrame:
+def publish_sales_fact(
+    spark: SparkSession, staging_folder: str, warehouse_folder: str
+) -> DataFrame:
+    """Replace the sales fact table and return it as stored. Load the dimensions first."""
+    drop = OrderTables.read(spark, staging_folder).latest()
+    fact = sales_fact(drop, Warehouse(spark, warehouse_folder))
+    return VersionedTable(spark, f"{warehouse_folder}/{SALES_FACT}").replace(fact)
+
+
+def publish_returns_fact(
+    returns: DataFrame, versions: DataFrame, warehouse_folder: str
+) -> DataFrame:
     """Replace the returns fact table and return it as stored."""
     table = VersionedTable(returns.sparkSession, f"{warehouse_folder}/{RETURNS_FACT}")
     return table.replace(returns_fact(returns, versions))
@@ -48,7 +66,7 @@ def order_fact(tables: OrderTables, product_names: DataFrame, codes: DataFrame)
         "left",
         tables.warehouses,
     ).select("branch_code", "country_name")
-    names = latest_per_key(product_names, ["product_number"]).select("product_number", "product_name")
+    names = latest_per_key(product_names, ["product_number"])
 
     orders = accepted_headers(latest.headers)
     orders = salted_join(orders, methods, ["order_method_code"], "left", latest.headers)
@@ -63,14 +81,50 @@ def order_fact(tables: OrderTables, product_names: DataFrame, codes: DataFrame)
         "product_name",
         "method_name",
         "country_name",
-        "quantity",
-        f"{LINE_VALUE} AS revenue",
-        f"{LINE_MARGIN} AS margin",
+        *MEASURES,
+    )
+
+
+def sales_fact(drop: OrderTables, warehouse: Warehouse) -> DataFrame:
+    """The centre of the star: a drop's lines with the surrogate keys of the stored dimensions.
+
+    A key is null where its dimension lacks the member; no line is lost or repeated for that.
+    """
+
+    def keys_of(dimension: Dimension, *more: str) -> DataFrame:
+        current = warehouse.stored(dimension).current()
+        return current.selectExpr(*dimension.keys, dimension.surrogate_key, *more)
+
+    methods = keys_of(dimensions.DIM_ORDER_METHOD).toDF("order_method_code", "method_key")
+    branches = keys_of(dimensions.DIM_WAREHOUSE, "country_code")
+    located = salted_join(branches, keys_of(dimensions.DIM_COUNTRY), ["country_code"], "left")
+    versions = latest_per_key(keys_of(DIM_ORDER), DIM_ORDER.keys, ["order_key"])
+
+    orders = accepted_headers(drop.headers)
+    for members, key in (
+        (methods, "order_method_code"),
+        (located, "branch_code"),
+        (keys_of(dimensions.DIM_RETAILER), "retailer_site_code"),
+    ):
+        orders = salted_join(orders, members, [key], "left", drop.headers)
+    lines = accepted_lines(drop.lines).join(versions, DIM_ORDER.keys, "left")
+    lines = salted_join(lines, orders, ORDER_KEY, "inner", drop.lines)
+    products = keys_of(dimensions.DIM_PRODUCT)
+    return salted_join(lines, products, ["product_number"], "left", drop.lines).selectExpr(
+        "order_detail_code",
+        "order_key",
+        "product_key",
+        "retailer_key",
+        "method_key",
+        "warehouse_key",
+        "country_key",
+        "order_date",
+        *MEASURES,
     )
 
 
 def returns_fact(returns: DataFrame, versions: DataFrame) -> DataFrame:
-    """One drop's distinct valid returns, valued by the order version in force on the return date."""
+    """One drop's distinct valid returns, valued by the order version in force on their date."""
     valid = returns.where(passes_all(RETURN_RULES)).drop("data_date").distinct()
     priced = join_version_in_force(
         valid,

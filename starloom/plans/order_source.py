@@ -47,11 +47,12 @@ class OrderTables(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "OrderTables":
         """All drops in a folder of tables."""
-        return cls(*(read_table(spark, folder, t) for t in (ORDER_DETAILS, ORDER_HEADER, WAREHOUSE)))
+        tables = (ORDER_DETAILS, ORDER_HEADER, WAREHOUSE)
+        return cls(*(read_table(spark, folder, table) for table in tables))
 
-    def on(self, day: date | None) -> "OrderTables":
-        """The drops of one day."""
-        return OrderTables(*(drop_of(rows, day) for rows in self))
+    def on(self, *days: date | None) -> "OrderTables":
+        """The drops of one or more days."""
+        return OrderTables(*(drop_of(rows, *days) for rows in self))
 
     def latest(self) -> "OrderTables":
         """The drops of the last day that has lines."""
@@ -94,7 +95,9 @@ def screen_orders(
     located = _located_headers(tables, header_rules).selectExpr("*", "true AS has_header")
     joined = salted_join(lines, located, ORDER_KEY, "left", probe=tables.lines)
     reason = f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))"
-    judged = materialize(joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines")
+    judged = materialize(
+        joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines", partition_by=["data_date"]
+    )
     headers = tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY)
     branches = tag_rejects(tables.warehouses, [primary_key("branch_code")])
     rejected = (

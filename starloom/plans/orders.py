@@ -8,13 +8,16 @@ from starloom.model.dimensions import DIM_ORDER
 from starloom.model.rules import STANDARD_RULES, RuleSet
 from starloom.operators import history
 from starloom.operators.dimension import Dimension
-from starloom.operators.drops import drop_days
+from starloom.operators.drops import drop_days, drop_of
 from starloom.operators.rules import Screened
 from starloom.plans.order_source import OrderTables, order_source, screen_orders
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.audit import Run, new_run_id
+from starloom.sources.scratch import temporary_folder
 
 CATCH_UP_JOB = "Order Catch-Up"
+# A backlog is screened this many drops at a time, which bounds the intermediate data.
+DROPS_PER_PASS = 7
 
 
 def load_orders(
@@ -51,10 +54,12 @@ def catch_up_orders(
     neither loses nor repeats a drop.
     """
     run_id = run_id or new_run_id()
-    days = warehouse.waiting_days(DIM_ORDER, drop_days(tables.lines))[:max_loads]
+    waiting = warehouse.waiting_days(DIM_ORDER, drop_days(tables.lines))[:max_loads]
+    runs = [Run(job_name, day, run_id) for day in waiting]
     return [
-        warehouse.load(DIM_ORDER, Run(job_name, day, run_id), partial(screen_orders, tables.on(day)))
-        for day in days
+        entry
+        for start in range(0, len(runs), DROPS_PER_PASS)
+        for entry in _load_drops(warehouse, tables, runs[start : start + DROPS_PER_PASS])
     ]
 
 
@@ -71,3 +76,15 @@ def repair_orders(warehouse: Warehouse) -> None:
 def compact_orders(warehouse: Warehouse) -> None:
     """Publish the dimension without the versions that changed nothing."""
     warehouse.stored(DIM_ORDER).rewrite(partial(history.compact, dimension=DIM_ORDER))
+
+
+def _load_drops(warehouse: Warehouse, tables: OrderTables, runs: list[Run]) -> list[dict]:
+    """Screen the runs' drops in one pass over the tables, then merge them one after the other."""
+    with temporary_folder(warehouse.spark) as scratch:
+        with warehouse.audit.logging_failure(runs[0], DIM_ORDER.name):
+            screened = screen_orders(tables.on(*(run.load_date for run in runs)), scratch)
+
+        def one_drop(run: Run, _scratch: str) -> Screened:
+            return Screened(*(drop_of(rows, run.load_date) for rows in screened))
+
+        return [warehouse.load(DIM_ORDER, run, partial(one_drop, run)) for run in runs]

@@ -26,12 +26,17 @@ def run_restart_drill(spark: SparkSession, staging_folder: str, warehouse_folder
     run_id = new_run_id()
 
     def drill(load: Callable[..., dict | None], source: Table) -> None:
-        if day := latest_day(read_table(spark, staging_folder, source)):
-            runs = [Run(DRILL_JOB, day, run_id, attempt=attempt) for attempt in (1, 2, 3)]
+        day = latest_day(read_table(spark, staging_folder, source))
+
+        def attempt(number: int, **options) -> None:
+            run = Run(DRILL_JOB, day, run_id, attempt=number)
+            load(Warehouse(spark, warehouse_folder), staging_folder, run, **options)
+
+        if day:
             with suppress(LoadError):
-                load(Warehouse(spark, warehouse_folder), staging_folder, runs[0], before_publish=_stop)
-            for run in runs[1:]:
-                load(Warehouse(spark, warehouse_folder), staging_folder, run)
+                attempt(1, before_publish=_stop)
+            attempt(2)
+            attempt(3)
 
     warehouse = Warehouse(spark, warehouse_folder)
     warehouse.load_independently(

@@ -29,11 +29,20 @@ from starloom.sources.versions import Version, VersionedTable
 log = logging.getLogger(__name__)
 
 CURRENT, HISTORY = "current", "history"
-REJECT_SCHEMA = {"source_table": "string", REASON: "string", "record": "string"}
+REJECT_SCHEMA = {
+    "source_table": "string",
+    "data_date": "date",
+    REASON: "string",
+    "record": "string",
+    "load_date": "date",
+}
 
 Screening = Callable[[str], Screened | None]
 """Prepares a load's source in a folder that lasts as long as the load; None if there is no drop."""
 
+Load = Callable[[], dict | None]
+"""Runs one load and returns its audit entry, or None if there was nothing to load."""
+
 Inspection = Callable[[DataFrame], object]
 """Sees the whole dimension as a load would publish it, and may raise to stop that."""
 
@@ -60,8 +69,8 @@ class StoredDimension:
     def read(self, version: Version | None = None) -> DataFrame:
         """All rows, by default as last published."""
         version = version or self.table.latest()
-        if not version.folders(HISTORY):
-            return self.current(version)
+        if version.folders(HISTORY) in ([], version.folders(CURRENT)):
+            return self.table.read(CURRENT, self.dimension.schema, version)
         history = self.table.read(HISTORY, self.dimension.schema, version)
         return self.current(version).unionByName(history.where(f"NOT ({ACTIVE})"))
 
@@ -78,7 +87,7 @@ class StoredDimension:
         self.table.publish(Version().next(self._in_one_folder(path), **notes.asDict()))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Publish `change` of all rows as the next version. Retired keys are not given out again."""
+        """Publish `change` of all rows as the next version. Keys it retires are never reused."""
         base, folder = self.table.latest(), self.table.new_folder()
         rows = change(self.read(base)).select(*self.dimension.schema)
         notes = write_parquet(rows, folder, **self._totals)
@@ -144,7 +153,7 @@ class Warehouse:
         """The source rows that a dimension's loads turned down, with their load_date."""
         quarantine = Folder(self.spark, f"{self.folder}/Rejected")
         paths = [f"{quarantine.path}/{dimension.name}"] if quarantine.has(dimension.name) else []
-        return read_parquet(self.spark, REJECT_SCHEMA | {"load_date": "date"}, *paths)
+        return read_parquet(self.spark, REJECT_SCHEMA, *paths)
 
     def waiting_days(self, dimension: Dimension, days: Iterable[date]) -> list[date]:
         """Those of `days` that come after the dimension's last load, ascending."""
@@ -175,11 +184,11 @@ class Warehouse:
                 run = replace(run, attempt=run.attempt + 1)
         return self._attempt(self.stored(dimension), run, screening, before_publish)
 
-    def load_independently(self, loads: Iterable[Callable[[], dict | None]]) -> list[dict]:
+    def load_independently(self, loads: Iterable[Load]) -> list[dict]:
         """Run loads side by side. None stops another; one LoadError then names all that failed."""
         causes: dict[str, Exception] = {}
 
-        def attempt(load: Callable[[], dict | None]) -> dict | None:
+        def attempt(load: Load) -> dict | None:
             try:
                 return load()
             except LoadError as failure:
@@ -243,6 +252,7 @@ def as_rejects(tagged: DataFrame, table: Table) -> DataFrame:
     """A table's rejected rows in the quarantine's form, which holds rows of any table as JSON."""
     return tagged.where(f"{REASON} IS NOT NULL").selectExpr(
         f"{literal(table.name)} AS source_table",
+        "data_date",
         REASON,
         f"to_json(struct({listed(table.schema)})) AS record",
     )

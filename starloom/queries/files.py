@@ -94,7 +94,7 @@ def extract_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 def delivered_files_staging(
     spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Turn all delivered files into one drop of the raw tables, stage it, and count the outcomes."""
+    """Turn all delivered files into a drop of the raw tables, stage it and count the outcomes."""
     delivered = _delivered(spark, folder).selectExpr("*", "0 AS piece")
     lookups = deliveries.listed_lookup_files(delivered, delivered)
     output = scratch_folder(spark, "staging")

@@ -36,7 +36,8 @@ _SOURCES = {
 }
 
 
-def _loaded(dimension: str) -> str:
+def loaded_rows(dimension: str) -> str:
+    """The source rows that each drop loads into a lookup."""
     rows, key, widths = _SOURCES[dimension]
     fits = [f"coalesce(length({column}), 0) <= {width}" for column, width in widths.items()]
     return newest(f"(FROM {rows} WHERE {' AND '.join(fits) or 'true'})", f"data_date, {key}")
@@ -54,7 +55,7 @@ def _final(loaded: str, key: str, surrogate: str, columns: str, source_id: str)
 
 
 def _lookup(dimension: str, surrogate: str, columns: str) -> str:
-    return _final(_loaded(dimension), _SOURCES[dimension][1], surrogate, columns, "LKP_FILE")
+    return _final(loaded_rows(dimension), _SOURCES[dimension][1], surrogate, columns, "LKP_FILE")
 
 
 def load_counts(rows: str, loaded: str, key: str) -> str:
@@ -73,7 +74,7 @@ def load_counts(rows: str, loaded: str, key: str) -> str:
 LOOKUP_REFRESH = " UNION ALL ".join(
     f"""
     SELECT '{dimension}' AS table_name, * EXCLUDE (dimension_rows), 'SUCCESS' AS status
-    FROM {load_counts(rows, _loaded(dimension), key)}"""
+    FROM {load_counts(rows, loaded_rows(dimension), key)}"""
     for dimension, (rows, key, _) in _SOURCES.items()
 )
 
@@ -131,14 +132,20 @@ DIM_GENERIC_LOOKUP_LOAD = """
            'INTERNAL DB' AS source_id, min(data_date) AS data_date, max(data_date) AS update_date
     FROM code_lookup WHERE lookup_code IS NOT NULL GROUP BY lookup_name, lookup_code"""
 
-_VALID_PRODUCTS = f"(FROM product_master WHERE {PRODUCT_REASON} IS NULL)"
-LOADED_PRODUCTS = f"""(
+
+def loaded_products(names: str) -> str:
+    """The products that each drop loads, given the rows loaded into the name dimension."""
+    valid = f"(FROM product_master WHERE {PRODUCT_REASON} IS NULL)"
+    return f"""(
     SELECT p.*, n.product_name
-    FROM {newest(_VALID_PRODUCTS, "data_date, product_number")} p
-    ASOF LEFT JOIN {_loaded("TBL_DIM_PRODUCT_NAME_LKP")} n
-        ON p.product_number = n.product_number AND p.data_date >= n.data_date
+    FROM {newest(valid, "data_date, product_number")} p
+    ASOF LEFT JOIN {names} n ON p.product_number = n.product_number AND p.data_date >= n.data_date
     WHERE coalesce(length(n.product_name), 0) <= 50)"""
 
+
+LOADED_NAMES = loaded_rows("TBL_DIM_PRODUCT_NAME_LKP")
+LOADED_PRODUCTS = loaded_products(LOADED_NAMES)
+
 DIM_PRODUCT_LOAD = _final(
     LOADED_PRODUCTS,
     "product_number",

@@ -50,7 +50,7 @@ def dim_order_load_unnumbered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_order_load_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that loading the latest drop would close, refresh or insert, without storing them."""
+    """The rows that loading the latest drop would close, refresh or insert."""
     tables = OrderTables.read(spark, folder)
     day = latest_day(tables.lines) or date.today()
     merged = merge.merge(_versions(spark, folder), order_source(tables.on(day)), DIM_ORDER, day)

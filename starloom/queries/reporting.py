@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import tables
 from starloom.model.dimensions import ORDER_HISTORY
 from starloom.operators.drops import drop_of, latest_day, latest_drop
+from starloom.plans.daily import load_all_dimensions
 from starloom.plans.dashboard import refresh_dashboard
-from starloom.plans.facts import publish_order_fact, publish_returns_fact
+from starloom.plans.facts import publish_order_fact, publish_returns_fact, publish_sales_fact
+from starloom.queries.orders import trial_warehouse
 from starloom.reports import products, retailers, revenue
 from starloom.reports.return_risk import score_return_risk
 from starloom.sources.scratch import scratch_folder
@@ -69,8 +71,8 @@ def top_products_by_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Returned against sold units per product."""
-    lines, returns = (_latest(spark, folder, t) for t in (tables.ORDER_DETAILS, tables.RETURNED_ITEM))
-    return products.return_rates(lines, returns)
+    lines = _latest(spark, folder, tables.ORDER_DETAILS)
+    return products.return_rates(lines, _latest(spark, folder, tables.RETURNED_ITEM))
 
 
 def product_family_roots(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +87,8 @@ def inventory_balance_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def retailer_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly revenue and growth per retailer site."""
-    lines, headers = (read_table(spark, folder, t) for t in (tables.ORDER_DETAILS, tables.ORDER_HEADER))
+    lines = read_table(spark, folder, tables.ORDER_DETAILS)
+    headers = read_table(spark, folder, tables.ORDER_HEADER)
     day = latest_day(lines)
     return retailers.yearly_growth(drop_of(lines, day), drop_of(headers, day))
 
@@ -100,8 +103,9 @@ def return_risk_model(
     spark: SparkSession, folder: str, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
     """The return risk of the lines shipped since `cutoff`, learned from those shipped before."""
-    returns, catalogue = (read_table(spark, folder, t) for t in (tables.RETURNED_ITEM, tables.PRODUCT))
-    return score_return_risk(_latest(spark, folder, tables.ORDER_DETAILS), returns, catalogue, cutoff)
+    lines = _latest(spark, folder, tables.ORDER_DETAILS)
+    returns = read_table(spark, folder, tables.RETURNED_ITEM)
+    return score_return_risk(lines, returns, read_table(spark, folder, tables.PRODUCT), cutoff)
 
 
 def order_fact_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,10 +113,19 @@ def order_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     return publish_order_fact(spark, folder, scratch_folder(spark, "warehouse"))
 
 
+def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the latest day into all eight dimensions, then publish the fact that joins them."""
+    warehouse = trial_warehouse(spark, folder).folder
+    if day := latest_day(read_table(spark, folder, tables.ORDER_DETAILS)):
+        load_all_dimensions(spark, folder, warehouse, day)
+    return publish_sales_fact(spark, folder, warehouse)
+
+
 def returns_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """The published returns fact table."""
     returns = _latest(spark, folder, tables.RETURNED_ITEM)
-    return publish_returns_fact(returns, _versions(spark, folder), scratch_folder(spark, "warehouse"))
+    output = scratch_folder(spark, "warehouse")
+    return publish_returns_fact(returns, _versions(spark, folder), output)
 
 
 def dashboard_dataset_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from starloom.queries.common_sql import (
     KEPT_HEADERS,
+    LAST_DAY,
     LATEST_LINES,
     LINE_VALUE,
     RETURN_REASON,
@@ -9,6 +10,8 @@ from starloom.queries.common_sql import (
     latest_drop,
     newest,
 )
+from starloom.queries.lookups_sql import LOADED_NAMES, loaded_products, loaded_rows
+from starloom.queries.orders_sql import DIM_ORDER_LOAD
 
 _MARGIN = f"({LINE_VALUE} - quantity * unit_cost::DECIMAL(28,2))::DECIMAL(38,2)"
 _AGAINST_PREVIOUS = f"p.revenue AS previous_revenue, {growth('t.revenue', 'p.revenue')} AS growth"
@@ -175,6 +178,33 @@ ORDER_FACT_BUILD = f"""
     LEFT JOIN codes m ON m.lookup_name = 'ORDER_METHOD' AND m.lookup_code = order_method_code
     LEFT JOIN codes c ON c.lookup_name = 'COUNTRY' AND c.lookup_code = country_code"""
 
+
+def _first_keys(loaded: str, key: str, surrogate: str) -> str:
+    """The rows that the last day loads into an empty dimension, with their surrogate keys."""
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY {key}) AS {surrogate}
+        FROM {loaded} WHERE data_date = {LAST_DAY})"""
+
+
+_PRODUCTS = loaded_products(f"(FROM {LOADED_NAMES} WHERE data_date = {LAST_DAY})")
+_RETAILERS = loaded_rows("TBL_DIM_RETAILER_LKP")
+SALES_FACT_BUILD = f"""
+    SELECT order_detail_code, order_key, product_key, retailer_key, method_key, warehouse_key,
+           country_key, order_date, quantity, {LINE_VALUE} AS revenue, {_MARGIN} AS margin
+    FROM {LATEST_LINES} JOIN {KEPT_HEADERS} USING (data_date, order_number)
+    LEFT JOIN (SELECT order_detail_code, order_number, max(order_key) AS order_key
+               FROM ({DIM_ORDER_LOAD}) WHERE end_effective_date IS NULL GROUP BY ALL)
+        USING (order_detail_code, order_number)
+    LEFT JOIN {_first_keys(_PRODUCTS, "product_number", "product_key")} USING (product_number)
+    LEFT JOIN {_first_keys(_RETAILERS, "retailer_site_code", "retailer_key")}
+        USING (retailer_site_code)
+    LEFT JOIN {_first_keys(loaded_rows("TBL_DIM_WAREHOUSE_LKP"), "branch_code", "warehouse_key")}
+        USING (branch_code)
+    LEFT JOIN {_first_keys(loaded_rows("TBL_DIM_ORDER_METHOD_LKP"), "lookup_code", "method_key")} m
+        ON m.lookup_code = order_method_code
+    LEFT JOIN {_first_keys(loaded_rows("TBL_DIM_COUNTRY_LKP"), "lookup_code", "country_key")} c
+        ON c.lookup_code = country_code"""
+
 RETURNS_FACT_BUILD = f"""
     SELECT DISTINCT ON (r) r.*, order_key,
            (return_quantity * unit_sale_price::DECIMAL(28,2))::DECIMAL(38,2) AS refund_value

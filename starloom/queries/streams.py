@@ -28,7 +28,9 @@ def stream_file_landing(spark: SparkSession, folder: str, output: str | None = N
     return job.ledger()
 
 
-def stream_line_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_line_quarantine(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The running counts of accepted and rejected order lines."""
     job = Quarantine(spark, _or_scratch(spark, output), tables.ORDER_DETAILS, LINE_RULES)
     job.run(_stream(spark, folder, tables.ORDER_DETAILS))
@@ -42,7 +44,9 @@ def stream_return_dedupe(spark: SparkSession, folder: str, output: str | None =
     return job.records()
 
 
-def stream_retailer_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_retailer_upsert(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The retailer dimension, kept current from rows in any order."""
     job = LookupUpsert(spark, _or_scratch(spark, output), RETAILER_LOOKUP)
     job.run(_stream(spark, folder, tables.RETAILER))
@@ -72,12 +76,14 @@ def stream_lines_with_headers(
 ) -> DataFrame:
     """Every pair of a valid line and a valid header of its order and drop."""
     job = LineHeaderPairs(spark, _or_scratch(spark, output))
-    lines, headers = (_stream(spark, folder, t) for t in (tables.ORDER_DETAILS, tables.ORDER_HEADER))
-    job.run(job.arrivals(lines, headers))
+    lines = _stream(spark, folder, tables.ORDER_DETAILS)
+    job.run(job.arrivals(lines, _stream(spark, folder, tables.ORDER_HEADER)))
     return job.pairs()
 
 
-def stream_monthly_revenue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Shipped revenue and its growth per month."""
     job = MonthlyRevenue(spark, _or_scratch(spark, output))
     job.run(_stream(spark, folder, tables.ORDER_DETAILS))

@@ -49,7 +49,8 @@ def strict_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the lines with real key and parent checks; return those that fail, with every cause."""
     lines = read_table(spark, folder, tables.ORDER_DETAILS)
     parents = {t.name: read_table(spark, folder, t) for t in (tables.ORDER_HEADER, tables.PRODUCT)}
-    layers = stage_strictly(lines, tables.ORDER_DETAILS, STRICT_LINE_RULES, parents, *_layers(spark))
+    outputs = _layers(spark)
+    layers = stage_strictly(lines, tables.ORDER_DETAILS, STRICT_LINE_RULES, parents, *outputs)
     return layers.rejected.select("row_id", "order_detail_code", "data_date", "failed_rules")
 
 
@@ -93,8 +94,8 @@ def validate_date_format(spark: SparkSession, folder: str) -> DataFrame:
 def reject_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first twenty rejected lines of each reason, with the reason's total."""
     tagged = rules.tag_rejects(read_table(spark, folder, tables.ORDER_DETAILS), LINE_RULES)
-    rejected = rules.split_rejects(tagged).rejected
-    return quality.preview_rejects(rejected.select("row_id", "order_detail_code", "data_date", REASON))
+    shown = tagged.select("row_id", "order_detail_code", "data_date", REASON)
+    return quality.preview_rejects(rules.split_rejects(shown).rejected)
 
 
 def _stage(spark: SparkSession, folder: str, table: Table) -> Screened:

@@ -29,12 +29,15 @@ def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def latest_brands(products: DataFrame) -> DataFrame:
     """Each product's brand according to its newest row."""
-    return latest_per_key(products, ["product_number"]).select("product_number", "product_brand_code")
+    newest = latest_per_key(products, ["product_number"])
+    return newest.select("product_number", "product_brand_code")
 
 
 def top_by_margin(lines: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
-    """Each brand's most profitable products. Products without a known brand form one of their own."""
-    rank = "row_number() OVER (PARTITION BY product_brand_code ORDER BY margin DESC, product_number)"
+    """Each brand's most profitable products. Those of no known brand are ranked together."""
+    # Spark applies the limit in every task before the shuffle, so a large brand is no burden.
+    in_brand = "PARTITION BY product_brand_code ORDER BY margin DESC, product_number"
+    rank = f"row_number() OVER ({in_brand})"
     ranked = product_sales(lines, products).selectExpr(
         "product_brand_code", f"{rank} AS margin_rank", "* EXCEPT (product_brand_code)"
     )
@@ -78,16 +81,17 @@ def stock_issues(inventory: DataFrame) -> DataFrame:
     units = "struct(opening_units, received_units, shipped_units, closing_units)"
     placed = inventory.dropna(subset=slot).where("inventory_month BETWEEN 1 AND 12")
     slots = placed.groupBy(slot).agg(
-        *exprs(f"IF(min({units}) = max({units}), min({units}), NULL) AS only")
+        *exprs(f"IF(min({units}) = max({units}), min({units}), NULL) AS agreed")
     )
     # A window holds one row per calendar month.
     month_before = """OVER (PARTITION BY product_number, warehouse_branch_code
                             ORDER BY 12L * inventory_year + inventory_month
                             RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
-    excess = "bigint(only.opening_units) + only.received_units - only.shipped_units - only.closing_units"
+    excess = "bigint(opening_units) + received_units - shipped_units - closing_units"
     issue = f"""
-        CASE WHEN only IS NULL THEN 'CONFLICT'
+        CASE WHEN agreed IS NULL THEN 'CONFLICT'
              WHEN {excess} IS NULL THEN 'INCOMPLETE'
              WHEN {excess} <> 0 THEN 'UNBALANCED'
-             WHEN max(only.closing_units) {month_before} <> only.opening_units THEN 'CARRY_OVER' END"""
-    return slots.selectExpr(*slot, f"{issue} AS issue").where("issue IS NOT NULL")
+             WHEN max(closing_units) {month_before} <> opening_units THEN 'CARRY_OVER' END"""
+    figures = slots.selectExpr("*", "agreed.*")
+    return figures.selectExpr(*slot, f"{issue} AS issue").where("issue IS NOT NULL")

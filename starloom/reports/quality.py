@@ -28,19 +28,21 @@ def preview_rejects(rejected: DataFrame, per_reason: int = 20) -> DataFrame:
 
 def reject_recovery(lines: DataFrame) -> DataFrame:
     """Lines that had no valid row in some drop: RECOVERED since, still OPEN, or VANISHED."""
-    days = lines.where("order_detail_code IS NOT NULL").groupBy(*LINE_KEY)
-    judged = days.agg(*exprs(f"bool_or(coalesce({passes_all(LINE_RULES)}, false)) AS valid"))
-    # A line has one row per day by now, so the calendar bounds its list of valid days.
-    tracked = judged.groupBy("order_detail_code").agg(
+    is_valid = f"coalesce({passes_all(LINE_RULES)}, false)"
+    judged = lines.selectExpr(*LINE_KEY, f"{is_valid} AS valid").dropna()
+    # The calendar bounds both sets, however many rows a line has.
+    days = judged.groupBy("order_detail_code").agg(
         *exprs(
-            "min(data_date) FILTER (WHERE NOT valid) AS first_rejected",
-            "max(data_date) FILTER (WHERE NOT valid) AS last_rejected",
-            "count_if(NOT valid) AS rejected_drops",
-            "collect_list(data_date) FILTER (WHERE valid) AS valid_days",
+            "collect_set(data_date) FILTER (WHERE valid) AS valid_days",
+            "collect_set(data_date) FILTER (WHERE NOT valid) AS invalid_days",
         )
     )
-    return tracked.where("rejected_drops > 0").selectExpr(
-        "* EXCEPT (valid_days)",
+    tracked = days.selectExpr("*", "array_except(invalid_days, valid_days) AS rejected_days")
+    return tracked.where("size(rejected_days) > 0").selectExpr(
+        "order_detail_code",
+        "array_min(rejected_days) AS first_rejected",
+        "array_max(rejected_days) AS last_rejected",
+        "bigint(size(rejected_days)) AS rejected_drops",
         "array_min(filter(valid_days, day -> day > last_rejected)) AS recovered_on",
         f"""CASE WHEN recovered_on IS NOT NULL THEN 'RECOVERED'
                  WHEN last_rejected = {literal(latest_day(lines))} THEN 'OPEN'

@@ -21,6 +21,7 @@ PRIOR_LINES = 200
 # The brand is used only if it predicts held-out returns by this many standard errors.
 MIN_BRAND_EVIDENCE = 3.0
 MIN_WEIGHT = 1e-3
+FEATURE_DIGITS = 3
 
 
 def score_return_risk(
@@ -41,7 +42,7 @@ def score_return_risk(
     risk = literal(share)
     if 0 < share < 1:
         examples = _with_brand_lift(examples, share)
-        risk = _fit(examples.where("is_training"), seen["lines"])
+        risk = _fit(examples.where("is_training"), seen["lines"], share)
     scored = examples.where("NOT is_training")
     return scored.selectExpr("order_detail_code", "was_returned", f"{risk} AS risk")
 
@@ -73,17 +74,30 @@ def _with_brand_lift(examples: DataFrame, share: float) -> DataFrame:
     return joined.selectExpr("* EXCEPT (lifts)", "coalesce(lifts[fold], 0) AS brand_lift")
 
 
-def _fit(training: DataFrame, size: int) -> str:
+def _fit(training: DataFrame, size: int, share: float) -> str:
     """Fit the model and return it as a SQL expression."""
-    training = training.selectExpr("double(was_returned) AS label", "discount", "brand_lift")
-    (correlation,) = training.selectExpr(
-        "try_divide(covar_pop(label, brand_lift), stddev_pop(label) * stddev_pop(brand_lift))"
-    ).first()
+    # Lines that look alike become one weighted row, so iterations cost the same at any scale.
+    alike = training.groupBy(
+        *exprs(
+            "double(was_returned) AS label",
+            f"bround(discount, {FEATURE_DIGITS}) AS discount",
+            f"bround(brand_lift, {FEATURE_DIGITS}) AS brand_lift",
+        )
+    )
+    cells, mean = materialize_measured(
+        alike.count(),
+        lift=f"sum(count * brand_lift) / {size}",
+        square=f"sum(count * brand_lift * brand_lift) / {size}",
+        covariance=f"sum(count * brand_lift * (label - {literal(share)})) / {size}",
+    )
+    variance = max(mean["square"] - mean["lift"] ** 2, 10.0 ** (-2 * FEATURE_DIGITS))
+    standard_error = (variance * share * (1 - share) / size) ** 0.5
     features = ["discount"]
-    if (correlation or 0) * size**0.5 >= MIN_BRAND_EVIDENCE:
+    if mean["covariance"] >= MIN_BRAND_EVIDENCE * standard_error:
         features.append("brand_lift")
     floor = Matrices.dense(1, len(features), [MIN_WEIGHT] * len(features))
-    vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(lowerBoundsOnCoefficients=floor, tol=1e-5).fit(vectors)
-    terms = [f"{literal(weight)} * {name}" for weight, name in zip(model.coefficients, features)]
-    return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
+    regression = LogisticRegression(weightCol="count", lowerBoundsOnCoefficients=floor, tol=1e-5)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
+    weights = zip(model.coefficients, features, strict=True)
+    terms = [literal(model.intercept), *(f"{literal(weight)} * {name}" for weight, name in weights)]
+    return f"1 / (1 + exp(-({' + '.join(terms)})))"

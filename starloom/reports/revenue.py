@@ -75,7 +75,7 @@ def geography_rollup(versions: DataFrame) -> DataFrame:
 
 
 def restatement(versions: DataFrame) -> DataFrame:
-    """Each month's revenue as reported on the first of the next month, as it is now, and the gap."""
+    """Each month's revenue as reported on the first of the next month, and as it is now."""
     was_reported = valid_on("add_months(order_month, 1)")
     months = valued_versions(versions).groupBy("order_month")
     return months.agg(
@@ -117,7 +117,7 @@ def country_forecast(versions: DataFrame) -> DataFrame:
 
 
 def network_revenue(versions: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Each branch's own revenue, and that of all branches it supplies directly or through others."""
+    """Each branch's own revenue, and that of all branches it supplies at any remove."""
     own = versions.where(ACTIVE).groupBy("branch_code").agg(*exprs(f"sum({LINE_VALUE}) AS own"))
     branches = latest_per_key(warehouses, ["branch_code"]).join(own, "branch_code", "left")
     nodes = branches.selectExpr(

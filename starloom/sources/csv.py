@@ -73,5 +73,6 @@ def _read_keeping_unparsed(reader: DataFrameReader, schema: Schema, path: str) -
     as_read = {**schema, **dict.fromkeys([*casts, UNPARSED], "string")}
     unparsed = [UNPARSED, *(f"IF({cast} IS NULL, {c}, NULL)" for c, cast in casts.items())]
     return reader.csv(path, schema=ddl(as_read), columnNameOfCorruptRecord=UNPARSED).selectExpr(
-        *(f"{casts.get(c, c)} AS {c}" for c in schema), f"coalesce({listed(unparsed)}) AS {UNPARSED}"
+        *(f"{casts.get(c, c)} AS {c}" for c in schema),
+        f"coalesce({listed(unparsed)}) AS {UNPARSED}",
     )

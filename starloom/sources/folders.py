@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_SIZE = 4 << 20
+# Marks a file still being written. One left behind by a lost executor is never listed.
+DRAFT_SUFFIX = ".starloom-draft"
 ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_folder boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -99,7 +101,7 @@ def _open_folders(root: str, to_the_bottom: bool, batches: Batches) -> Batches:
                         "is_folder": not info.is_file,
                     }
                     for info in store.get_file_info(selector)
-                    if info.is_file or not to_the_bottom
+                    if (info.is_file or not to_the_bottom) and not info.path.endswith(DRAFT_SUFFIX)
                 ]
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
@@ -153,7 +155,7 @@ def _create(store: fs.FileSystem, path: str, content: bytes) -> None:
         if _content(store, path) != content:
             raise FileExistsError(f"{path} already exists with other content")
         return
-    draft = f"{dirname(path)}/_{uuid.uuid4().hex}"
+    draft = f"{dirname(path)}/_{uuid.uuid4().hex}{DRAFT_SUFFIX}"
     store.create_dir(dirname(path))
     with store.open_output_stream(draft) as stream:
         stream.write(content)

@@ -19,7 +19,7 @@ from starloom.sources.parquet import write_parquet
 from starloom.sources.scratch import materialize, temporary_folder
 from starloom.sources.tables import read_table
 from starloom.sources.versions import Version
-from starloom.streaming.job import StreamJob
+from starloom.streaming.job import BatchScope, StreamJob
 
 ORDER_STREAM_JOB = "Order Stream"
 
@@ -36,10 +36,7 @@ def start_order_loads(
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         others = (read_table(warehouse.spark, staging_folder, t) for t in (ORDER_HEADER, WAREHOUSE))
-        with temporary_folder(warehouse.spark) as scratch:
-            # Stored by drop, each load reads its own lines instead of the whole batch.
-            arrived = materialize(batch, scratch, partition_by=["data_date"])
-            catch_up_orders(warehouse, OrderTables(arrived, *others), job_name=ORDER_STREAM_JOB)
+        catch_up_orders(warehouse, OrderTables(batch, *others), job_name=ORDER_STREAM_JOB)
 
     writer = lines.writeStream.foreachBatch(load).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse.folder}/checkpoints/order_loads")
@@ -67,7 +64,7 @@ class LookupUpsert(StreamJob):
         return self.table.read("rejected", {**self.lookup.table.schema, REASON: "string"})
 
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
-        """Fold the batch's accepted rows into the dimension and append the others to the rejects."""
+        """Fold the batch's accepted rows into the dimension and quarantine the others."""
         tagged = tag_rejects(batch.where(self.lookup.where), self.lookup.dimension.source_rules)
         accepted, rejected = split_rejects(tagged)
         size, _ = concurrently(
@@ -84,11 +81,14 @@ class LookupUpsert(StreamJob):
         """Write the new dimension and return its size, which is also its highest key."""
         key, business_key = self.lookup.dimension.surrogate_key, self.lookup.dimension.keys
         stored = self.table.read("dimension", self.schema, base)
+        arrived = self._as_state(accepted)
+        scope = BatchScope(arrived, stored, business_key)
         with temporary_folder(self.spark) as scratch:
-            folded = materialize(self._fold(stored.unionByName(self._as_state(accepted))), scratch)
+            folded = materialize(self._fold(scope.inside(stored).unionByName(arrived)), scratch)
             new = folded.where(f"{key} IS NULL").drop(key)
             keyed = number_rows(new, business_key, key, after=base.notes.get("rows", 0))
-            rows = folded.where(f"{key} IS NOT NULL").unionByName(keyed)
+            known = folded.where(f"{key} IS NOT NULL")
+            rows = known.unionByName(keyed).unionByName(scope.outside(stored))
             return write_parquet(rows, path, rows="count(*)")["rows"]
 
     def _as_state(self, rows: DataFrame) -> DataFrame:

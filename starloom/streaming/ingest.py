@@ -47,7 +47,7 @@ class FileLanding(StreamJob):
 
 
 class Quarantine(StreamJob):
-    """Validates a stream of one table's rows into a clean layer, a quarantine and running counts."""
+    """Validates one table's stream into a clean layer, a quarantine and running counts."""
 
     def __init__(
         self, spark: SparkSession, folder: str, source: Table, rules: Sequence[Rule]

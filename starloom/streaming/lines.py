@@ -18,11 +18,12 @@ from starloom.reports.revenue import LINE_VALUE
 from starloom.sources.parquet import read_parquet, write_parquet
 from starloom.sources.scratch import materialize
 from starloom.sources.versions import Version
-from starloom.streaming.job import StreamJob
+from starloom.streaming.job import BatchScope, StreamJob
 
 LINE_PRICES = DIM_ORDER.narrowed([*DIM_ORDER.keys, *LINE_MEASURES])
 SNAPSHOT_SCHEMA = {
-    name: ORDER_DETAILS.schema[name] for name in (*LINE_PRICES.attribute_names, "data_date", "row_id")
+    name: ORDER_DETAILS.schema[name]
+    for name in (*LINE_PRICES.attribute_names, "data_date", "row_id")
 }
 HISTORY_SCHEMA = {
     name: DIM_ORDER.schema[name]
@@ -84,15 +85,15 @@ class LineHistory(StreamJob):
             return base.next({})
         log, since = base.folders("log") + arrived, min(map(_drop_in, arrived))
         read = partial(read_parquet, self.spark, SNAPSHOT_SCHEMA)
-        touched, stored = read(*arrived).select(*keys).distinct(), self.history(base)
+        stored = self.history(base)
+        scope = BatchScope(read(*arrived), stored, keys)
         settled = stored.where(f"{BEGIN} < DATE '{since}'").selectExpr(
             *LINE_PRICES.attribute_names, f"{BEGIN} AS data_date", "0L AS row_id"
         )
         rows = settled.unionByName(read(*(path for path in log if _drop_in(path) >= since)))
-        snapshots = latest_per_key(rows, [*keys, "data_date"], ["row_id"]).join(touched, keys)
+        snapshots = scope.inside(latest_per_key(rows, [*keys, "data_date"], ["row_id"]))
         rebuilt = versions_from_snapshots(snapshots, LINE_PRICES).select(*HISTORY_SCHEMA)
-        untouched = stored.join(touched, keys, "left_anti")
-        write_parquet(untouched.unionByName(rebuilt), f"{folder}/history")
+        write_parquet(rebuilt.unionByName(scope.outside(stored)), f"{folder}/history")
         return base.next({"log": log, "history": [f"{folder}/history"]})
 
 
@@ -125,7 +126,8 @@ class LineHeaderPairs(StreamJob):
         earlier = [path for path in base.folders("log") if _drop_in(path) in drops]
         pairs = self._pair(new, earlier + new).unionByName(self._pair(earlier, new))
         write_parquet(pairs, f"{folder}/pairs")
-        return base.next(base.appending(pairs=f"{folder}/pairs") | {"log": base.folders("log") + new})
+        parts = base.appending(pairs=f"{folder}/pairs")
+        return base.next(parts | {"log": base.folders("log") + new})
 
     def _pair(self, line_folders: list[str], header_folders: list[str]) -> DataFrame:
         read = partial(read_parquet, self.spark, ARRIVAL_SCHEMA)
@@ -144,8 +146,10 @@ class MonthlyRevenue(StreamJob):
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
         """Keep the newer of each line's stored and arriving rows, and total them by month."""
         arrived = batch.where(passes_all(LINE_RULES)).select(*SHIPMENT_SCHEMA)
-        rows = self.table.read("lines", SHIPMENT_SCHEMA, base).unionByName(arrived)
-        lines = materialize(latest_per_key(rows, ["order_detail_code"]), f"{folder}/lines")
+        stored, key = self.table.read("lines", SHIPMENT_SCHEMA, base), ["order_detail_code"]
+        scope = BatchScope(arrived, stored, key)
+        newest = latest_per_key(scope.inside(stored).unionByName(arrived), key)
+        lines = materialize(newest.unionByName(scope.outside(stored)), f"{folder}/lines")
         shipped = lines.where("ship_date IS NOT NULL")
         totals = shipped.groupBy(*exprs("trunc(ship_date, 'MM') AS ship_month")).agg(
             *exprs("count(*) AS line_count", f"sum({LINE_VALUE}) AS revenue")

@@ -13,6 +13,8 @@ from starloom.operators.skew import BYTES_PER_TASK, HOT_KEY_ROWS
 from starloom.session import build_session
 from tests.support import ALL_TABLES, settings
 
+# The tests run thousands of tiny jobs, for which the optimizing compiler is only a cost.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 NEVER_NULL = {"row_id", "data_date", "lookup_name"}
 NEVER_NULL_IN_HISTORY = {"order_key", "order_detail_code", "order_number"}
 
@@ -20,13 +22,12 @@ NEVER_NULL_IN_HISTORY = {"order_key", "order_detail_code", "order_number"}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
     session = build_session(
         "starloom tests",
         "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

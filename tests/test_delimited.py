@@ -41,8 +41,8 @@ def written_files(draw):
 
 def delivered(tmp_path, texts):
     rows = [
-        {"file_path": p, "folder": p.split("/")[0], "file_name": p.split("/")[-1], "file_text": text}
-        for p, text in texts.items()
+        {"file_path": p, "folder": p.split("/")[0], "file_name": p.split("/")[-1], "file_text": t}
+        for p, t in texts.items()
     ]
     return write_tables(tmp_path, landing_files=rows)
 
@@ -91,11 +91,13 @@ def test_very_long_fields_and_many_records(spark):
 
 def test_an_unclosed_quote_spoils_only_its_own_record(spark):
     rows = frame(spark, FILE_SCHEMA, [("f", 'a,b\n1,"open\n2,C:\\dir\n', ",", "\\")])
-    assert [row.fields for row in delimited.records(rows).collect()] == [["1", '"open'], ["2", "C:\\dir"]]
+    fields = [row.fields for row in delimited.records(rows).collect()]
+    assert fields == [["1", '"open'], ["2", "C:\\dir"]]
 
 
 def test_typed_scan_binds_by_name_and_counts_bad_values(spark, tmp_path):
-    text = "extra,quantity,QUANTITY,Unit_Cost,SHIP_DATE\r\nx, 7 ,8,1.005,\r\nx,2.5,1,1e3,2024-02-30\r\n1,2"
+    text = "extra,quantity,QUANTITY,Unit_Cost,SHIP_DATE\r\n"
+    text += "x, 7 ,8,1.005,\r\nx,2.5,1,1e3,2024-02-30\r\n1,2"
     folder = delivered(tmp_path, {"source-sql/ORDER_DETAILS_1.csv": text})
     scanned = files.extract_typed_scan(spark, folder)
     assert scanned.select("quantity", "unit_cost", "order_number", "bad_values").collect() == [
@@ -161,7 +163,13 @@ def test_inference_looks_at_every_value(spark, tmp_path):
 
 
 def test_header_drift(spark):
-    texts = {"ok": '"a",b\r\n1,2', "swapped": "b,a", "blank": "\r\na,b", "twice": "a,b,a", "x": "b,c,c"}
+    texts = {
+        "ok": '"a",b\r\n1,2',
+        "swapped": "b,a",
+        "blank": "\r\na,b",
+        "twice": "a,b,a",
+        "x": "b,c,c",
+    }
     rows = frame(spark, "file_path string, file_text string", texts.items())
     assert delimited.header_drift(rows, ["a", "b"]).collect() == [
         ("ok", "OK", "", ""),
@@ -174,7 +182,8 @@ def test_header_drift(spark):
 
 def test_control_file_stays_text(spark, tmp_path):
     text = 'table_name,file_pattern,is_active,remark\nA,A*,01,"x, y",more\n\nB,""\nC,, 1\nC,, 1'
-    assert files.control_file_scan(spark, delivered(tmp_path, {deliveries.CONTROL_PATH: text})).collect() == [
+    folder = delivered(tmp_path, {deliveries.CONTROL_PATH: text})
+    assert files.control_file_scan(spark, folder).collect() == [
         ("A", "A*", "01", "x, y"),
         ("B", None, None, None),
         ("C", None, " 1", None),

@@ -28,7 +28,8 @@ def area_under_curve(scores, labels):
 
 
 def test_distinct_counts_are_within_five_percent(spark, medium_tables):
-    exact, estimates = duck(medium_tables), quality.approx_distinct_keys(spark, medium_tables).collect()
+    exact = duck(medium_tables)
+    estimates = quality.approx_distinct_keys(spark, medium_tables).collect()
     assert len(estimates) == 12
     for day, column, filled, in_drop, so_far in estimates:
         (counts,) = exact.sql(f"""
@@ -45,9 +46,11 @@ def test_a_column_without_values_has_no_distinct_ones(spark, tmp_path):
 
 
 def test_hot_keys_are_all_found_and_none_is_rare(spark, medium_tables):
-    exact, reported = duck(medium_tables), quality.approx_hot_keys(spark, medium_tables).collect()
+    exact = duck(medium_tables)
+    reported = quality.approx_hot_keys(spark, medium_tables).collect()
     for column in ("order_number", "product_number"):
-        counts = bag(exact.sql(f"SELECT {column} FROM order_details WHERE {column} NOTNULL").fetchall())
+        values = exact.sql(f"SELECT {column} FROM order_details WHERE {column} NOTNULL")
+        counts = bag(values.fetchall())
         found = {(row.key_value,): row for row in reported if row.column_name == column}
         assert {key for key in counts if counts[key] >= 0.02 * counts.total()} <= found.keys()
         for key, row in found.items():
@@ -57,7 +60,8 @@ def test_hot_keys_are_all_found_and_none_is_rare(spark, medium_tables):
 
 
 def test_extract_ranges_are_even(spark, medium_tables):
-    exact, bounds = duck(medium_tables), quality.approx_extract_ranges(spark, medium_tables).collect()
+    exact = duck(medium_tables)
+    bounds = quality.approx_extract_ranges(spark, medium_tables).collect()
     assert bag((row.split_no,) for row in bounds) == {(number,): 5 for number in range(1, 16)}
     for table, number, bound, filled in bounds:
         key = KEY_BY_TABLE[table]
@@ -155,7 +159,7 @@ def test_sites_lie_nearest_to_their_own_segment(spark, medium_tables):
 
 @pytest.mark.parametrize("distinct_points", [1, 2, 4])
 def test_few_distinct_sites_each_get_a_segment(spark, distinct_points):
-    revenues = [Decimal(text) for text in ("100.00", "100.01", "100.02", "900000")][:distinct_points]
+    revenues = list(map(Decimal, ("100.00", "100.01", "100.02", "900000")))[:distinct_points]
     sites = [(site, 1, revenue, 0) for site, revenue in enumerate(revenues + revenues[:1] * 200)]
     schema = "site int, order_count bigint, revenue decimal(38,2), idle_days int"
     segmented = segment_sites(frame(spark, schema, sites))

@@ -23,7 +23,11 @@ def evaluate(spark, expression, texts):
         ("int", {"999999999": 999_999_999}, ["1000000000", "1e3", "1\n", ""]),
         (
             "decimal(18,2)",
-            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "4" * 60: Decimal("0.44")},
+            {
+                "1.005": Decimal("1.01"),
+                "-1.005": Decimal("-1.01"),
+                "0." + "4" * 60: Decimal("0.44"),
+            },
             ["1.", ".5", "1e3", "12,50", "1" * 17, "9" * 16 + ".999"],
         ),
         ("double", {"1e-3": 0.001, "-2.5E2": -250.0}, ["NaN", "inf", "1d"]),
@@ -75,8 +79,8 @@ def test_table_and_stamp_of_a_file_name(spark):
 
 
 def test_stamps_ignore_the_session_time_zone(spark):
-    in_the_spring_gap = literal(datetime(2025, 3, 9, 2, 30, 0, 500))
-    stamps = [naming.landed_name("'a.v2.txt'", in_the_spring_gap), naming.lineage_time(in_the_spring_gap)]
+    skipped_hour = literal(datetime(2025, 3, 9, 2, 30, 0, 500))
+    stamps = [naming.landed_name("'a.v2.txt'", skipped_hour), naming.lineage_time(skipped_hour)]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         found = spark.range(1).selectExpr(*stamps).first()
     assert found == ("a_20250309023000.csv", "2025-03-09T02:30:00Z")

@@ -18,7 +18,11 @@ def tangle():
     return parents | {500: 500, 501: 502, 502: 501}
 
 
-GRAPHS = {"tangle": tangle(), "forest": {1: None, 2: 1, 3: 2, 4: 2, 5: 99}, "ring": {1: 2, 2: 3, 3: 1}}
+GRAPHS = {
+    "tangle": tangle(),
+    "forest": {1: None, 2: 1, 3: 2, 4: 2, 5: 99},
+    "ring": {1: 2, 2: 3, 3: 1},
+}
 
 
 def chain(parents, node):

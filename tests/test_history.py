@@ -43,13 +43,15 @@ def test_broken_history_gives_the_expected_result(spark, tmp_path, either_size,
 
 def test_repair_leaves_no_gap_or_overlap_and_nothing_more_to_repair(spark):
     repaired = history.repair(frame(spark, DIM_ORDER.schema, broken_history(30)), DIM_ORDER)
-    assert history.check_integrity(repaired, DIM_ORDER).where("gap_count + overlap_count > 0").isEmpty()
+    faults = history.check_integrity(repaired, DIM_ORDER)
+    assert faults.where("gap_count + overlap_count > 0").isEmpty()
     assert bag(history.repair(repaired, DIM_ORDER)) == bag(repaired)
 
 
 def test_version_in_force_equals_trying_every_version(spark, either_size):
     chance, versions = random.Random(1), broken_history(days=300)
-    events = [(chance.choice([0, None, chance.randrange(130)]), some_day(chance, 310)) for _ in range(900)]
+    codes = [chance.choice([0, None, chance.randrange(130)]) for _ in range(900)]
+    events = [(code, some_day(chance, 310)) for code in codes]
 
     def in_force(code, day):
         valid = [

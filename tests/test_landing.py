@@ -50,6 +50,10 @@ def test_inventory_has_empty_hidden_and_deep_files(spark, deliver):
     ]
 
 
+def test_a_half_written_file_is_not_listed(spark, deliver):
+    assert folders.list_files(spark, deliver({f"a/_1{folders.DRAFT_SUFFIX}": "A,"})).isEmpty()
+
+
 def test_extracts_land_stamped_and_quoted(spark, deliver, raw):
     folder = deliver(
         {
@@ -88,7 +92,12 @@ def test_nothing_landed_is_ever_overwritten(spark, deliver, raw):
 def test_only_listed_lookups_land_each_with_its_delimiter(spark, deliver, raw):
     listed = {"A.txt": "|", "B.txt": "\t", "MISSING.txt": ";"}
     manifest = json.dumps([{"name": name, "delimiter": mark} for name, mark in listed.items()])
-    texts = {"config.json": manifest, "A.txt": 'K|V\n1|"a|b"', "s/B.txt": "K\tV\n2\t", "a.txt": "K\n3"}
+    texts = {
+        "config.json": manifest,
+        "A.txt": 'K|V\n1|"a|b"',
+        "s/B.txt": "K\tV\n2\t",
+        "a.txt": "K\n3",
+    }
     folder = deliver({f"source-file/{path}": text for path, text in texts.items()})
     landing.land_lookups(spark, folder, str(raw), MORNING)
     lineage = ("LKP FILE", "2025-03-11T09:00:00Z")
@@ -125,7 +134,8 @@ def test_files_are_never_written_outside_their_root(spark, raw):
 def test_landed_files_become_a_drop_of_the_raw_tables(spark, deliver, raw):
     folder = deliver(
         {
-            "source-sql/a/ORDER_DETAILS_20250311080000.csv": "QUANTITY,ORDER_DETAIL_CODE\n6,1\nsix,2",
+            "source-sql/a/ORDER_DETAILS_20250311080000.csv": "QUANTITY,ORDER_DETAIL_CODE\n"
+            "6,1\nsix,2",
             "source-sql/b/ORDER_DETAILS_20250311070000.csv": "ORDER_DETAIL_CODE,QUANTITY\n1,5",
             "source-file/config.json": '[{"name": "ORDER_METHOD.txt", "delimiter": "|"}]',
             "source-file/ORDER_METHOD.txt": "ORDER_METHOD_CODE|ORDER_METHOD_EN\n3|Fax",

@@ -44,10 +44,11 @@ def test_items_are_open_from_their_first_day_until_before_their_last(spark):
 
 def test_publishing_a_fact_again_replaces_it(spark, tmp_path):
     for code in (1, 2):
-        staged = write_tables(tmp_path / str(code), order_details=[line(1, code)], order_header=[header(1)])
-        publish_order_fact(spark, staged, str(tmp_path))
+        rows = {"order_details": [line(1, code)], "order_header": [header(1)]}
+        publish_order_fact(spark, write_tables(tmp_path / str(code), **rows), str(tmp_path))
     (fact,) = VersionedTable(spark, f"{tmp_path}/{ORDER_FACT}").content().collect()
-    assert (fact.order_detail_code, fact.product_name, fact.revenue, fact.margin) == (2, None, 10, 5)
+    assert (fact.order_detail_code, fact.product_name) == (2, None)
+    assert (fact.revenue, fact.margin) == (10, 5)
 
 
 def test_dashboard_tables_agree_with_each_other(spark, dirty_tables, tmp_path):
@@ -60,5 +61,6 @@ def test_dashboard_tables_agree_with_each_other(spark, dirty_tables, tmp_path):
     for name in ("sales", "monthly_revenue", "yearly_revenue", "country_revenue"):
         (total,) = dataset[name].selectExpr("double(sum(revenue))").first()
         assert total == pytest.approx(measures["monthly_revenue", "total_revenue"])
-    assert dataset["sales"].select("order_date").subtract(dataset["calendar"].select("day")).isEmpty()
+    order_dates = dataset["sales"].select("order_date")
+    assert order_dates.subtract(dataset["calendar"].select("day")).isEmpty()
     assert_matches_sql(dataset["returns"], dirty_tables, reporting_sql.RETURNS_FACT_BUILD)

@@ -50,7 +50,8 @@ def test_misspelt_configuration_is_refused(config):
 
 
 def test_a_table_without_rules_passes_whole(spark):
-    accepted, rejected = rules.split_rejects(rules.tag_rejects(frame(spark, "a int", [(None,)]), []))
+    rows = frame(spark, "a int", [(None,)])
+    accepted, rejected = rules.split_rejects(rules.tag_rejects(rows, []))
     assert (accepted.collect(), rejected.collect()) == ([(None,)], [])
     assert rejected.dtypes == [("a", "int"), ("reject_reason", "string")]
 
@@ -93,7 +94,8 @@ def test_conform_rejects_instead_of_cutting(spark):
         Field("postal", source="zone", max_length=3),
         Field("size", "int"),
     ]
-    assert conform(frame(spark, "code string, zone string, size string", texts), fields).collect() == [
+    rows = frame(spark, "code string, zone string, size string", texts)
+    assert conform(rows, fields).collect() == [
         (7, "007", None, None),
         (None, "\U0001f600" * 3, None, "code"),
         (None, "long", None, "code,postal,size"),

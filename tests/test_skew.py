@@ -21,7 +21,8 @@ def skewed(spark, as_if_large):
 
 
 def assert_balanced(rows):
-    tasks = bag((row.task,) for row in rows.selectExpr("*", "spark_partition_id() AS task").collect())
+    placed = rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    tasks = bag((row.task,) for row in placed)
     assert max(tasks.values()) < tasks.total() / 5
 
 

@@ -44,7 +44,8 @@ def test_extracts_of_other_runs_stay_and_none_is_overwritten(spark, tmp_path):
     extract(spark, tmp_path, ORDER_DETAILS, [line(2, 1, DAY2)], datetime(2025, 3, 9))
     with pytest.raises(AnalysisException, match="already exists"):
         extract(spark, tmp_path, ORDER_DETAILS, [])
-    assert stage(spark, tmp_path, ORDER_DETAILS) == bag((day, "ACCEPTED", 1) for day in (DAY1, DAY2))
+    both_days = bag((day, "ACCEPTED", 1) for day in (DAY1, DAY2))
+    assert stage(spark, tmp_path, ORDER_DETAILS) == both_days
     assert stage(spark, tmp_path, ORDER_DETAILS, load_date=DAY2) == bag([(DAY2, "ACCEPTED", 1)])
 
 
@@ -70,14 +71,16 @@ def test_accepted_dates_are_converted_and_rejected_ones_keep_their_text(spark, t
 
 def test_the_rule_set_is_configuration(spark, tmp_path):
     extract(spark, tmp_path, ORDER_DETAILS, [line(1, None, ship_date=DAY1), line(2, 2)])
-    outcomes = stage(spark, tmp_path, ORDER_DETAILS, rule_set={"ORDER_DETAILS": {"DATE": ["SHIP_DATE"]}})
+    must_be_shipped = {"ORDER_DETAILS": {"DATE": ["SHIP_DATE"]}}
+    outcomes = stage(spark, tmp_path, ORDER_DETAILS, rule_set=must_be_shipped)
     assert outcomes == bag([(DAY1, "ACCEPTED", 1), (DAY1, "DATE SHIP_DATE invalid/NULL", 1)])
 
 
 def test_records_that_do_not_fit_are_quarantined_with_their_text(spark, tmp_path):
     records = ["1,1,1,1,soon,5,1,1,1,2025-03-03", '2,2,1,1,,5,"12,50",1,1,2025-03-03', "3,3"]
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw/ORDER_DETAILS_1.csv").write_text("\n".join([",".join(ORDER_DETAILS.schema), *records]))
+    names = ",".join(ORDER_DETAILS.schema)
+    (tmp_path / "raw/ORDER_DETAILS_1.csv").write_text("\n".join([names, *records]))
     assert {outcome for _, outcome, _ in stage(spark, tmp_path, ORDER_DETAILS, load_date=DAY1)} == {
         "RECORD does not fit the schema"
     }

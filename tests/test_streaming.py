@@ -16,6 +16,7 @@ from starloom.queries import streams, streams_sql, validation_sql
 from starloom.queries.orders import trial_warehouse
 from starloom.sources.tables import stream_table
 from starloom.sources.versions import VersionedTable
+from starloom.streaming import job
 from starloom.streaming.dimensions import LookupUpsert, start_order_loads
 from starloom.streaming.ingest import Quarantine
 from tests.plain_csv import delivered_extracts
@@ -66,8 +67,11 @@ def deliveries(dirty_tables, tmp_path):
 
 
 @pytest.fixture
-def replay(spark, deliveries, stop_at_publish, tmp_path):
-    """A stream's result after each of three deliveries, the last two with a stop."""
+def replay(spark, deliveries, stop_at_publish, tmp_path, monkeypatch):
+    """A stream's result after each of three deliveries.
+
+    The last two suffer a stop, and the last counts as small, so that it reworks only its own keys.
+    """
 
     def run(query, *sources, split=shuffled):
         def stream():
@@ -75,6 +79,8 @@ def replay(spark, deliveries, stop_at_publish, tmp_path):
 
         results = []
         for step in deliveries(sources, split):
+            if step == 2:
+                monkeypatch.setattr(job, "SMALL_BATCH_RATIO", 0)
             if step:
                 stop_at_publish(stream, after_publishing=step == 2)
             results.append(stream())

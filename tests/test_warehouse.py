@@ -8,7 +8,7 @@ import pytest
 
 from starloom.model import dimensions, tables
 from starloom.model.dimensions import DIM_ORDER, DIM_PRODUCT, DIM_RETAILER, RETAILER_LOOKUP
-from starloom.plans import products
+from starloom.plans import daily, products
 from starloom.plans.daily import run_daily_load, run_full_day
 from starloom.plans.lookups import catch_up_lookup, refresh_lookups
 from starloom.plans.order_source import OrderTables
@@ -56,8 +56,9 @@ def fail(*_arguments):
 def test_rejected_rows_are_quarantined_once_however_often_a_day_runs(spark, staged, warehouse):
     for _ in range(2):
         refresh_lookups(spark, staged, warehouse.folder, DAY2, "run-1", lookups=[RETAILER_LOOKUP])
-    rejected = warehouse.rejected(DIM_RETAILER)
-    assert sorted(rejected.selectExpr("get_json_object(record, '$.row_id')", "reject_reason").collect()) == [
+    row_id = "get_json_object(record, '$.row_id')"
+    rejected = warehouse.rejected(DIM_RETAILER).selectExpr(row_id, "reject_reason")
+    assert sorted(rejected.collect()) == [
         ("2", "SUPERSEDED"),
         ("4", "RETAILER_NAME is longer than 50"),
         ("5", "PK RETAILER_SITE_CODE is NULL"),
@@ -82,7 +83,9 @@ def test_a_strict_failure_changes_nothing_and_stops_no_other_lookup(spark, stage
 
 
 def test_any_table_of_codes_and_names_can_feed_a_lookup(staged, warehouse):
-    lookup = dimensions.code_list_lookup(tables.RETAILER, "SITES", "retailer_site_code", "retailer_name")
+    lookup = dimensions.code_list_lookup(
+        tables.RETAILER, "SITES", code="retailer_site_code", text="retailer_name"
+    )
     catch_up_lookup(warehouse, staged, lookup)
     assert warehouse.stored(lookup.dimension).read().collect() == [
         (1, 7, "x" * 51, "INTERNAL DB", DAY1, DAY2)
@@ -97,7 +100,8 @@ def test_the_order_load_accounts_for_every_row_it_leaves_out(spark, tmp_path, wa
         warehouse_lookup=[{"row_id": 1, "data_date": DAY1}],
     )
     assert load_orders(warehouse, staged, Run("test", DAY1))["rows_inserted"] == 1
-    assert sorted(warehouse.rejected(DIM_ORDER).select("source_table", "reject_reason").collect()) == [
+    rejected = warehouse.rejected(DIM_ORDER).select("source_table", "reject_reason")
+    assert sorted(rejected.collect()) == [
         ("order_details", "NO ACCEPTED HEADER"),
         ("order_details", "QUANTITY is NULL/<=0"),
         ("order_details", "SUPERSEDED"),
@@ -143,8 +147,9 @@ def test_a_day_before_the_last_loaded_one_is_refused(spark, staged, warehouse):
 
 def test_products_are_retried_three_times_while_orders_load(spark, staged, warehouse, monkeypatch):
     monkeypatch.setattr(products, "screen_products", fail)
+    monkeypatch.setattr(daily, "RETRY_SECONDS", 0)
     with pytest.raises(LoadError, match="TBL_DIM_PRODUCT: disk full"):
-        run_daily_load(spark, staged, warehouse.folder, DAY1, retry_seconds=0)
+        run_daily_load(spark, staged, warehouse.folder, DAY1)
     assert logged(warehouse, "table_name", "attempt", "status") == [
         ("TBL_DIM_ORDER", 1, "SUCCESS"),
         *(("TBL_DIM_PRODUCT", attempt, "FAILED") for attempt in (1, 2, 3, 4)),
