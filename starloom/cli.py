@@ -6,19 +6,20 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.sql import exprs
-from starloom.model.dimensions import DIM_ORDER
+from starloom.model.dimensions import DIM_ORDER, DIMENSIONS
+from starloom.model.orders import OrderTables
 from starloom.model.rules import STANDARD_RULES, RuleSet
 from starloom.model.tables import DATABASE_TABLES, RETURNED_ITEM
 from starloom.operators.drops import latest_drop
 from starloom.plans import assembly, daily, dashboard, facts, landing, lookups, orders, staging
 from starloom.plans.export import export_staging
 from starloom.plans.extract import extract_tables
-from starloom.plans.order_source import OrderTables
 from starloom.plans.warehouse import LoadError, Warehouse
 from starloom.queries.catalog import all_queries, stream_queries
 from starloom.session import build_session
@@ -105,11 +106,15 @@ def daily_load(
 
 
 def catch_up(
-    spark: SparkSession, staged: str, warehouse: str, run_id: str | None = None
+    spark: SparkSession,
+    staged: str,
+    warehouse: str,
+    run_id: str | None = None,
+    rules: RuleSet = STANDARD_RULES,
 ) -> list[dict]:
     """Load every drop that the order dimension is still waiting for."""
-    tables = OrderTables.read(spark, staged)
-    return orders.catch_up_orders(Warehouse(spark, warehouse), tables, run_id=run_id)
+    target, tables = Warehouse(spark, warehouse), OrderTables.read(spark, staged)
+    return orders.catch_up_orders(target, tables, run_id=run_id, rule_set=rules)
 
 
 def full_run(
@@ -150,6 +155,14 @@ def audit(spark: SparkSession, warehouse: str) -> DataFrame:
     return Warehouse(spark, warehouse).audit.read().orderBy("start_time", ascending=False)
 
 
+def rejects(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count the source rows that the loads turned down, by drop and reason."""
+    stored = map(Warehouse(spark, warehouse).stored, DIMENSIONS)
+    rows = reduce(DataFrame.union, (dimension.rejected() for dimension in stored))
+    counts = staging.count_rows(rows.drop("record"))
+    return counts.orderBy("data_date", "row_count", ascending=False)
+
+
 def expired(spark: SparkSession, table: str, keep: int = 7) -> list[str]:
     """List the folders of a published table that its last versions no longer need."""
     return VersionedTable(spark, table).expired_folders(keep)
@@ -185,6 +198,7 @@ COMMANDS = (
     repair_orders,
     compact_orders,
     audit,
+    rejects,
     expired,
     stream,
     query,

@@ -147,6 +147,7 @@ LOOKUPS = (
     RETURN_REASON_LOOKUP,
     ORDER_METHOD_LOOKUP,
 )
+DIMENSIONS = (DIM_ORDER, DIM_PRODUCT, *(lookup.dimension for lookup in LOOKUPS))
 
 
 def code_list_lookup(

@@ -12,29 +12,20 @@ from pyspark.sql import functions as F
 
 from starloom.functions.parsing import parse_date
 from starloom.model.dimensions import DIM_ORDER
-from starloom.model.rules import HEADER_RULES, LINE_RULES, STANDARD_RULES, RuleSet, rules_for
+from starloom.model.rules import HEADER_RULES, LINE_RULES
 from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.drops import drop_of, latest_day
-from starloom.operators.rules import (
-    REASON,
-    Rule,
-    Screened,
-    passes_all,
-    primary_key,
-    split_rejects,
-    tag_rejects,
-    tag_superseded,
-)
+from starloom.operators.rules import Rule, passes_all
 from starloom.operators.skew import salted_join
-from starloom.plans.warehouse import as_rejects
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 
 LINE_KEY = ("data_date", "order_detail_code")
 ORDER_KEY = ("data_date", "order_number")
 BRANCH_KEY = ("data_date", "branch_code")
-NO_ACCEPTED_HEADER = "NO ACCEPTED HEADER"
+
+LINE_VALUE = "CAST(quantity * unit_sale_price AS decimal(38,2))"
+LINE_MARGIN = "CAST(quantity * (unit_sale_price - unit_cost) AS decimal(38,2))"
 
 
 class OrderTables(NamedTuple):
@@ -77,38 +68,12 @@ def accepted_headers(headers: DataFrame, rules: Sequence[Rule] = HEADER_RULES) -
 
 def order_source(tables: OrderTables) -> DataFrame:
     """Per drop, the accepted lines that have an accepted header, as the dimension's attributes."""
-    headers = _located_headers(tables, HEADER_RULES)
+    headers = located_headers(tables, HEADER_RULES)
     joined = salted_join(accepted_lines(tables.lines), headers, ORDER_KEY, probe=tables.lines)
     return joined.selectExpr("data_date", *DIM_ORDER.attribute_names)
 
 
-def screen_orders(
-    tables: OrderTables, scratch: str, rule_set: RuleSet = STANDARD_RULES
-) -> Screened:
-    """`order_source`, and every row of the three tables that was left out, with the reason.
-
-    The lines are judged once and stored in `scratch`, from where both sides are read.
-    """
-    line_rules = [*DIM_ORDER.source_rules, *rules_for(ORDER_DETAILS, rule_set)]
-    header_rules = rules_for(ORDER_HEADER, rule_set)
-    lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY)
-    located = _located_headers(tables, header_rules).selectExpr("*", "true AS has_header")
-    joined = salted_join(lines, located, ORDER_KEY, "left", probe=tables.lines)
-    reason = f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))"
-    judged = materialize(
-        joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines", partition_by=["data_date"]
-    )
-    headers = tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY)
-    branches = tag_rejects(tables.warehouses, [primary_key("branch_code")])
-    rejected = (
-        as_rejects(judged, ORDER_DETAILS)
-        .unionByName(as_rejects(headers, ORDER_HEADER))
-        .unionByName(as_rejects(tag_superseded(branches, BRANCH_KEY), WAREHOUSE))
-    )
-    return Screened(split_rejects(judged).accepted, rejected)
-
-
-def _located_headers(tables: OrderTables, rules: Sequence[Rule]) -> DataFrame:
+def located_headers(tables: OrderTables, rules: Sequence[Rule]) -> DataFrame:
     """Accepted headers with their branch's warehouse, joined before they multiply into lines."""
     branches = latest_per_key(tables.warehouses, BRANCH_KEY, ["row_id"]).selectExpr(
         *BRANCH_KEY, "warehouse_branch_code", "country_code", "city AS warehouse_city"

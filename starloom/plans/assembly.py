@@ -3,10 +3,12 @@
     <raw>/<LABEL>_<run time>.csv           the table's declared columns, with row_id and data_date
     <raw>/unusable/<LABEL>_<run time>.csv  records of the wrong width or with values of a wrong type
 
-A file's name tells its table, and its own header tells its columns.
+A file's name tells its table, and its own header tells its columns. Repeating a run with the same
+time writes only what is still missing.
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 from functools import partial, reduce
 
@@ -18,9 +20,9 @@ from starloom.functions.sql import literal
 from starloom.model.tables import CODE_LIST_HEADERS, CODE_LOOKUP, RAW_TABLES
 from starloom.operators.sequence import number_rows
 from starloom.plans.deliveries import typed_records
+from starloom.plans.extract import export_csv
 from starloom.plans.landing import list_landed, read_landed
 from starloom.session import concurrently
-from starloom.sources.csv import write_csv
 from starloom.sources.scratch import materialize, temporary_folder
 from starloom.sources.tables import Table
 
@@ -62,7 +64,6 @@ def assemble_drop(
 
 
 def _write(records: DataFrame, table: Table, raw_folder: str, run_time: datetime) -> None:
-    name = naming.extract_name(table.label, run_time)
     with temporary_folder(records.sparkSession) as scratch:
         parsed = materialize(records, scratch)
         rows = parsed.where(IS_USABLE).selectExpr(
@@ -71,6 +72,8 @@ def _write(records: DataFrame, table: Table, raw_folder: str, run_time: datetime
         if "row_id" in table.schema:
             second = run_time.hour * 3600 + run_time.minute * 60 + run_time.second
             rows = number_rows(rows, RECORD_ORDER, "row_id", after=second * ROW_IDS_PER_RUN)
-        write_csv(rows.select(*table.schema), f"{raw_folder}/{name}", replace=True)
         unusable = parsed.where(f"NOT ({IS_USABLE})").select("file_path", "record", "bad_columns")
-        write_csv(unusable, f"{raw_folder}/unusable/{name}", replace=True)
+        outputs = {raw_folder: rows.select(*table.schema), f"{raw_folder}/unusable": unusable}
+        for folder, content in outputs.items():
+            with suppress(FileExistsError):
+                export_csv(content, table.label, folder, run_time)

@@ -4,6 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import dimensions
 from starloom.model.dimensions import COUNTRY_LOOKUP, DIM_ORDER, ORDER_METHOD_LOOKUP, Lookup
+from starloom.model.orders import (
+    LINE_MARGIN,
+    LINE_VALUE,
+    ORDER_KEY,
+    OrderTables,
+    accepted_headers,
+    accepted_lines,
+)
 from starloom.model.rules import RETURN_RULES
 from starloom.model.tables import CODE_LOOKUP, PRODUCT_NAME
 from starloom.operators.dedupe import latest_per_key
@@ -11,10 +19,7 @@ from starloom.operators.dimension import Dimension
 from starloom.operators.history import join_version_in_force
 from starloom.operators.rules import passes_all
 from starloom.operators.skew import salted_join
-from starloom.plans.order_source import ORDER_KEY, OrderTables, accepted_headers, accepted_lines
 from starloom.plans.warehouse import Warehouse
-from starloom.reports.products import LINE_MARGIN
-from starloom.reports.revenue import LINE_VALUE
 from starloom.sources.tables import read_table
 from starloom.sources.versions import VersionedTable
 

@@ -8,6 +8,7 @@ nor later runs overwrite anything. Repeating a run with the same time is harmles
 continues in numbered pieces, <stem>_<run time>.000001.csv and so on.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from starloom.functions.sql import exprs, literal
 from starloom.operators import delimited
 from starloom.plans import deliveries
 from starloom.sources.csv import BACKSLASH_ESCAPES
-from starloom.sources.folders import list_files, read_files, write_files
-from starloom.sources.scratch import materialize
+from starloom.sources.folders import PIECE_SIZE, list_files, read_files, write_files
+from starloom.sources.scratch import materialize, materialize_measured
 
 # The SOURCE_ID values that mark where a raw record came from.
 DATABASE_SOURCE = "Internal_DB"
@@ -32,18 +33,18 @@ def land_extracts(
     spark: SparkSession, landing_folder: str, raw_folder: str, run_time: datetime
 ) -> DataFrame:
     """Land every database extract. Returns each file's landed_rows and malformed_rows."""
-    listed = list_files(spark, landing_folder, deliveries.EXTRACT_FOLDER)
-    return _land(deliveries.extracts(listed), landing_folder, raw_folder, DATABASE_SOURCE, run_time)
+    listed, read = _take_stock(spark, landing_folder, deliveries.EXTRACT_FOLDER)
+    return _land(read(deliveries.extracts(listed)), raw_folder, DATABASE_SOURCE, run_time)
 
 
 def land_lookups(
     spark: SparkSession, landing_folder: str, raw_folder: str, run_time: datetime
 ) -> DataFrame:
     """Land the lookup files that the manifest names. Returns counts like `land_extracts`."""
-    listed = materialize(list_files(spark, landing_folder, deliveries.LOOKUP_FOLDER))
+    listed, read = _take_stock(spark, landing_folder, deliveries.LOOKUP_FOLDER)
     manifest = read_files(listed.where(f"file_path = '{deliveries.MANIFEST_PATH}'"), landing_folder)
     named = deliveries.listed_lookup_files(listed, manifest)
-    return _land(named, landing_folder, raw_folder, LOOKUP_SOURCE, run_time)
+    return _land(read(named), raw_folder, LOOKUP_SOURCE, run_time)
 
 
 def land_files(files: DataFrame, raw_folder: str, source_id: str, moment: str) -> DataFrame:
@@ -96,10 +97,25 @@ def landed_records(spark: SparkSession, raw_folder: str) -> DataFrame:
     )
 
 
-def _land(
-    listed: DataFrame, landing_folder: str, raw_folder: str, source_id: str, run_time: datetime
-) -> DataFrame:
-    pieces = read_files(delimited.with_record_pattern(listed), landing_folder)
+def _take_stock(
+    spark: SparkSession, landing_folder: str, subfolder: str
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The files to land, fixed so that retried tasks see the same ones, and a reader for them."""
+    listing = list_files(spark, landing_folder, subfolder)
+    listed, sizes = materialize_measured(listing, large=f"count_if(size_bytes > {PIECE_SIZE})")
+
+    def read(files: DataFrame) -> DataFrame:
+        small = read_files(files.where(f"size_bytes <= {PIECE_SIZE}"), landing_folder)
+        if not sizes["large"]:
+            return small
+        large = delimited.with_record_pattern(files.where(f"size_bytes > {PIECE_SIZE}"))
+        pieces = read_files(large, landing_folder, PIECE_SIZE).drop("record_pattern")
+        return small.unionByName(pieces.repartition("file_path", "piece"))
+
+    return listed, read
+
+
+def _land(pieces: DataFrame, raw_folder: str, source_id: str, run_time: datetime) -> DataFrame:
     landed = land_files(pieces, raw_folder, source_id, literal(run_time)).groupBy("file_path")
     counts = exprs("sum(landed_rows) AS landed_rows", "sum(malformed_rows) AS malformed_rows")
     return materialize(landed.agg(*counts))

@@ -3,18 +3,36 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.model.dimensions import DIM_ORDER
-from starloom.model.rules import STANDARD_RULES, RuleSet
+from starloom.model.orders import (
+    BRANCH_KEY,
+    LINE_KEY,
+    ORDER_KEY,
+    OrderTables,
+    located_headers,
+    order_source,
+)
+from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
+from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
 from starloom.operators import history
 from starloom.operators.dimension import Dimension
 from starloom.operators.drops import drop_days, drop_of
-from starloom.operators.rules import Screened
-from starloom.plans.order_source import OrderTables, order_source, screen_orders
-from starloom.plans.warehouse import Warehouse
+from starloom.operators.rules import (
+    REASON,
+    Screened,
+    primary_key,
+    split_rejects,
+    tag_rejects,
+    tag_superseded,
+)
+from starloom.operators.skew import salted_join
+from starloom.plans.warehouse import Warehouse, as_rejects
 from starloom.sources.audit import Run, new_run_id
-from starloom.sources.scratch import temporary_folder
+from starloom.sources.scratch import materialize, temporary_folder
 
+NO_ACCEPTED_HEADER = "NO ACCEPTED HEADER"
 CATCH_UP_JOB = "Order Catch-Up"
 # A backlog is screened this many drops at a time, which bounds the intermediate data.
 DROPS_PER_PASS = 7
@@ -47,6 +65,7 @@ def catch_up_orders(
     max_loads: int | None = None,
     run_id: str | None = None,
     job_name: str = CATCH_UP_JOB,
+    rule_set: RuleSet = STANDARD_RULES,
 ) -> list[dict]:
     """Load the waiting drops in date order, at most `max_loads` of them in this call.
 
@@ -56,11 +75,34 @@ def catch_up_orders(
     run_id = run_id or new_run_id()
     waiting = warehouse.waiting_days(DIM_ORDER, drop_days(tables.lines))[:max_loads]
     runs = [Run(job_name, day, run_id) for day in waiting]
-    return [
-        entry
-        for start in range(0, len(runs), DROPS_PER_PASS)
-        for entry in _load_drops(warehouse, tables, runs[start : start + DROPS_PER_PASS])
-    ]
+    passes = [runs[start : start + DROPS_PER_PASS] for start in range(0, len(runs), DROPS_PER_PASS)]
+    return [entry for some in passes for entry in _load_drops(warehouse, tables, some, rule_set)]
+
+
+def screen_orders(
+    tables: OrderTables, scratch: str, rule_set: RuleSet = STANDARD_RULES
+) -> Screened:
+    """`order_source`, and every row of the three tables that was left out, with the reason.
+
+    The lines are judged once and stored in `scratch`, from where both sides are read.
+    """
+    line_rules = [*DIM_ORDER.source_rules, *rules_for(ORDER_DETAILS, rule_set)]
+    header_rules = rules_for(ORDER_HEADER, rule_set)
+    lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY)
+    located = located_headers(tables, header_rules).selectExpr("*", "true AS has_header")
+    joined = salted_join(lines, located, ORDER_KEY, "left", probe=tables.lines)
+    reason = f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))"
+    judged = materialize(
+        joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines", partition_by=["data_date"]
+    )
+    headers = tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY)
+    branches = tag_rejects(tables.warehouses, [primary_key("branch_code")])
+    rejected = (
+        as_rejects(judged, ORDER_DETAILS)
+        .unionByName(as_rejects(headers, ORDER_HEADER))
+        .unionByName(as_rejects(tag_superseded(branches, BRANCH_KEY), WAREHOUSE))
+    )
+    return Screened(split_rejects(judged).accepted, rejected)
 
 
 def rebuild_order_history(tables: OrderTables) -> DataFrame:
@@ -78,11 +120,14 @@ def compact_orders(warehouse: Warehouse) -> None:
     warehouse.stored(DIM_ORDER).rewrite(partial(history.compact, dimension=DIM_ORDER))
 
 
-def _load_drops(warehouse: Warehouse, tables: OrderTables, runs: list[Run]) -> list[dict]:
+def _load_drops(
+    warehouse: Warehouse, tables: OrderTables, runs: list[Run], rule_set: RuleSet
+) -> list[dict]:
     """Screen the runs' drops in one pass over the tables, then merge them one after the other."""
+    drops = tables.on(*(run.load_date for run in runs))
     with temporary_folder(warehouse.spark) as scratch:
         with warehouse.audit.logging_failure(runs[0], DIM_ORDER.name):
-            screened = screen_orders(tables.on(*(run.load_date for run in runs)), scratch)
+            screened = screen_orders(drops, scratch, rule_set)
 
         def one_drop(run: Run, _scratch: str) -> Screened:
             return Screened(*(drop_of(rows, run.load_date) for rows in screened))

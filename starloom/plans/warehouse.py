@@ -1,8 +1,7 @@
 """The warehouse folder, and the audited all-or-nothing load that every dimension goes through.
 
-    <warehouse>/<DIMENSION>/                       published versions and their data
-    <warehouse>/Rejected/<DIMENSION>/load_date=D/  source rows that the load of day D turned down
-    <warehouse>/TBL_LOAD_AUDIT/                    one entry per attempted load
+    <warehouse>/<DIMENSION>/     published versions, with their rows and the rows they turned down
+    <warehouse>/TBL_LOAD_AUDIT/  one entry per attempted load
 """
 
 import logging
@@ -28,13 +27,17 @@ from starloom.sources.versions import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
-CURRENT, HISTORY = "current", "history"
+# The parts of a stored dimension. Proposals are not read again; naming them lets them expire.
+CURRENT = "current"
+HISTORY = "history"
+PROPOSALS = "proposals"
+REJECTED = "rejected on "
+
 REJECT_SCHEMA = {
     "source_table": "string",
     "data_date": "date",
     REASON: "string",
     "record": "string",
-    "load_date": "date",
 }
 
 Screening = Callable[[str], Screened | None]
@@ -79,6 +82,12 @@ class StoredDimension:
         rows = self.table.read(CURRENT, self.dimension.schema, version)
         return rows.where(ACTIVE) if self.dimension.tracked else rows
 
+    def rejected(self) -> DataFrame:
+        """The source rows that the latest load of each day turned down."""
+        parts = self.table.latest().parts
+        folders = [path for part in parts if part.startswith(REJECTED) for path in parts[part]]
+        return read_parquet(self.table.spark, REJECT_SCHEMA, *folders)
+
     def adopt(self, path: str) -> None:
         """Start from a dimension kept as plain Parquet. It is read in place and must stay there."""
         path = Folder(self.table.spark, path).address
@@ -94,10 +103,24 @@ class StoredDimension:
         notes["last_key"] = max(notes["last_key"], base.notes.get("last_key", 0))
         self.table.publish(base.next(self._in_one_folder(folder), **notes))
 
-    def write_merge(self, base: Version, source: DataFrame, day: date) -> tuple[Version, dict]:
-        """Write the merge of `source` into a version. Returns the unpublished result and counts."""
-        dimension, folder = self.dimension, self.table.new_folder()
-        last_key = base.notes.get("last_key", 0)
+    def write_load(self, base: Version, source: Screened, day: date) -> tuple[Version, dict]:
+        """Write a day's merge and its rejects. Returns the unpublished version and audit counts."""
+        if day < (last_day := max(_loaded_days(base), default=day)):
+            raise ValueError(f"{day} cannot be loaded after {last_day}")
+        folder = self.table.new_folder()
+        merging = partial(self._write_merge, base, source.accepted, day, folder)
+        if source.rejected is None:
+            return merging()
+        quarantine = f"{folder}/rejected"
+        rejecting = partial(write_parquet, source.rejected, quarantine, rows_rejected="count(*)")
+        (merged, counts), rejects = concurrently(self.table.spark, [merging, rejecting])
+        parts = merged.parts | {f"{REJECTED}{day}": [quarantine]}
+        return replace(merged, parts=parts), counts | rejects
+
+    def _write_merge(
+        self, base: Version, source: DataFrame, day: date, folder: str
+    ) -> tuple[Version, dict]:
+        dimension, last_key = self.dimension, base.notes.get("last_key", 0)
         counts = write_parquet(
             merge.match(self.current(base), dimension.project(source), dimension, day),
             f"{folder}/matched",
@@ -118,7 +141,11 @@ class StoredDimension:
             inserted = write_parquet(new_rows, f"{folder}/inserted", rows="count(*)")["rows"]
             current.append(f"{folder}/inserted")
         draft = base.next(
-            {CURRENT: current, HISTORY: base.folders(HISTORY) + folders("CLOSE")},
+            {
+                CURRENT: current,
+                HISTORY: base.folders(HISTORY) + folders("CLOSE"),
+                PROPOSALS: folders("INSERT"),
+            },
             rows=base.notes.get("rows", 0) + inserted,
             last_key=last_key + inserted,
             loaded_days=sorted({*base.notes.get("loaded_days", []), day.isoformat()}),
@@ -149,12 +176,6 @@ class Warehouse:
         """A dimension's table. Until its first load it is empty."""
         return StoredDimension(self.spark, f"{self.folder}/{dimension.name}", dimension)
 
-    def rejected(self, dimension: Dimension) -> DataFrame:
-        """The source rows that a dimension's loads turned down, with their load_date."""
-        quarantine = Folder(self.spark, f"{self.folder}/Rejected")
-        paths = [f"{quarantine.path}/{dimension.name}"] if quarantine.has(dimension.name) else []
-        return read_parquet(self.spark, REJECT_SCHEMA, *paths)
-
     def waiting_days(self, dimension: Dimension, days: Iterable[date]) -> list[date]:
         """Those of `days` that come after the dimension's last load, ascending."""
         loaded = _loaded_days(self._resume(self.stored(dimension)))
@@ -211,7 +232,7 @@ class Warehouse:
                 if source is None:
                     log.warning("%s has no drop for %s", name, run.load_date)
                     return None
-                draft, counts = self._write_draft(stored, base, source, run.load_date)
+                draft, counts = stored.write_load(base, source, run.load_date)
             if inspect:
                 inspect(stored.read(draft))
             entry = run.entry(name, start_time, **counts)
@@ -230,23 +251,6 @@ class Warehouse:
             self.audit.append(version.notes["audit"])
         return version
 
-    def _write_draft(
-        self, stored: StoredDimension, base: Version, source: Screened, day: date
-    ) -> tuple[Version, dict]:
-        if day < (last_day := max(_loaded_days(base), default=day)):
-            raise ValueError(f"{day} cannot be loaded after {last_day}")
-        if source.rejected is None:
-            return stored.write_merge(base, source.accepted, day)
-        quarantine = f"{self.folder}/Rejected/{stored.dimension.name}/load_date={day}"
-        (draft, counts), rejects = concurrently(
-            self.spark,
-            [
-                partial(stored.write_merge, base, source.accepted, day),
-                partial(write_parquet, source.rejected, quarantine, replace=True, rows="count(*)"),
-            ],
-        )
-        return draft, counts | {"rows_rejected": rejects["rows"]}
-
 
 def as_rejects(tagged: DataFrame, table: Table) -> DataFrame:
     """A table's rejected rows in the quarantine's form, which holds rows of any table as JSON."""

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model.dimensions import DIM_ORDER, ORDER_HISTORY
+from starloom.model.orders import OrderTables, order_source
 from starloom.model.tables import ORDER_DETAILS, PRODUCT
 from starloom.operators import history, merge
 from starloom.operators.dimension import Dimension
 from starloom.operators.drops import drop_days, latest_day, latest_drop
 from starloom.plans.daily import DAILY_JOB, run_daily_load
-from starloom.plans.order_source import OrderTables, order_source
 from starloom.plans.orders import catch_up_orders, load_orders, rebuild_order_history, repair_orders
 from starloom.plans.recovery import run_restart_drill
 from starloom.plans.warehouse import Warehouse

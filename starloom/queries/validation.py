@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.parsing import parse_date
 from starloom.model import tables
+from starloom.model.orders import ORDER_KEY
 from starloom.model.rules import LINE_RULES, STRICT_LINE_RULES, rules_for
 from starloom.operators import rules
 from starloom.operators.rules import REASON, Screened
-from starloom.plans.order_source import ORDER_KEY
 from starloom.plans.staging import conform_extract, stage_strictly, stage_table
 from starloom.reports import quality
 from starloom.sources.scratch import scratch_folder

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs
+from starloom.model.orders import LINE_MARGIN, LINE_VALUE, accepted_lines
 from starloom.model.rules import RETURN_RULES
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.hierarchy import resolve_roots
 from starloom.operators.rules import passes_all, positive
 from starloom.operators.skew import salted_join
-from starloom.plans.order_source import accepted_lines
-from starloom.reports.revenue import LINE_VALUE
-
-LINE_MARGIN = "CAST(quantity * (unit_sale_price - unit_cost) AS decimal(38,2))"
 
 
 def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:

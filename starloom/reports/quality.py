@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, literal
+from starloom.model.orders import LINE_KEY, LINE_VALUE, ORDER_KEY
 from starloom.model.rules import HEADER_RULES, LINE_RULES
 from starloom.operators import profile, sketches
 from starloom.operators.dedupe import mark_latest
@@ -13,8 +14,6 @@ from starloom.operators.dimension import ACTIVE
 from starloom.operators.drops import latest_day
 from starloom.operators.rules import REASON, mark_has_parent, passes_all
 from starloom.operators.skew import salted_join
-from starloom.plans.order_source import LINE_KEY, ORDER_KEY
-from starloom.reports.revenue import LINE_VALUE
 from starloom.sources.tables import Table
 
 

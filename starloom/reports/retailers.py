@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import exprs, listed, literal
+from starloom.model.orders import LINE_VALUE, ORDER_KEY, accepted_headers, accepted_lines
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.periods import with_growth
-from starloom.plans.order_source import ORDER_KEY, accepted_headers, accepted_lines
-from starloom.reports.revenue import LINE_VALUE, REVENUE, active_sales
+from starloom.reports.revenue import REVENUE, active_sales
 from starloom.sources.scratch import materialize_measured
 
 BEHAVIOUR = ("log1p(order_count)", "log1p(greatest(double(revenue), 0))", "log1p(idle_days)")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import exprs, literal
+from starloom.model.orders import accepted_lines
 from starloom.operators.rules import mark_has_parent
 from starloom.operators.skew import salted_join
-from starloom.plans.order_source import accepted_lines
 from starloom.reports.products import latest_brands
 from starloom.sources.scratch import materialize_measured
 

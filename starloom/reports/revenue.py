@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, literal
 from starloom.model.dimensions import STILL_OPEN
+from starloom.model.orders import LINE_VALUE
 from starloom.operators import hierarchy, periods, sketches
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.dimension import ACTIVE
 from starloom.operators.history import valid_on
 
-LINE_VALUE = "CAST(quantity * unit_sale_price AS decimal(38,2))"
 IS_VALUED = "order_date IS NOT NULL AND quantity IS NOT NULL AND unit_sale_price IS NOT NULL"
 REVENUE = "sum(value) AS revenue"
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from starloom.functions.sql import Schema, ddl, listed
 
 UNPARSED = "unparsed_text"
+# A file with line breaks in its values is read by one task, so none is allowed to grow large.
+RECORDS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,8 @@ DOUBLED_QUOTES = Dialect(escape='"')
 def write_csv(
     rows: DataFrame, path: str, dialect: Dialect = BACKSLASH_ESCAPES, replace: bool = False
 ) -> None:
-    """Write a folder of fully quoted CSV files, one per task and each with a header."""
-    rows.write.csv(
+    """Write a folder of fully quoted CSV files, each with a header."""
+    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
         mode="overwrite" if replace else None,
         header=True,

@@ -1,6 +1,8 @@
-"""Small control files, on whatever file system the Spark session can reach."""
+"""Folders and small control files, on whatever file system the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,16 +42,27 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Add a small file that appears whole or not at all. An existing one is never replaced."""
-        draft, target = self._child(f"_{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            self._files.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name} already exists")
+        """Add a small file, in the manner of `adding`."""
+        with self.adding(name) as draft:
+            stream = self._files.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def adding(self, name: str) -> Iterator[str]:
+        """A new hidden path to write to, which takes `name` when the block succeeds.
+
+        The file or folder thus appears whole or not at all. Raises FileExistsError rather than
+        replace anything.
+        """
+        draft, target = f"_{uuid.uuid4().hex}", self._child(name)
+        if not self._files.exists(target):
+            yield f"{self.path}/{draft}"
+            if not self._files.exists(target) and self._files.rename(self._child(draft), target):
+                return
+        raise FileExistsError(f"{self.path}/{name} already exists")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

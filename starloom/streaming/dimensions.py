@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.sql import exprs, listed, literal
 from starloom.model.dimensions import Lookup
+from starloom.model.orders import OrderTables
 from starloom.model.tables import ORDER_HEADER, WAREHOUSE
 from starloom.operators.dimension import Role
 from starloom.operators.rules import REASON, split_rejects, tag_rejects
 from starloom.operators.sequence import number_rows
-from starloom.plans.order_source import OrderTables
 from starloom.plans.orders import catch_up_orders
 from starloom.plans.warehouse import Warehouse
 from starloom.session import concurrently

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs
 from starloom.model.dimensions import DIM_ORDER
+from starloom.model.orders import LINE_VALUE, valid_headers
 from starloom.model.rules import LINE_MEASURES, LINE_RULES
 from starloom.model.tables import MONEY, ORDER_DETAILS
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.history import BEGIN, END, versions_from_snapshots
 from starloom.operators.periods import with_growth
 from starloom.operators.rules import passes_all
-from starloom.plans.order_source import valid_headers
 from starloom.reports.quality import line_header_pairs
-from starloom.reports.revenue import LINE_VALUE
 from starloom.sources.parquet import read_parquet, write_parquet
 from starloom.sources.scratch import materialize
 from starloom.sources.versions import Version

@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "starloom tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",

@@ -1,5 +1,6 @@
 """Every query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -35,14 +36,31 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def run_side_by_side(request, check):
+    """Runs `check` for the selected tests that use the calling fixture; most of it is waiting."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def comparisons(request, spark, dirty_tables):
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, dirty_tables), dirty_tables, EXPECTED[name])
+
+    return run_side_by_side(request, compare)
+
+
+@pytest.fixture(scope="module")
+def results_without_input(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"))
+    return run_side_by_side(request, lambda name: QUERIES[name](spark, folder).collect())
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_its_sql(spark, dirty_tables, name):
-    assert_matches_sql(QUERIES[name](spark, dirty_tables), dirty_tables, EXPECTED[name])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_ROUTES)
@@ -51,5 +69,5 @@ def test_spreading_hot_keys_changes_no_result(spark, dirty_tables, as_if_large,
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_tables, name):
-    assert len(QUERIES[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_accepts_empty_tables(results_without_input, name):
+    assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -2,7 +2,6 @@
 
 import json
 from datetime import datetime
-from functools import partial
 
 import pytest
 from pyspark.errors import PythonException
@@ -114,7 +113,7 @@ def test_nothing_lands_without_a_manifest(spark, deliver, raw):
 
 @pytest.mark.parametrize(("name", "quote"), [("BRANCH.csv", '\\"'), ("PRODUCT_1.csv", '""')])
 def test_a_large_file_is_cut_between_records(spark, deliver, raw, monkeypatch, name, quote):
-    monkeypatch.setattr(landing, "read_files", partial(folders.read_files, piece_size=64))
+    monkeypatch.setattr(landing, "PIECE_SIZE", 64)
     body = [f'{n},"{"x" * (n % 90)}{quote}\n,{quote}",5" nail\r\n' for n in range(200)]
     text = 'K,"V\nV",W\n' + "".join(body)
     ledger = landing.land_extracts(spark, deliver({f"source-sql/{name}": text}), str(raw), MORNING)

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from starloom.model import tables
 from starloom.model.tables import CODE_LOOKUP, ORDER_DETAILS, ORDER_HEADER
@@ -42,7 +41,7 @@ def test_awkward_text_reads_back_unchanged(spark, tmp_path, dialect):
 def test_extracts_of_other_runs_stay_and_none_is_overwritten(spark, tmp_path):
     extract(spark, tmp_path, ORDER_DETAILS, [line(1, 1)])
     extract(spark, tmp_path, ORDER_DETAILS, [line(2, 1, DAY2)], datetime(2025, 3, 9))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         extract(spark, tmp_path, ORDER_DETAILS, [])
     both_days = bag((day, "ACCEPTED", 1) for day in (DAY1, DAY2))
     assert stage(spark, tmp_path, ORDER_DETAILS) == both_days
@@ -103,6 +102,8 @@ def test_key_ranges_lose_and_repeat_no_row(spark, codes):
     assert extracted.dtypes == lines.dtypes
     assert bag(extracted) == bag(lines)
     assert extracted.rdd.getNumPartitions() == (8 if len(codes) > 2 else 1)
+    cuts = [code for code in codes if code is not None][:4]
+    assert bag(database.read_ranges(spark, "LINES", "order_detail_code", cuts)) == bag(lines)
 
 
 def test_extract_and_summary_from_a_database(spark, tmp_path):

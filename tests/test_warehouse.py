@@ -5,13 +5,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from starloom.model import dimensions, tables
 from starloom.model.dimensions import DIM_ORDER, DIM_PRODUCT, DIM_RETAILER, RETAILER_LOOKUP
+from starloom.model.orders import OrderTables
+from starloom.operators.rules import Screened
 from starloom.plans import daily, products
 from starloom.plans.daily import run_daily_load, run_full_day
 from starloom.plans.lookups import catch_up_lookup, refresh_lookups
-from starloom.plans.order_source import OrderTables
 from starloom.plans.orders import catch_up_orders, compact_orders, load_orders
 from starloom.plans.warehouse import LoadError, Warehouse
 from starloom.sources.audit import AuditLog, Run
@@ -57,7 +59,7 @@ def test_rejected_rows_are_quarantined_once_however_often_a_day_runs(spark, stag
     for _ in range(2):
         refresh_lookups(spark, staged, warehouse.folder, DAY2, "run-1", lookups=[RETAILER_LOOKUP])
     row_id = "get_json_object(record, '$.row_id')"
-    rejected = warehouse.rejected(DIM_RETAILER).selectExpr(row_id, "reject_reason")
+    rejected = warehouse.stored(DIM_RETAILER).rejected().selectExpr(row_id, "reject_reason")
     assert sorted(rejected.collect()) == [
         ("2", "SUPERSEDED"),
         ("4", "RETAILER_NAME is longer than 50"),
@@ -100,7 +102,7 @@ def test_the_order_load_accounts_for_every_row_it_leaves_out(spark, tmp_path, wa
         warehouse_lookup=[{"row_id": 1, "data_date": DAY1}],
     )
     assert load_orders(warehouse, staged, Run("test", DAY1))["rows_inserted"] == 1
-    rejected = warehouse.rejected(DIM_ORDER).select("source_table", "reject_reason")
+    rejected = warehouse.stored(DIM_ORDER).rejected().select("source_table", "reject_reason")
     assert sorted(rejected.collect()) == [
         ("order_details", "NO ACCEPTED HEADER"),
         ("order_details", "QUANTITY is NULL/<=0"),
@@ -138,6 +140,23 @@ def test_catch_up_resumes_after_stops_on_either_side_of_publishing(
     assert stored.read(stored.table.version(1)).count() == 1
 
 
+def test_retried_tasks_change_no_key_and_no_count(spark, warehouse):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    sites = spark.range(1, 501, numPartitions=4).mapInArrow(lose_first_attempts, "id bigint")
+    accepted = sites.selectExpr(
+        "id AS retailer_site_code", "'Shop' AS retailer_name", "id AS retailer_contact_code"
+    )
+    source = Screened(accepted, sites.selectExpr("string(id) AS record"))
+    entry = warehouse.load(DIM_RETAILER, Run("test", DAY1), lambda _scratch: source)
+    assert (entry["rows_inserted"], entry["rows_rejected"]) == (500, 500)
+    keys = warehouse.stored(DIM_RETAILER).read().select("retailer_key", "retailer_site_code")
+    assert bag(keys) == bag((key, key) for key in range(1, 501))
+
+
 def test_a_day_before_the_last_loaded_one_is_refused(spark, staged, warehouse):
     load_orders(warehouse, staged, Run("test", DAY2))
     with pytest.raises(LoadError, match="cannot be loaded after"):
