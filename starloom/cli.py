@@ -15,7 +15,7 @@ from starloom.functions.sql import exprs
 from starloom.model.dimensions import DIM_ORDER, DIMENSIONS
 from starloom.model.orders import OrderTables
 from starloom.model.rules import STANDARD_RULES, RuleSet
-from starloom.model.tables import DATABASE_TABLES, RETURNED_ITEM
+from starloom.model.tables import DATABASE_TABLES, ORDER_DETAILS, RETURNED_ITEM
 from starloom.operators.drops import latest_drop
 from starloom.plans import assembly, daily, dashboard, facts, landing, lookups, orders, staging
 from starloom.plans.export import export_staging
@@ -132,6 +132,8 @@ def full_run(
 
 def publish(spark: SparkSession, staged: str, warehouse: str) -> DataFrame:
     """Replace the fact tables and the dashboards' dataset."""
+    if read_table(spark, staged, ORDER_DETAILS).isEmpty():
+        raise SystemExit(f"{staged} has no order lines; the published tables stay as they are")
     versions = Warehouse(spark, warehouse).stored(DIM_ORDER).read()
     returns = latest_drop(read_table(spark, staged, RETURNED_ITEM))
     facts.publish_order_fact(spark, staged, warehouse)

@@ -11,6 +11,16 @@ def extract_name(table_name: str, run_time: datetime) -> str:
     return f"{table_name}_{run_time:{STAMP_FORMAT}}.csv"
 
 
+def is_in_csv_folder(file_path: str) -> str:
+    """True for the files of an extract that is a folder, as those written by Spark are."""
+    return rf"({file_path} RLIKE r'\.csv/(?:part-|[._])[^/]*\z')"
+
+
+def delivered_name(file_path: str) -> str:
+    """A file's name, or the name of the extract that it is a part of."""
+    return f"split_part({file_path}, '/', IF({is_in_csv_folder(file_path)}, -2, -1))"
+
+
 def stem(file_name: str) -> str:
     """The name up to its first dot."""
     return f"substring_index({file_name}, '.', 1)"

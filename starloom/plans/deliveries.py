@@ -8,6 +8,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions import naming
 from starloom.functions.parsing import matches
@@ -41,13 +42,22 @@ def inventory(files: DataFrame) -> DataFrame:
 
 
 def extracts(files: DataFrame, table: Table | None = None) -> DataFrame:
-    """The database extracts, of one table or all, with their dialect. Products double quotes."""
-    prefix = f"{table.label}_" if table else ""
-    found = files.where(f"folder = '{EXTRACT_FOLDER}' AND startswith(file_name, {literal(prefix)})")
+    """The database extracts, of one table or all, with their dialect.
+
+    An extract is one file, or a folder of parts as the extract job writes them, which then go by
+    the folder's name. Only product extracts that come as one file double their quotes.
+    """
+    is_part = naming.is_in_csv_folder("file_path")
+    is_marker = f"{is_part} AND NOT startswith(file_name, 'part-')"
     escapes = f"{literal(DOUBLED_QUOTES.escape)}, {literal(BACKSLASH_ESCAPES.escape)}"
-    return found.selectExpr(
-        "*", "',' AS delimiter", f"IF(startswith(file_name, 'PRODUCT_'), {escapes}) AS escape"
-    )
+    columns = {
+        "file_name": f"IF({is_part}, {naming.delivered_name('file_path')}, file_name)",
+        "delimiter": "','",
+        "escape": f"IF(startswith(file_name, 'PRODUCT_'), {escapes})",
+    }
+    found = files.where(f"folder = '{EXTRACT_FOLDER}' AND NOT ({is_marker})")
+    named = found.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return named.where(f"startswith(file_name, '{table.label}_')") if table else named
 
 
 def stamped_extracts(files: DataFrame, table: Table) -> DataFrame:

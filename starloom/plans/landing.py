@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions import naming
 from starloom.functions.sql import exprs, literal
 from starloom.operators import delimited
+from starloom.operators.skew import shuffle_partitions
 from starloom.plans import deliveries
 from starloom.sources.csv import BACKSLASH_ESCAPES
 from starloom.sources.folders import PIECE_SIZE, list_files, read_files, write_files
@@ -67,7 +68,7 @@ def list_landed(spark: SparkSession, raw_folder: str) -> DataFrame:
     return list_files(spark, raw_folder, LANDED, spread_levels=2).selectExpr(
         "file_path",
         f"regexp_extract(file_path, '(?s)^{LANDED}/(.*)/') AS delivered_path",
-        "split_part(file_path, '/', -2) AS file_name",
+        f"{naming.delivered_name('delivered_path')} AS file_name",
         "file_name AS landed_name",
     )
 
@@ -110,7 +111,8 @@ def _take_stock(
             return small
         large = delimited.with_record_pattern(files.where(f"size_bytes > {PIECE_SIZE}"))
         pieces = read_files(large, landing_folder, PIECE_SIZE).drop("record_pattern")
-        return small.unionByName(pieces.repartition("file_path", "piece"))
+        spread = pieces.repartition(shuffle_partitions(spark), "file_path", "piece")
+        return small.unionByName(spread)
 
     return listed, read
 

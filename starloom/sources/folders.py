@@ -20,12 +20,12 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.storage import DRAFT_SUFFIX
+
 # Ships the task functions below with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_SIZE = 4 << 20
-# Marks a file still being written. One left behind by a lost executor is never listed.
-DRAFT_SUFFIX = ".starloom-draft"
 ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_folder boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,7 +37,7 @@ def list_files(
     """Every file below `root/subfolder`: file_path (from root), folder, file_name, size_bytes.
 
     The folders found in the first `spread_levels` levels are spread over tasks, which list the
-    rest. A missing folder has no files.
+    rest. A missing folder has no files, and drafts that a writer left behind are not listed.
     """
     root = _absolute(root)
     start = pa.table({"file_path": [subfolder], "size_bytes": [0], "is_folder": [True]})
@@ -101,7 +101,7 @@ def _open_folders(root: str, to_the_bottom: bool, batches: Batches) -> Batches:
                         "is_folder": not info.is_file,
                     }
                     for info in store.get_file_info(selector)
-                    if (info.is_file or not to_the_bottom) and not info.path.endswith(DRAFT_SUFFIX)
+                    if (info.is_file or not to_the_bottom) and DRAFT_SUFFIX not in info.path
                 ]
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 

@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Ends the name of a file or folder while it is being written.
+DRAFT_SUFFIX = ".starloom-draft"
+
 
 class Folder:
     """A folder addressed like a Spark path. It is created by the first write."""
@@ -57,7 +60,7 @@ class Folder:
         The file or folder thus appears whole or not at all. Raises FileExistsError rather than
         replace anything.
         """
-        draft, target = f"_{uuid.uuid4().hex}", self._child(name)
+        draft, target = f"_{uuid.uuid4().hex}{DRAFT_SUFFIX}", self._child(name)
         if not self._files.exists(target):
             yield f"{self.path}/{draft}"
             if not self._files.exists(target) and self._files.rename(self._child(draft), target):

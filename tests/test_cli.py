@@ -62,6 +62,11 @@ def test_a_failed_load_sets_the_exit_status(spark, tmp_path, capsys):
     assert "BadKeysError" in capsys.readouterr().out
 
 
+def test_a_day_without_a_drop_is_not_published(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no order lines"):
+        run("publish", staged=write_tables(tmp_path / "staged"), warehouse=tmp_path / "warehouse")
+
+
 def test_a_query_can_be_written_out(spark, small_tables, tmp_path):
     run("query", name="revenue_yoy_growth", source=small_tables, output=tmp_path / "out")
     assert "growth" in spark.read.parquet(f"{tmp_path}/out").columns

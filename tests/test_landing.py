@@ -1,6 +1,7 @@
 """Landing files from real folders. All file contents here, the damaged ones too, are made up."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -9,11 +10,13 @@ from pyspark.errors import PythonException
 from starloom.model import tables
 from starloom.plans import deliveries, landing
 from starloom.plans.assembly import assemble_landed
+from starloom.plans.extract import extract_tables
 from starloom.queries.files import delivered_files_staging, extract_typed_scan
 from starloom.sources import folders
 from starloom.sources.csv import read_csv
+from starloom.sources.jdbc import embedded_database
 from tests.plain_csv import parse
-from tests.support import bag
+from tests.support import bag, frame
 
 MORNING, EVENING = datetime(2025, 3, 11, 9), datetime(2025, 3, 11, 21)
 
@@ -156,6 +159,21 @@ def test_landed_files_become_a_drop_of_the_raw_tables(spark, deliver, raw):
     assert unusable.record.startswith('"six","2"')
 
 
+def test_extracts_from_a_database_land_like_delivered_files(spark, tmp_path, raw):
+    database = replace(embedded_database(spark), identifier_quote="")
+    products = [(number, 'say "hi", \\') for number in range(20)]
+    database.write_table(frame(spark, "PRODUCT_NUMBER bigint, NOTE string", products), "PRODUCT")
+    extract_tables(spark, database, [tables.PRODUCT], f"{tmp_path}/in/source-sql", MORNING)
+    landing.land_extracts(spark, f"{tmp_path}/in", str(raw), EVENING)
+    landed = landing.landed_records(spark, str(raw)).select("landed_name", "field_values")
+    name = "PRODUCT_20250311090000_20250311210000.csv"
+    assert bag(landed) == bag((name, [str(number), note]) for number, note in products)
+
+    assemble_landed(spark, str(raw), EVENING)
+    drop = read_csv(spark, tables.PRODUCT.schema, f"{raw}/PRODUCT_20250311210000.csv")
+    assert sorted(row.product_number for row in drop.collect()) == list(range(20))
+
+
 def test_every_convertible_delivered_line_reaches_staging(spark, small_tables):
     counts = delivered_files_staging(spark, small_tables).where("table_name = 'order_details'")
     convertible = extract_typed_scan(spark, small_tables).where("bad_values = 0").count()
