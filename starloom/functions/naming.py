@@ -1,6 +1,7 @@
 """File names and the time stamps in them."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 STAMP_FORMAT = "%Y%m%d%H%M%S"
 STAMP_SUFFIX = r"r'_([0-9]{14})\z'"
@@ -11,6 +12,12 @@ def extract_name(table_name: str, run_time: datetime) -> str:
     return f"{table_name}_{run_time:{STAMP_FORMAT}}.csv"
 
 
+def stamped_before(name: str, day: date) -> bool:
+    """Whether an extract's name says that it was written before a day. Not a SQL expression."""
+    stamp = re.search(r"_([0-9]{8})[0-9]{6}\.csv$", name)
+    return stamp is not None and stamp[1] < f"{day:%Y%m%d}"
+
+
 def is_in_csv_folder(file_path: str) -> str:
     """True for the files of an extract that is a folder, as those written by Spark are."""
     return rf"({file_path} RLIKE r'\.csv/(?:part-|[._])[^/]*\z')"

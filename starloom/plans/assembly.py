@@ -37,7 +37,8 @@ def assemble_landed(spark: SparkSession, raw_folder: str, run_time: datetime) ->
     """Assemble the files that were landed at `run_time`."""
     this_run = f"{naming.stamp_of('landed_name')} = '{run_time:{naming.STAMP_FORMAT}}'"
     with temporary_folder(spark) as scratch:
-        listed = materialize(list_landed(spark, raw_folder).where(this_run), scratch)
+        that_day = list_landed(spark, raw_folder, run_time.date())
+        listed = materialize(that_day.where(this_run), scratch)
         assemble_drop(listed, raw_folder, run_time, partial(read_landed, raw_folder=raw_folder))
 
 

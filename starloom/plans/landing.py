@@ -1,7 +1,7 @@
 """Landing delivered files in the raw layer as quoted comma CSV, stamped with their lineage.
 
-    <raw>/landed/<delivered path>/<stem>_<run time>.csv     records as wide as their header
-    <raw>/malformed/<delivered path>/<stem>_<run time>.csv  the others, as they came
+    <raw>/landed/<day>/<delivered path>/<stem>_<run time>.csv     records as wide as their header
+    <raw>/malformed/<day>/<delivered path>/<stem>_<run time>.csv  the others, as they came
 
 The delivered path and the run time are both part of a landed path, so neither files of equal name
 nor later runs overwrite anything. Repeating a run with the same time is harmless. A large file
@@ -9,7 +9,7 @@ continues in numbered pieces, <stem>_<run time>.000001.csv and so on.
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +51,8 @@ def land_lookups(
 def land_files(files: DataFrame, raw_folder: str, source_id: str, moment: str) -> DataFrame:
     """The ledger of landing `files` at `moment`, a SQL expression. Computing it lands them."""
     lineage = {"SOURCE_ID": literal(source_id), "DATA_DATE": naming.lineage_time(moment)}
-    target = f"concat(file_path, '/', {naming.landed_name('file_name', moment, 'piece')})"
+    name = naming.landed_name("file_name", moment, "piece")
+    target = f"concat_ws('/', string(date({moment})), file_path, {name})"
     rewritten = delimited.to_comma_csv(
         files.selectExpr("*", f"{target} AS target"), lineage, keep=["file_path", "target"]
     )
@@ -63,11 +64,12 @@ def land_files(files: DataFrame, raw_folder: str, source_id: str, moment: str) -
     return write_files(ledger, raw_folder)
 
 
-def list_landed(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The landed files, each with the delivered_path and file_name that it arrived with."""
-    return list_files(spark, raw_folder, LANDED, spread_levels=2).selectExpr(
+def list_landed(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
+    """The files landed on one day or all, with the delivered_path and file_name they came with."""
+    subfolder, levels = (f"{LANDED}/{day}", 2) if day else (LANDED, 3)
+    return list_files(spark, raw_folder, subfolder, levels).selectExpr(
         "file_path",
-        f"regexp_extract(file_path, '(?s)^{LANDED}/(.*)/') AS delivered_path",
+        f"regexp_extract(file_path, '(?s)^{LANDED}/[^/]*/(.*)/') AS delivered_path",
         f"{naming.delivered_name('delivered_path')} AS file_name",
         "file_name AS landed_name",
     )
@@ -86,9 +88,9 @@ def read_landed(listed: DataFrame, raw_folder: str) -> DataFrame:
     )
 
 
-def landed_records(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Every record in the raw layer: where it came from, its original fields and its lineage."""
-    files = read_landed(list_landed(spark, raw_folder), raw_folder)
+def landed_records(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
+    """The records landed on one day or all: their source, original fields and lineage."""
+    files = read_landed(list_landed(spark, raw_folder, day), raw_folder)
     keep = ["file_path", "landed_name"]
     return delimited.records(files, keep).selectExpr(
         *keep,

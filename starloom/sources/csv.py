@@ -42,11 +42,11 @@ def write_csv(
 def read_csv(
     spark: SparkSession,
     schema: Schema | None,
-    path: str,
+    path: str | list[str],
     dialect: Dialect = BACKSLASH_ESCAPES,
     keep_unparsed: bool = False,
 ) -> DataFrame:
-    """Read a file, folder or glob of CSV files with headers.
+    """Read files, folders or globs of CSV files with headers.
 
     A header that departs from the schema fails the read, so values are never swapped. So does a
     record that does not fit the schema, unless `keep_unparsed` asks for the text in one more
@@ -69,7 +69,9 @@ def read_csv(
     return reader.csv(path, schema=ddl(schema), mode="FAILFAST")
 
 
-def _read_keeping_unparsed(reader: DataFrameReader, schema: Schema, path: str) -> DataFrame:
+def _read_keeping_unparsed(
+    reader: DataFrameReader, schema: Schema, path: str | list[str]
+) -> DataFrame:
     # Decimals are cast afterwards, because the CSV source would read '12,50' as 1250.
     casts = {c: f"try_cast({c} AS {kind})" for c, kind in schema.items() if "decimal" in kind}
     as_read = {**schema, **dict.fromkeys([*casts, UNPARSED], "string")}

@@ -31,6 +31,11 @@ class Folder:
         """Whether a plain file of this name exists."""
         return self._files.isFile(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in alphabetical order."""
+        found = self._files.globStatus(self._child(pattern))
+        return [status.getPath().getName() for status in found or []]
+
     def last(self, pattern: str) -> str | None:
         """The alphabetically last name that matches a glob pattern."""
         found = self._files.globStatus(self._child(pattern))

@@ -16,10 +16,11 @@ from starloom.plans.orders import catch_up_orders
 from starloom.plans.warehouse import Warehouse
 from starloom.session import concurrently
 from starloom.sources.parquet import write_parquet
-from starloom.sources.scratch import materialize, temporary_folder
+from starloom.sources.scratch import materialize_measured, temporary_folder
 from starloom.sources.tables import read_table
 from starloom.sources.versions import Version
-from starloom.streaming.job import BatchScope, StreamJob
+from starloom.streaming.job import StreamJob
+from starloom.streaming.state import KeyedState, StateUpdate
 
 ORDER_STREAM_JOB = "Order Stream"
 
@@ -53,11 +54,12 @@ class LookupUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lookup: Lookup) -> None:
         super().__init__(spark, folder)
         self.lookup = lookup
-        self.schema = lookup.dimension.schema | {"first_row_id": "bigint", "last_row_id": "bigint"}
+        row_ids = {"first_row_id": "bigint", "last_row_id": "bigint"}
+        self.state = KeyedState(lookup.dimension.schema | row_ids, lookup.dimension.keys)
 
     def dimension(self) -> DataFrame:
         """The dimension as it stands."""
-        return self.table.read("dimension", self.lookup.dimension.schema)
+        return self.state.read(self.table).select(*self.lookup.dimension.schema)
 
     def rejected(self) -> DataFrame:
         """All rows rejected so far."""
@@ -67,29 +69,30 @@ class LookupUpsert(StreamJob):
         """Fold the batch's accepted rows into the dimension and quarantine the others."""
         tagged = tag_rejects(batch.where(self.lookup.where), self.lookup.dimension.source_rules)
         accepted, rejected = split_rejects(tagged)
-        size, _ = concurrently(
+        (parts, last_key), _ = concurrently(
             self.spark,
             [
                 partial(self._upsert, accepted, base, f"{folder}/dimension"),
                 partial(write_parquet, rejected, f"{folder}/rejected"),
             ],
         )
-        parts = base.appending(rejected=f"{folder}/rejected")
-        return base.next(parts | {"dimension": [f"{folder}/dimension"]}, rows=size)
+        return base.next(parts | base.appending(rejected=f"{folder}/rejected"), last_key=last_key)
 
-    def _upsert(self, accepted: DataFrame, base: Version, path: str) -> int:
-        """Write the new dimension and return its size, which is also its highest key."""
-        key, business_key = self.lookup.dimension.surrogate_key, self.lookup.dimension.keys
-        stored = self.table.read("dimension", self.schema, base)
+    def _upsert(self, accepted: DataFrame, base: Version, path: str) -> tuple[dict, int]:
+        """Write the changed state. Returns its parts and the highest key given out."""
+        key, last_key = self.lookup.dimension.surrogate_key, base.notes.get("last_key", 0)
         arrived = self._as_state(accepted)
-        scope = BatchScope(arrived, stored, business_key)
+        update = StateUpdate(self.state, self.table, base, arrived)
         with temporary_folder(self.spark) as scratch:
-            folded = materialize(self._fold(scope.inside(stored).unionByName(arrived)), scratch)
+            folded, counts = materialize_measured(
+                self._fold(update.stored.unionByName(arrived)),
+                scratch,
+                new=f"count_if({key} IS NULL)",
+            )
             new = folded.where(f"{key} IS NULL").drop(key)
-            keyed = number_rows(new, business_key, key, after=base.notes.get("rows", 0))
-            known = folded.where(f"{key} IS NOT NULL")
-            rows = known.unionByName(keyed).unionByName(scope.outside(stored))
-            return write_parquet(rows, path, rows="count(*)")["rows"]
+            keyed = number_rows(new, self.state.keys, key, after=last_key)
+            parts = update.write(folded.where(f"{key} IS NOT NULL").unionByName(keyed), path)
+        return parts, last_key + counts["new"]
 
     def _as_state(self, rows: DataFrame) -> DataFrame:
         dimension = self.lookup.dimension

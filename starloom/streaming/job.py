@@ -1,39 +1,12 @@
 """Applying each micro-batch to stored output exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.skew import tasks_needed
 from starloom.sources.versions import Version, VersionedTable
 
-SMALL_BATCH_RATIO = 10
-
-
-class BatchScope:
-    """The part of a keyed state that a batch can change.
-
-    A small batch, such as a few late rows, reworks only its own keys. A batch near the size of the
-    state, such as a full extract, touches most keys anyway, and then all are in scope.
-    """
-
-    def __init__(self, batch: DataFrame, state: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = list(keys)
-        is_small = tasks_needed(batch) * SMALL_BATCH_RATIO <= tasks_needed(state)
-        self._touched = batch.selectExpr(*keys).distinct() if is_small else None
-
-    def inside(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in scope."""
-        return rows if self._touched is None else rows.join(self._touched, self._keys, "left_semi")
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """The rows that the batch leaves as they are."""
-        if self._touched is None:
-            return rows.where("false")
-        return rows.join(self._touched, self._keys, "left_anti")
-
 
 class StreamJob(ABC):
     """A stream whose output and checkpoint live in `folder`.

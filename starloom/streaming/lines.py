@@ -15,9 +15,9 @@ from starloom.operators.periods import with_growth
 from starloom.operators.rules import passes_all
 from starloom.reports.quality import line_header_pairs
 from starloom.sources.parquet import read_parquet, write_parquet
-from starloom.sources.scratch import materialize
 from starloom.sources.versions import Version
-from starloom.streaming.job import BatchScope, StreamJob
+from starloom.streaming.job import StreamJob
+from starloom.streaming.state import KeyedState, StateUpdate
 
 LINE_PRICES = DIM_ORDER.narrowed([*DIM_ORDER.keys, *LINE_MEASURES])
 SNAPSHOT_SCHEMA = {
@@ -68,12 +68,14 @@ class LineHistory(StreamJob):
     """Keeps the versions of each line's quantity and prices, fitting late rows into place.
 
     A batch cannot change versions that began before its earliest drop. Those stand in for all older
-    snapshots, so only the snapshots from that drop on are read, and only for the batch's lines.
+    snapshots, so only the snapshots from that drop on are read.
     """
 
-    def history(self, version: Version | None = None) -> DataFrame:
+    state = KeyedState(HISTORY_SCHEMA, LINE_PRICES.keys)
+
+    def history(self) -> DataFrame:
         """One row per version."""
-        return self.table.read("history", HISTORY_SCHEMA, version)
+        return self.state.read(self.table)
 
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
         """Log the batch's rows by drop and rebuild the history of its lines."""
@@ -84,16 +86,15 @@ class LineHistory(StreamJob):
             return base.next({})
         log, since = base.folders("log") + arrived, min(map(_drop_in, arrived))
         read = partial(read_parquet, self.spark, SNAPSHOT_SCHEMA)
-        stored = self.history(base)
-        scope = BatchScope(read(*arrived), stored, keys)
-        settled = stored.where(f"{BEGIN} < DATE '{since}'").selectExpr(
+        update = StateUpdate(self.state, self.table, base, read(*arrived))
+        older = update.stored.where(f"{BEGIN} < DATE '{since}'").selectExpr(
             *LINE_PRICES.attribute_names, f"{BEGIN} AS data_date", "0L AS row_id"
         )
-        rows = settled.unionByName(read(*(path for path in log if _drop_in(path) >= since)))
-        snapshots = scope.inside(latest_per_key(rows, [*keys, "data_date"], ["row_id"]))
-        rebuilt = versions_from_snapshots(snapshots, LINE_PRICES).select(*HISTORY_SCHEMA)
-        write_parquet(rebuilt.unionByName(scope.outside(stored)), f"{folder}/history")
-        return base.next({"log": log, "history": [f"{folder}/history"]})
+        logged = read(*(path for path in log if _drop_in(path) >= since))
+        newer = update.in_scope(latest_per_key(logged, [*keys, "data_date"], ["row_id"]))
+        rebuilt = versions_from_snapshots(older.unionByName(newer), LINE_PRICES)
+        parts = update.write(rebuilt.select(*HISTORY_SCHEMA), f"{folder}/history")
+        return base.next(parts | {"log": log})
 
 
 class LineHeaderPairs(StreamJob):
@@ -138,6 +139,8 @@ class LineHeaderPairs(StreamJob):
 class MonthlyRevenue(StreamJob):
     """Keeps shipped revenue per month current. Each line counts once, by its newest valid row."""
 
+    state = KeyedState(SHIPMENT_SCHEMA, ["order_detail_code"])
+
     def report(self) -> DataFrame:
         """Lines, revenue and growth per month."""
         return self.table.read("report", REPORT_SCHEMA)
@@ -145,17 +148,17 @@ class MonthlyRevenue(StreamJob):
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
         """Keep the newer of each line's stored and arriving rows, and total them by month."""
         arrived = batch.where(passes_all(LINE_RULES)).select(*SHIPMENT_SCHEMA)
-        stored, key = self.table.read("lines", SHIPMENT_SCHEMA, base), ["order_detail_code"]
-        scope = BatchScope(arrived, stored, key)
-        newest = latest_per_key(scope.inside(stored).unionByName(arrived), key)
-        lines = materialize(newest.unionByName(scope.outside(stored)), f"{folder}/lines")
-        shipped = lines.where("ship_date IS NOT NULL")
+        update = StateUpdate(self.state, self.table, base, arrived)
+        newest = latest_per_key(update.stored.unionByName(arrived), self.state.keys)
+        parts = update.write(newest, f"{folder}/lines")
+        version = base.next(parts | {"report": [f"{folder}/report"]})
+        shipped = self.state.read(self.table, version).where("ship_date IS NOT NULL")
         totals = shipped.groupBy(*exprs("trunc(ship_date, 'MM') AS ship_month")).agg(
             *exprs("count(*) AS line_count", f"sum({LINE_VALUE}) AS revenue")
         )
         report = with_growth(totals, "revenue", "ship_month", "add_months(ship_month, 1)")
         write_parquet(report.select(*REPORT_SCHEMA), f"{folder}/report")
-        return base.next({"lines": [f"{folder}/lines"], "report": [f"{folder}/report"]})
+        return version
 
 
 def _write_by_drop(rows: DataFrame, folder: str) -> list[str]:

@@ -69,10 +69,10 @@ def test_extracts_land_stamped_and_quoted(spark, deliver, raw):
     assert [row[1:] for row in sorted(ledger.collect())] == [(0, 0), (1, 1), (0, 0)]
     name = "PRODUCT_1.v2.csv/PRODUCT_1_20250311090000.csv"
     assert contents(raw) == {
-        f"landed/source-sql/x/{name}": '"A","B","SOURCE_ID","DATA_DATE"\n'
+        f"landed/2025-03-11/source-sql/x/{name}": '"A","B","SOURCE_ID","DATA_DATE"\n'
         '"1","say \\"hi\\"\\\\","Internal_DB","2025-03-11T09:00:00Z"\n',
-        f"landed/source-sql/y/{name}": '"A","SOURCE_ID","DATA_DATE"\n',
-        f"malformed/source-sql/x/{name}": "A,B\n2\n",
+        f"landed/2025-03-11/source-sql/y/{name}": '"A","SOURCE_ID","DATA_DATE"\n',
+        f"malformed/2025-03-11/source-sql/x/{name}": "A,B\n2\n",
     }
 
 

@@ -13,7 +13,7 @@ from starloom.queries.common_sql import REASON_BY_TABLE
 from starloom.sources.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect, read_csv, write_csv
 from starloom.sources.jdbc import Database, embedded_database
 from starloom.sources.tables import read_table
-from tests.support import DAY1, DAY2, bag, duck, frame, header, line, write_tables
+from tests.support import DAY1, DAY2, DAY3, bag, duck, frame, header, line, write_tables
 
 RUN_TIME = datetime(2025, 3, 8, 9)
 AWKWARD = ['a,"b"', "ends in \\", '\\"', "two\nlines", "cr\r\nlf", " padded ", "\t", "#", "e\u0301"]
@@ -48,6 +48,13 @@ def test_extracts_of_other_runs_stay_and_none_is_overwritten(spark, tmp_path):
     assert stage(spark, tmp_path, ORDER_DETAILS, load_date=DAY2) == bag([(DAY2, "ACCEPTED", 1)])
 
 
+def test_a_daily_run_does_not_open_older_files(spark, tmp_path):
+    extract(spark, tmp_path, ORDER_DETAILS, [line(1, 1, DAY2)], datetime(2025, 3, 4))
+    (tmp_path / "raw/ORDER_DETAILS_20250303235959.csv").write_text("unreadable,header\n1,2\n")
+    assert stage(spark, tmp_path, ORDER_DETAILS, load_date=DAY2) == bag([(DAY2, "ACCEPTED", 1)])
+    assert not stage(spark, tmp_path, ORDER_DETAILS, load_date=DAY3)
+
+
 def test_staged_tables_hold_exactly_the_valid_rows(spark, dirty_tables, tmp_path):
     extract_tables(spark, dirty_tables, tables.RAW_TABLES, f"{tmp_path}/raw", RUN_TIME)
     stage_raw_files(spark, f"{tmp_path}/raw", f"{tmp_path}/clean", f"{tmp_path}/rejected")

@@ -16,11 +16,11 @@ from starloom.queries import streams, streams_sql, validation_sql
 from starloom.queries.orders import trial_warehouse
 from starloom.sources.tables import stream_table
 from starloom.sources.versions import VersionedTable
-from starloom.streaming import job
+from starloom.streaming import state
 from starloom.streaming.dimensions import LookupUpsert, start_order_loads
 from starloom.streaming.ingest import Quarantine
 from tests.plain_csv import delivered_extracts
-from tests.support import DAY1, DAY2, DAY3, DAY4, assert_matches_sql, bag, table_rows
+from tests.support import DAY1, DAY2, DAY3, DAY4, assert_matches_sql, bag, frame, table_rows
 
 
 def shuffled(rows):
@@ -70,7 +70,7 @@ def deliveries(dirty_tables, tmp_path):
 def replay(spark, deliveries, stop_at_publish, tmp_path, monkeypatch):
     """A stream's result after each of three deliveries.
 
-    The last two suffer a stop, and the last counts as small, so that it reworks only its own keys.
+    The last two suffer a stop. The second counts as small, so it reworks only its own keys.
     """
 
     def run(query, *sources, split=shuffled):
@@ -79,8 +79,7 @@ def replay(spark, deliveries, stop_at_publish, tmp_path, monkeypatch):
 
         results = []
         for step in deliveries(sources, split):
-            if step == 2:
-                monkeypatch.setattr(job, "SMALL_BATCH_RATIO", 0)
+            monkeypatch.setattr(state, "MAX_RECENT_SHARE", 100 if step == 1 else 0)
             if step:
                 stop_at_publish(stream, after_publishing=step == 2)
             results.append(stream())
@@ -89,6 +88,26 @@ def replay(spark, deliveries, stop_at_publish, tmp_path, monkeypatch):
     return run
 
 
+def test_small_batches_leave_the_settled_state_unwritten(spark, tmp_path, monkeypatch):
+    totals = state.KeyedState({"k": "int", "n": "bigint"}, ["k"])
+    table = VersionedTable(spark, str(tmp_path))
+
+    def add(keys, recent_share):
+        monkeypatch.setattr(state, "MAX_RECENT_SHARE", recent_share)
+        base, batch = table.latest(), frame(spark, totals.schema, [(key, 1) for key in keys])
+        update = state.StateUpdate(totals, table, base, batch)
+        summed = update.stored.union(batch).groupBy("k").sum("n").toDF("k", "n")
+        table.publish(base.next(update.write(summed, table.new_folder())))
+        return table.latest().folders(state.SETTLED)
+
+    settled = add([1, 2, 3], recent_share=0)
+    assert add([1, 4], recent_share=100) == add([1, 2], recent_share=100) == settled
+    assert dict(totals.read(table).collect()) == {1: 3, 2: 2, 3: 1, 4: 1}
+    assert add([3], recent_share=0) != settled
+    assert not table.latest().folders(state.RECENT)
+    assert sorted(totals.read(table).collect()) == [(1, 3), (2, 2), (3, 2), (4, 1)]
+
+
 def test_quarantine(spark, replay, dirty_tables, tmp_path):
     counts = replay(streams.stream_line_quarantine, tables.ORDER_DETAILS)[-1]
     assert_matches_sql(counts, dirty_tables, streams_sql.STREAM_LINE_QUARANTINE)
@@ -106,7 +125,7 @@ def test_return_feed_only_grows(replay, dirty_tables):
 
 def test_retailers_keep_their_keys(spark, replay, dirty_tables, tmp_path):
     states = replay(streams.stream_retailer_upsert, tables.RETAILER)
-    keys = [set(state.select("retailer_key", "retailer_site_code").collect()) for state in states]
+    keys = [set(rows.select("retailer_key", "retailer_site_code").collect()) for rows in states]
     assert keys[0] <= keys[1] <= keys[2]
     assert sorted(key for key, _ in keys[2]) == list(range(1, len(keys[2]) + 1))
     expected = f"SELECT * EXCLUDE (retailer_key) FROM ({streams_sql.STREAM_RETAILER_UPSERT})"

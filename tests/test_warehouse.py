@@ -205,7 +205,7 @@ def test_keys_retired_by_compaction_are_not_given_out_again(tmp_path, staged, wa
 
 
 def test_a_missing_raw_file_is_logged_as_a_failure_of_the_run(spark, tmp_path, warehouse):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no files of ORDER_HEADER"):
         run_full_day(spark, f"{tmp_path}/nothing", warehouse.folder, DAY1, "run-9")
     entries = logged(warehouse, "run_id", "pipeline_name", "table_name", "status")
     assert entries == [("run-9", "Full Run", "Integration", "FAILED")]
