@@ -11,6 +11,7 @@ RuleSet = Mapping[str, Mapping[str, Sequence[str]]]
 
 LINE_MEASURES = ("quantity", "unit_cost", "unit_price", "unit_sale_price")
 
+# The columns that each validated table must have right, by kind of rule.
 STANDARD_RULES: RuleSet = {
     "ORDER_HEADER": {"PK": ["order_number"], "NotNull": ["retailer_name"], "DATE": ["order_date"]},
     # A product still on sale passes only with a placeholder in discontinued_date.

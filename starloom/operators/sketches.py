@@ -44,7 +44,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 def quantiles(
     rows: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float], count: str
 ) -> DataFrame:
-    """Per group, its exact `count` and a column per named level, each a value that occurs."""
+    """Per group, its exact `count` and a column per named level, each a value that occurs.
+
+    Values pass through a double, which keeps fifteen digits of a decimal.
+    """
     estimate = f"percentile_approx({value}, {array_of(levels.values())}, {RANK_ACCURACY})"
     groups = rows.groupBy(*by).agg(*exprs(f"count(*) AS {count}", f"{estimate} AS _values"))
     named = [f"_values[{index}] AS {name}" for index, name in enumerate(levels)]

@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions import naming
 from starloom.functions.sql import exprs, literal
 from starloom.operators import delimited
-from starloom.operators.skew import shuffle_partitions
 from starloom.plans import deliveries
 from starloom.sources.csv import BACKSLASH_ESCAPES
-from starloom.sources.folders import PIECE_SIZE, list_files, read_files, write_files
+from starloom.sources.folders import list_files, read_files, write_files
+from starloom.sources.pieces import cut_into_pieces
 from starloom.sources.scratch import materialize, materialize_measured
 
 # The SOURCE_ID values that mark where a raw record came from.
 DATABASE_SOURCE = "Internal_DB"
 LOOKUP_SOURCE = "LKP FILE"
 
+PIECE_SIZE = 4 << 20
 LANDED, MALFORMED = "landed", "malformed"
 LEDGER_SCHEMA = {"file_path": "string", "landed_rows": "bigint", "malformed_rows": "bigint"}
 
@@ -108,13 +109,12 @@ def _take_stock(
     listed, sizes = materialize_measured(listing, large=f"count_if(size_bytes > {PIECE_SIZE})")
 
     def read(files: DataFrame) -> DataFrame:
-        small = read_files(files.where(f"size_bytes <= {PIECE_SIZE}"), landing_folder)
-        if not sizes["large"]:
-            return small
-        large = delimited.with_record_pattern(files.where(f"size_bytes > {PIECE_SIZE}"))
-        pieces = read_files(large, landing_folder, PIECE_SIZE).drop("record_pattern")
-        spread = pieces.repartition(shuffle_partitions(spark), "file_path", "piece")
-        return small.unionByName(spread)
+        pieces = files.where(f"size_bytes <= {PIECE_SIZE}").selectExpr("*", "0L AS piece")
+        if sizes["large"]:
+            large = delimited.with_record_pattern(files.where(f"size_bytes > {PIECE_SIZE}"))
+            cut = cut_into_pieces(large, landing_folder, PIECE_SIZE)
+            pieces = pieces.unionByName(cut, allowMissingColumns=True)
+        return read_files(pieces, landing_folder)
 
     return listed, read
 

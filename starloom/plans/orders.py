@@ -106,7 +106,10 @@ def screen_orders(
 
 
 def rebuild_order_history(tables: OrderTables) -> DataFrame:
-    """The versions that loading every drop into an empty dimension would give, in a single job."""
+    """The versions that loading every drop into an empty dimension would give, in a single job.
+
+    A closed version's update_date is the day of its last snapshot, not the day it was closed.
+    """
     return history.versions_from_snapshots(order_source(tables), DIM_ORDER)
 
 

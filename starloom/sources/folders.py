@@ -4,12 +4,10 @@ Spark's file sources list a whole tree in one process, skip empty files and choo
 what they write. A landing area needs the opposite, so tasks list, read and write the files here.
 """
 
-import re
 import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from io import TextIOWrapper
 from itertools import chain
 from os.path import abspath
 from posixpath import dirname
@@ -25,7 +23,7 @@ from starloom.sources.storage import DRAFT_SUFFIX
 # Ships the task functions below with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE_SIZE = 4 << 20
+BATCH_BYTES = 4 << 20
 ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_folder boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,11 +37,11 @@ def list_files(
     The folders found in the first `spread_levels` levels are spread over tasks, which list the
     rest. A missing folder has no files, and drafts that a writer left behind are not listed.
     """
-    root = _absolute(root)
+    root = arrow_address(root)
     start = pa.table({"file_path": [subfolder], "size_bytes": [0], "is_folder": [True]})
     entries = spark.createDataFrame(start)
     for _ in range(spread_levels):
-        entries = _spread(entries.mapInArrow(partial(_open_folders, root, False), ENTRY_SCHEMA))
+        entries = spread(entries.mapInArrow(partial(_open_folders, root, False), ENTRY_SCHEMA))
     return entries.mapInArrow(partial(_open_folders, root, True), ENTRY_SCHEMA).selectExpr(
         "file_path",
         "regexp_extract(file_path, '^([^/]*)/') AS folder",
@@ -52,15 +50,10 @@ def list_files(
     )
 
 
-def read_files(files: DataFrame, root: str, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """Add each listed file's UTF-8 content as file_text, and a `piece` number from 0.
-
-    If `files` has a record_pattern, the regular expression for one whole record, a file of more
-    than `piece_size` characters gives several rows. Each holds the file's header and whole records,
-    so no file has to fit in memory.
-    """
-    schema = f"{files.schema.toDDL()}, piece bigint, file_text string"
-    return _spread(files).mapInArrow(partial(_read_texts, _absolute(root), piece_size), schema)
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's UTF-8 content as file_text: all of it, or the row's byte_ranges."""
+    schema = f"{files.schema.toDDL()}, file_text string"
+    return spread(files).mapInArrow(partial(_read_texts, arrow_address(root)), schema)
 
 
 def write_files(rows: DataFrame, root: str) -> DataFrame:
@@ -70,14 +63,15 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
     at all. One that is already there with the same content is left alone, which makes retries
     harmless; one with other content fails the job.
     """
-    return rows.mapInArrow(partial(_write_texts, _absolute(root)), rows.drop("files").schema)
+    return rows.mapInArrow(partial(_write_texts, arrow_address(root)), rows.drop("files").schema)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+def spread(listed: DataFrame) -> DataFrame:
+    """Share out a listing among all cores: its rows are small, but each stands for much work."""
+    return listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, *listed.columns)
 
 
-def _absolute(root: str) -> str:
+def arrow_address(root: str) -> str:
     """A Spark path in the spelling that Arrow's file systems take."""
     address = urlsplit(root)
     if address.scheme in ("", "file"):
@@ -106,34 +100,21 @@ def _open_folders(root: str, to_the_bottom: bool, batches: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
-def _read_texts(root: str, piece_size: int, batches: Batches) -> Batches:
+def _read_texts(root: str, batches: Batches) -> Batches:
     store, base = fs.FileSystem.from_uri(root)
     for batch in batches:
-        schema = pa.schema([*batch.schema, ("piece", pa.int64()), ("file_text", pa.string())])
+        schema = batch.schema.append(pa.field("file_text", pa.string()))
         rows, size = [], 0
         for file in batch.to_pylist():
-            with store.open_input_stream(f"{base}/{file['file_path']}", compression=None) as stream:
-                text = TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
-                for number, piece in enumerate(_cut(text, file.get("record_pattern"), piece_size)):
-                    rows.append(file | {"piece": number, "file_text": piece})
-                    size += len(piece)
-                    if size >= piece_size:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+            content = _content(store, f"{base}/{file['file_path']}", file.get("byte_ranges"))
+            rows.append(file | {"file_text": content.decode("utf-8-sig", errors="replace")})
+            size += len(content)
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _cut(text: TextIOWrapper, record_pattern: str | None, piece_size: int) -> Iterator[str]:
-    header, pending = "", text.read(piece_size if record_pattern else -1)
-    while more := text.read(piece_size):
-        if end := re.match(f"(?:{record_pattern})*+", pending).end():
-            yield header + pending[:end]
-            if not header.strip("\r\n"):
-                header = re.match(f"[\r\n]*{record_pattern}", pending)[0]
-        pending = pending[end:] + more
-    yield header + pending
-
-
 def _write_texts(root: str, batches: Batches) -> Batches:
     store, base = fs.FileSystem.from_uri(root)
     for batch in batches:
@@ -145,9 +126,11 @@ def _write_texts(root: str, batches: Batches) -> Batches:
         yield batch.drop_columns("files")
 
 
-def _content(store: fs.FileSystem, path: str) -> bytes:
-    with store.open_input_stream(path, compression=None) as stream:
-        return stream.read()
+def _content(store: fs.FileSystem, path: str, ranges: list[list[int]] | None = None) -> bytes:
+    with store.open_input_file(path) as file:
+        if ranges is None:
+            return file.read()
+        return b"".join(file.read_at(stop - start, start) for start, stop in ranges)
 
 
 def _create(store: fs.FileSystem, path: str, content: bytes) -> None:

@@ -1,0 +1,93 @@
+"""Cutting large delimited files between records, without any task reading a whole file.
+
+A line break ends a record unless it lies inside a quoted field, which depends on all that came
+before. So each block of a file is scanned on its own under both assumptions, and a running sum
+over those few figures per block then tells which assumption was right.
+"""
+
+import re
+import sys
+from codecs import BOM_UTF8
+from functools import partial
+from io import BufferedReader
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from starloom.sources.folders import Batches, arrow_address, spread
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# For a block entered outside a quoted field, and for one entered inside: where its first record
+# starts, and 1 if it ends inside a quoted field. The first block also finds the end of the header.
+FINDINGS = ("_start_outside", "_open_outside", "_start_inside", "_open_inside", "_header_end")
+
+
+def cut_into_pieces(files: DataFrame, root: str, piece_size: int) -> DataFrame:
+    """One row per run of whole records of about `piece_size` bytes, ready for `read_files`.
+
+    `files` are listed, non-empty files with a record_pattern, the regular expression for one record
+    and its line break. It is replaced by `piece`, which rises from 0, and the byte_ranges of the
+    header and the run.
+    """
+    blocks = files.selectExpr("*", f"explode(sequence(0, (size_bytes - 1) div {piece_size})) piece")
+    schema = ", ".join([blocks.schema.toDDL(), *(f"{name} bigint" for name in FINDINGS)])
+    scanned = spread(blocks).mapInArrow(partial(_scan, arrow_address(root), piece_size), schema)
+
+    # A block keeps the quote state, flips it, or ends the same either way. After a block of the
+    # last kind the count of flips starts anew.
+    so_far = "OVER (PARTITION BY file_path ORDER BY piece)"
+    restart = "IF(_open_outside = _open_inside, _flips - _open_outside, NULL)"
+    starts = (
+        scanned.selectExpr("*", f"sum(_open_outside) {so_far} AS _flips")
+        .selectExpr("*", f"(_flips - coalesce(last({restart}, true) {so_far}, 0)) % 2 AS _open")
+        .selectExpr(
+            "*",
+            f"IF(lag(_open) {so_far} = 1, _start_inside, _start_outside) AS _start",
+            f"first(_header_end) {so_far} AS _header",
+        )
+        .where("piece = 0 OR _start >= _header")
+    )
+    runs = starts.selectExpr("*", f"coalesce(lead(_start) {so_far}, size_bytes) AS _stop")
+    ranges = "array(array(0, least(_header, _start)), array(_start, _stop)) AS byte_ranges"
+    return runs.where("_start < _stop").selectExpr(*blocks.columns, ranges).drop("record_pattern")
+
+
+def _scan(root: str, block_size: int, batches: Batches) -> Batches:
+    store, base = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        blocks = batch.to_pylist()
+        for block in blocks:
+            with BufferedReader(store.open_input_file(f"{base}/{block['file_path']}")) as file:
+                start, lines = _lines_starting_in(file, block["piece"] * block_size, block_size)
+            found = _findings(start, lines, block["record_pattern"].encode())
+            block.update(zip(FINDINGS, found, strict=True))
+        schema = pa.schema([*batch.schema, *((name, pa.int64()) for name in FINDINGS)])
+        yield pa.RecordBatch.from_pylist(blocks, schema)
+
+
+def _lines_starting_in(file: BufferedReader, offset: int, size: int) -> tuple[int, bytes]:
+    if offset:
+        file.seek(offset - 1)
+        file.readline(size + 1)
+    start = file.tell()
+    left = offset + size - start
+    return start, file.read(left - 1) + file.readline() if left else b""
+
+
+def _findings(start: int, lines: bytes, record: bytes) -> tuple[int | None, ...]:
+    def ends_open(text: bytes) -> int:
+        return int(re.fullmatch(b"(?:%b)*+" % record, text) is None)
+
+    as_if_inside = b'"' + lines
+    unfinished = re.match(record, as_if_inside)
+    header = re.match(b"(?:%b)?+[\r\n]*+%b" % (BOM_UTF8, record), lines)
+    return (
+        start if lines else None,
+        ends_open(lines if start else lines.removeprefix(BOM_UTF8)),
+        start + unfinished.end() - 1 if unfinished else None,
+        ends_open(as_if_inside),
+        header.end() if header else None,
+    )

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from starloom.operators import delimited
 from starloom.plans import deliveries
 from starloom.queries import files
+from starloom.sources.folders import read_files
+from starloom.sources.pieces import cut_into_pieces
 from tests.plain_csv import delivered_extracts, parse
 from tests.support import bag, frame, write_tables
 
@@ -82,6 +84,26 @@ def test_any_mix_of_dialects_reads_back_and_rewrites(spark, written):
         assert (file.csv_rows, file.malformed_rows) == (len(fitting), len(others))
 
 
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(written_files(), min_size=15, max_size=20), st.sampled_from([9, 16, 31]))
+def test_pieces_hold_exactly_the_records_of_their_file(spark, tmp_path_factory, written, size):
+    folder, listed, expected = tmp_path_factory.mktemp("pieces"), [], {}
+    for at, (text, delimiter, escape, records) in enumerate(written):
+        length = (folder / str(at)).write_bytes(("\ufeffA\n" + "\n".join([text] * 9)).encode())
+        listed.append((str(at), length, delimiter, escape))
+        expected[str(at)] = records * 9
+    schema = "file_path string, size_bytes bigint, delimiter string, escape string"
+    large = delimited.with_record_pattern(frame(spark, schema, listed))
+    pieces = read_files(cut_into_pieces(large, str(folder), size), str(folder)).collect()
+    found = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.piece):
+        names, *records = parse(piece.file_text, piece.delimiter, piece.escape)
+        assert names == ["A"]
+        found[piece.file_path] += records
+    assert found == expected
+    assert len(pieces) > len(written)
+
+
 def test_very_long_fields_and_many_records(spark):
     long = 'x,\\"\n' * 200_000
     text = f'a,b\n1,"{long}"\n' + ",\n" * 100_000

@@ -6,6 +6,7 @@ from importlib import import_module
 import pytest
 
 from starloom.queries.catalog import all_queries
+from tests.extreme_tables import extreme_rows
 from tests.support import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
@@ -39,15 +40,22 @@ ROWS_WITHOUT_INPUT = {
 def run_side_by_side(request, check):
     """Runs `check` for the selected tests that use the calling fixture; most of it is waiting."""
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(check, name) for name in names}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, dirty_tables):
+def extreme_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_rows(seed=1))
+
+
+@pytest.fixture(scope="module", params=["dirty_tables", "extreme_tables"])
+def comparisons(request, spark):
+    folder = request.getfixturevalue(request.param)
+
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, dirty_tables), dirty_tables, EXPECTED[name])
+        assert_matches_sql(QUERIES[name](spark, folder), folder, EXPECTED[name])
 
     return run_side_by_side(request, compare)
 
