@@ -54,3 +54,9 @@ def select_documents(docs: DataFrame, chosen: DataFrame, *also: str) -> DataFram
     counts = chosen.select(F.col("doc").alias(key), F.col("copies").cast("int").alias(copies))
     once_per_copy = F.explode(F.array_repeat(F.lit(0), F.col(copies)))
     return distinct.join(counts, key).withColumn(rank, once_per_copy).drop(key, rank, copies)
+
+
+def bounded_sample(rows: DataFrame, size: int) -> pa.Table:
+    """At most `size` rows to fit a model on, chosen by their hash and so the same in every run."""
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 53)) / float(1 << 53)
+    return rows.where(draw * rows.count() < 2 * size).orderBy(draw).limit(size).toArrow()

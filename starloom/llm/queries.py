@@ -7,8 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.exact_dedup import find_exact_copies
+from starloom.llm.language_id import identify_languages, train_identifier
 from starloom.llm.mixing import plan_mix
+from starloom.llm.near_dedup import find_near_copies
+from starloom.llm.neighbours import build_index, search_index
 from starloom.llm.packing import cut_pieces, pack_pieces
+from starloom.llm.pii import find_personal_data, train_tagger
+from starloom.llm.pii_patterns import KINDS
 from starloom.llm.substring_dedup import remove_repeated_passages
 from starloom.llm.suffix_dedup import remove_repeated_bytes
 from starloom.llm.tokenizing import tokenizer_file
@@ -44,6 +49,27 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_copies(read_documents(spark, folder))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned without the quarter of them that is `held_out`."""
+    docs = read_documents(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    found = identify_languages(docs, train_identifier(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the standard forms, and all spans."""
+    docs = read_documents(spark, folder)
+    found = find_personal_data(docs, train_tagger(docs))
+    listing = "array_join(transform({}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')"
+    return found.withColumn("standard", F.expr("filter(findings, one -> one.is_standard)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(standard, one -> one.kind = '{k}'))) AS n_{k}" for k in KINDS),
+        f"sha2({listing.format('standard')}, 256) AS base_sha256",
+        f"{listing.format('findings')} AS spans",
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_report(read_documents(spark, folder))
@@ -65,5 +91,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles at a similarity of 0.8."""
+    return find_near_copies(read_documents(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return search_index(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def _covered(spans: str) -> Column:
     return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")

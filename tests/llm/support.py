@@ -1,14 +1,16 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import bag, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own, and one that needs quoting.
@@ -49,3 +51,22 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]
+
+
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+    """The result has the columns and rows that DuckDB finds in the folder's corpus."""
+    connection = duckdb.connect()
+    for table in ("documents", "pages"):
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    expected = connection.sql(sql)
+    assert result.columns == expected.columns
+    assert bag(result) == bag(expected.fetchall())
+
+
+def assert_gapless(pieces: list, capacity: int) -> None:
+    """Every sequence is filled from 0 without gaps or overlaps, and within its capacity."""
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values(), default=0) <= capacity

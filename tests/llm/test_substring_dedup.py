@@ -3,14 +3,13 @@
 import math
 import random
 import re
-from hashlib import sha256
 from itertools import compress
 
 import pytest
 
-from starloom.llm import queries
+from starloom.llm import queries, queries_sql
 from starloom.llm.substring_dedup import COVERS, remove_repeated_passages
-from tests.llm.support import documents, odd_rows, prose, stored_rows
+from tests.llm.support import assert_matches_sql, documents, odd_rows, prose
 from tests.support import bag
 
 
@@ -82,9 +81,5 @@ def test_odd_rows(spark, rows):
 
 
 def test_the_report_on_the_sample_corpus(spark, medium_tables):
-    rows = stored_rows(medium_tables, "documents", "doc_id", "text")
-    expected = [
-        (doc_id, size, size - len(kept.encode().split()), sha256(kept.encode()).hexdigest())
-        for doc_id, size, kept in brute_force(rows, 50)
-    ]
-    assert bag(queries.repeated_passages(spark, medium_tables)) == bag(expected)
+    report = queries.repeated_passages(spark, medium_tables)
+    assert_matches_sql(report, medium_tables, queries_sql.REPEATED_PASSAGES)
