@@ -14,6 +14,7 @@ from starloom.operators.skew import salted_join
 
 REASON = "reject_reason"
 SUPERSEDED = "SUPERSEDED"
+LATE = "LATE"
 
 
 @dataclass(frozen=True)

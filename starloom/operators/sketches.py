@@ -1,13 +1,15 @@
-"""Estimates from mergeable sketches: one scan, and a shuffle whose size ignores the row count."""
+"""Estimates from mergeable sketches, whose size does not grow with the row count."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import array_of, exprs, listed
+from starloom.operators.skew import salted_join
 
 HLL_BITS = 14  # a standard error of 0.8%
 RANK_ACCURACY = 2_000  # ranks are off by at most 1/2,000 of the rows
+TIE_STEPS = 250  # choosing among values that round alike moves a rank by at most 1/500
 KLL_SIZE = 4_096  # ranks are off by about 0.07% of the rows
 TRACKED_ITEMS = 4_096  # counts are off by less than 0.1% of the rows
 
@@ -46,12 +48,28 @@ def quantiles(
 ) -> DataFrame:
     """Per group, its exact `count` and a column per named level, each a value that occurs.
 
-    Values pass through a double, which keeps fifteen digits of a decimal.
+    A sketch holds doubles, which keep fifteen digits of a decimal. A second pass therefore looks at
+    the values that round to each estimate, and takes from their exact distances to it the one that
+    has the wanted rank.
     """
-    estimate = f"percentile_approx({value}, {array_of(levels.values())}, {RANK_ACCURACY})"
-    groups = rows.groupBy(*by).agg(*exprs(f"count(*) AS {count}", f"{estimate} AS _values"))
-    named = [f"_values[{index}] AS {name}" for index, name in enumerate(levels)]
-    return groups.selectExpr(*by, count, *named)
+    value_type, rounded = dict(rows.dtypes)[value], f"double({value})"
+    grouped = rows.selectExpr(f"struct({listed(by)}) AS _group", value)
+    sketch = f"percentile_approx({rounded}, {array_of(levels.values())}, {RANK_ACCURACY})"
+    estimates = grouped.groupBy("_group").agg(*exprs(f"{sketch} AS _estimates"))
+    steps = array_of(step / TIE_STEPS for step in range(TIE_STEPS + 1))
+
+    def exact(index: int, level: float) -> str:
+        estimate = f"_estimates[{index}]"
+        base, is_tied = f"CAST({estimate} AS {value_type})", f"{rounded} = {estimate}"
+        distances = f"percentile_approx({value} - {base}, {steps}, {RANK_ACCURACY})"
+        rank = f"({level} * count({value}) - count_if({rounded} < {estimate}))"
+        step = f"int(round({TIE_STEPS} * least(1, greatest(0, {rank} / count_if({is_tied})))))"
+        distance = f"get({distances} FILTER (WHERE {is_tied}), {step})"
+        return f"CAST(min({base}) + {distance} AS {value_type})"
+
+    named = [f"{exact(i, level)} AS {name}" for i, (name, level) in enumerate(levels.items())]
+    totals = salted_join(grouped, estimates, ["_group"]).groupBy("_group")
+    return totals.agg(*exprs(f"count(*) AS {count}", *named)).select("_group.*", count, *levels)
 
 
 def equal_size_bounds(rows: DataFrame, key: str, by: Sequence[str], ranges: int) -> DataFrame:

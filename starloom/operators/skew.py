@@ -4,11 +4,12 @@ A sample decides only how rows are routed. Results are the same whatever it find
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.sql import listed
+from starloom.functions.sql import exprs, listed
 
 HOT_KEY_ROWS = "spark.starloom.hotKeyRows"
 BYTES_PER_TASK = "spark.starloom.bytesPerTask"
@@ -19,6 +20,9 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 MAX_HOT_KEYS = 1_000
 MIN_SALTS = 64
 
+HotKeys = Mapping[tuple[str, ...], str | None]
+"""For each set of key columns, a condition that holds for its hot keys; None if there are none."""
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -32,21 +36,30 @@ def tasks_needed(rows: DataFrame) -> int:
     return max(1, math.ceil(size / _setting(rows.sparkSession, BYTES_PER_TASK)))
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition that holds for the rows of very frequent keys; None if there are none.
+def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+    """Probe any number of key sets in one pass over a table.
 
     Null counts as a key. Input small enough for one task is not looked at.
     """
     if tasks_needed(rows) == 1:
-        return None
+        return dict.fromkeys(map(tuple, key_sets))
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({listed(f'CAST({key} AS {types[key]})' for key in keys)})"
+    hashes = [f"xxhash64({listed(f'CAST({k} AS {types[k]})' for k in keys)})" for keys in key_sets]
     hot_rows = _setting(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sample = rows.select(*keys).sample(fraction, seed=1).selectExpr(f"{key_hash} AS key_hash")
-    frequent = sample.groupBy("key_hash").count().where(f"count >= {hot_rows * fraction}")
-    hottest = frequent.orderBy("count", ascending=False).take(MAX_HOT_KEYS)
-    return f"{key_hash} IN ({listed(str(key.key_hash) for key in hottest)})" if hottest else None
+    sample = rows.select(*sorted(set(chain(*key_sets)))).sample(fraction, seed=1)
+    counts = sample.selectExpr(f"posexplode(array({listed(hashes)}))").groupBy("pos", "col").count()
+    frequent = counts.where(f"count >= {hot_rows * fraction}").orderBy("count", ascending=False)
+    hottest, conditions = frequent.take(MAX_HOT_KEYS * len(key_sets)), {}
+    for index, keys in enumerate(key_sets):
+        own = listed(str(key.col) for key in hottest if key.pos == index)
+        conditions[tuple(keys)] = f"{hashes[index]} IN ({own})" if own else None
+    return conditions
+
+
+def hot_key_condition(rows: DataFrame | HotKeys, keys: Sequence[str]) -> str | None:
+    """A condition that holds for the rows of very frequent keys; None if there are none."""
+    return (find_hot_keys(rows, keys) if isinstance(rows, DataFrame) else rows)[tuple(keys)]
 
 
 def salted_join(
@@ -54,13 +67,13 @@ def salted_join(
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    probe: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """An equi-join in which the hot keys of `rows` are spread over many tasks.
 
     Their rows are salted with the task they come from, and only their partners in `other` are
     copied, once per salt. `probe` is a cheaper table with the same hot keys as `rows`, such as the
-    scan it derives from.
+    scan it derives from, or what `find_hot_keys` found there.
 
     Inner and left joins give exactly the plain join's rows. A full join may also give further
     copies of a hot key's partner as unmatched, which the caller must be able to ignore.
@@ -74,5 +87,37 @@ def salted_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner equi-join in which the keys that give very many pairs are spread over many tasks.
+
+    A few hundred rows on each side can make a key hot, so pairs are counted rather than sampled.
+    The larger side of such a key is dealt out by the content of its rows, and the smaller one is
+    copied.
+    """
+    spark, key_hash = left.sparkSession, f"xxhash64({listed(keys)})"
+    sides = left.selectExpr(f"{key_hash} AS key", "true AS is_left").union(
+        right.selectExpr(key_hash, "false")
+    )
+    sizes = sides.groupBy("key").agg(*exprs("count_if(is_left) AS n", "count_if(NOT is_left) AS m"))
+    pairs = sizes.selectExpr("key", "n >= m AS left_is_larger", "double(n) * m AS pairs")
+    frequent = pairs.where(f"pairs >= {_setting(spark, HOT_KEY_ROWS)}")
+    hottest = frequent.orderBy("pairs", ascending=False).take(MAX_HOT_KEYS)
+    if not hottest:
+        return left.join(right, list(keys))
+    salts = max(MIN_SALTS, shuffle_partitions(spark))
+
+    def salted(rows: DataFrame, is_left: bool) -> DataFrame:
+        dealt, copied = (
+            listed(["NULL", *(str(hot.key) for hot in hottest if hot.left_is_larger == side)])
+            for side in (is_left, not is_left)
+        )
+        own = f"IF({key_hash} IN ({dealt}), pmod(hash({listed(rows.columns)}), {salts}), 0)"
+        salt = f"explode(IF({key_hash} IN ({copied}), sequence(0, {salts - 1}), array({own})))"
+        # The pairs far outweigh their input, by whose size Spark would merge the tasks again.
+        return rows.selectExpr("*", f"{salt} AS _salt").repartition(salts, *keys, "_salt")
+
+    return salted(left, True).join(salted(right, False), [*keys, "_salt"]).drop("_salt")
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))

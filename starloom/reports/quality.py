@@ -13,7 +13,7 @@ from starloom.operators.dedupe import mark_latest
 from starloom.operators.dimension import ACTIVE
 from starloom.operators.drops import latest_day
 from starloom.operators.rules import REASON, mark_has_parent, passes_all
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import many_to_many_join, salted_join
 from starloom.sources.tables import Table
 
 
@@ -68,7 +68,7 @@ def late_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def line_header_pairs(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line with every header of its order and drop, told apart by their two row ids."""
-    return salted_join(
+    return many_to_many_join(
         lines.withColumnRenamed("row_id", "line_row_id"),
         headers.withColumnRenamed("row_id", "header_row_id"),
         ORDER_KEY,

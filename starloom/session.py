@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,5 +43,5 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     """
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(in_callers_job_group(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, in_callers_job_group(job)) for job in jobs]
     return [job.result() for job in running]

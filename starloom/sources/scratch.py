@@ -3,13 +3,17 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.parquet import read_parquet, write_parquet
 from starloom.sources.storage import TemporaryFolder
 
+_released_folder: ContextVar[str | None] = ContextVar("released_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -38,6 +42,21 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, scratch_root(spark))
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[str]:
+    """A temporary folder that also takes every table which the block materializes without a path.
+
+    Operators cannot know when their intermediate tables have served. A job that stores its result
+    within this block does.
+    """
+    with temporary_folder(spark) as folder:
+        outer = _released_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _released_folder.reset(outer)
+
+
 def materialize(
     rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,6 +69,6 @@ def materialize_measured(
 ) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return aggregates taken while writing."""
     spark = rows.sparkSession
-    path = path or scratch_folder(spark, "table")
+    path = path or f"{_released_folder.get() or scratch_root(spark)}/table-{uuid.uuid4().hex}"
     measured = write_parquet(rows, path, partition_by, **metrics)
     return read_parquet(spark, dict(rows.dtypes), path), measured

@@ -39,6 +39,12 @@ class Table:
         return {**self.schema, **self.converted}
 
 
+def describe_table(spark: SparkSession, folder: str, name: str, key: str) -> Table:
+    """A table that is not declared, with the columns that its files have."""
+    stored = f"{name}.parquet" if Folder(spark, folder).has(f"{name}.parquet") else name
+    return Table(name, name, key, dict(spark.read.parquet(f"{folder}/{stored}").dtypes))
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """All rows of a table."""
     if Folder(spark, folder).has(table.file_name):

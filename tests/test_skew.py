@@ -5,7 +5,7 @@ import pytest
 from starloom.operators import drops
 from starloom.operators.dedupe import latest_per_key, mark_latest
 from starloom.operators.sequence import number_rows, with_neighbours
-from starloom.operators.skew import hot_key_condition, salted_join
+from starloom.operators.skew import find_hot_keys, hot_key_condition, many_to_many_join, salted_join
 from tests.support import bag, frame, settings
 
 ROWS = 6_000
@@ -84,3 +84,27 @@ def test_multiset_difference_equals_except_all(spark, monkeypatch):
     added = new.exceptAll(old).selectExpr("*", "'ADDED'")
     removed = old.exceptAll(new).selectExpr("*", "'REMOVED'")
     assert bag(drops.multiset_difference(new, old)) == bag(added.union(removed))
+
+
+def test_one_probe_serves_several_keys(skewed):
+    hot = find_hot_keys(skewed, ["k"], ["id"])
+    assert hot_key_condition(hot, ["id"]) is None
+    assert skewed.where(hot_key_condition(hot, ["k"])).count() == 2 * ROWS / 3
+
+
+@pytest.mark.parametrize("sizes", [(30_000, 300), (300, 30_000)])
+def test_the_pairs_of_a_key_that_repeats_on_both_sides_are_spread(spark, sizes):
+    left, right = (
+        spark.range(-5, size, numPartitions=1).selectExpr("least(id, 0) AS k", f"id AS {name}")
+        for name, size in zip("ab", sizes, strict=True)
+    )
+    totals = ("count(*)", "sum(hash(k, a, b))")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = many_to_many_join(left, right, ["k"]).selectExpr(
+            "*", "spark_partition_id() AS task"
+        )
+        tasks = pairs.groupBy("task").count().collect()
+        assert pairs.selectExpr(*totals).first() == left.join(
+            right, "k"
+        ).selectExpr(*totals).first()
+    assert max(task["count"] for task in tasks) < 9_000_000 / 8
