@@ -12,6 +12,11 @@ def extract_name(table_name: str, run_time: datetime) -> str:
     return f"{table_name}_{run_time:{STAMP_FORMAT}}.csv"
 
 
+def drop_pattern(table_name: str) -> str:
+    """A glob for a table's extracts. The digit keeps PRODUCT from matching PRODUCT_NAME_LOOKUP."""
+    return f"{table_name}_[0-9]*.csv"
+
+
 def stamped_before(name: str, day: date) -> bool:
     """Whether an extract's name says that it was written before a day. Not a SQL expression."""
     stamp = re.search(r"_([0-9]{8})[0-9]{6}\.csv$", name)
@@ -48,16 +53,9 @@ def before_last_underscore(file_name: str) -> str:
     return rf"regexp_replace({file_name}, r'_[^_]*\z', '')"
 
 
-def landed_name(file_name: str, moment: str, piece: str = "0") -> str:
-    """A delivered file's name in the raw layer: its stem, landing time and any piece number."""
-    stamp = f"translate({_clock(moment)}, '-: ', '')"
-    suffix = f"IF({piece} = 0, '.csv', format_string('.%06d.csv', {piece}))"
-    return f"concat({stem(file_name)}, '_', {stamp}, {suffix})"
-
-
-def piece_of(file_name: str) -> str:
-    """The piece number in a landed name."""
-    return f"coalesce(try_cast(split_part({file_name}, '.', 2) AS bigint), 0)"
+def landed_name(file_name: str, moment: str) -> str:
+    """A delivered file's name in the raw layer: its stem and its landing time."""
+    return f"concat({stem(file_name)}, '_', translate({_clock(moment)}, '-: ', ''), '.csv')"
 
 
 def lineage_time(moment: str) -> str:

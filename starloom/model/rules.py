@@ -25,6 +25,12 @@ STANDARD_RULES: RuleSet = {
     "INVENTORY_LEVELS": {"FK": ["product_number"], "NotNull": ["inventory_year"]},
 }
 
+# Delivered product files leave discontinued_date empty, or lack it, while a product is on sale.
+DELIVERY_RULES: RuleSet = {
+    **STANDARD_RULES,
+    "PRODUCT": {"PK": ["product_number"], "DATE": ["introduction_date"]},
+}
+
 
 def rules_for(table: Table, rule_set: RuleSet = STANDARD_RULES) -> list[Rule]:
     """A table's rules, in the order they apply."""

@@ -3,6 +3,8 @@
 row_id, where a table has one, is a row's unique landing number and breaks ties between copies.
 """
 
+from dataclasses import replace
+
 from starloom.operators.conform import Field
 from starloom.sources.tables import Table
 
@@ -184,6 +186,20 @@ CODE_LIST_HEADERS = {
     "RETURN_REASON": {"lookup_code": "return_reason_code", "lookup_text": "reason_description_en"},
 }
 
+# What the name of a delivered file begins with, and the table that it then feeds.
+TABLE_BY_FILE_LABEL = {
+    **{table.label: table for table in RAW_TABLES if table is not CODE_LOOKUP},
+    **dict.fromkeys(CODE_LIST_HEADERS, CODE_LOOKUP),
+}
+
+# Where a delivered row came from. extra_fields is a JSON object of its undeclared columns.
+LINEAGE_SCHEMA = {
+    "source_id": "string",
+    "file_path": "string",
+    "record_no": "bigint",
+    "extra_fields": "string",
+}
+
 # Delivered files kept as a table, one row per file.
 LANDING_FILES = Table(
     name="landing_files",
@@ -197,6 +213,7 @@ LANDING_FILES = Table(
         "file_text": "string",
     },
 )
+FURTHER_LANDING_FILES = replace(LANDING_FILES, name="landing_extra", label="LANDING_EXTRA")
 
 # The all-text branch extract in the warehouse's types and widths.
 BRANCH_FIELDS = (

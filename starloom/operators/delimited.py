@@ -9,12 +9,12 @@ starts with a double quote runs to the closing one, across delimiters and lines;
 escape character protects a quote or itself. A record is well formed if it is as wide as its header.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.parsing import parse_as
-from starloom.functions.sql import array_of, exprs, listed, literal
+from starloom.functions.sql import array_of, exprs, literal
 
 # All repeats are possessive, so no field is too long for the regex engine's stack.
 QUOTED_WITH_BACKSLASHES = r'"(?:[^"\\]++|\\.)*+"'
@@ -46,31 +46,21 @@ def bind_by_header(
     )
 
 
-def to_comma_csv(
-    files: DataFrame, appended: Mapping[str, str], keep: Sequence[str] = ("file_path",)
-) -> DataFrame:
-    """Rewrite each file as quoted comma CSV with backslash escapes, in its own record order.
+def record_texts(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """The `keep` columns with the text of each `record`, header first."""
+    return files.selectExpr(*keep, f"explode({_record_texts()}) AS record")
 
-    `appended` maps further header names to SQL expressions for their values. The result has
-    csv_text and csv_rows for the well-formed records, and malformed_text and malformed_rows for the
-    others, which stay as they came, under the original header.
-    """
-    tail = _csv_line(f"array({listed(appended.values())})")
-    split = _split(files).selectExpr("*", "size(header) AS _width", f"{tail} AS _tail")
-    rewritten = f"IF(size(fields) = _width, concat({_csv_line('fields')}, ',', _tail, '\\n'), NULL)"
-    fields = f"transform(_body, record -> {_fields('record')})"
-    lines = split.selectExpr(
-        "*", f"explode(array(transform({fields}, fields -> {rewritten}))) AS _lines"
-    )
-    header = _csv_line(f"concat(header, {array_of(appended)})")
-    malformed = "filter(_body, (record, index) -> _lines[index] IS NULL)"
-    return lines.selectExpr(
-        *keep,
-        f"concat({header}, '\\n', array_join(_lines, '')) AS csv_text",
-        "bigint(size(array_compact(_lines))) AS csv_rows",
-        f"concat_ws('\\n', _head, {malformed}, '') AS malformed_text",
-        f"bigint(size({malformed})) AS malformed_rows",
-    )
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the `fields` of each `record` text."""
+    patterned = records.selectExpr("*", f"{_field_and_delimiter()} AS _field")
+    return patterned.selectExpr(*records.columns, f"explode(array({_fields('record')})) AS fields")
+
+
+def csv_line(values: str) -> str:
+    """An array of texts as a line of quoted comma CSV with backslash escapes."""
+    escaped = r"""replace(replace(value, '\\', '\\\\'), '"', '\\"')"""
+    return f"""concat('"', array_join(transform({values}, value -> {escaped}), '","'), '"')"""
 
 
 def infer_types(files: DataFrame, by: str) -> DataFrame:
@@ -112,35 +102,34 @@ def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
-def with_record_pattern(files: DataFrame) -> DataFrame:
-    """Add record_pattern, a regular expression for one whole record and its line break."""
-    field = _field_pattern(opening='(?s:%1$s|(?!"))')
-    record = rf"format_string(r'%1$s(?:%2$s%1$s)*+\r?\n', {field}, {_regex_for('delimiter')})"
-    return files.selectExpr("*", f"{record} AS record_pattern")
-
-
-def _field_pattern(opening: str) -> str:
-    """An `opening` around the quoted part, then all up to a delimiter or line end."""
+def _field_pattern() -> str:
+    """An optional quoted part, then all up to a delimiter or line end."""
     styles = f"{literal(QUOTED_WITH_DOUBLING)}, {literal(QUOTED_WITH_BACKSLASHES)}"
-    template = literal(opening + r"(?:[^%3$s\r\n]++|(?!%2$s|\r\n)[%3$s\r])*+")
+    template = literal(r"(?s:%1$s)?+(?:[^%3$s\r\n]++|(?!%2$s|\r\n)[%3$s\r])*+")
     delimiter, its_start = _regex_for("delimiter"), _regex_for("left(delimiter, 1)")
     return f"""format_string({template}, IF(escape = '"', {styles}), {delimiter}, {its_start})"""
 
 
+def _field_and_delimiter() -> str:
+    return f"concat('(', {_field_pattern()}, ')', {_regex_for('delimiter')})"
+
+
+def _record_texts() -> str:
+    parts = f"{_field_pattern()}, {_regex_for('delimiter')}"
+    record = rf"format_string(r'(?!\r?\n|\z)%1$s(?:%2$s%1$s)*+', {parts})"
+    return rf"regexp_extract_all(trim(LEADING '\uFEFF' FROM file_text), {record}, 0)"
+
+
 def _split(files: DataFrame) -> DataFrame:
-    """Add `header` (its names), `_head` and `_body` (the records' texts) and `_field` (a regex)."""
-    field, delimiter = _field_pattern(opening="(?s:%1$s)?+"), _regex_for("delimiter")
-    record = rf"format_string(r'(?!\r?\n|\z)%1$s(?:%2$s%1$s)*+', {field}, {delimiter})"
-    texts = rf"regexp_extract_all(trim(LEADING '\uFEFF' FROM file_text), {record}, 0)"
+    """Add `header` (its names), `_body` (the records' texts) and `_field` (a regex)."""
     # Exploding a one-element array computes a value once and keeps later steps from inlining it.
     cut = files.selectExpr(
         "* EXCEPT (file_text)",
-        f"concat('(', {field}, ')', {delimiter}) AS _field",
-        f"explode(array({texts})) AS _texts",
+        f"{_field_and_delimiter()} AS _field",
+        f"explode(array({_record_texts()})) AS _texts",
     )
     return cut.selectExpr(
         "* EXCEPT (_texts)",
-        "get(_texts, 0) AS _head",
         f"{_fields('get(_texts, 0)')} AS header",
         "slice(_texts, 2, size(_texts)) AS _body",
     )
@@ -171,10 +160,5 @@ def _fields(record: str) -> str:
     return f"transform(regexp_extract_all({record} || delimiter, _field), field -> {unquoted})"
 
 
-def _csv_line(values: str) -> str:
-    escaped = r"""replace(replace(value, '\\', '\\\\'), '"', '\\"')"""
-    return f"""concat('"', array_join(transform({values}, value -> {escaped}), '","'), '"')"""
-
-
 def _regex_for(text: str) -> str:
     return rf"regexp_replace({text}, r'\p{{Punct}}', r'\\$0')"

@@ -1,14 +1,14 @@
-"""Assembling one day's delivered files into a drop of each raw table, ready for staging.
+"""Assembling one run's landed files into a drop of each raw table, ready for staging.
 
-    <raw>/<LABEL>_<run time>.csv           the table's declared columns, with row_id and data_date
-    <raw>/unusable/<LABEL>_<run time>.csv  records of the wrong width or with values of a wrong type
+    <raw>/<LABEL>_<run time>.csv           the table's declared columns, then each row's lineage
+    <raw>/unusable/<LABEL>_<run time>.csv  records with values of a wrong type
+    <raw>/unusable/UNKNOWN_<run time>.csv  records of files that feed no table
 
-A file's name tells its table, and its own header tells its columns. Repeating a run with the same
-time writes only what is still missing.
+A file's name tells its table, and its own header tells its columns. Every landed record goes to one
+of the three places. Row ids continue from the table's highest. Repeating a run with the same time
+writes only what is still missing, and fails if more files have landed under that time since.
 """
 
-from collections.abc import Callable
-from contextlib import suppress
 from datetime import datetime
 from functools import partial, reduce
 
@@ -16,65 +16,156 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import naming
-from starloom.functions.sql import literal
-from starloom.model.tables import CODE_LIST_HEADERS, CODE_LOOKUP, RAW_TABLES
+from starloom.functions.sql import listed, literal
+from starloom.model.tables import CODE_LIST_HEADERS, CODE_LOOKUP, LINEAGE_SCHEMA, RAW_TABLES
+from starloom.operators.conform import Field, conform
+from starloom.operators.delimited import csv_line
 from starloom.operators.sequence import number_rows
-from starloom.plans.deliveries import typed_records
-from starloom.plans.extract import export_csv
-from starloom.plans.landing import list_landed, read_landed
+from starloom.operators.skew import salted_join
+from starloom.plans import deliveries
+from starloom.plans.landing import read_landed
+from starloom.plans.staging import ASSEMBLED_MARK, read_raw_files
 from starloom.session import concurrently
-from starloom.sources.scratch import materialize, temporary_folder
+from starloom.sources.csv import read_csv, write_csv
+from starloom.sources.scratch import materialize, materialize_measured, releasing_scratch
+from starloom.sources.storage import Folder
 from starloom.sources.tables import Table
 
-# Names end in the extract's time, so of two copies of a row the later gets the higher row_id.
-RECORD_ORDER = ("file_name", "file_path", "piece", "record_number")
-# Each second of a day has its own range of row ids, so a later run of that day outranks an earlier.
-ROW_IDS_PER_RUN = 10**13
-IS_USABLE = "is_well_formed AND bad_columns IS NULL"
+BAD_VALUE, UNKNOWN_TABLE = "BAD VALUE", "UNKNOWN TABLE"
+RECORD_ORDER = ("arrival", "file_path", "record_no")
 
 
-def assemble_landed(spark: SparkSession, raw_folder: str, run_time: datetime) -> None:
-    """Assemble the files that were landed at `run_time`."""
+def assemble_landed(
+    spark: SparkSession, raw_folder: str, run_time: datetime, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """Assemble the files landed at `run_time`. Returns the unusable records with their `outcome`.
+
+    Of two copies of a row, that in the later file gets the higher row_id. Later is by the
+    modified_at that `arrivals` gives for each file_path, or else by name, which ends in an
+    extract's time.
+    """
+    with releasing_scratch(spark):
+        records = _records(spark, raw_folder, run_time, arrivals)
+        jobs = [partial(_assemble, records, table, raw_folder, run_time) for table in RAW_TABLES]
+        unknown = records.where("table_name IS NULL").withColumn(
+            "bad_columns", F.expr("string(NULL)")
+        )
+        jobs.append(partial(_set_aside, unknown, "UNKNOWN", UNKNOWN_TABLE, raw_folder, run_time))
+        return reduce(DataFrame.unionByName, concurrently(spark, jobs))
+
+
+def _records(
+    spark: SparkSession, raw_folder: str, run_time: datetime, arrivals: DataFrame | None
+) -> DataFrame:
+    """The run's records, each with its record_no and its file's upper-case `names` and table."""
     this_run = f"{naming.stamp_of('landed_name')} = '{run_time:{naming.STAMP_FORMAT}}'"
-    with temporary_folder(spark) as scratch:
-        that_day = list_landed(spark, raw_folder, run_time.date())
-        listed = materialize(that_day.where(this_run), scratch)
-        assemble_drop(listed, raw_folder, run_time, partial(read_landed, raw_folder=raw_folder))
-
-
-def assemble_drop(
-    files: DataFrame,
-    raw_folder: str,
-    run_time: datetime,
-    read: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Write the drop of `run_time`'s day. `read` fetches the content of files only listed."""
-
-    def records(table: Table, label: str) -> DataFrame:
-        chosen = files.where(f"{naming.table_of('file_name')} = {literal(label)}")
-        content = read(chosen) if read else chosen
-        typed = typed_records(content, table, RECORD_ORDER[:-1], CODE_LIST_HEADERS.get(label))
-        return typed.withColumn("lookup_name", F.lit(label)) if table is CODE_LOOKUP else typed
-
-    def assemble(table: Table) -> None:
-        labels = CODE_LIST_HEADERS if table is CODE_LOOKUP else [table.label]
-        parts = [records(table, label) for label in labels]
-        _write(reduce(DataFrame.union, parts), table, raw_folder, run_time)
-
-    concurrently(files.sparkSession, [partial(assemble, table) for table in RAW_TABLES])
-
-
-def _write(records: DataFrame, table: Table, raw_folder: str, run_time: datetime) -> None:
-    with temporary_folder(records.sparkSession) as scratch:
-        parsed = materialize(records, scratch)
-        rows = parsed.where(IS_USABLE).selectExpr(
-            "* EXCEPT (record)", f"{literal(run_time.date())} AS data_date"
+    landed = read_landed(spark, raw_folder, run_time.date()).where(this_run)
+    lines = materialize(landed.withColumn("serial", F.monotonically_increasing_id()))
+    file_name = naming.delivered_name("file_path")
+    files = lines.where("is_header").selectExpr(
+        "file_path",
+        f"{file_name} AS arrival",
+        f"{deliveries.label_of(file_name)} AS label",
+        f"{deliveries.table_fed_by(file_name)} AS table_name",
+        "transform(field_values, name -> upper(name)) AS names",
+        "serial AS header_serial",
+    )
+    if arrivals is not None:
+        times = arrivals.selectExpr("file_path", "modified_at AS arrival")
+        files = files.drop("arrival").join(times, "file_path", "left")
+    records = salted_join(lines.where("NOT is_header"), files, ["file_path"])
+    numbered = records.withColumn("record_no", F.expr("serial - header_serial"))
+    return materialize(numbered, partition_by=["table_name"])
+
+
+def _assemble(records: DataFrame, table: Table, raw_folder: str, run_time: datetime) -> DataFrame:
+    spark, own = records.sparkSession, records.where(F.col("table_name") == table.name)
+    typed, counts = materialize_measured(_typed(own, table), usable="count_if(bad_columns IS NULL)")
+    rows = typed.where("bad_columns IS NULL").withColumn("data_date", F.lit(run_time.date()))
+    columns, raw = [*table.schema, *LINEAGE_SCHEMA], Folder(spark, raw_folder)
+    name = naming.extract_name(table.label, run_time)
+    if raw.has(name):
+        _require_same_size(
+            read_csv(spark, table.schema | LINEAGE_SCHEMA, f"{raw_folder}/{name}"), rows, name
         )
+    else:
+        last_id = 0
         if "row_id" in table.schema:
-            second = run_time.hour * 3600 + run_time.minute * 60 + run_time.second
-            rows = number_rows(rows, RECORD_ORDER, "row_id", after=second * ROW_IDS_PER_RUN)
-        unusable = parsed.where(f"NOT ({IS_USABLE})").select("file_path", "record", "bad_columns")
-        outputs = {raw_folder: rows.select(*table.schema), f"{raw_folder}/unusable": unusable}
-        for folder, content in outputs.items():
-            with suppress(FileExistsError):
-                export_csv(content, table.label, folder, run_time)
+            last_id = _highest_row_id(spark, raw, table)
+            rows = number_rows(rows, RECORD_ORDER, "row_id", after=last_id)
+        with raw.adding(name) as draft:
+            write_csv(rows.select(columns), draft)
+            Folder(spark, draft).create(f"{ASSEMBLED_MARK}{last_id + counts['usable']}", "")
+    return _set_aside(
+        typed.where("bad_columns IS NOT NULL"), table.label, BAD_VALUE, raw_folder, run_time
+    )
+
+
+def _typed(records: DataFrame, table: Table) -> DataFrame:
+    """Bind fields by their header names, of which the first counts, and keep the filled others."""
+    columns = deliveries.extract_columns(table)
+    headers = {name: _header_of(name, table) for name in columns if name != "lookup_name"}
+
+    def field(name: str) -> str:
+        return f"nullif(get(field_values, int(array_position(names, {name})) - 1), '')"
+
+    undeclared = f"array_sort(array_except(names, array({listed(headers.values())})))"
+    entries = f"map_from_entries(transform({undeclared}, name -> (name, {field('name')})))"
+    keep = [*RECORD_ORDER, "table_name", "source_id", "field_values"]
+    bound = records.selectExpr(
+        *keep,
+        *(f"{field(header)} AS {name}" for name, header in headers.items()),
+        "label AS lookup_name",
+        f"to_json(map_filter({entries}, (name, value) -> value IS NOT NULL)) AS extra_fields",
+    )
+    fields = [Field(name, table.schema[name]) for name in columns]
+    return conform(bound, fields, [*keep, "extra_fields"])
+
+
+def _header_of(column: str, table: Table) -> str:
+    """The header name of a column in the file at hand; each code list has names of its own."""
+    lists = CODE_LIST_HEADERS.items() if table is CODE_LOOKUP else ()
+    own = [
+        f"IF(label = '{label}', '{names[column]}', NULL)"
+        for label, names in lists
+        if column in names
+    ]
+    return f"upper(coalesce({listed([*own, literal(column)])}))"
+
+
+def _highest_row_id(spark: SparkSession, raw: Folder, table: Table) -> int:
+    """Assembled drops record it. Before the first of them, any other drops are read for it."""
+    drops = naming.drop_pattern(table.label)
+    if marks := raw.names(f"{drops}/{ASSEMBLED_MARK}*"):
+        return max(int(mark.removeprefix(ASSEMBLED_MARK)) for mark in marks)
+    if not raw.names(drops):
+        return 0
+    return read_raw_files(spark, raw.path, table).agg(F.max("row_id")).first()[0] or 0
+
+
+def _set_aside(
+    records: DataFrame, label: str, outcome: str, raw_folder: str, run_time: datetime
+) -> DataFrame:
+    spark, name = records.sparkSession, naming.extract_name(label, run_time)
+    rows = records.selectExpr(
+        "table_name",
+        f"{literal(outcome)} AS outcome",
+        "file_path",
+        "record_no",
+        "bad_columns",
+        f"{csv_line('field_values')} AS record",
+    )
+    folder = Folder(spark, f"{raw_folder}/unusable")
+    read = partial(read_csv, spark, dict(rows.dtypes), f"{folder.path}/{name}")
+    if folder.has(name):
+        _require_same_size(read(), rows, f"unusable/{name}")
+    else:
+        with folder.adding(name) as draft:
+            write_csv(rows, draft)
+    return read()
+
+
+def _require_same_size(stored: DataFrame, rows: DataFrame, name: str) -> None:
+    """Landed files never change, so a repeated run has the same rows if it has as many."""
+    if stored.count() != rows.count():
+        raise FileExistsError(f"{name} was assembled from other files; land with a new run time")

@@ -5,24 +5,25 @@
     control/      control_config.csv
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import naming
 from starloom.functions.parsing import matches
-from starloom.functions.sql import exprs, literal
+from starloom.functions.sql import exprs, listed, literal
+from starloom.model.tables import TABLE_BY_FILE_LABEL
 from starloom.operators import delimited
 from starloom.operators.conform import Field, conform
 from starloom.operators.skew import salted_join
 from starloom.sources.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect
+from starloom.sources.storage import Folder
 from starloom.sources.tables import Table
 
 EXTRACT_FOLDER = "source-sql"
 LOOKUP_FOLDER = "source-file"
 MANIFEST_PATH = f"{LOOKUP_FOLDER}/config.json"
 MANIFEST_SCHEMA = "array<struct<name: string, delimiter: string>>"
+DELIMITER_OR_COMMA = "coalesce(nullif(delimiter, ''), ',')"
 CONTROL_PATH = "control/control_config.csv"
 CONTROL_COLUMNS = ("table_name", "file_pattern", "is_active", "remark")
 # Columns that a raw table gains when it lands, and that extracts therefore lack.
@@ -41,6 +42,22 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def label_of(file_name: str) -> str:
+    """The known label with which a file's name begins, or null.
+
+    A stamp or a remark may follow it, as in PRODUCT_resend. A further word in capitals, as in
+    PRODUCT_FORECAST, names something else.
+    """
+    pattern = literal(rf"^({'|'.join(TABLE_BY_FILE_LABEL)})(?:\z|[ .-]|_(?![A-Z]))")
+    return f"nullif(regexp_extract({file_name}, {pattern}), '')"
+
+
+def table_fed_by(file_name: str) -> str:
+    """The name of the raw table that a file feeds, or null."""
+    pairs = listed(f"'{label}', '{table.name}'" for label, table in TABLE_BY_FILE_LABEL.items())
+    return f"map({pairs})[{label_of(file_name)}]"
+
+
 def extracts(files: DataFrame, table: Table | None = None) -> DataFrame:
     """The database extracts, of one table or all, with their dialect.
 
@@ -74,19 +91,40 @@ def manifest(files: DataFrame) -> DataFrame:
     return named.agg(*exprs("min_by(entry.delimiter, place) AS delimiter"))
 
 
+def names_by_delimiter(spark: SparkSession, landing_folder: str) -> dict[str, list[str]]:
+    """A landing folder's manifest as configuration. Without a readable one there are no names."""
+    area = Folder(spark, landing_folder)
+    try:
+        text = area.read(
+            MANIFEST_PATH
+        ).removeprefix("\ufeff") if area.has_file(MANIFEST_PATH) else ""
+    except UnicodeDecodeError:
+        text = ""
+    file = spark.sql(
+        "SELECT :path AS file_path, :text AS file_text", {"path": MANIFEST_PATH, "text": text}
+    )
+    by_delimiter = manifest(file).groupBy(F.expr(DELIMITER_OR_COMMA))
+    return dict(by_delimiter.agg(F.collect_list("file_name")).collect())
+
+
+def lookup_files(files: DataFrame) -> DataFrame:
+    """The files in the lookup folder, other than the manifest."""
+    return files.where(f"folder = '{LOOKUP_FOLDER}' AND file_path <> '{MANIFEST_PATH}'")
+
+
 def listed_lookup_files(files: DataFrame, manifest_file: DataFrame) -> DataFrame:
     """The lookup files that the manifest names, with their dialect. No delimiter means comma."""
-    listed = salted_join(_lookup_files(files), manifest(manifest_file), ["file_name"])
+    listed = salted_join(lookup_files(files), manifest(manifest_file), ["file_name"])
     return listed.selectExpr(
         "* EXCEPT (delimiter)",
-        "coalesce(nullif(delimiter, ''), ',') AS delimiter",
+        f"{DELIMITER_OR_COMMA} AS delimiter",
         f"{literal(BACKSLASH_ESCAPES.escape)} AS escape",
     )
 
 
 def manifest_coverage(files: DataFrame) -> DataFrame:
     """Per lookup file name, whether it is LISTED, MISSING or UNLISTED."""
-    delivered = _lookup_files(files).groupBy("file_name").count()
+    delivered = lookup_files(files).groupBy("file_name").count()
     entries = manifest(files).selectExpr("*", "true AS listed")
     return entries.join(delivered, "file_name", "full").selectExpr(
         "file_name",
@@ -111,22 +149,12 @@ def extract_columns(table: Table) -> list[str]:
     return [name for name in table.schema if name not in LANDING_COLUMNS]
 
 
-def typed_records(
-    files: DataFrame,
-    table: Table,
-    keep: Sequence[str] = ("file_path",),
-    headers: Mapping[str, str] | None = None,
-) -> DataFrame:
+def typed_records(files: DataFrame, table: Table) -> DataFrame:
     """Files of one table as typed rows, whatever the order and number of their columns.
 
-    `headers` gives the columns that the files name differently. Each row also has its
-    record_number and `record` text, is_well_formed, and the bad_columns that did not convert.
+    Each row also has its file_path, record_number and `record` text, is_well_formed, and the
+    bad_columns that did not convert.
     """
-    sources = {name: (headers or {}).get(name, name) for name in extract_columns(table)}
-    bound = delimited.bind_by_header(files, list(sources.values()), keep)
-    fields = [Field(name, table.schema[name], source) for name, source in sources.items()]
-    return conform(bound, fields, [*keep, "record_number", "record", "is_well_formed"])
-
-
-def _lookup_files(files: DataFrame) -> DataFrame:
-    return files.where(f"folder = '{LOOKUP_FOLDER}' AND file_path <> '{MANIFEST_PATH}'")
+    bound = delimited.bind_by_header(files, extract_columns(table))
+    fields = [Field(name, table.schema[name]) for name in extract_columns(table)]
+    return conform(bound, fields, ["file_path", "record_number", "record", "is_well_formed"])

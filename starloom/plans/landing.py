@@ -1,33 +1,45 @@
 """Landing delivered files in the raw layer as quoted comma CSV, stamped with their lineage.
 
     <raw>/landed/<day>/<delivered path>/<stem>_<run time>.csv     records as wide as their header
-    <raw>/malformed/<day>/<delivered path>/<stem>_<run time>.csv  the others, as they came
+    <raw>/malformed/<day>/<delivered path>/<stem>_<run time>.csv  the others, and any not in UTF-8
 
-The delivered path and the run time are both part of a landed path, so neither files of equal name
-nor later runs overwrite anything. Repeating a run with the same time is harmless. A large file
-continues in numbered pieces, <stem>_<run time>.000001.csv and so on.
+A file of any size streams through one task, record by record and without a shuffle, into one landed
+file. The delivered path and the run time are both part of a landed path, so neither files of equal
+name nor later runs overwrite anything. Repeating a run with the same time is harmless.
 """
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from datetime import date, datetime
+from functools import partial, reduce
+from itertools import chain, groupby, pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions import naming
-from starloom.functions.sql import exprs, literal
+from starloom.functions.sql import ddl, literal
 from starloom.operators import delimited
 from starloom.plans import deliveries
-from starloom.sources.csv import BACKSLASH_ESCAPES
-from starloom.sources.folders import list_files, read_files, write_files
-from starloom.sources.pieces import cut_into_pieces
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect, read_records
+from starloom.sources.folders import arrow_address, list_files, new_file
+from starloom.sources.parquet import no_rows
+from starloom.sources.scratch import materialize
+
+# Ships the task functions below with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The SOURCE_ID values that mark where a raw record came from.
 DATABASE_SOURCE = "Internal_DB"
 LOOKUP_SOURCE = "LKP FILE"
 
-PIECE_SIZE = 4 << 20
 LANDED, MALFORMED = "landed", "malformed"
+LINEAGE_HEADER = b',"SOURCE_ID","DATA_DATE"\n'
 LEDGER_SCHEMA = {"file_path": "string", "landed_rows": "bigint", "malformed_rows": "bigint"}
 
 
@@ -35,91 +47,119 @@ def land_extracts(
     spark: SparkSession, landing_folder: str, raw_folder: str, run_time: datetime
 ) -> DataFrame:
     """Land every database extract. Returns each file's landed_rows and malformed_rows."""
-    listed, read = _take_stock(spark, landing_folder, deliveries.EXTRACT_FOLDER)
-    return _land(read(deliveries.extracts(listed)), raw_folder, DATABASE_SOURCE, run_time)
+    listed = deliveries.extracts(list_files(spark, landing_folder, deliveries.EXTRACT_FOLDER))
+    scans = [
+        deliveries.extracts(read_records(spark, landing_folder, deliveries.EXTRACT_FOLDER, dialect))
+        .where(F.col("escape") == dialect.escape)
+        for dialect in (BACKSLASH_ESCAPES, DOUBLED_QUOTES)
+    ]
+    return _land(listed, scans, raw_folder, DATABASE_SOURCE, run_time)
 
 
 def land_lookups(
     spark: SparkSession, landing_folder: str, raw_folder: str, run_time: datetime
 ) -> DataFrame:
     """Land the lookup files that the manifest names. Returns counts like `land_extracts`."""
-    listed, read = _take_stock(spark, landing_folder, deliveries.LOOKUP_FOLDER)
-    manifest = read_files(listed.where(f"file_path = '{deliveries.MANIFEST_PATH}'"), landing_folder)
-    named = deliveries.listed_lookup_files(listed, manifest)
-    return _land(read(named), raw_folder, LOOKUP_SOURCE, run_time)
+    names = deliveries.names_by_delimiter(spark, landing_folder)
+    if not names:
+        return no_rows(spark, LEDGER_SCHEMA)
+
+    def named(files: DataFrame, wanted: Iterable[str]) -> DataFrame:
+        return deliveries.lookup_files(files).where(F.col("file_name").isin(*wanted))
+
+    read = partial(read_records, spark, landing_folder, deliveries.LOOKUP_FOLDER)
+    scans = [named(read(Dialect(delimiter)), wanted) for delimiter, wanted in names.items()]
+    listed = list_files(spark, landing_folder, deliveries.LOOKUP_FOLDER)
+    return _land(named(listed, chain(*names.values())), scans, raw_folder, LOOKUP_SOURCE, run_time)
 
 
 def land_files(files: DataFrame, raw_folder: str, source_id: str, moment: str) -> DataFrame:
-    """The ledger of landing `files` at `moment`, a SQL expression. Computing it lands them."""
-    lineage = {"SOURCE_ID": literal(source_id), "DATA_DATE": naming.lineage_time(moment)}
-    name = naming.landed_name("file_name", moment, "piece")
-    target = f"concat_ws('/', string(date({moment})), file_path, {name})"
-    rewritten = delimited.to_comma_csv(
-        files.selectExpr("*", f"{target} AS target"), lineage, keep=["file_path", "target"]
-    )
-    outputs = f"""map('{LANDED}/' || target, csv_text,
-                      '{MALFORMED}/' || target, IF(malformed_rows > 0, malformed_text, NULL))"""
-    ledger = rewritten.selectExpr(
-        "file_path", "csv_rows AS landed_rows", "malformed_rows", f"{outputs} AS files"
-    )
-    return write_files(ledger, raw_folder)
+    """Like `land_records`, for files that are held as one row each."""
+    keep = ["file_path", "file_name", "modified_at", "delimiter", "escape"]
+    return land_records(delimited.record_texts(files, keep), raw_folder, source_id, moment)
+
 
+def land_records(records: DataFrame, raw_folder: str, source_id: str, moment: str) -> DataFrame:
+    """The ledger of landing at `moment`, a SQL expression. Computing it lands the files.
 
-def list_landed(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
-    """The files landed on one day or all, with the delivered_path and file_name they came with."""
-    subfolder, levels = (f"{LANDED}/{day}", 2) if day else (LANDED, 3)
-    return list_files(spark, raw_folder, subfolder, levels).selectExpr(
+    A file's records, header first, must follow each other within one task, as its reader gives
+    them.
+    """
+    name = naming.landed_name("file_name", moment)
+    lineage = f"array({literal(source_id)}, {naming.lineage_time(moment)})"
+    lines = delimited.with_fields(records).selectExpr(
         "file_path",
-        f"regexp_extract(file_path, '(?s)^{LANDED}/[^/]*/(.*)/') AS delivered_path",
-        f"{naming.delivered_name('delivered_path')} AS file_name",
-        "file_name AS landed_name",
+        f"concat_ws('/', string(date({moment})), file_path, {name}) AS target",
+        "IF(is_valid_utf8(record), size(fields), NULL) AS width",
+        f"binary({delimited.csv_line('fields')}) AS line",
+        f"binary(',' || {delimited.csv_line(lineage)} || '\\n') AS ending",
+        "binary(record) AS record",
     )
+    return lines.mapInArrow(partial(_write_files, arrow_address(raw_folder)), ddl(LEDGER_SCHEMA))
 
 
-def read_landed(listed: DataFrame, raw_folder: str) -> DataFrame:
-    """The content of files from `list_landed`, under the file_path that they arrived with."""
-    return read_files(listed, raw_folder).selectExpr(
-        "delivered_path AS file_path",
-        "file_name",
-        f"{naming.stem('landed_name')} || '.csv' AS landed_name",
-        f"{naming.piece_of('landed_name')} AS piece",
-        "file_text",
-        f"{literal(BACKSLASH_ESCAPES.delimiter)} AS delimiter",
-        f"{literal(BACKSLASH_ESCAPES.escape)} AS escape",
-    )
+def full_ledger(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """A ledger that also has, with counts of 0, those of the files that gave no line."""
+    return files.select("file_path").join(landed, "file_path", "full").fillna(0)
 
 
-def landed_records(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
-    """The records landed on one day or all: their source, original fields and lineage."""
-    files = read_landed(list_landed(spark, raw_folder, day), raw_folder)
-    keep = ["file_path", "landed_name"]
-    return delimited.records(files, keep).selectExpr(
-        *keep,
+def read_landed(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
+    """The lines landed on one day or all, in order, under the file_path that they arrived with."""
+    lines = read_records(spark, raw_folder, f"{LANDED}/{day}" if day else LANDED)
+    delivered_path = f"regexp_extract(file_path, '(?s)^{LANDED}/[^/]*/(.*)/')"
+    return delimited.with_fields(lines).selectExpr(
+        f"{delivered_path} AS file_path",
+        "file_name AS landed_name",
         "slice(fields, 1, size(fields) - 2) AS field_values",
         "element_at(fields, -2) AS source_id",
         "element_at(fields, -1) AS data_date",
+        "element_at(fields, -1) = 'DATA_DATE' AS is_header",
     )
 
 
-def _take_stock(
-    spark: SparkSession, landing_folder: str, subfolder: str
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The files to land, fixed so that retried tasks see the same ones, and a reader for them."""
-    listing = list_files(spark, landing_folder, subfolder)
-    listed, sizes = materialize_measured(listing, large=f"count_if(size_bytes > {PIECE_SIZE})")
-
-    def read(files: DataFrame) -> DataFrame:
-        pieces = files.where(f"size_bytes <= {PIECE_SIZE}").selectExpr("*", "0L AS piece")
-        if sizes["large"]:
-            large = delimited.with_record_pattern(files.where(f"size_bytes > {PIECE_SIZE}"))
-            cut = cut_into_pieces(large, landing_folder, PIECE_SIZE)
-            pieces = pieces.unionByName(cut, allowMissingColumns=True)
-        return read_files(pieces, landing_folder)
-
-    return listed, read
+def landed_records(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
+    """The records landed on one day or all: their source, original fields and lineage."""
+    return read_landed(spark, raw_folder, day).where("NOT is_header").drop("is_header")
 
 
-def _land(pieces: DataFrame, raw_folder: str, source_id: str, run_time: datetime) -> DataFrame:
-    landed = land_files(pieces, raw_folder, source_id, literal(run_time)).groupBy("file_path")
-    counts = exprs("sum(landed_rows) AS landed_rows", "sum(malformed_rows) AS malformed_rows")
-    return materialize(landed.agg(*counts))
+def _land(
+    listed: DataFrame, scans: list[DataFrame], raw_folder: str, source_id: str, run_time: datetime
+) -> DataFrame:
+    records = reduce(DataFrame.unionByName, scans)
+    landed = land_records(records, raw_folder, source_id, literal(run_time))
+    return materialize(full_ledger(listed, landed))
+
+
+def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = fs.FileSystem.from_uri(root)
+    for path, parts in groupby(_one_file_each(batches), lambda part: part["file_path"][0].as_py()):
+        counts = _write_file(partial(new_file, store, base), parts)
+        yield pa.record_batch([[value] for value in (path, *counts)], names=list(LEDGER_SCHEMA))
+
+
+def _one_file_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
+def _write_file(create: Callable, parts: Iterator[pa.RecordBatch]) -> tuple[int, int]:
+    """Write one delivered file's lines. Returns how many landed and how many were set aside."""
+    first = next(parts)
+    (header,) = first[:1].to_pylist()
+    landed_rows = malformed_rows = 0
+    with ExitStack() as files:
+        landed = files.enter_context(create(f"{LANDED}/{header['target']}"))
+        landed.write(header["line"] + LINEAGE_HEADER)
+        for part in chain([first[1:]], parts):
+            fits = pc.equal(part["width"], first["width"][0]).fill_null(False)
+            lines = part["line"].filter(fits).to_pylist()
+            others = part["record"].filter(pc.invert(fits)).to_pylist()
+            landed.write(header["ending"].join([*lines, b""]))
+            if others and not malformed_rows:
+                malformed = files.enter_context(create(f"{MALFORMED}/{header['target']}"))
+                malformed.write(header["record"] + b"\n")
+            if others:
+                malformed.write(b"\n".join([*others, b""]))
+            landed_rows, malformed_rows = landed_rows + len(lines), malformed_rows + len(others)
+    return landed_rows, malformed_rows

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.naming import before_last_underscore
 from starloom.model import tables
+from starloom.model.rules import DELIVERY_RULES, RuleSet
 from starloom.operators import delimited
 from starloom.plans import deliveries
-from starloom.plans.assembly import assemble_drop
 from starloom.plans.export import drop_spans, export_staging
 from starloom.plans.extract import export_csv, extract_tables
-from starloom.plans.staging import stage_raw_files
+from starloom.plans.intake import stage_deliveries
+from starloom.plans.staging import staged_lineage
 from starloom.sources.csv import write_csv
+from starloom.sources.folders import spread
 from starloom.sources.jdbc import Database, embedded_database
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.scratch import materialize, scratch_folder
+from starloom.sources.storage import Folder
 from starloom.sources.tables import read_table
 
 EXTRACT_TIME = datetime(2025, 3, 8, 9)
+LANDING_TIME = datetime(2025, 3, 11, 9)
 
 
 def source_tables_extract(
@@ -59,9 +63,14 @@ def control_file_scan(spark: SparkSession, folder: str) -> DataFrame:
 def extract_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """All order-line extracts as one typed table, with each record's number of bad_values."""
     files = deliveries.extracts(_delivered(spark, folder), tables.ORDER_DETAILS)
-    typed = deliveries.typed_records(files, tables.ORDER_DETAILS)
+    parsed = deliveries.typed_records(spread(files), tables.ORDER_DETAILS)
+    output = scratch_folder(spark, "extracts")
+    only_bad_texts = parsed.selectExpr(
+        "* EXCEPT (record)", "IF(is_well_formed, NULL, record) record"
+    )
+    typed = materialize(only_bad_texts, f"{output}/typed")
     malformed = typed.where("NOT is_well_formed").select("file_path", "record_number", "record")
-    write_csv(malformed, scratch_folder(spark, "malformed"))
+    write_csv(malformed, f"{output}/malformed")
     return typed.where("is_well_formed").selectExpr(
         "file_path",
         *deliveries.extract_columns(tables.ORDER_DETAILS),
@@ -73,14 +82,14 @@ def extract_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The narrowest type that fits all values of each extract column."""
     files = deliveries.extracts(_delivered(spark, folder))
     named = files.selectExpr("*", f"{before_last_underscore('file_name')} AS table_name")
-    return delimited.infer_types(named, by="table_name")
+    return delimited.infer_types(spread(named), by="table_name")
 
 
 def product_multiline_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The product extracts as text, with descriptions that span lines kept whole."""
     columns = ["product_number", "product_description", "production_cost", "introduction_date"]
     files = deliveries.stamped_extracts(_delivered(spark, folder), tables.PRODUCT)
-    bound = delimited.bind_by_header(files, columns)
+    bound = delimited.bind_by_header(spread(files), columns)
     return bound.where("is_well_formed").select("file_path", *columns)
 
 
@@ -92,15 +101,34 @@ def extract_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivered_files_staging(
-    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = LANDING_TIME,
+    rule_set: RuleSet = DELIVERY_RULES,
 ) -> DataFrame:
-    """Turn all delivered files into a drop of the raw tables, stage it and count the outcomes."""
-    delivered = _delivered(spark, folder).selectExpr("*", "0 AS piece")
-    lookups = deliveries.listed_lookup_files(delivered, delivered)
+    """Stage all delivered files as one drop, and count what became of each of their records."""
     output = scratch_folder(spark, "staging")
-    assemble_drop(deliveries.extracts(delivered).unionByName(lookups), f"{output}/raw", run_time)
-    return stage_raw_files(spark, f"{output}/raw", f"{output}/Integration", f"{output}/Rejected")
+    return stage_deliveries(_all_delivered(spark, folder), output, run_time, rule_set)
+
+
+def staged_row_lineage(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = LANDING_TIME,
+    rule_set: RuleSet = DELIVERY_RULES,
+) -> DataFrame:
+    """Stage all delivered files, and trace every accepted row back from the staging layer alone."""
+    output = scratch_folder(spark, "staging")
+    stage_deliveries(_all_delivered(spark, folder), output, run_time, rule_set)
+    return staged_lineage(spark, f"{output}/Integration")
 
 
 def _delivered(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, tables.LANDING_FILES)
+
+
+def _all_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    further = tables.FURTHER_LANDING_FILES
+    if not Folder(spark, folder).has(further.file_name):
+        return _delivered(spark, folder)
+    return _delivered(spark, folder).union(read_table(spark, folder, further))

@@ -3,12 +3,19 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from starloom.functions.sql import Schema, ddl, listed
+from starloom.functions.sql import Schema, ddl, listed, literal
+from starloom.sources.parquet import no_rows
+from starloom.sources.storage import Folder
 
 UNPARSED = "unparsed_text"
 # A file with line breaks in its values is read by one task, so none is allowed to grow large.
 RECORDS_PER_FILE = 1_000_000
+# A longer field is taken for a quote that never closes, and fails the read with the file's name.
+MAX_FIELD_BYTES = 4 << 20
+MAX_FIELDS = 1_024
+RECORD_COLUMNS = ("file_path", "folder", "file_name", "record", "delimiter", "escape")
 
 
 @dataclass(frozen=True)
@@ -69,6 +76,47 @@ def read_csv(
     return reader.csv(path, schema=ddl(schema), mode="FAILFAST")
 
 
+def read_records(
+    spark: SparkSession, root: str, subfolder: str, dialect: Dialect = BACKSLASH_ESCAPES
+) -> DataFrame:
+    """The text of each `record`, headers included, of files whose columns are not known.
+
+    All files below `root/subfolder` are streamed, each by one task and in order, except empty ones
+    and those whose name starts with a dot or an underscore. A filter on file_path (from `root`),
+    folder or file_name keeps the others from being opened. Records keep their bytes, UTF-8 or not.
+    """
+    area = Folder(spark, root)
+    if not area.has(subfolder):
+        return no_rows(spark, dict.fromkeys(RECORD_COLUMNS, "string"))
+    # The reader hands over the text of a record that does not fit the schema, so none is to fit.
+    too_wide = [StructField(f"field_{place}", StringType()) for place in range(MAX_FIELDS + 1)]
+    lines = spark.read.option("columnPruning", False).csv(
+        f"{root}/{subfolder}",
+        schema=StructType([*too_wide, StructField("text", StringType())]),
+        columnNameOfCorruptRecord="text",
+        sep=dialect.delimiter.encode().decode("latin-1").replace("\\", "\\\\"),
+        escape=dialect.escape,
+        encoding="ISO-8859-1",
+        multiLine=True,
+        lineSep="\n",
+        maxCharsPerColumn=MAX_FIELD_BYTES,
+        maxColumns=MAX_FIELDS,
+        recursiveFileLookup=True,
+    )
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    relative = f"substr({path}, {len(area.address.rstrip('/')) + 2})"
+    # Spark wants one real column to be read besides the text.
+    text = r"regexp_replace(coalesce(text, field_0), r'\A\xEF\xBB\xBF', '')"
+    return lines.selectExpr(
+        f"{relative} AS file_path",
+        f"substring_index({relative}, '/', 1) AS folder",
+        f"substring_index({path}, '/', -1) AS file_name",
+        f"string(encode({text}, 'ISO-8859-1')) AS record",
+        f"{literal(dialect.delimiter)} AS delimiter",
+        f"{literal(dialect.escape)} AS escape",
+    )
+
+
 def _read_keeping_unparsed(
     reader: DataFrameReader, schema: Schema, path: str | list[str]
 ) -> DataFrame:

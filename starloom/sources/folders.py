@@ -1,14 +1,16 @@
 """Folders of many individually named files, as tables with one row per file.
 
-Spark's file sources list a whole tree in one process, skip empty files and choose the names of
-what they write. A landing area needs the opposite, so tasks list, read and write the files here.
+Spark's file sources skip empty files and choose the names of what they write. A landing area needs
+the opposite, so tasks list and write its files here.
 """
 
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from itertools import chain
+from itertools import islice
 from os.path import abspath
 from posixpath import dirname
 from urllib.parse import urlsplit
@@ -23,7 +25,7 @@ from starloom.sources.storage import DRAFT_SUFFIX
 # Ships the task functions below with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCH_BYTES = 4 << 20
+ENTRIES_PER_BATCH = 10_000
 ENTRY_SCHEMA = "file_path string, size_bytes bigint, is_folder boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -50,25 +52,33 @@ def list_files(
     )
 
 
-def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's UTF-8 content as file_text: all of it, or the row's byte_ranges."""
-    schema = f"{files.schema.toDDL()}, file_text string"
-    return spread(files).mapInArrow(partial(_read_texts, arrow_address(root)), schema)
+@contextmanager
+def new_file(store: fs.FileSystem, root: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to write to, which appears as the file `name` below `root` when the block succeeds.
 
-
-def write_files(rows: DataFrame, root: str) -> DataFrame:
-    """`rows` without their column `files`, whose content is stored as the result is computed.
-
-    `files` maps paths below `root` to texts; a null text gives no file. A file appears whole or not
-    at all. One that is already there with the same content is left alone, which makes retries
-    harmless; one with other content fails the job.
+    A file that is already there with the same content is left alone, which makes retries harmless.
+    One with other content is an error.
     """
-    return rows.mapInArrow(partial(_write_texts, arrow_address(root)), rows.drop("files").schema)
+    if ".." in name.split("/"):
+        raise ValueError(f"{name} leads out of {root}")
+    path = f"{root}/{name}"
+    draft = f"{dirname(path)}/_{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+    store.create_dir(dirname(path))
+    try:
+        with store.open_output_stream(draft) as stream:
+            yield stream
+        if not store.get_file_info(path).is_file:
+            store.move(draft, path)
+        elif _digest(store, path) != _digest(store, draft):
+            raise FileExistsError(f"{path} already exists with other content")
+    finally:
+        if store.get_file_info(draft).is_file:
+            store.delete_file(draft)
 
 
-def spread(listed: DataFrame) -> DataFrame:
-    """Share out a listing among all cores: its rows are small, but each stands for much work."""
-    return listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, *listed.columns)
+def spread(files: DataFrame) -> DataFrame:
+    """Share out files among all cores: their rows are few, but each stands for much work."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
 
 
 def arrow_address(root: str) -> str:
@@ -84,11 +94,11 @@ def _open_folders(root: str, to_the_bottom: bool, batches: Batches) -> Batches:
     store, base = fs.FileSystem.from_uri(root)
     for batch in batches:
         for entry in batch.to_pylist():
-            found = [entry]
+            found = iter([entry])
             if entry["is_folder"]:
                 folder = f"{base}/{entry['file_path']}".rstrip("/")
                 selector = fs.FileSelector(folder, allow_not_found=True, recursive=to_the_bottom)
-                found = [
+                found = (
                     {
                         "file_path": info.path[len(base) + 1 :],
                         "size_bytes": info.size,
@@ -96,50 +106,11 @@ def _open_folders(root: str, to_the_bottom: bool, batches: Batches) -> Batches:
                     }
                     for info in store.get_file_info(selector)
                     if (info.is_file or not to_the_bottom) and DRAFT_SUFFIX not in info.path
-                ]
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-
-def _read_texts(root: str, batches: Batches) -> Batches:
-    store, base = fs.FileSystem.from_uri(root)
-    for batch in batches:
-        schema = batch.schema.append(pa.field("file_text", pa.string()))
-        rows, size = [], 0
-        for file in batch.to_pylist():
-            content = _content(store, f"{base}/{file['file_path']}", file.get("byte_ranges"))
-            rows.append(file | {"file_text": content.decode("utf-8-sig", errors="replace")})
-            size += len(content)
-            if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _write_texts(root: str, batches: Batches) -> Batches:
-    store, base = fs.FileSystem.from_uri(root)
-    for batch in batches:
-        for path, text in chain.from_iterable(files.as_py() for files in batch["files"]):
-            if ".." in path.split("/"):
-                raise ValueError(f"{path} leads out of {root}")
-            if text is not None:
-                _create(store, f"{base}/{path}", text.encode())
-        yield batch.drop_columns("files")
+                )
+            while entries := list(islice(found, ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
-def _content(store: fs.FileSystem, path: str, ranges: list[list[int]] | None = None) -> bytes:
+def _digest(store: fs.FileSystem, path: str) -> bytes:
     with store.open_input_file(path) as file:
-        if ranges is None:
-            return file.read()
-        return b"".join(file.read_at(stop - start, start) for start, stop in ranges)
-
-
-def _create(store: fs.FileSystem, path: str, content: bytes) -> None:
-    if store.get_file_info(path).is_file:
-        if _content(store, path) != content:
-            raise FileExistsError(f"{path} already exists with other content")
-        return
-    draft = f"{dirname(path)}/_{uuid.uuid4().hex}{DRAFT_SUFFIX}"
-    store.create_dir(dirname(path))
-    with store.open_output_stream(draft) as stream:
-        stream.write(content)
-    store.move(draft, path)
+        return hashlib.file_digest(file, "sha256").digest()

@@ -10,10 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.operators import delimited
-from starloom.plans import deliveries
+from starloom.plans import deliveries, landing
 from starloom.queries import files
-from starloom.sources.folders import read_files
-from starloom.sources.pieces import cut_into_pieces
+from starloom.sources.csv import Dialect, read_records
 from tests.plain_csv import delivered_extracts, parse
 from tests.support import bag, frame, write_tables
 
@@ -68,40 +67,36 @@ def convert(text, kind):
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(written_files(), min_size=15, max_size=20))
-def test_any_mix_of_dialects_reads_back_and_rewrites(spark, written):
+def test_any_mix_of_dialects_reads_back_and_rewrites(spark, tmp_path_factory, written):
     rows = frame(spark, FILE_SCHEMA, [(str(at), *file[:3]) for at, file in enumerate(written)])
     assert bag(delimited.records(rows).drop("record")) == bag(
         (str(at), number, record, len(record) == len(names))
         for at, (*_, (names, *records)) in enumerate(written)
         for number, record in enumerate(records, start=1)
     )
-    for file in delimited.to_comma_csv(rows, {"FROM": "'x\"'"}).collect():
-        _, delimiter, escape, (names, *records) = written[int(file.file_path)]
-        fitting = [[*record, 'x"'] for record in records if len(record) == len(names)]
+    raw = tmp_path_factory.mktemp("raw")
+    named = rows.selectExpr("*", "'T' AS file_name", "TIMESTAMP_NTZ '2025-03-11' AS modified_at")
+    ledger = landing.land_files(named, str(raw), 'x"', "modified_at").collect()
+    assert len(ledger) == len(written)
+    for path, *counts in ledger:
+        _, delimiter, escape, (names, *records) = written[int(path)]
+        fitting = [[*r, 'x"', "2025-03-11T00:00:00Z"] for r in records if len(r) == len(names)]
         others = [record for record in records if len(record) != len(names)]
-        assert parse(file.csv_text) == [[*names, "FROM"], *fitting]
-        assert parse(file.malformed_text, delimiter, escape) == [names, *others]
-        assert (file.csv_rows, file.malformed_rows) == (len(fitting), len(others))
+        landed, *set_aside = (f.read_bytes().decode() for f in sorted(raw.glob(f"*/*/{path}/*")))
+        assert parse(landed) == [[*names, "SOURCE_ID", "DATA_DATE"], *fitting]
+        assert [parse(t, delimiter, escape) for t in set_aside] == [[names, *others]] * bool(others)
+        assert counts == [len(fitting), len(others)]
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(st.lists(written_files(), min_size=15, max_size=20), st.sampled_from([9, 16, 31]))
-def test_pieces_hold_exactly_the_records_of_their_file(spark, tmp_path_factory, written, size):
-    folder, listed, expected = tmp_path_factory.mktemp("pieces"), [], {}
+@given(st.lists(written_files(), min_size=15, max_size=20))
+def test_streamed_records_are_exactly_those_of_their_file(spark, tmp_path_factory, written):
+    folder = tmp_path_factory.mktemp("files")
     for at, (text, delimiter, escape, records) in enumerate(written):
-        length = (folder / str(at)).write_bytes(("\ufeffA\n" + "\n".join([text] * 9)).encode())
-        listed.append((str(at), length, delimiter, escape))
-        expected[str(at)] = records * 9
-    schema = "file_path string, size_bytes bigint, delimiter string, escape string"
-    large = delimited.with_record_pattern(frame(spark, schema, listed))
-    pieces = read_files(cut_into_pieces(large, str(folder), size), str(folder)).collect()
-    found = defaultdict(list)
-    for piece in sorted(pieces, key=lambda piece: piece.piece):
-        names, *records = parse(piece.file_text, piece.delimiter, piece.escape)
-        assert names == ["A"]
-        found[piece.file_path] += records
-    assert found == expected
-    assert len(pieces) > len(written)
+        (folder / str(at)).write_bytes(("\ufeffA\n" + "\n".join([text] * 9)).encode())
+        streamed = read_records(spark, str(folder), str(at), Dialect(delimiter, escape))
+        found = [row.fields for row in delimited.with_fields(streamed).collect()]
+        assert found == [["A"], *records * 9]
 
 
 def test_very_long_fields_and_many_records(spark):

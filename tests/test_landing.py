@@ -1,21 +1,24 @@
 """Landing files from real folders. All file contents here, the damaged ones too, are made up."""
 
+import csv
+import io
 import json
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 
 from starloom.model import tables
 from starloom.plans import deliveries, landing
 from starloom.plans.assembly import assemble_landed
 from starloom.plans.extract import extract_tables
-from starloom.queries.files import delivered_files_staging, extract_typed_scan
+from starloom.plans.staging import read_raw_files
 from starloom.sources import folders
 from starloom.sources.csv import read_csv
 from starloom.sources.jdbc import embedded_database
-from tests.plain_csv import parse
 from tests.support import bag, frame
 
 MORNING, EVENING = datetime(2025, 3, 11, 9), datetime(2025, 3, 11, 21)
@@ -115,22 +118,41 @@ def test_nothing_lands_without_a_manifest(spark, deliver, raw):
 
 
 @pytest.mark.parametrize(("name", "quote"), [("BRANCH.csv", '\\"'), ("PRODUCT_1.csv", '""')])
-def test_a_large_file_is_cut_between_records(spark, deliver, raw, monkeypatch, name, quote):
-    monkeypatch.setattr(landing, "PIECE_SIZE", 64)
-    body = [f'{n},"{"x" * (n % 90)}{quote}\n,{quote}",5" nail\r\n' for n in range(200)]
+@pytest.mark.parametrize("count", [2, 40_000], ids=["1 KB", "20 MB"])
+def test_a_file_of_any_size_lies_wholly_under_its_name(spark, deliver, raw, name, quote, count):
+    body = [f'{n},"{"x" * 490}{quote}\n,{quote}",5" nail\r\n' for n in range(count)]
     text = 'K,"V\nV",W\n' + "".join(body)
     ledger = landing.land_extracts(spark, deliver({f"source-sql/{name}": text}), str(raw), MORNING)
-    assert ledger.collect() == [(f"source-sql/{name}", 200, 0)]
-    assert len(contents(raw)) > 100
-    landed = landing.landed_records(spark, str(raw)).collect()
-    assert bag(row.field_values for row in landed) == bag(parse(text, escape=quote[0])[1:])
-    assert len({row.landed_name for row in landed}) == 1
+    assert ledger.collect() == [(f"source-sql/{name}", count, 0)]
+    ((path, landed),) = contents(raw).items()
+    assert path == f"landed/2025-03-11/source-sql/{name}/{name[:-4]}_20250311090000.csv"
+    assert [row[:3] for row in csv.reader(io.StringIO(landed), escapechar="\\")] == [
+        ["K", "V\nV", "W"],
+        *([str(n), "x" * 490 + '"\n,"', '5" nail'] for n in range(count)),
+    ]
+
+
+def test_a_quote_that_never_closes_fails_with_the_name_of_its_file(spark, deliver, raw):
+    folder = deliver({"source-sql/BROKEN.csv": 'K,V\n1,"stray\n' + "2,plain\n" * 1_000_000})
+    with pytest.raises(Exception, match="BROKEN.csv"):
+        landing.land_extracts(spark, folder, str(raw), MORNING)
+    assert not list(raw.rglob("*_20250311090000.csv"))
 
 
-def test_files_are_never_written_outside_their_root(spark, raw):
-    escaping = spark.range(1).selectExpr("id", "map('../out.csv', 'x') AS files")
-    with pytest.raises(PythonException, match="leads out"):
-        folders.write_files(escaping, str(raw)).collect()
+def test_records_that_are_not_utf8_are_set_aside_with_their_bytes(spark, deliver, raw):
+    folder = deliver({"source-sql/a+b 100%/T.csv": ""})
+    bad = "2,Müller\n".encode("latin-1")
+    Path(folder, "source-sql/a+b 100%/T.csv").write_bytes("K,V\n1,Müller\n".encode() + bad)
+    ledger = landing.land_extracts(spark, folder, str(raw), MORNING)
+    assert ledger.collect() == [("source-sql/a+b 100%/T.csv", 1, 1)]
+    assert landing.landed_records(spark, str(raw)).first().field_values == ["1", "Müller"]
+    assert next(raw.glob("malformed/**/T_*.csv")).read_bytes() == b"K,V\n" + bad
+
+
+def test_files_are_never_written_outside_their_root(raw):
+    with pytest.raises(ValueError, match="leads out"):
+        with folders.new_file(fs.LocalFileSystem(), str(raw), "../out.csv"):
+            pass
 
 
 def test_landed_files_become_a_drop_of_the_raw_tables(spark, deliver, raw):
@@ -149,7 +171,7 @@ def test_landed_files_become_a_drop_of_the_raw_tables(spark, deliver, raw):
     assemble_landed(spark, str(raw), MORNING)
 
     def drop(table):
-        return read_csv(spark, table.schema, f"{raw}/{table.label}_20250311090000.csv")
+        return read_raw_files(spark, str(raw), table).select(*table.schema)
 
     lines = drop(tables.ORDER_DETAILS).orderBy("row_id").select("order_detail_code", "quantity")
     assert lines.collect() == [(1, 5), (1, 6)]
@@ -170,11 +192,24 @@ def test_extracts_from_a_database_land_like_delivered_files(spark, tmp_path, raw
     assert bag(landed) == bag((name, [str(number), note]) for number, note in products)
 
     assemble_landed(spark, str(raw), EVENING)
-    drop = read_csv(spark, tables.PRODUCT.schema, f"{raw}/PRODUCT_20250311210000.csv")
+    drop = read_raw_files(spark, str(raw), tables.PRODUCT)
     assert sorted(row.product_number for row in drop.collect()) == list(range(20))
 
 
-def test_every_convertible_delivered_line_reaches_staging(spark, small_tables):
-    counts = delivered_files_staging(spark, small_tables).where("table_name = 'order_details'")
-    convertible = extract_typed_scan(spark, small_tables).where("bad_values = 0").count()
-    assert sum(row.row_count for row in counts.collect()) == convertible > 0
+def test_row_ids_continue_and_a_rerun_with_a_further_file_fails(spark, deliver, raw):
+    def land(run_time, name):
+        folder = deliver({f"source-sql/{name}": "ORDER_DETAIL_CODE\n7"})
+        landing.land_extracts(spark, folder, str(raw), run_time)
+        assemble_landed(spark, str(raw), run_time)
+
+    land(MORNING, "ORDER_DETAILS.csv")
+    land(MORNING, "ORDER_DETAILS.csv")
+    with pytest.raises(FileExistsError, match="new run time"):
+        land(MORNING, "ORDER_DETAILS_resend.csv")
+    land(MORNING + timedelta(days=1), "ORDER_DETAILS_resend.csv")
+    rows = read_raw_files(spark, str(raw), tables.ORDER_DETAILS).select("row_id", "file_path")
+    assert sorted(rows.collect()) == [
+        (1, "source-sql/ORDER_DETAILS.csv"),
+        (2, "source-sql/ORDER_DETAILS.csv"),
+        (3, "source-sql/ORDER_DETAILS_resend.csv"),
+    ]
