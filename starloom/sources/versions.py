@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 
@@ -57,8 +58,14 @@ class VersionedTable:
 
     def latest(self) -> Version:
         """The newest published version; an empty version 0 before the first."""
-        name = self._log.last("[0-9]*.json")
-        return self.version(int(name.removesuffix(".json"))) if name else Version()
+        # Numbers have no gaps, so the last is found by doubling and halving, without a listing.
+        beyond = 1
+        while self._log.has(_file_name(beyond)):
+            beyond *= 2
+        missing = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda n: not self._log.has(_file_name(n))
+        )
+        return self.version(missing - 1) if missing > 1 else Version()
 
     def version(self, number: int) -> Version:
         """A version published earlier."""

@@ -30,9 +30,9 @@ def start_order_loads(
 ) -> StreamingQuery:
     """Merge each drop of a stream of lines into the order dimension as it arrives.
 
-    Drops must arrive whole and in date order; their headers and warehouses are read from
-    `staging_folder`. The dimension records the days it has loaded, so a batch that is delivered
-    again loads only the drops that it had not finished.
+    A drop is loaded when it first arrives, with its headers and warehouses from `staging_folder`.
+    Lines that follow for a day already passed are quarantined as LATE. The dimension records what
+    it was given, so a batch that is delivered again loads only the drops that it had not finished.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
@@ -51,6 +51,8 @@ class LookupUpsert(StreamJob):
     weighed without keeping the rows before it.
     """
 
+    appended_parts = ("rejected",)
+
     def __init__(self, spark: SparkSession, folder: str, lookup: Lookup) -> None:
         super().__init__(spark, folder)
         self.lookup = lookup

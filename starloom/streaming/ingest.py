@@ -10,17 +10,19 @@ from starloom.model.rules import RETURN_RULES
 from starloom.model.tables import RETURNED_ITEM
 from starloom.operators.rules import REASON, Rule, Screened, passes_all, split_rejects, tag_rejects
 from starloom.plans import deliveries
-from starloom.plans.landing import DATABASE_SOURCE, LEDGER_SCHEMA, land_files
+from starloom.plans.landing import DATABASE_SOURCE, LEDGER_SCHEMA, full_ledger, land_files
 from starloom.plans.staging import as_staged, count_rows, outcomes
 from starloom.session import concurrently
 from starloom.sources.parquet import write_parquet
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Table
 from starloom.sources.versions import Version
+from starloom.streaming.buckets import BUCKET_SCHEMA, TouchedKeys, bucketed
 from starloom.streaming.job import StreamJob
 
 COUNT_SCHEMA = {"data_date": "date", "outcome": "string", "row_count": "bigint"}
 RETURN_SCHEMA = {name: kind for name, kind in RETURNED_ITEM.schema.items() if name != "data_date"}
+RETURN_KEYS = ("return_code", "order_detail_code")
 
 
 class FileLanding(StreamJob):
@@ -30,6 +32,8 @@ class FileLanding(StreamJob):
     raw file in place.
     """
 
+    appended_parts = ("ledger",)
+
     def __init__(self, spark: SparkSession, folder: str, raw_folder: str) -> None:
         super().__init__(spark, folder)
         self.raw_folder = raw_folder
@@ -40,15 +44,22 @@ class FileLanding(StreamJob):
 
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
         """Land the batch's extracts that the ledger does not have."""
-        whole_files = deliveries.extracts(batch).selectExpr("*", "0 AS piece")
-        new = whole_files.join(self.ledger(base), "file_path", "left_anti")
-        write_parquet(land_files(new, self.raw_folder, DATABASE_SOURCE, "modified_at"), folder)
-        return base.next(base.appending(ledger=folder))
+        new = deliveries.extracts(batch)
+        if base.folders("ledger"):
+            ledger = self.table.read("ledger", LEDGER_SCHEMA | BUCKET_SCHEMA, base)
+            new = new.join(
+                TouchedKeys.of(new, ["file_path"]).select(ledger), "file_path", "left_anti"
+            )
+        landed = land_files(new, self.raw_folder, DATABASE_SOURCE, "modified_at")
+        write_parquet(bucketed(full_ledger(new, landed), ["file_path"]), f"{folder}/ledger")
+        return base.next(base.appending(ledger=f"{folder}/ledger"))
 
 
 class Quarantine(StreamJob):
     """Validates one table's stream into a clean layer, a quarantine and running counts."""
 
+    appended_parts = ("accepted", "rejected", "counts")
+
     def __init__(
         self, spark: SparkSession, folder: str, source: Table, rules: Sequence[Rule]
     ) -> None:
@@ -71,7 +82,7 @@ class Quarantine(StreamJob):
 
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
         """Append to both layers, and count what was stored."""
-        paths = {part: f"{folder}/{part}" for part in ("accepted", "rejected", "counts")}
+        paths = {part: f"{folder}/{part}" for part in self.appended_parts}
         accepted, rejected = split_rejects(tag_rejects(batch, self.rules))
         stored = concurrently(
             self.spark,
@@ -87,6 +98,8 @@ class Quarantine(StreamJob):
 class ReturnFeed(StreamJob):
     """Turns repeated full extracts of returns into a feed with each distinct record once."""
 
+    appended_parts = ("records",)
+
     def records(self, version: Version | None = None) -> DataFrame:
         """All records emitted so far."""
         return self.table.read("records", RETURN_SCHEMA, version)
@@ -94,5 +107,8 @@ class ReturnFeed(StreamJob):
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
         """Append the batch's records that are new. Copies are folded before they are shuffled."""
         arrived = batch.where(passes_all(RETURN_RULES)).select(*RETURN_SCHEMA).distinct()
-        write_parquet(arrived.subtract(self.records(base)), folder)
-        return base.next(base.appending(records=folder))
+        if base.folders("records"):
+            emitted = self.table.read("records", RETURN_SCHEMA | BUCKET_SCHEMA, base)
+            arrived = arrived.subtract(TouchedKeys.of(arrived, RETURN_KEYS).select(emitted))
+        write_parquet(bucketed(arrived, RETURN_KEYS), f"{folder}/records")
+        return base.next(base.appending(records=f"{folder}/records"))

@@ -1,11 +1,20 @@
 """Applying each micro-batch to stored output exactly once."""
 
+import re
 from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.sources.parquet import write_parquet
+from starloom.sources.scratch import releasing_scratch
 from starloom.sources.versions import Version, VersionedTable
+from starloom.streaming.buckets import BUCKET, in_bucket_order
+
+FOLDERS_PER_MERGE = 8
 
 
 class StreamJob(ABC):
@@ -15,6 +24,9 @@ class StreamJob(ABC):
     after a stop is therefore either skipped or redone from the state before it.
     """
 
+    # The parts to which every batch adds a folder. Those of equal name are merged as they pile up.
+    appended_parts: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.table = VersionedTable(spark, folder)
@@ -27,8 +39,11 @@ class StreamJob(ABC):
         """Write and publish one batch, unless that has been done before."""
         base = self.table.latest()
         if batch_id > base.notes.get("batch_id", -1):
-            written = self.write_batch(batch, base, self.table.new_folder())
-            self.table.publish(written.noting(batch_id=batch_id))
+            with releasing_scratch(self.spark):
+                written = self.write_batch(batch, base, self.table.new_folder())
+            merged = {part: self._compacted(written.folders(part)) for part in self.appended_parts}
+            compacted = replace(written, parts=written.parts | merged)
+            self.table.publish(compacted.noting(batch_id=batch_id))
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the stream with a trigger such as processingTime='1 minute'."""
@@ -38,3 +53,20 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
+
+    def _compacted(self, folders: list[str]) -> list[str]:
+        """Merge folders of one generation into one of the next.
+
+        Both the number of folders and the times that a row is rewritten stay logarithmic.
+        """
+        peers = defaultdict(list)
+        for path in folders:
+            generation, name = re.search(r"(?:/merged-([0-9]+))?/([^/]*)$", path).groups("0")
+            peers[int(generation), name].append(path)
+        for (generation, name), paths in peers.items():
+            if len(paths) >= FOLDERS_PER_MERGE:
+                merged = f"{self.table.new_folder()}/merged-{generation + 1}/{name}"
+                rows = self.spark.read.parquet(*paths)
+                write_parquet(in_bucket_order(rows) if BUCKET in rows.columns else rows, merged)
+                return self._compacted([*(path for path in folders if path not in paths), merged])
+        return folders

@@ -71,6 +71,7 @@ class LineHistory(StreamJob):
     snapshots, so only the snapshots from that drop on are read.
     """
 
+    appended_parts = ("log",)
     state = KeyedState(HISTORY_SCHEMA, LINE_PRICES.keys)
 
     def history(self) -> DataFrame:
@@ -103,6 +104,8 @@ class LineHeaderPairs(StreamJob):
     A batch reads only the stored rows of the drops that it touches.
     """
 
+    appended_parts = ("log", "pairs")
+
     @staticmethod
     def arrivals(lines: DataFrame, headers: DataFrame) -> DataFrame:
         """The valid rows of both streams, as the one stream that this job takes."""
@@ -146,19 +149,32 @@ class MonthlyRevenue(StreamJob):
         return self.table.read("report", REPORT_SCHEMA)
 
     def write_batch(self, batch: DataFrame, base: Version, folder: str) -> Version:
-        """Keep the newer of each line's stored and arriving rows, and total them by month."""
+        """Keep the newer of each line's stored and arriving rows, and move the months along."""
         arrived = batch.where(passes_all(LINE_RULES)).select(*SHIPMENT_SCHEMA)
         update = StateUpdate(self.state, self.table, base, arrived)
         newest = latest_per_key(update.stored.unionByName(arrived), self.state.keys)
         parts = update.write(newest, f"{folder}/lines")
-        version = base.next(parts | {"report": [f"{folder}/report"]})
-        shipped = self.state.read(self.table, version).where("ship_date IS NOT NULL")
-        totals = shipped.groupBy(*exprs("trunc(ship_date, 'MM') AS ship_month")).agg(
-            *exprs("count(*) AS line_count", f"sum({LINE_VALUE}) AS revenue")
+        reworked = update.in_scope(read_parquet(self.spark, SHIPMENT_SCHEMA, f"{folder}/lines"))
+        amounts = _shipped(reworked, 1)
+        if update.is_small:
+            reported = self.table.read("report", REPORT_SCHEMA, base).drop("growth")
+            amounts = amounts.union(_shipped(update.stored, -1)).union(reported)
+        totals = amounts.groupBy("ship_month").agg(
+            *exprs("sum(line_count) AS line_count", "sum(revenue) AS revenue")
         )
-        report = with_growth(totals, "revenue", "ship_month", "add_months(ship_month, 1)")
+        months = totals.where("line_count > 0")
+        report = with_growth(months, "revenue", "ship_month", "add_months(ship_month, 1)")
         write_parquet(report.select(*REPORT_SCHEMA), f"{folder}/report")
-        return version
+        return base.next(parts | {"report": [f"{folder}/report"]})
+
+
+def _shipped(lines: DataFrame, sign: int) -> DataFrame:
+    """What each line adds to its month, or with a negative sign takes from it."""
+    return lines.where("ship_date IS NOT NULL").selectExpr(
+        "trunc(ship_date, 'MM') AS ship_month",
+        f"{sign}L AS line_count",
+        f"{sign} * {LINE_VALUE} AS revenue",
+    )
 
 
 def _write_by_drop(rows: DataFrame, folder: str) -> list[str]:

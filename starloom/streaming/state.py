@@ -9,6 +9,7 @@ from starloom.functions.sql import Schema
 from starloom.operators.skew import tasks_needed
 from starloom.sources.parquet import write_parquet
 from starloom.sources.versions import Version, VersionedTable
+from starloom.streaming.buckets import BUCKET, BUCKET_SCHEMA, TouchedKeys, bucketed
 
 SETTLED, RECENT = "settled state", "recent state"
 # The recent rows are folded in once they and the batch exceed this fraction of the settled ones.
@@ -41,21 +42,23 @@ class StateUpdate:
         self, state: KeyedState, table: VersionedTable, base: Version, batch: DataFrame
     ) -> None:
         self._keys = list(state.keys)
+        settled = table.read(SETTLED, {**state.schema, **BUCKET_SCHEMA}, base)
         self._recent = table.read(RECENT, state.schema, base)
-        room = MAX_RECENT_SHARE * tasks_needed(table.read(SETTLED, state.schema, base))
-        self._is_small = tasks_needed(batch) + tasks_needed(self._recent) <= room
-        self._touched = batch.selectExpr(*self._keys).distinct()
-        self.stored = self.in_scope(state.read(table, base))
+        room = MAX_RECENT_SHARE * tasks_needed(settled)
+        self.is_small = tasks_needed(batch) + tasks_needed(self._recent) <= room
+        self._touched = TouchedKeys.of(batch, self._keys) if self.is_small else None
+        visible = self.in_scope(settled).drop(BUCKET).join(self._recent, self._keys, "left_anti")
+        self.stored = self.in_scope(self._recent).unionByName(visible)
 
     def in_scope(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is being reworked."""
-        return rows.join(self._touched, self._keys, "left_semi") if self._is_small else rows
+        return self._touched.select(rows) if self.is_small else rows
 
     def write(self, reworked: DataFrame, path: str) -> dict[str, list[str]]:
         """Store the new rows of all keys in scope, and return the parts for the next version."""
-        if not self._is_small:
-            write_parquet(reworked, path)
+        if not self.is_small:
+            write_parquet(bucketed(reworked, self._keys), path)
             return {SETTLED: [path], RECENT: []}
-        untouched = self._recent.join(self._touched, self._keys, "left_anti")
+        untouched = self._recent.join(self._touched.keys, self._keys, "left_anti")
         write_parquet(reworked.unionByName(untouched), path)
         return {RECENT: [path]}
