@@ -45,7 +45,10 @@ def test_extracts_of_other_runs_stay_and_none_is_overwritten(spark, tmp_path):
         extract(spark, tmp_path, ORDER_DETAILS, [])
     both_days = bag((day, "ACCEPTED", 1) for day in (DAY1, DAY2))
     assert stage(spark, tmp_path, ORDER_DETAILS) == both_days
-    assert stage(spark, tmp_path, ORDER_DETAILS, load_date=DAY2) == bag([(DAY2, "ACCEPTED", 1)])
+    one_day = bag([(DAY2, "ACCEPTED", 1), (DAY1, "LATE", 1)])
+    assert stage(spark, tmp_path, ORDER_DETAILS, load_date=DAY2) == one_day
+    staged = read_table(spark, f"{tmp_path}/clean", ORDER_DETAILS)
+    assert bag(staged.select("row_id", "data_date")) == bag([(1, DAY1), (2, DAY2)])
 
 
 def test_a_daily_run_does_not_open_older_files(spark, tmp_path):
@@ -63,7 +66,7 @@ def test_staged_tables_hold_exactly_the_valid_rows(spark, dirty_tables, tmp_path
         valid = source.sql(f"FROM {table.name} WHERE {REASON_BY_TABLE[table.name]} IS NULL")
         expected = [[None if value == "" else value for value in row] for row in valid.fetchall()]
         assert bag(read_table(spark, f"{tmp_path}/clean", table)) == bag(expected)
-    assert (tmp_path / "clean" / CODE_LOOKUP.label / "lookup_name=COUNTRY").is_dir()
+    assert (tmp_path / f"clean/{CODE_LOOKUP.label}/data_date={DAY1}/lookup_name=COUNTRY").is_dir()
 
 
 def test_accepted_dates_are_converted_and_rejected_ones_keep_their_text(spark, tmp_path):
@@ -136,5 +139,33 @@ def test_rows_committed_twice_are_noticed_and_rewritten(spark):
     assert not repeats
 
 
+@pytest.mark.parametrize(("step", "sizes"), [("write_table", [1, 1]), ("swap_in", [2, 1])])
+def test_a_failed_export_leaves_every_table_whole(spark, monkeypatch, step, sizes):
+    database, names, original = embedded_database(spark), (
+        "dbo.a",
+        "dbo.b",
+    ), getattr(Database, step)
+    replace_tables(spark, database, dict.fromkeys(names, spark.range(1)))
+
+    def fail_on_second_table(self, first, table, *others):
+        if table.startswith("dbo.b") and others:
+            raise OSError("connection lost")
+        original(self, first, table, *others)
+
+    monkeypatch.setattr(Database, step, fail_on_second_table)
+    with pytest.raises(OSError, match="connection lost"):
+        replace_tables(spark, database, dict.fromkeys(names, spark.range(2)))
+    assert [database.query(spark, f"SELECT * FROM {name}").count() for name in names] == sizes
+    assert database.query(spark, "SELECT * FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").count() == 2
+
+
+def test_a_swap_that_fails_halfway_keeps_the_old_table(spark):
+    database = embedded_database(spark)
+    database.write_table(spark.range(3), "dbo.a")
+    with pytest.raises(Exception, match="MISSING"):
+        database.swap_in(spark, "dbo.missing", "dbo.a")
+    assert database.query(spark, "SELECT * FROM dbo.a").count() == 3
+
+
 def test_credentials_are_not_printed():
     assert "made-up" not in repr(Database("jdbc:x;password=made-up", {"password": "made-up"}))
