@@ -45,6 +45,13 @@ class OrderTables(NamedTuple):
         """The drops of one or more days."""
         return OrderTables(*(drop_of(rows, *days) for rows in self))
 
+    def carried_to(self, day: date) -> "OrderTables":
+        """One day's drops, with the newest earlier row of each branch that the day lacks."""
+        drop, received = self.on(day), self.warehouses.where(F.col("data_date") <= day)
+        newest = latest_per_key(received, ["branch_code"]).where(F.col("data_date") < day)
+        carried = newest.withColumn("data_date", F.lit(day))
+        return drop._replace(warehouses=drop.warehouses.unionByName(carried))
+
     def latest(self) -> "OrderTables":
         """The drops of the last day that has lines."""
         return self.on(latest_day(self.lines))
@@ -68,17 +75,15 @@ def accepted_headers(headers: DataFrame, rules: Sequence[Rule] = HEADER_RULES) -
 
 def order_source(tables: OrderTables) -> DataFrame:
     """Per drop, the accepted lines that have an accepted header, as the dimension's attributes."""
-    headers = located_headers(tables, HEADER_RULES)
+    headers = locate(accepted_headers(tables.headers), tables.warehouses, tables.headers)
     joined = salted_join(accepted_lines(tables.lines), headers, ORDER_KEY, probe=tables.lines)
     return joined.selectExpr("data_date", *DIM_ORDER.attribute_names)
 
 
-def located_headers(tables: OrderTables, rules: Sequence[Rule]) -> DataFrame:
+def locate(headers: DataFrame, warehouses: DataFrame, probe: DataFrame) -> DataFrame:
     """Accepted headers with their branch's warehouse, joined before they multiply into lines."""
-    branches = latest_per_key(tables.warehouses, BRANCH_KEY, ["row_id"]).selectExpr(
+    branches = latest_per_key(warehouses, BRANCH_KEY, ["row_id"]).selectExpr(
         *BRANCH_KEY, "warehouse_branch_code", "country_code", "city AS warehouse_city"
     )
-    headers = accepted_headers(tables.headers, rules).selectExpr(
-        *ORDER_KEY, "branch_code", "order_date", "order_close_date"
-    )
-    return salted_join(headers, branches, BRANCH_KEY, "left", probe=tables.headers)
+    orders = headers.select(*ORDER_KEY, "branch_code", "order_date", "order_close_date")
+    return salted_join(orders, branches, BRANCH_KEY, "left", probe)

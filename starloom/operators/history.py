@@ -89,7 +89,8 @@ def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataF
     """Build history in one shuffle from at most one snapshot per key and data_date.
 
     A version starts with a key's first snapshot and with every tracked change. Its overwritten
-    columns and update_date come from its last snapshot. A window holds one row per day.
+    columns come from its last snapshot, and its update_date is its end or else that snapshot's day.
+    A window holds one row per day.
     """
     by_day = f"PARTITION BY {listed(dimension.keys)} ORDER BY data_date"
     all_days = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -109,7 +110,7 @@ def versions_from_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataF
     )
     return versions.selectExpr(
         *(f"_last.{c}" if c in dimension.overwritten else c for c in dimension.attribute_names),
-        "_last.data_date AS update_date",
+        f"coalesce({END}, _last.data_date) AS update_date",
         f"data_date AS {BEGIN}",
         END,
         "version_num",

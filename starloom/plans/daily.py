@@ -1,23 +1,39 @@
 """The daily jobs: the load of the two main dimensions, and the whole day from raw files."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.sql import literal
+from starloom.model import tables
 from starloom.model.dimensions import DIM_ORDER
-from starloom.model.rules import STANDARD_RULES, RuleSet
+from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
+from starloom.operators.rules import LATE, REASON, passes_all
+from starloom.plans.facts import ORDER_FACT, publish_order_fact
 from starloom.plans.lookups import refresh_lookups
 from starloom.plans.orders import load_orders
 from starloom.plans.products import load_products
-from starloom.plans.staging import stage_raw_files
+from starloom.plans.staging import PARSES, read_raw_files, stage_raw_files
 from starloom.plans.warehouse import Load, Warehouse
 from starloom.reports.revenue import monthly_revenue
 from starloom.sources.audit import Run, new_run_id
+from starloom.sources.csv import read_csv
+from starloom.sources.scratch import materialize, temporary_folder
+from starloom.sources.tables import Table
 from starloom.sources.versions import VersionedTable
 
 DAILY_JOB = "Daily Load"
 FULL_RUN_JOB = "Full Run"
+ORDER_DAY_JOB = "Order Day"
+ORDER_DAY_TABLES = (
+    tables.ORDER_DETAILS,
+    tables.ORDER_HEADER,
+    tables.WAREHOUSE,
+    tables.PRODUCT_NAME,
+    tables.CODE_LOOKUP,
+)
 PRODUCT_RETRIES = 3
 RETRY_SECONDS = 60
 
@@ -47,6 +63,7 @@ def load_all_dimensions(
     load_date: date,
     run_id: str | None = None,
     rule_set: RuleSet = STANDARD_RULES,
+    carry_forward: bool = False,
 ) -> None:
     """Load one day into all eight dimensions. Only the products wait for the lookups."""
     warehouse = Warehouse(spark, warehouse_folder)
@@ -57,7 +74,9 @@ def load_all_dimensions(
         refresh_lookups(spark, staging_folder, warehouse_folder, load_date, run.run_id)
         return products()
 
-    warehouse.load_independently([lookups_then_products, orders])
+    warehouse.load_independently(
+        [lookups_then_products, partial(orders, carry_forward=carry_forward)]
+    )
 
 
 def run_full_day(
@@ -70,19 +89,67 @@ def run_full_day(
 ) -> DataFrame:
     """Stage one day's raw files, load all dimensions, and publish and return the monthly report.
 
+    Lookups outlive their delivery, so a day without their files opens no version and loses no name.
     Every step replaces or merges, so a run that stopped anywhere is simply started again.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     run = Run(FULL_RUN_JOB, load_date, run_id or new_run_id())
-    staged, rejected = f"{warehouse_folder}/Integration", f"{warehouse_folder}/Rejected"
-    with warehouse.audit.logging_failure(run, "Integration"):
-        stage_raw_files(spark, raw_folder, staged, rejected, rule_set, load_date)
-    load_all_dimensions(spark, staged, warehouse_folder, load_date, run.run_id, rule_set)
+    staged = _stage_day(warehouse, raw_folder, run, rule_set, tables.RAW_TABLES)
+    load_all_dimensions(
+        spark, staged, warehouse_folder, load_date, run.run_id, rule_set, carry_forward=True
+    )
+    _quarantine_late_lines(warehouse, raw_folder, run, rule_set)
     with warehouse.audit.logging_failure(run, "MONTHLY_REVENUE"):
         report = monthly_revenue(warehouse.stored(DIM_ORDER).current())
         return VersionedTable(spark, f"{warehouse_folder}/MONTHLY_REVENUE").replace(report)
 
 
+def run_order_day(
+    spark: SparkSession,
+    raw_folder: str,
+    warehouse_folder: str,
+    load_date: date,
+    run_id: str | None = None,
+    rule_set: RuleSet = STANDARD_RULES,
+) -> DataFrame:
+    """Stage one day's orders and lookups, load the orders, and publish and return the order fact.
+
+    This is the order side of `run_full_day`, and carries lookups forward in the same way.
+    """
+    warehouse = Warehouse(spark, warehouse_folder)
+    run = Run(ORDER_DAY_JOB, load_date, run_id or new_run_id())
+    staged = _stage_day(warehouse, raw_folder, run, rule_set, ORDER_DAY_TABLES)
+    load_orders(warehouse, staged, run, rule_set=rule_set, carry_forward=True)
+    _quarantine_late_lines(warehouse, raw_folder, run, rule_set)
+    with warehouse.audit.logging_failure(run, ORDER_FACT):
+        return publish_order_fact(spark, staged, warehouse_folder)
+
+
+def _stage_day(
+    warehouse: Warehouse, raw_folder: str, run: Run, rule_set: RuleSet, sources: Sequence[Table]
+) -> str:
+    staged, rejected = f"{warehouse.folder}/Integration", f"{warehouse.folder}/Rejected"
+    with warehouse.audit.logging_failure(run, "Integration"):
+        stage_raw_files(
+            warehouse.spark, raw_folder, staged, rejected, rule_set, run.load_date, sources
+        )
+    return staged
+
+
+def _quarantine_late_lines(
+    warehouse: Warehouse, raw_folder: str, run: Run, rule_set: RuleSet
+) -> None:
+    """Staging's rejects last only a day, so its valid late lines go on to the dimension's."""
+    spark, table = warehouse.spark, tables.ORDER_DETAILS
+    rejected = read_csv(spark, None, f"{warehouse.folder}/Rejected/{table.label}")
+    if REASON in rejected.columns and not rejected.where(f"{REASON} = '{LATE}'").isEmpty():
+        rows = read_raw_files(spark, raw_folder, table, run.load_date)
+        valid = rows.where(passes_all([*rules_for(table, rule_set), PARSES]))
+        with temporary_folder(spark) as scratch:
+            late = materialize(valid.where(f"data_date < {literal(run.load_date)}"), scratch)
+            warehouse.sort_arrivals(DIM_ORDER, late, table, run.job_name, run.run_id)
+
+
 def _main_loads(
     warehouse: Warehouse, staging_folder: str, run: Run, rule_set: RuleSet
 ) -> tuple[Load, Load]:

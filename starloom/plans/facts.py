@@ -1,7 +1,10 @@
 """The fact tables of the presentation layer. Publishing one replaces it as a whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.sql import exprs, listed
 from starloom.model import dimensions
 from starloom.model.dimensions import COUNTRY_LOOKUP, DIM_ORDER, ORDER_METHOD_LOOKUP, Lookup
 from starloom.model.orders import (
@@ -15,11 +18,19 @@ from starloom.model.orders import (
 from starloom.model.rules import RETURN_RULES
 from starloom.model.tables import CODE_LOOKUP, PRODUCT_NAME
 from starloom.operators.dedupe import latest_per_key
-from starloom.operators.dimension import Dimension
+from starloom.operators.dimension import ACTIVE, Dimension
 from starloom.operators.history import join_version_in_force
-from starloom.operators.rules import passes_all
-from starloom.operators.skew import salted_join
+from starloom.operators.rules import (
+    REASON,
+    Rule,
+    foreign_key,
+    passes_all,
+    split_rejects,
+    tag_rejects,
+)
+from starloom.operators.skew import find_hot_keys, salted_join
 from starloom.plans.warehouse import Warehouse
+from starloom.sources.scratch import materialize, temporary_folder
 from starloom.sources.tables import read_table
 from starloom.sources.versions import VersionedTable
 
@@ -28,6 +39,16 @@ RETURNS_FACT = "FACT_RETURN"
 SALES_FACT = "FACT_SALES"
 MEASURES = ("quantity", f"{LINE_VALUE} AS revenue", f"{LINE_MARGIN} AS margin")
 
+INVENTORY_FACT = "FACT_INVENTORY"
+INVENTORY_QUARANTINE = "FACT_INVENTORY_REJECTED"
+STOCK_SLOT = ("product_number", "warehouse_branch_code", "inventory_year", "inventory_month")
+STOCK_RULES = (
+    foreign_key("product_number"),
+    Rule("INVENTORY_YEAR is not a year", "inventory_year BETWEEN 1900 AND 9999"),
+    Rule("INVENTORY_MONTH is not a month", "inventory_month BETWEEN 1 AND 12"),
+)
+CONFLICTING = "CONFLICTING FIGURES"
+
 
 def publish_order_fact(
     spark: SparkSession, staging_folder: str, warehouse_folder: str
@@ -55,6 +76,44 @@ def publish_returns_fact(
     return table.replace(returns_fact(returns, versions))
 
 
+def publish_inventory_fact(stock: DataFrame, warehouse_folder: str) -> DataFrame:
+    """Replace the monthly stock fact by one drop, and return it. Load the dimensions first.
+
+    Repeated rows count once. Invalid rows, and all rows of a product, warehouse and month for which
+    the drop has differing figures, go to a quarantine table with their reason.
+    """
+    spark = stock.sparkSession
+    warehouse = Warehouse(spark, warehouse_folder)
+    products = warehouse.stored(dimensions.DIM_PRODUCT).current()
+    branches = warehouse.stored(dimensions.DIM_WAREHOUSE).current()
+    countries = branches.selectExpr("branch_code AS warehouse_branch_code", "country_code")
+    with temporary_folder(spark) as scratch:
+        slots, rejected = split_rejects(materialize(_judge_stock(stock), scratch))
+        VersionedTable(spark, f"{warehouse_folder}/{INVENTORY_QUARANTINE}").replace(rejected)
+        hot = find_hot_keys(slots, ["warehouse_branch_code"], ["product_number"])
+        located = salted_join(slots, countries, ["warehouse_branch_code"], "left", hot)
+        fact = salted_join(located, products, ["product_number"], "left", hot).selectExpr(
+            "product_number",
+            "warehouse_branch_code",
+            "make_date(inventory_year, inventory_month, 1) AS stock_month",
+            "product_name",
+            "country_code",
+            *(f"{step}_units" for step in ("opening", "received", "shipped", "closing")),
+            "production_cost",
+            "CAST(closing_units * production_cost AS decimal(38,2)) AS stock_value",
+        )
+        return VersionedTable(spark, f"{warehouse_folder}/{INVENTORY_FACT}").replace(fact)
+
+
+def with_version_summary(fact: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each line's number of version_rows, and `columns` from its newest active version."""
+    newest = f"max_by(struct({listed(columns)}), order_key) FILTER (WHERE {ACTIVE}) AS _newest"
+    summary = versions.groupBy(DIM_ORDER.keys).agg(*exprs("count(*) AS version_rows", newest))
+    return fact.join(summary, DIM_ORDER.keys, "left").select(
+        *fact.columns, "version_rows", "_newest.*"
+    )
+
+
 def order_fact(tables: OrderTables, product_names: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per line of the latest drop, with its measures and the newest known names.
 
@@ -73,11 +132,13 @@ def order_fact(tables: OrderTables, product_names: DataFrame, codes: DataFrame)
     ).select("branch_code", "country_name")
     names = latest_per_key(product_names, ["product_number"])
 
+    hot_headers = find_hot_keys(latest.headers, ["order_method_code"], ["branch_code"])
+    hot_lines = find_hot_keys(latest.lines, ORDER_KEY, ["product_number"])
     orders = accepted_headers(latest.headers)
-    orders = salted_join(orders, methods, ["order_method_code"], "left", latest.headers)
-    orders = salted_join(orders, branches, ["branch_code"], "left", latest.headers)
-    lines = salted_join(accepted_lines(latest.lines), orders, ORDER_KEY, "inner", latest.lines)
-    return salted_join(lines, names, ["product_number"], "left", latest.lines).selectExpr(
+    orders = salted_join(orders, methods, ["order_method_code"], "left", hot_headers)
+    orders = salted_join(orders, branches, ["branch_code"], "left", hot_headers)
+    lines = salted_join(accepted_lines(latest.lines), orders, ORDER_KEY, "inner", hot_lines)
+    return salted_join(lines, names, ["product_number"], "left", hot_lines).selectExpr(
         "order_detail_code",
         "order_number",
         "order_date",
@@ -105,17 +166,20 @@ def sales_fact(drop: OrderTables, warehouse: Warehouse) -> DataFrame:
     located = salted_join(branches, keys_of(dimensions.DIM_COUNTRY), ["country_code"], "left")
     versions = latest_per_key(keys_of(DIM_ORDER), DIM_ORDER.keys, ["order_key"])
 
+    members_by_key = {
+        "order_method_code": methods,
+        "branch_code": located,
+        "retailer_site_code": keys_of(dimensions.DIM_RETAILER),
+    }
+    hot_headers = find_hot_keys(drop.headers, *([key] for key in members_by_key))
+    hot_lines = find_hot_keys(drop.lines, ORDER_KEY, ["product_number"])
     orders = accepted_headers(drop.headers)
-    for members, key in (
-        (methods, "order_method_code"),
-        (located, "branch_code"),
-        (keys_of(dimensions.DIM_RETAILER), "retailer_site_code"),
-    ):
-        orders = salted_join(orders, members, [key], "left", drop.headers)
+    for key, members in members_by_key.items():
+        orders = salted_join(orders, members, [key], "left", hot_headers)
     lines = accepted_lines(drop.lines).join(versions, DIM_ORDER.keys, "left")
-    lines = salted_join(lines, orders, ORDER_KEY, "inner", drop.lines)
+    lines = salted_join(lines, orders, ORDER_KEY, "inner", hot_lines)
     products = keys_of(dimensions.DIM_PRODUCT)
-    return salted_join(lines, products, ["product_number"], "left", drop.lines).selectExpr(
+    return salted_join(lines, products, ["product_number"], "left", hot_lines).selectExpr(
         "order_detail_code",
         "order_key",
         "product_key",
@@ -145,6 +209,15 @@ def returns_fact(returns: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def _judge_stock(stock: DataFrame) -> DataFrame:
+    slot = f"struct({listed(STOCK_SLOT)}) AS _slot"
+    tagged = tag_rejects(stock.distinct(), STOCK_RULES).selectExpr("*", slot)
+    conflicts = tagged.groupBy("_slot").count().where("count > 1")
+    return salted_join(tagged, conflicts, ["_slot"], "left", stock.selectExpr(slot)).selectExpr(
+        *stock.columns, f"coalesce({REASON}, IF(count > 1, '{CONFLICTING}', NULL)) AS {REASON}"
+    )
+
+
 def _newest_names(codes: DataFrame, lookup: Lookup) -> DataFrame:
     newest = latest_per_key(codes.where(lookup.where), lookup.dimension.source_keys)
     return lookup.dimension.project(newest)

@@ -7,17 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model.dimensions import LOOKUPS, Lookup
-from starloom.operators.dedupe import latest_per_key
-from starloom.operators.drops import drop_days, drop_of
-from starloom.operators.rules import (
-    Screened,
-    passes_all,
-    require_unique_keys,
-    tag_rejects,
-    tag_superseded,
-)
-from starloom.plans.warehouse import Warehouse, as_rejects
+from starloom.operators.drops import drop_of
+from starloom.operators.rules import require_unique_keys, split_rejects, tag_rejects, tag_superseded
+from starloom.plans.warehouse import Delivery, Warehouse, as_rejects
 from starloom.sources.audit import Run, new_run_id
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 
 LOOKUP_JOB = "Lookup Load Ad-HOC"
@@ -40,7 +34,7 @@ def refresh_lookups(
     run = Run(LOOKUP_JOB, load_date, run_id or new_run_id())
 
     def refresh(lookup: Lookup) -> dict | None:
-        def screening(_scratch: str) -> Screened | None:
+        def screening(_scratch: str) -> Delivery | None:
             drop = drop_of(lookup_rows(spark, staging_folder, lookup), load_date)
             return None if drop.isEmpty() else screen_lookup(drop, lookup, strict)
 
@@ -55,17 +49,20 @@ def catch_up_lookup(
     lookup: Lookup,
     until: date = date.max,
     run_id: str | None = None,
-) -> None:
-    """Load, in date order, every drop of a lookup that is waiting and not later than `until`."""
+) -> list[dict]:
+    """Load, in date order, every drop of a lookup that is waiting and not later than `until`.
+
+    Rows that come after their day are quarantined as LATE. Returns the loads' audit entries.
+    """
     rows = lookup_rows(warehouse.spark, staging_folder, lookup)
     run_id = run_id or new_run_id()
-    for day in warehouse.waiting_days(lookup.dimension, drop_days(rows)):
-        if day <= until:
-            warehouse.load(
-                lookup.dimension,
-                Run(LOOKUP_JOB, day, run_id),
-                lambda _scratch, day=day: screen_lookup(drop_of(rows, day), lookup),
-            )
+
+    def load(day: date) -> dict:
+        run, drop = Run(LOOKUP_JOB, day, run_id), drop_of(rows, day)
+        return warehouse.load(lookup.dimension, run, lambda _scratch: screen_lookup(drop, lookup))
+
+    waiting = warehouse.sort_arrivals(lookup.dimension, rows, lookup.table, LOOKUP_JOB, run_id)
+    return [load(day) for day in waiting if day <= until]
 
 
 def lookup_rows(spark: SparkSession, staging_folder: str, lookup: Lookup) -> DataFrame:
@@ -73,7 +70,7 @@ def lookup_rows(spark: SparkSession, staging_folder: str, lookup: Lookup) -> Dat
     return read_table(spark, staging_folder, lookup.table).where(lookup.where)
 
 
-def screen_lookup(drop: DataFrame, lookup: Lookup, strict: bool = False) -> Screened:
+def screen_lookup(drop: DataFrame, lookup: Lookup, strict: bool = False) -> Delivery:
     """Reject a drop's rows with a null key or overlong text, then all but each key's last landed.
 
     With `strict`, nothing is rejected: a null or repeated key raises BadKeysError instead.
@@ -81,7 +78,6 @@ def screen_lookup(drop: DataFrame, lookup: Lookup, strict: bool = False) -> Scre
     keys, rules = lookup.dimension.source_keys, lookup.dimension.source_rules
     if strict:
         require_unique_keys(drop, keys)
-        return Screened(drop)
-    accepted = latest_per_key(drop.where(passes_all(rules)), keys, ["row_id"])
-    tagged = tag_superseded(tag_rejects(drop, rules), keys)
-    return Screened(accepted, as_rejects(tagged, lookup.table))
+        return Delivery(drop, judged=tag_rejects(drop, []))
+    tagged = materialize(tag_superseded(tag_rejects(drop, rules), keys))
+    return Delivery(split_rejects(tagged).accepted, as_rejects(tagged, lookup.table), tagged)

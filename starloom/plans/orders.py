@@ -5,32 +5,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.sql import exprs
 from starloom.model.dimensions import DIM_ORDER
 from starloom.model.orders import (
     BRANCH_KEY,
     LINE_KEY,
     ORDER_KEY,
     OrderTables,
-    located_headers,
+    locate,
     order_source,
+    valid_headers,
 )
 from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
 from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
 from starloom.operators import history
 from starloom.operators.dimension import Dimension
-from starloom.operators.drops import drop_days, drop_of
-from starloom.operators.rules import (
-    REASON,
-    Screened,
-    primary_key,
-    split_rejects,
-    tag_rejects,
-    tag_superseded,
-)
+from starloom.operators.drops import drop_of
+from starloom.operators.rules import REASON, primary_key, split_rejects, tag_rejects, tag_superseded
 from starloom.operators.skew import salted_join
-from starloom.plans.warehouse import Warehouse, as_rejects
-from starloom.sources.audit import Run, new_run_id
-from starloom.sources.scratch import materialize, temporary_folder
+from starloom.plans.warehouse import Delivery, Warehouse, as_rejects
+from starloom.sources.audit import QUARANTINED, SUCCESS, Run, new_run_id, utc_now
+from starloom.sources.scratch import materialize, releasing_scratch
 
 NO_ACCEPTED_HEADER = "NO ACCEPTED HEADER"
 CATCH_UP_JOB = "Order Catch-Up"
@@ -44,16 +39,19 @@ def load_orders(
     run: Run,
     dimension: Dimension = DIM_ORDER,
     rule_set: RuleSet = STANDARD_RULES,
+    carry_forward: bool = False,
     **options,
 ) -> dict | None:
     """Close changed versions, open new ones and refresh the others from the run day's drop.
 
     `options` are those of `Warehouse.load`. Returns the audit entry; None if the day has no drop.
-    Loading the same drop again changes no row.
+    Loading the same drop again changes no row. With `carry_forward`, a branch that the day's lookup
+    lacks keeps its newest earlier warehouse row.
     """
 
-    def screening(scratch: str) -> Screened | None:
-        drop = OrderTables.read(warehouse.spark, staging_folder).on(run.load_date)
+    def screening(scratch: str) -> Delivery | None:
+        tables = OrderTables.read(warehouse.spark, staging_folder)
+        drop = tables.carried_to(run.load_date) if carry_forward else tables.on(run.load_date)
         return None if drop.lines.isEmpty() else screen_orders(drop, scratch, rule_set)
 
     return warehouse.load(dimension, run, screening, **options)
@@ -70,57 +68,78 @@ def catch_up_orders(
     """Load the waiting drops in date order, at most `max_loads` of them in this call.
 
     Each load publishes its day together with its rows, so a call that follows a stop at any point
-    neither loses nor repeats a drop.
+    neither loses nor repeats a drop. Lines that come after their day are quarantined as LATE.
     """
     run_id = run_id or new_run_id()
-    waiting = warehouse.waiting_days(DIM_ORDER, drop_days(tables.lines))[:max_loads]
-    runs = [Run(job_name, day, run_id) for day in waiting]
+    waiting = warehouse.sort_arrivals(DIM_ORDER, tables.lines, ORDER_DETAILS, job_name, run_id)
+    runs = [Run(job_name, day, run_id) for day in waiting[:max_loads]]
     passes = [runs[start : start + DROPS_PER_PASS] for start in range(0, len(runs), DROPS_PER_PASS)]
     return [entry for some in passes for entry in _load_drops(warehouse, tables, some, rule_set)]
 
 
 def screen_orders(
     tables: OrderTables, scratch: str, rule_set: RuleSet = STANDARD_RULES
-) -> Screened:
+) -> Delivery:
     """`order_source`, and every row of the three tables that was left out, with the reason.
 
-    The lines are judged once and stored in `scratch`, from where both sides are read.
+    Lines and headers are judged once and stored in `scratch`, from where both sides are read.
     """
     line_rules = [*DIM_ORDER.source_rules, *rules_for(ORDER_DETAILS, rule_set)]
     header_rules = rules_for(ORDER_HEADER, rule_set)
     lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY)
-    located = located_headers(tables, header_rules).selectExpr("*", "true AS has_header")
+    headers = materialize(
+        tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY), f"{scratch}/headers"
+    )
+    accepted = valid_headers(split_rejects(headers).accepted, header_rules)
+    located = locate(accepted, tables.warehouses, headers).selectExpr("*", "true AS has_header")
     joined = salted_join(lines, located, ORDER_KEY, "left", probe=tables.lines)
     reason = f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))"
     judged = materialize(
         joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines", partition_by=["data_date"]
     )
-    headers = tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY)
     branches = tag_rejects(tables.warehouses, [primary_key("branch_code")])
     rejected = (
         as_rejects(judged, ORDER_DETAILS)
         .unionByName(as_rejects(headers, ORDER_HEADER))
         .unionByName(as_rejects(tag_superseded(branches, BRANCH_KEY), WAREHOUSE))
     )
-    return Screened(split_rejects(judged).accepted, rejected)
+    return Delivery(split_rejects(judged).accepted, rejected, judged)
 
 
-def rebuild_order_history(tables: OrderTables) -> DataFrame:
-    """The versions that loading every drop into an empty dimension would give, in a single job.
+def line_accounts(warehouse: Warehouse) -> DataFrame:
+    """Per drop, how many order lines were loaded, late or rejected, from the audit log alone."""
+    entries = warehouse.audit.read().where(
+        f"table_name = '{DIM_ORDER.name}' AND rows_delivered IS NOT NULL"
+    )
+    # Loading a day again supersedes all that was logged for it before.
+    last_load = f"max(IF(status = '{SUCCESS}', start_time, NULL)) OVER (PARTITION BY load_date)"
+    standing = entries.selectExpr("*", f"coalesce(start_time >= {last_load}, true) AS stands")
+    return standing.where("stands").groupBy(*exprs("load_date AS data_date")).agg(
+        *exprs(
+            "sum(rows_loaded) AS loaded_rows",
+            f"sum(IF(status = '{QUARANTINED}', rows_delivered, 0)) AS late_rows",
+            f"sum(IF(status = '{SUCCESS}', rows_delivered - rows_loaded, 0)) AS rejected_rows",
+            "sum(rows_inserted) AS rows_inserted",
+            "sum(rows_updated) AS rows_updated",
+        )
+    )
 
-    A closed version's update_date is the day of its last snapshot, not the day it was closed.
-    """
+
+def rebuild_order_history(tables: OrderTables) -> DataFrame:
+    """The versions that loading every drop into an empty dimension would give, in a single job."""
     return history.versions_from_snapshots(order_source(tables), DIM_ORDER)
 
 
-def repair_orders(warehouse: Warehouse) -> None:
-    """Publish the dimension with numbered versions and chained periods."""
-    warehouse.stored(DIM_ORDER).rewrite(partial(history.repair, dimension=DIM_ORDER))
+def repair_orders(warehouse: Warehouse) -> dict:
+    """Publish the dimension with numbered versions and chained periods; returns the audit entry."""
+    run = Run("Order Repair", utc_now().date())
+    return warehouse.rewrite(DIM_ORDER, run, partial(history.repair, dimension=DIM_ORDER))
 
 
-def compact_orders(warehouse: Warehouse) -> None:
-    """Publish the dimension without the versions that changed nothing."""
-    warehouse.stored(DIM_ORDER).rewrite(partial(history.compact, dimension=DIM_ORDER))
+def compact_orders(warehouse: Warehouse) -> dict:
+    """Publish the dimension without the versions that changed nothing; returns the audit entry."""
+    run = Run("Order Compaction", utc_now().date())
+    return warehouse.rewrite(DIM_ORDER, run, partial(history.compact, dimension=DIM_ORDER))
 
 
 def _load_drops(
@@ -128,11 +147,11 @@ def _load_drops(
 ) -> list[dict]:
     """Screen the runs' drops in one pass over the tables, then merge them one after the other."""
     drops = tables.on(*(run.load_date for run in runs))
-    with temporary_folder(warehouse.spark) as scratch:
+    with releasing_scratch(warehouse.spark) as scratch:
         with warehouse.audit.logging_failure(runs[0], DIM_ORDER.name):
             screened = screen_orders(drops, scratch, rule_set)
 
-        def one_drop(run: Run, _scratch: str) -> Screened:
-            return Screened(*(drop_of(rows, run.load_date) for rows in screened))
+        def one_drop(run: Run, _scratch: str) -> Delivery:
+            return Delivery(*(drop_of(rows, run.load_date) for rows in screened))
 
         return [warehouse.load(DIM_ORDER, run, partial(one_drop, run)) for run in runs]

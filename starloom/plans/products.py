@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from starloom.model.dimensions import DIM_PRODUCT, DIM_PRODUCT_NAME, PRODUCT_NAME_LOOKUP
 from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
 from starloom.model.tables import PRODUCT
-from starloom.operators.drops import drop_of
+from starloom.operators.drops import drop_days, drop_of
 from starloom.operators.rules import Screened, split_rejects, tag_rejects, tag_superseded
 from starloom.plans.lookups import catch_up_lookup
 from starloom.plans.warehouse import Warehouse, as_rejects
@@ -35,6 +35,13 @@ def load_products(
     return warehouse.load(DIM_PRODUCT, run, screening, **options)
 
 
+def catch_up_products(warehouse: Warehouse, staging_folder: str, job_name: str) -> None:
+    """Load, in date order, every product drop that is waiting."""
+    days = drop_days(read_table(warehouse.spark, staging_folder, PRODUCT))
+    for day in warehouse.waiting_days(DIM_PRODUCT, days):
+        load_products(warehouse, staging_folder, Run(job_name, day))
+
+
 def screen_products(drop: DataFrame, names: DataFrame, rule_set: RuleSet) -> Screened:
     """Each product's last valid row of a drop with its name, unless that name is too long."""
     tagged = tag_superseded(tag_rejects(drop, rules_for(PRODUCT, rule_set)), DIM_PRODUCT.keys)

@@ -2,6 +2,9 @@
 
     <warehouse>/<DIMENSION>/     published versions, with their rows and the rows they turned down
     <warehouse>/TBL_LOAD_AUDIT/  one entry per attempted load
+
+A load remembers the row ids that it was given. Rows that come later for the same or an earlier day
+are thus told apart from a replay, and quarantined as LATE; they never change the dimension.
 """
 
 import logging
@@ -10,17 +13,19 @@ from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.sql import listed, literal
+from starloom.functions.sql import exprs, listed, literal
 from starloom.operators import merge
 from starloom.operators.dimension import ACTIVE, Dimension
-from starloom.operators.rules import REASON, Screened
+from starloom.operators.drops import drop_of
+from starloom.operators.rules import LATE, REASON, Screened
 from starloom.session import concurrently
-from starloom.sources.audit import AuditLog, Run, utc_now
+from starloom.sources.audit import QUARANTINED, AuditLog, Run, utc_now
 from starloom.sources.parquet import read_parquet, write_parquet
-from starloom.sources.scratch import temporary_folder
+from starloom.sources.scratch import materialize_measured, releasing_scratch, temporary_folder
 from starloom.sources.storage import Folder
 from starloom.sources.tables import Table
 from starloom.sources.versions import Version, VersionedTable
@@ -32,6 +37,11 @@ CURRENT = "current"
 HISTORY = "history"
 PROPOSALS = "proposals"
 REJECTED = "rejected on "
+DELIVERED = "delivered on "
+
+ID_SCHEMA = {"row_id": "bigint"}
+# Rows with these two aggregates of a drop's known row ids are taken for a replay of it.
+FINGERPRINT = {"rows_delivered": "count(*)", "checksum": "coalesce(bit_xor(xxhash64(row_id)), 0)"}
 
 REJECT_SCHEMA = {
     "source_table": "string",
@@ -40,12 +50,24 @@ REJECT_SCHEMA = {
     "record": "string",
 }
 
-Screening = Callable[[str], Screened | None]
+
+class Delivery(NamedTuple):
+    """A load's source and rejects. `judged` has each source row's row_id and any reject_reason."""
+
+    accepted: DataFrame
+    rejected: DataFrame | None = None
+    judged: DataFrame | None = None
+
+
+Screening = Callable[[str], Delivery | Screened | None]
 """Prepares a load's source in a folder that lasts as long as the load; None if there is no drop."""
 
 Load = Callable[[], dict | None]
 """Runs one load and returns its audit entry, or None if there was nothing to load."""
 
+Change = Callable[[DataFrame], DataFrame]
+"""Turns all rows of a dimension into those that are to replace them."""
+
 Inspection = Callable[[DataFrame], object]
 """Sees the whole dimension as a load would publish it, and may raise to stop that."""
 
@@ -95,27 +117,62 @@ class StoredDimension:
         notes = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in self._totals.items())).first()
         self.table.publish(Version().next(self._in_one_folder(path), **notes.asDict()))
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Publish `change` of all rows as the next version. Keys it retires are never reused."""
-        base, folder = self.table.latest(), self.table.new_folder()
+    def write_change(self, base: Version, change: Change) -> tuple[Version, dict]:
+        """Write `change` of all rows, like `write_load`. Keys that it retires are never reused."""
+        folder = self.table.new_folder()
         rows = change(self.read(base)).select(*self.dimension.schema)
         notes = write_parquet(rows, folder, **self._totals)
         notes["last_key"] = max(notes["last_key"], base.notes.get("last_key", 0))
-        self.table.publish(base.next(self._in_one_folder(folder), **notes))
+        counts = {"rows_updated": notes["rows"], "dimension_rows": notes["rows"]}
+        return base.next(self._in_one_folder(folder), **notes), counts
 
-    def write_load(self, base: Version, source: Screened, day: date) -> tuple[Version, dict]:
+    def write_load(self, base: Version, source: Delivery, day: date) -> tuple[Version, dict]:
         """Write a day's merge and its rejects. Returns the unpublished version and audit counts."""
         if day < (last_day := max(_loaded_days(base), default=day)):
             raise ValueError(f"{day} cannot be loaded after {last_day}")
+        folder, parts = self.table.new_folder(), {}
+        jobs = [partial(self._write_merge, base, source.accepted, day, folder)]
+        if source.rejected is not None:
+            parts[f"{REJECTED}{day}"] = [path := f"{folder}/rejected"]
+            jobs.append(partial(write_parquet, source.rejected, path, rows_rejected="count(*)"))
+        if source.judged is not None:
+            parts[f"{DELIVERED}{day}"] = [path := f"{folder}/delivered"]
+            ids = source.judged.selectExpr("row_id", f"{REASON} IS NULL AS is_loaded")
+            metrics = FINGERPRINT | {"rows_loaded": "count_if(is_loaded)"}
+            jobs.append(partial(write_parquet, ids, path, **metrics))
+        (merged, counts), *others = concurrently(self.table.spark, jobs)
+        for measured in others:
+            counts |= measured
+        if source.judged is not None:
+            merged = _with_fingerprint(
+                merged, day, counts["rows_delivered"], counts.pop("checksum")
+            )
+        return replace(merged, parts=merged.parts | parts), counts
+
+    def write_late(
+        self, base: Version, rows: DataFrame, table: Table, day: date
+    ) -> tuple[Version, dict] | None:
+        """Add those of a past day's rows that are new to its quarantine; None if there are none."""
+        known = self.table.read(f"{DELIVERED}{day}", ID_SCHEMA, base)
+        late, found = materialize_measured(rows.join(known, "row_id", "left_anti"), **FINGERPRINT)
+        if not (count := found["rows_delivered"]):
+            return None
         folder = self.table.new_folder()
-        merging = partial(self._write_merge, base, source.accepted, day, folder)
-        if source.rejected is None:
-            return merging()
-        quarantine = f"{folder}/rejected"
-        rejecting = partial(write_parquet, source.rejected, quarantine, rows_rejected="count(*)")
-        (merged, counts), rejects = concurrently(self.table.spark, [merging, rejecting])
-        parts = merged.parts | {f"{REJECTED}{day}": [quarantine]}
-        return replace(merged, parts=parts), counts | rejects
+        paths = {
+            f"{REJECTED}{day}": f"{folder}/rejected",
+            f"{DELIVERED}{day}": f"{folder}/delivered",
+        }
+        rejected = as_rejects(late.selectExpr("*", f"'{LATE}' AS {REASON}"), table)
+        for content, path in zip((rejected, late.select("row_id")), paths.values(), strict=True):
+            write_parquet(content, path)
+        earlier_count, checksum = _fingerprint(base, day) or (0, 0)
+        draft = _with_fingerprint(
+            base.next(
+                base.appending(**paths)
+            ), day, earlier_count + count, checksum ^ found["checksum"]
+        )
+        counts = {"rows_delivered": count, "rows_loaded": 0, "rows_rejected": count}
+        return draft, counts | {"status": QUARANTINED, "dimension_rows": base.notes.get("rows", 0)}
 
     def _write_merge(
         self, base: Version, source: DataFrame, day: date, folder: str
@@ -178,11 +235,32 @@ class Warehouse:
 
     def waiting_days(self, dimension: Dimension, days: Iterable[date]) -> list[date]:
         """Those of `days` that come after the dimension's last load, ascending."""
-        loaded = _loaded_days(self._resume(self.stored(dimension)))
-        unloaded = sorted(set(days) - set(loaded))
-        if too_late := [day for day in unloaded if loaded and day < loaded[-1]]:
-            log.warning("%s is past %s and skips it", dimension.name, listed(map(str, too_late)))
-        return unloaded[len(too_late) :]
+        last_day = max(_loaded_days(self._resume(self.stored(dimension))), default=None)
+        return sorted(day for day in set(days) if last_day is None or day > last_day)
+
+    def sort_arrivals(
+        self, dimension: Dimension, rows: DataFrame, table: Table, job_name: str, run_id: str
+    ) -> list[date]:
+        """Quarantine and log the late ones among a table's rows; return the days that are waiting.
+
+        Rows that were delivered before are passed over, so a replay changes nothing.
+        """
+        stored = self.stored(dimension)
+        drops = rows.groupBy("data_date").agg(*exprs(*FINGERPRINT.values())).collect()
+        fingerprints = {day: fingerprint for day, *fingerprint in drops if day}
+        waiting, base = self.waiting_days(dimension, fingerprints), stored.table.latest()
+        for day in sorted(fingerprints.keys() - waiting):
+            known = _fingerprint(base, day)
+            # A load that was given no row ids leaves nothing to tell late rows by.
+            if known != fingerprints[day] and (known or day not in _loaded_days(base)):
+                write = partial(stored.write_late, rows=drop_of(rows, day), table=table, day=day)
+                self._publish(stored, Run(job_name, day, run_id), write)
+        return waiting
+
+    def rewrite(self, dimension: Dimension, run: Run, change: Change) -> dict:
+        """Publish `change` of all rows as the dimension's next version, and log it."""
+        stored = self.stored(dimension)
+        return self._publish(stored, run, partial(stored.write_change, change=change))
 
     def load(
         self,
@@ -224,15 +302,31 @@ class Warehouse:
     def _attempt(
         self, stored: StoredDimension, run: Run, screening: Screening, inspect: Inspection | None
     ) -> dict | None:
+        def write(base: Version) -> tuple[Version, dict] | None:
+            with temporary_folder(self.spark) as scratch:
+                if source := screening(scratch):
+                    return stored.write_load(base, Delivery(*source), run.load_date)
+            log.warning("%s has no drop for %s", stored.dimension.name, run.load_date)
+            return None
+
+        return self._publish(stored, run, write, inspect)
+
+    def _publish(
+        self,
+        stored: StoredDimension,
+        run: Run,
+        write: Callable[[Version], tuple[Version, dict] | None],
+        inspect: Inspection | None = None,
+    ) -> dict | None:
+        """Publish what `write` makes of the latest version, if anything, and log the outcome."""
         name, start_time, base = stored.dimension.name, utc_now(), None
         try:
             base = self._resume(stored)
-            with temporary_folder(self.spark) as scratch:
-                source = screening(scratch)
-                if source is None:
-                    log.warning("%s has no drop for %s", name, run.load_date)
-                    return None
-                draft, counts = stored.write_load(base, source, run.load_date)
+            with releasing_scratch(self.spark):
+                written = write(base)
+            if written is None:
+                return None
+            draft, counts = written
             if inspect:
                 inspect(stored.read(draft))
             entry = run.entry(name, start_time, **counts)
@@ -264,3 +358,11 @@ def as_rejects(tagged: DataFrame, table: Table) -> DataFrame:
 
 def _loaded_days(version: Version) -> list[date]:
     return [date.fromisoformat(day) for day in version.notes.get("loaded_days", [])]
+
+
+def _fingerprint(version: Version, day: date) -> list[int] | None:
+    return version.notes.get(f"{DELIVERED}{day}")
+
+
+def _with_fingerprint(version: Version, day: date, count: int, checksum: int) -> Version:
+    return version.noting(**{f"{DELIVERED}{day}": [count, checksum]})

@@ -13,9 +13,8 @@ from starloom.operators.merge import preview_upsert
 from starloom.operators.rules import BadKeysError
 from starloom.plans.daily import DAILY_JOB
 from starloom.plans.lookups import catch_up_lookup, refresh_lookups
-from starloom.plans.products import load_products
+from starloom.plans.products import catch_up_products
 from starloom.plans.warehouse import LoadError, Warehouse
-from starloom.sources.audit import Run
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import read_table
 
@@ -84,8 +83,7 @@ def dim_generic_lookup_load(spark: SparkSession, folder: str) -> DataFrame:
 def dim_product_load(spark: SparkSession, folder: str) -> DataFrame:
     """The products, each named as the name dimension had it on the day of its last load."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    for day in drop_days(read_table(spark, folder, tables.PRODUCT)):
-        load_products(warehouse, folder, Run(DAILY_JOB, day))
+    catch_up_products(warehouse, folder, DAILY_JOB)
     return warehouse.stored(DIM_PRODUCT).read()
 
 

@@ -40,22 +40,26 @@ def _changed(old: str, new: str) -> str:
     return "(" + " OR ".join(_differs(column, old, new) for column in _TRACKED) + ")"
 
 
-ORDER_SOURCE_VIEW = f"""
+def order_source(lines: str, headers: str, branches: str) -> str:
+    """Kept lines with their kept header and its branch's warehouse row, all of the same day."""
+    return f"""
     SELECT data_date, {_ATTRIBUTES}
-    FROM {KEPT_LINES} JOIN {KEPT_HEADERS} USING (data_date, order_number)
-    LEFT JOIN (SELECT *, city AS warehouse_city
-               FROM {newest("warehouse_lookup", "data_date, branch_code")})
-        USING (data_date, branch_code)"""
+    FROM {lines} JOIN {headers} USING (data_date, order_number)
+    LEFT JOIN (SELECT *, city AS warehouse_city FROM {branches}) USING (data_date, branch_code)"""
+
+
+KEPT_BRANCHES = newest("warehouse_lookup", "data_date, branch_code")
+ORDER_SOURCE_VIEW = order_source(KEPT_LINES, KEPT_HEADERS, KEPT_BRANCHES)
 
 
-def _states(days: str, carry_history: bool = True) -> str:
+def load_states(days: str, carry_history: bool = True, source: str = ORDER_SOURCE_VIEW) -> str:
     """Defines `states`: the dimension after each `step`, one per day, with every row's action."""
     carried = "true" if carry_history else "false"
     return f"""
     WITH RECURSIVE days AS MATERIALIZED (
         SELECT day, row_number() OVER (ORDER BY day) AS step
         FROM ({days}) t(day) WHERE day IS NOT NULL),
-    source AS MATERIALIZED ({ORDER_SOURCE_VIEW}),
+    source AS MATERIALIZED ({source}),
     states AS (
         SELECT *, 0::BIGINT AS step, 'NONE' AS merge_action FROM dim_order
         UNION ALL (
@@ -90,18 +94,18 @@ def _states(days: str, carry_history: bool = True) -> str:
         WHERE stays IS NOT TRUE))"""
 
 
-_ONE_LOAD = _states(LAST_DAY)
-_ALL_LOADS = _states("SELECT DISTINCT data_date FROM order_details")
+_ONE_LOAD = load_states(LAST_DAY)
+_ALL_LOADS = load_states("SELECT DISTINCT data_date FROM order_details")
 _LAST_STATE = """
     SELECT * EXCLUDE (step, merge_action) FROM states WHERE step = (SELECT count(*) FROM days)"""
-_COUNTS = """
+STEP_COUNTS = """
     SELECT step, count(*) FILTER (merge_action = 'INSERT') AS rows_inserted,
            count(*) FILTER (merge_action IN ('UPDATE', 'CLOSE')) AS rows_updated,
            count(*) AS dimension_rows
     FROM states GROUP BY step"""
 
 DIM_ORDER_LOAD = _ONE_LOAD + _LAST_STATE
-DIM_ORDER_LOAD_UNNUMBERED = _states(LAST_DAY, carry_history=False) + _LAST_STATE
+DIM_ORDER_LOAD_UNNUMBERED = load_states(LAST_DAY, carry_history=False) + _LAST_STATE
 DIM_ORDER_CATCH_UP = _ALL_LOADS + _LAST_STATE
 DIM_ORDER_LOAD_PREVIEW = f"""{_ONE_LOAD}
     SELECT * EXCLUDE (step) FROM states WHERE merge_action <> 'NONE'"""
@@ -110,18 +114,18 @@ DAILY_LOAD = f"""{_ALL_LOADS}
     SELECT table_name, load_date, 'Daily Load' AS job_name, 'SUCCESS' AS status,
            rows_inserted, rows_updated, dimension_rows, 'daily-' || load_date AS run_id
     FROM (SELECT 'TBL_DIM_ORDER' AS table_name, day AS load_date, *
-          FROM ({_COUNTS}) JOIN days USING (step)
+          FROM ({STEP_COUNTS}) JOIN days USING (step)
           UNION ALL BY NAME
           SELECT 'TBL_DIM_PRODUCT' AS table_name, *
           FROM {load_counts("product_master", LOADED_PRODUCTS, "product_number")})"""
 
-DAILY_LOAD_RESTART = f"""{_states(f"{LAST_DAY} UNION ALL {LAST_DAY}")},
+DAILY_LOAD_RESTART = f"""{load_states(f"{LAST_DAY} UNION ALL {LAST_DAY}")},
     products AS (
         SELECT count(*) AS n FROM {LOADED_PRODUCTS}
         WHERE data_date = (SELECT max(data_date) FROM product_master))
     SELECT table_name, step::INTEGER + 1 AS attempt, if(step = 0, 'FAILED', 'SUCCESS') AS status,
            rows_inserted, rows_updated, dimension_rows
-    FROM (SELECT 'TBL_DIM_ORDER' AS table_name, * FROM ({_COUNTS})
+    FROM (SELECT 'TBL_DIM_ORDER' AS table_name, * FROM ({STEP_COUNTS})
           UNION ALL
           SELECT 'TBL_DIM_PRODUCT', unnest([0, 1, 2]), unnest([0, n, 0]), unnest([0, 0, n]),
                  unnest([0, n, n])
@@ -226,7 +230,8 @@ DIM_ORDER_BACKFILL = f"""
                (row_number() OVER w)::INTEGER AS version_num
         FROM steps WHERE was IS NULL OR {_changed("was", "steps")}
         WINDOW w AS (PARTITION BY {_KEY} ORDER BY data_date))
-    SELECT DISTINCT ON ({_KEY}, version_num) {_ATTRIBUTES}, data_date AS update_date,
+    SELECT DISTINCT ON ({_KEY}, version_num) {_ATTRIBUTES},
+           coalesce(end_effective_date, data_date) AS update_date,
            begin_effective_date, end_effective_date, version_num
     FROM versions JOIN (SELECT {_KEY}, ship_date, order_date, data_date FROM source) USING ({_KEY})
     WHERE data_date < coalesce(end_effective_date, 'infinity')

@@ -1,15 +1,19 @@
 """Fact tables, revenue reports and models."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import tables
-from starloom.model.dimensions import ORDER_HISTORY
+from starloom.model.dimensions import ORDER_HISTORY, WAREHOUSE_LOOKUP
 from starloom.operators.drops import drop_of, latest_day, latest_drop
-from starloom.plans.daily import load_all_dimensions
+from starloom.plans import facts
+from starloom.plans.daily import DAILY_JOB, load_all_dimensions
 from starloom.plans.dashboard import refresh_dashboard
-from starloom.plans.facts import publish_order_fact, publish_returns_fact, publish_sales_fact
+from starloom.plans.lookups import catch_up_lookup
+from starloom.plans.products import catch_up_products
+from starloom.plans.warehouse import Warehouse
 from starloom.queries.orders import trial_warehouse
 from starloom.reports import products, retailers, revenue
 from starloom.reports.return_risk import score_return_risk
@@ -110,7 +114,7 @@ def return_risk_model(
 
 def order_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """The published order fact table."""
-    return publish_order_fact(spark, folder, scratch_folder(spark, "warehouse"))
+    return facts.publish_order_fact(spark, folder, scratch_folder(spark, "warehouse"))
 
 
 def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +122,28 @@ def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = trial_warehouse(spark, folder).folder
     if day := latest_day(read_table(spark, folder, tables.ORDER_DETAILS)):
         load_all_dimensions(spark, folder, warehouse, day)
-    return publish_sales_fact(spark, folder, warehouse)
+    return facts.publish_sales_fact(spark, folder, warehouse)
 
 
 def returns_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """The published returns fact table."""
     returns = _latest(spark, folder, tables.RETURNED_ITEM)
     output = scratch_folder(spark, "warehouse")
-    return publish_returns_fact(returns, _versions(spark, folder), output)
+    return facts.publish_returns_fact(returns, _versions(spark, folder), output)
+
+
+def inventory_fact_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all products and warehouses, then publish the monthly stock at production cost."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.load_independently(
+        [
+            partial(catch_up_products, warehouse, folder, DAILY_JOB),
+            partial(catch_up_lookup, warehouse, folder, WAREHOUSE_LOOKUP),
+        ]
+    )
+    return facts.publish_inventory_fact(
+        _latest(spark, folder, tables.INVENTORY_LEVELS), warehouse.folder
+    )
 
 
 def dashboard_dataset_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,13 @@ from starloom.queries.common_sql import (
     latest_drop,
     newest,
 )
-from starloom.queries.lookups_sql import LOADED_NAMES, loaded_products, loaded_rows
+from starloom.queries.lookups_sql import (
+    DIM_PRODUCT_LOAD,
+    DIM_WAREHOUSE_LOAD,
+    LOADED_NAMES,
+    loaded_products,
+    loaded_rows,
+)
 from starloom.queries.orders_sql import DIM_ORDER_LOAD
 
 _MARGIN = f"({LINE_VALUE} - quantity * unit_cost::DECIMAL(28,2))::DECIMAL(38,2)"
@@ -227,3 +233,16 @@ LINES_TO_SCORE = f"""
                AS was_returned,
            1 - unit_sale_price / unit_price AS discount
     FROM {LATEST_LINES} WHERE ship_date >= DATE '2024-07-01'"""
+
+INVENTORY_FACT_BUILD = f"""
+    SELECT product_number, s.warehouse_branch_code,
+           make_date(inventory_year, inventory_month, 1) AS stock_month, product_name, country_code,
+           opening_units, received_units, shipped_units, closing_units, production_cost,
+           (closing_units * production_cost::DECIMAL(28,2))::DECIMAL(38,2) AS stock_value
+    FROM (FROM (SELECT DISTINCT * FROM {latest_drop("inventory_levels")})
+          WHERE product_number IS NOT NULL AND inventory_year BETWEEN 1900 AND 9999
+            AND inventory_month BETWEEN 1 AND 12
+          QUALIFY count(*) OVER (PARTITION BY product_number, warehouse_branch_code,
+                                              inventory_year, inventory_month) = 1) s
+    LEFT JOIN ({DIM_PRODUCT_LOAD}) USING (product_number)
+    LEFT JOIN ({DIM_WAREHOUSE_LOAD}) ON branch_code = s.warehouse_branch_code"""

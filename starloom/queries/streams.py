@@ -6,11 +6,11 @@ Given the same `output` folder again, a stream resumes and takes in only the fil
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import tables
-from starloom.model.dimensions import DIM_ORDER, RETAILER_LOOKUP
+from starloom.model.dimensions import DIM_ORDER, ORDER_HISTORY, RETAILER_LOOKUP
 from starloom.model.rules import LINE_RULES
 from starloom.plans.warehouse import Warehouse
-from starloom.queries.orders import trial_warehouse
 from starloom.sources.scratch import scratch_folder
+from starloom.sources.storage import Folder
 from starloom.sources.tables import Table, stream_table
 from starloom.streaming.dimensions import LookupUpsert, start_order_loads
 from starloom.streaming.ingest import FileLanding, Quarantine, ReturnFeed
@@ -56,12 +56,18 @@ def stream_retailer_upsert(
 def stream_order_dimension_load(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The order dimension, with each drop merged as it arrives. `output` is a warehouse."""
-    warehouse = Warehouse(spark, output) if output else trial_warehouse(spark, folder)
+    """The order dimension, with each drop merged as it arrives.
+
+    `output` is a warehouse. A new one starts from the folder's dim_order, if there is one.
+    """
+    warehouse = Warehouse(spark, _or_scratch(spark, output))
+    orders, history = warehouse.stored(DIM_ORDER), ORDER_HISTORY.file_name
+    if not orders.table.latest().number and Folder(spark, folder).has(history):
+        orders.adopt(f"{folder}/{history}")
     # No limit on a batch, since it could cut a drop in two.
     lines = stream_table(spark, folder, tables.ORDER_DETAILS)
     start_order_loads(lines, folder, warehouse, availableNow=True).awaitTermination()
-    return warehouse.stored(DIM_ORDER).read()
+    return orders.read()
 
 
 def stream_line_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -12,15 +12,31 @@ from starloom.model import tables
 from starloom.model.dimensions import DIM_ORDER, RETAILER_LOOKUP
 from starloom.model.rules import LINE_RULES
 from starloom.plans.landing import landed_records
+from starloom.plans.orders import line_accounts
+from starloom.plans.warehouse import Warehouse
 from starloom.queries import streams, streams_sql, validation_sql
 from starloom.queries.orders import trial_warehouse
 from starloom.sources.tables import stream_table
 from starloom.sources.versions import VersionedTable
-from starloom.streaming import state
+from starloom.streaming import job, state
 from starloom.streaming.dimensions import LookupUpsert, start_order_loads
-from starloom.streaming.ingest import Quarantine
+from starloom.streaming.ingest import Quarantine, ReturnFeed
+from starloom.streaming.lines import MonthlyRevenue
 from tests.plain_csv import delivered_extracts
-from tests.support import DAY1, DAY2, DAY3, DAY4, assert_matches_sql, bag, frame, table_rows
+from tests.support import (
+    DAY1,
+    DAY2,
+    DAY3,
+    DAY4,
+    arrow,
+    assert_matches_sql,
+    bag,
+    frame,
+    header,
+    line,
+    table_rows,
+    write_tables,
+)
 
 
 def shuffled(rows):
@@ -183,3 +199,52 @@ def test_order_loads(spark, deliveries, stop_at_publish, dirty_tables, tmp_path)
     assert_matches_sql(loaded, dirty_tables, streams_sql.STREAM_ORDER_DIMENSION_LOAD)
     successes = warehouse.audit.read().where("status = 'SUCCESS'").select("load_date")
     assert sorted(successes.collect()) == [(DAY1,), (DAY2,), (DAY3,), (DAY4,)]
+
+
+def test_the_order_stream_starts_from_the_history_and_quarantines_late_lines(spark, tmp_path):
+    old = {"order_key": 7, "order_detail_code": 9, "order_number": 9}
+    source = write_tables(tmp_path / "in", dim_order=[old], order_header=[header(1)])
+    lines = Path(source, tables.ORDER_DETAILS.label)
+    lines.mkdir()
+    for row_id in (1, 2):
+        delivery = arrow(tables.ORDER_DETAILS.schema, [line(row_id, row_id)])
+        pq.write_table(delivery, lines / f"{row_id}.parquet")
+        loaded = streams.stream_order_dimension_load(spark, source, f"{tmp_path}/out")
+        assert bag(loaded.select("order_key", "order_detail_code")) == bag([(7, 9), (8, 1)])
+    assert line_accounts(Warehouse(spark, f"{tmp_path}/out")).collect() == [(DAY1, 1, 1, 0, 1, 0)]
+
+
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "FOLDERS_PER_MERGE", 2)
+    feed, folder_counts = ReturnFeed(spark, str(tmp_path)), []
+    for batch_id in range(5):
+        returns = [{"return_code": code, "order_detail_code": 1} for code in (0, batch_id)]
+        feed.apply(frame(spark, tables.RETURNED_ITEM.schema, returns), batch_id)
+        folder_counts.append(len(feed.table.latest().folders("records")))
+    assert folder_counts == [1, 1, 2, 1, 2]
+    assert sorted(row.return_code for row in feed.records().collect()) == list(range(5))
+
+
+@pytest.mark.parametrize("kind", [ReturnFeed, MonthlyRevenue])
+def test_a_small_batch_reads_a_small_part_of_what_is_stored(spark, tmp_path, monkeypatch, kind):
+    def batch(count, quantity):
+        values = {"quantity": quantity, "row_id": quantity, "order_detail_code": "xxhash64(id)"}
+        return spark.range(count).selectExpr(
+            *(
+                f"CAST({values.get(name, repr(str(DAY1)) if sql == 'date' else 1)} AS {sql}) {name}"
+                for name, sql in (tables.RETURNED_ITEM.schema | tables.ORDER_DETAILS.schema).items()
+            )
+        )
+
+    def bytes_read():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    stream = kind(spark, str(tmp_path))
+    stream.apply(batch(1_000_000, quantity=1), 0)
+    stored, before = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")), bytes_read()
+    monkeypatch.setattr(state, "MAX_RECENT_SHARE", 100)
+    stream.apply(batch(1, quantity=3), 1)
+    assert 0 < bytes_read() - before < stored / 5
+    if kind is MonthlyRevenue:
+        assert stream.report().first()[1:3] == (1_000_000, 1_000_002)

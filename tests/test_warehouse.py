@@ -14,12 +14,12 @@ from starloom.operators.rules import Screened
 from starloom.plans import daily, products
 from starloom.plans.daily import run_daily_load, run_full_day
 from starloom.plans.lookups import catch_up_lookup, refresh_lookups
-from starloom.plans.orders import catch_up_orders, compact_orders, load_orders
+from starloom.plans.orders import catch_up_orders, compact_orders, line_accounts, load_orders
 from starloom.plans.warehouse import LoadError, Warehouse
 from starloom.sources.audit import AuditLog, Run
 from starloom.sources.scratch import scratch_root
 from starloom.sources.versions import VersionedTable
-from tests.support import DAY1, DAY2, DAY3, bag, header, line, product, write_tables
+from tests.support import DAY1, DAY2, DAY3, bag, frame, header, line, product, write_tables
 
 
 @pytest.fixture
@@ -140,6 +140,36 @@ def test_catch_up_resumes_after_stops_on_either_side_of_publishing(
     assert stored.read(stored.table.version(1)).count() == 1
 
 
+def test_late_rows_are_quarantined_once_and_a_replay_changes_nothing(spark, staged, warehouse):
+    drops, stored = OrderTables.read(spark, staged), warehouse.stored(DIM_ORDER)
+    catch_up_orders(warehouse, drops.on(DAY1, DAY3))
+    versions = bag(stored.read())
+    straggler = frame(spark, tables.ORDER_DETAILS.schema, [line(99, 2, DAY1)])
+    everything = drops._replace(lines=drops.lines.union(straggler))
+    for delivery in (everything, everything, drops):
+        assert catch_up_orders(warehouse, delivery) == []
+    assert bag(stored.read()) == versions and stored.table.latest().number == 4
+    rejected = stored.rejected().select("data_date", "reject_reason")
+    assert bag(rejected) == bag([(DAY1, "LATE"), (DAY2, "LATE")])
+    accounts = sorted(line_accounts(warehouse).collect())
+    assert accounts == [(DAY1, 1, 1, 0, 1, 0), (DAY2, 0, 1, 0, 0, 0), (DAY3, 1, 0, 0, 1, 1)]
+
+
+def test_a_late_lookup_drop_is_quarantined_and_logged(spark, staged, warehouse):
+    refresh_lookups(spark, staged, warehouse.folder, DAY2, lookups=[RETAILER_LOOKUP])
+    catch_up_lookup(warehouse, staged, RETAILER_LOOKUP)
+    entries = logged(warehouse, "load_date", "status", "rows_loaded", "rows_rejected")
+    assert entries == [(DAY2, "SUCCESS", 1, 3), (DAY1, "QUARANTINED", 0, 1)]
+
+
+def test_loads_and_rewrites_are_logged_and_leave_no_scratch(spark, staged, warehouse, as_if_large):
+    before = set(Path(scratch_root(spark)).iterdir())
+    load_orders(warehouse, staged, Run("test", DAY1))
+    compact_orders(warehouse)
+    assert logged(warehouse, "job_name", "dimension_rows") == [("test", 1), ("Order Compaction", 1)]
+    assert set(Path(scratch_root(spark)).iterdir()) == before
+
+
 def test_retried_tasks_change_no_key_and_no_count(spark, warehouse):
     def lose_first_attempts(batches):
         yield from batches
