@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 from pathlib import Path
@@ -12,10 +13,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.sql import exprs
-from starloom.model.dimensions import DIM_ORDER, DIMENSIONS
+from starloom.model.dimensions import DIM_ORDER, DIMENSIONS, code_list_lookup
 from starloom.model.orders import OrderTables
 from starloom.model.rules import STANDARD_RULES, RuleSet
-from starloom.model.tables import DATABASE_TABLES, ORDER_DETAILS, RETURNED_ITEM
+from starloom.model.tables import (
+    DATABASE_TABLES,
+    INVENTORY_LEVELS,
+    ORDER_DETAILS,
+    RAW_TABLES,
+    RETURNED_ITEM,
+)
 from starloom.operators.drops import latest_drop
 from starloom.plans import assembly, daily, dashboard, facts, landing, lookups, orders, staging
 from starloom.plans.export import export_staging
@@ -26,12 +33,13 @@ from starloom.session import build_session
 from starloom.sources.audit import utc_now
 from starloom.sources.jdbc import Database
 from starloom.sources.parquet import write_parquet
-from starloom.sources.tables import read_table
+from starloom.sources.tables import Table, describe_table, read_table
 from starloom.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 100
+KNOWN_TABLES = {name: table for table in RAW_TABLES for name in (table.name, table.label)}
 
 
 def extract(
@@ -40,10 +48,13 @@ def extract(
     output: str,
     run_time: datetime | None = None,
     jdbc_options: dict | None = None,
+    tables: Sequence[Table] = DATABASE_TABLES,
+    identifier_quote: str = '"',
 ) -> DataFrame:
     """Copy the source tables, from a JDBC URL or a folder, to timestamp-named CSV extracts."""
-    origin = Database(source, jdbc_options or {}) if source.startswith("jdbc:") else source
-    return extract_tables(spark, origin, DATABASE_TABLES, output, run_time or utc_now())
+    database = Database(source, jdbc_options or {}, identifier_quote=identifier_quote)
+    origin = database if source.startswith("jdbc:") else source
+    return extract_tables(spark, origin, tables, output, run_time or utc_now())
 
 
 def land(
@@ -53,8 +64,9 @@ def land(
     run_time = run_time or utc_now()
     extracts = landing.land_extracts(spark, deliveries, raw, run_time)
     ledger = extracts.union(landing.land_lookups(spark, deliveries, raw, run_time))
-    assembly.assemble_landed(spark, raw, run_time)
-    return ledger.agg(*exprs("count(*) AS files", "sum(landed_rows)", "sum(malformed_rows)"))
+    unusable = assembly.assemble_landed(spark, raw, run_time).count()
+    totals = ledger.agg(*exprs("count(*) AS files", "sum(landed_rows)", "sum(malformed_rows)"))
+    return totals.selectExpr("*", f"{unusable} AS unusable_rows")
 
 
 def stage(
@@ -93,6 +105,25 @@ def refresh_lookups(
     return lookups.refresh_lookups(spark, staged, warehouse, load_date, run_id, strict)
 
 
+def load_lookup(
+    spark: SparkSession,
+    staged: str,
+    warehouse: str,
+    source_table: str,
+    target_table: str,
+    code_column: str = "code",
+    name_column: str = "name",
+    list_column: str | None = None,
+    run_id: str | None = None,
+) -> list[dict]:
+    """Upsert the waiting drops of any table of codes and names into a dimension of its own."""
+    source = KNOWN_TABLES.get(source_table) or describe_table(
+        spark, staged, source_table, code_column
+    )
+    lookup = code_list_lookup(source, target_table, code_column, name_column, list_column)
+    return lookups.catch_up_lookup(Warehouse(spark, warehouse), staged, lookup, run_id=run_id)
+
+
 def daily_load(
     spark: SparkSession,
     staged: str,
@@ -139,17 +170,19 @@ def publish(spark: SparkSession, staged: str, warehouse: str) -> DataFrame:
     facts.publish_order_fact(spark, staged, warehouse)
     facts.publish_sales_fact(spark, staged, warehouse)
     facts.publish_returns_fact(returns, versions, warehouse)
+    stock = latest_drop(read_table(spark, staged, INVENTORY_LEVELS))
+    facts.publish_inventory_fact(stock, warehouse)
     return dashboard.refresh_dashboard(spark, staged, versions, warehouse)
 
 
-def repair_orders(spark: SparkSession, warehouse: str) -> None:
+def repair_orders(spark: SparkSession, warehouse: str) -> list[dict]:
     """Number the order dimension's versions and chain their periods."""
-    orders.repair_orders(Warehouse(spark, warehouse))
+    return [orders.repair_orders(Warehouse(spark, warehouse))]
 
 
-def compact_orders(spark: SparkSession, warehouse: str) -> None:
+def compact_orders(spark: SparkSession, warehouse: str) -> list[dict]:
     """Merge the order dimension's versions that changed nothing."""
-    orders.compact_orders(Warehouse(spark, warehouse))
+    return [orders.compact_orders(Warehouse(spark, warehouse))]
 
 
 def audit(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -193,6 +226,7 @@ COMMANDS = (
     export,
     adopt_orders,
     refresh_lookups,
+    load_lookup,
     daily_load,
     catch_up,
     full_run,
@@ -211,13 +245,28 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _table_list(text: str) -> list[Table]:
+    """Entries such as PRODUCT, or SUPPLIER:SUPPLIER_CODE with the column to cut a table up by."""
+    tables = []
+    for label, _, key in (entry.strip().partition(":") for entry in text.split(",")):
+        if not key and label not in KNOWN_TABLES:
+            raise argparse.ArgumentTypeError(f"{label} needs its partition column: {label}:COLUMN")
+        table = KNOWN_TABLES.get(label) or Table(label, label, key, {})
+        tables.append(replace(table, key=key or table.key))
+    return tables
+
+
 OPTIONS = {
+    "code_column": {"help": "the source's column of codes"},
     "deliveries": {"help": "landing folder, with source-sql and source-file in it"},
+    "identifier_quote": {"help": "the database's quote for names; empty lets it ignore their case"},
     "jdbc_options": {"type": _json_file, "help": "JSON file with user, password and other options"},
     "jdbc_url": {"help": "the database to write to"},
     "keep": {"type": int, "help": "how many versions must stay readable"},
+    "list_column": {"help": "the column that tells lists apart, if the source holds several"},
     "load_date": {"type": date.fromisoformat, "help": "the drop's day, as yyyy-MM-dd"},
     "name": {"help": "a function's name in starloom.queries"},
+    "name_column": {"help": "the source's column of names"},
     "output": {"help": "folder to write to"},
     "raw": {"help": "folder of the raw layer"},
     "rejected": {"help": "folder of the quarantine"},
@@ -225,9 +274,12 @@ OPTIONS = {
     "run_id": {"help": "id for the audit log; by default a new one"},
     "run_time": {"type": datetime.fromisoformat, "help": "UTC time for file names; by default now"},
     "source": {"help": "where to read from"},
+    "source_table": {"help": "a table in the staging layer, with row_id and data_date"},
     "staged": {"help": "folder of the staging layer"},
     "strict": {"action": "store_true", "help": "fail a load on a null or repeated key"},
     "table": {"help": "folder of a dimension, fact table or stream"},
+    "tables": {"type": _table_list, "help": "TABLE[:PARTITION_COLUMN], comma-separated"},
+    "target_table": {"help": "name of the dimension"},
     "warehouse": {"help": "folder of the warehouse"},
 }
 

@@ -6,10 +6,13 @@ import pytest
 
 from starloom.cli import main
 from starloom.model.dimensions import DIM_ORDER, DIM_PRODUCT
+from starloom.model.tables import ORDER_DETAILS
 from starloom.plans.dashboard import read_dashboard
+from starloom.plans.orders import line_accounts
 from starloom.plans.warehouse import Warehouse
+from starloom.sources.jdbc import embedded_database
 from starloom.sources.versions import VersionedTable
-from tests.support import DAY1, DAY2, bag, write_tables
+from tests.support import DAY1, DAY2, bag, frame, write_tables
 
 
 def run(command, **options):
@@ -17,17 +20,23 @@ def run(command, **options):
     return main([*command.split(), *pairs])
 
 
-def deliver(folder, quantity):
+def deliver(folder, quantity, with_lookups):
     texts = {
         "source-sql/ORDER_HEADER.csv": "ORDER_NUMBER,RETAILER_NAME,BRANCH_CODE,ORDER_DATE\n"
         "1,Shop,4,2025-01-15\n2,Shop,4,2025-02-15",
-        "source-sql/ORDER_DETAILS.csv": "ORDER_DETAIL_CODE,ORDER_NUMBER,QUANTITY,"
-        f"UNIT_COST,UNIT_PRICE,UNIT_SALE_PRICE\n1,1,10,1,3,2\n2,2,{quantity},1,3,2\n3,2,0,1,3,2",
+        "source-sql/ORDER_DETAILS.csv": "ORDER_DETAIL_CODE,ORDER_NUMBER,QUANTITY,UNIT_COST,"
+        "UNIT_PRICE,UNIT_SALE_PRICE,PRODUCT_NUMBER\n"
+        f"1,1,10,1,3,2,8\n2,2,{quantity},1,3,2,8\n3,2,0,1,3,2,8",
         "source-sql/PRODUCT.csv": "PRODUCT_NUMBER,INTRODUCTION_DATE,DISCONTINUED_DATE\n"
         "8,2020-01-01,2099-12-31",
-        "source-file/config.json": '[{"name": "PRODUCT_NAME_LOOKUP.txt", "delimiter": ";"}]',
-        "source-file/PRODUCT_NAME_LOOKUP.txt": "PRODUCT_NUMBER;PRODUCT_NAME\n8;Kettle",
     }
+    lookups = {
+        "PRODUCT_NAME_LOOKUP.txt": "PRODUCT_NUMBER;PRODUCT_NAME\n8;Kettle",
+        "WAREHOUSE.txt": "BRANCH_CODE;CITY\n4;Oslo",
+    }
+    if with_lookups:
+        lookups["config.json"] = json.dumps([{"name": name, "delimiter": ";"} for name in lookups])
+        texts |= {f"source-file/{name}": text for name, text in lookups.items()}
     for path, text in texts.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_text(text)
@@ -37,19 +46,42 @@ def deliver(folder, quantity):
 def test_two_days_from_delivered_files_to_dashboards(spark, tmp_path):
     raw, warehouse = tmp_path / "raw", Warehouse(spark, f"{tmp_path}/warehouse")
     for day, quantity in ((DAY1, 12), (DAY2, 15)):
-        deliveries = deliver(tmp_path / str(day), quantity)
+        deliveries = deliver(tmp_path / str(day), quantity, with_lookups=day == DAY1)
         assert run("land", deliveries=deliveries, raw=raw, run_time=f"{day}T09:00") == 0
         assert run("full-run", raw=raw, warehouse=warehouse.folder, load_date=day) == 0
     versions = bag(warehouse.stored(DIM_ORDER).read())
+    late = f"{','.join(ORDER_DETAILS.schema)}\n99,4,1,8,,1,1,1,1,{DAY1}"
+    (raw / f"ORDER_DETAILS_{DAY2:%Y%m%d}120000.csv").write_text(late)
     assert run("full-run", raw=raw, warehouse=warehouse.folder, load_date=DAY2) == 0
     assert bag(warehouse.stored(DIM_ORDER).read()) == versions
     assert versions.total() == 3
+    assert dict(line_accounts(warehouse).select("data_date", "late_rows").collect())[DAY1] == 1
     assert warehouse.stored(DIM_PRODUCT).read().first().product_name == "Kettle"
 
     report = VersionedTable(spark, f"{warehouse.folder}/MONTHLY_REVENUE").content()
     assert bag(report.select("revenue", "growth")) == bag([(20, None), (30, 0.5)])
     assert run("publish", staged=f"{warehouse.folder}/Integration", warehouse=warehouse.folder) == 0
     assert bag(read_dashboard(spark, warehouse.folder)["monthly_revenue"]) == bag(report)
+    fact = VersionedTable(spark, f"{warehouse.folder}/FACT_ORDER").content()
+    assert [row.product_name for row in fact.collect()] == ["Kettle", "Kettle"]
+
+
+def test_any_listed_table_can_be_extracted(spark, tmp_path):
+    database = embedded_database(spark)
+    database.write_table(spark.range(9).toDF("CODE"), "SUPPLIER")
+    options = {"tables": "SUPPLIER:code", "identifier_quote": "", "run_time": f"{DAY1}T09:00"}
+    assert run("extract", source=database.url, output=tmp_path, **options) == 0
+    assert spark.read.csv(f"{tmp_path}/SUPPLIER_20250303090000.csv", header=True).count() == 9
+
+
+def test_any_table_of_codes_and_names_can_be_loaded(spark, tmp_path):
+    rows = [(1, 5, "Post", DAY1), (2, 5, "Courier", DAY2)]
+    carriers = frame(spark, "row_id bigint, code int, name string, data_date date", rows)
+    carriers.write.parquet(f"{tmp_path}/carrier.parquet")
+    names = {"source_table": "carrier", "target_table": "DIM_CARRIER"}
+    assert run("load-lookup", staged=tmp_path, warehouse=tmp_path, **names) == 0
+    stored = VersionedTable(spark, f"{tmp_path}/DIM_CARRIER")
+    assert stored.read("current", {"code": "int", "name": "string"}).collect() == [(5, "Courier")]
 
 
 def test_a_failed_load_sets_the_exit_status(spark, tmp_path, capsys):
