@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The characters that separate words: blank, and tab to carriage return. `bytes.split` uses them too.
+# What separates words, here and in `bytes.split`: blank, and tab to carriage return.
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 

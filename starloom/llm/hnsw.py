@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from starloom.llm.arrays import expand_ranges, run_starts
+from starloom.llm.arrays import run_starts
 
 POINTS_PER_STEP = 128
 
@@ -22,11 +22,13 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, breadth: int) -> "Graph":
-        """Insert vectors, which should be in random order. The bottom layer has twice the degree."""
+        """Insert vectors given in random order. The bottom layer has twice the degree."""
         levels = np.random.default_rng(0).exponential(1 / np.log(degree), len(vectors)).astype(int)
         sizes = [np.count_nonzero(levels >= level) for level in range(levels.max() + 1)]
         widths = [2 * degree] + [degree] * (len(sizes) - 1)
-        graph = cls(vectors, [np.full(shape, -1, np.int32) for shape in zip(sizes, widths, strict=True)])
+        graph = cls(
+            vectors, [np.full(shape, -1, np.int32) for shape in zip(sizes, widths, strict=True)]
+        )
         done = 1
         while done < len(vectors):
             end = min(len(vectors), done + min(POINTS_PER_STEP, done // 4 + 1))
@@ -45,7 +47,9 @@ class Graph:
         points, entries = self.vectors[nodes], np.zeros((len(nodes), 1), np.int32)
         for layer in reversed(self.layers):
             own = nodes[nodes < len(layer)]
-            found, distances = self._search_layer(layer, points, entries, breadth if len(own) else 1)
+            found, distances = self._search_layer(
+                layer, points, entries, breadth if len(own) else 1
+            )
             entries = found[:, :1]
             if len(own):
                 # Points of one step cannot find each other in the graph yet.
@@ -66,14 +70,16 @@ class Graph:
         firsts = run_starts(targets[order])
         targets, counts = targets[order][firsts], np.diff(firsts, append=len(order))
         added = np.full((len(targets), counts.max()), -1)
-        added[np.repeat(np.arange(len(targets)), counts), expand_ranges(0 * counts, counts)] = sources[order]
+        added[np.arange(added.shape[1]) < counts[:, None]] = sources[order]
         rows, width = -np.sort(-np.hstack([layer[targets], added])), layer.shape[1]
         layer[targets] = rows[:, :width]
         overfull = np.flatnonzero(rows[:, width] >= 0)
         for start in range(0, len(overfull), POINTS_PER_STEP):
             some = overfull[start : start + POINTS_PER_STEP]
             distances = self._distances(self.vectors[targets[some]], rows[some])
-            layer[targets[some]] = self._diverse(*_nearest(rows[some], distances, rows.shape[1]), width)
+            layer[targets[some]] = self._diverse(
+                *_nearest(rows[some], distances, rows.shape[1]), width
+            )
 
     def _diverse(self, candidates: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
         """Prefer candidates that are nearer to the point than to any preferred before them."""
@@ -83,16 +89,19 @@ class Graph:
         shadows = norms[:, :, None] + norms[:, None, :] - 2 * products < distances[:, None, :]
         passed_over = candidates < 0
         for place in range(candidates.shape[1] - 1):
-            passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
+            later = slice(place + 1, None)
+            passed_over[:, later] |= shadows[:, place, later] & ~passed_over[:, place, None]
         return np.take_along_axis(candidates, np.argsort(passed_over, kind="stable")[:, :count], 1)
 
     def _search_layer(
         self, layer: np.ndarray, points: np.ndarray, entries: np.ndarray, breadth: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search: expand each point's nearest open node until none of its best is open."""
+        """Expand each point's nearest open node until none of its best is open."""
         nodes = np.full((len(points), breadth), -1, np.int32)
         distances, is_open = np.full(nodes.shape, np.inf), np.zeros(nodes.shape, bool)
-        nodes[:, :1], distances[:, :1], is_open[:, 0] = entries, self._distances(points, entries), True
+        nodes[:, :1], distances[:, :1], is_open[:, 0] = entries, self._distances(
+            points, entries
+        ), True
         active = np.arange(len(points))
         # The padding -1 addresses the last column, which counts as seen.
         seen = np.zeros((len(points), len(layer) + 1), bool)

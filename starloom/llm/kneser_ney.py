@@ -35,7 +35,7 @@ class HashTable:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For each order from 1: discounted probabilities by n-gram, and what each context set aside."""
+    """Per order from 1: discounted probabilities by n-gram, and what each context set aside."""
 
     orders: tuple[tuple[HashTable, HashTable], ...]
 
@@ -66,8 +66,8 @@ class CharacterModel:
 def gram_blocks(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, list[int], np.ndarray]]:
     """The n-gram that ends at each character of each text, in blocks of bounded size.
 
-    With a block come the indices of the texts that it has parts of, and where each part begins. Case
-    is ignored, all digits are alike, and so are blanks and control characters.
+    With a block come the indices of the texts that it has parts of, and where each part begins.
+    Case is ignored, all digits are alike, and so are blanks and control characters.
     """
     folded = np.arange(ALPHABET, dtype=">u2")
     folded[: ord(" ")], folded[ord("0") : ord("9") + 1] = ord(" "), ord("0")

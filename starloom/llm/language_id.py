@@ -1,8 +1,8 @@
 """Language identification by the lowest cross-entropy under Kneser-Ney character models.
 
-Spark counts the n-grams of all labelled texts. The most frequent ones, up to a fixed number, make the
-models, which is what bounds their size. A tenth of the texts is at first held back to calibrate how
-sure a choice is, and how badly a text may fit even its best language before it is rejected.
+Spark counts the n-grams of all labelled texts. The most frequent ones, up to a fixed number, make
+the models, which is what bounds their size. A tenth of the texts is at first held back to calibrate
+how sure a choice is, and how badly a text may fit even its best language before it is rejected.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -60,9 +60,13 @@ class LanguageIdentifier:
         if not len(truth):
             return self
         best, least = bits.argmin(axis=1), bits.min(axis=1)
-        typical = [np.median(least[best == i]) if i in best else np.inf for i in range(bits.shape[1])]
+        typical = [
+            np.median(least[best == i]) if i in best else np.inf for i in range(bits.shape[1])
+        ]
         fitted = replace(self, typical_bits=np.array(typical))
-        tolerated = np.quantile(fitted._excess(bits, lengths), 1 - false_rejection_rate, method="higher")
+        tolerated = np.quantile(
+            fitted._excess(bits, lengths), 1 - false_rejection_rate, method="higher"
+        )
         # Squared errors, unlike the log loss, are not ruled by a few wrongly labelled texts.
         certain = np.eye(len(self.languages))[truth]
         errors = [np.square(_posterior(bits, each) - certain).sum() for each in SHARPNESS_GRID]
@@ -87,7 +91,7 @@ class LanguageIdentifier:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
     def _excess(self, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How far above its best language's usual cross-entropy each text is, allowing for length."""
+        """Each text's bits above what is usual in its best language, allowing for its length."""
         above = bits.min(axis=1) - self.typical_bits[bits.argmin(axis=1)]
         return above / np.sqrt(1 + NOISY_LENGTH / lengths)
 
@@ -100,11 +104,13 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a letter and a `lang`.
 
-    The languages share `max_ngrams` equally. Calibration reads at most `max_calibration_texts` of the
-    held-back texts, and rejects at most the share `false_rejection_rate` of them.
+    The languages share `max_ngrams` equally. Calibration reads at most `max_calibration_texts` of
+    the held-back texts, and rejects at most the share `false_rejection_rate` of them.
     """
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0).alias("held_back")
+        "lang", "text", (
+            F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
+        ).alias("held_back")
     )
     counts = _frequent_grams(texts, max_ngrams)
     trial = _estimate(counts, "count_in_trial")
@@ -126,10 +132,10 @@ def train_identifier(
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """One row per input row: `doc_id`, `lang_pred`, its `score` from 0 to 1, and `rejected`.
 
-    Only the text decides, all of it, so repeated rows agree and ids may be null. A rejected text still
-    names its best language; of equally good ones that is the first by name. A text that is null or has
-    no letter is `und` with score 0 and rejected, as is every text if no language was learned. No rows
-    give no rows.
+    Only the text decides, all of it, so repeated rows agree and ids may be null. A rejected text
+    still names its best language; of equally good ones that is the first by name. A text that is
+    null or has no letter is `und` with score 0 and rejected, as is every text if no language was
+    learned. No rows give no rows.
     """
     return docs.select("doc_id", _prediction(identifier).alias("found")).select("doc_id", "found.*")
 
@@ -148,7 +154,9 @@ def _prediction(identifier: LanguageIdentifier) -> Column:
 
 def _frequent_grams(texts: DataFrame, max_ngrams: int) -> pa.Table:
     """Each language's most frequent n-grams, counted with and without the held-back texts."""
-    partial_counts = texts.mapInArrow(_count, "lang string, held_back boolean, gram bigint, count bigint")
+    partial_counts = texts.mapInArrow(
+        _count, "lang string, held_back boolean, gram bigint, count bigint"
+    )
     with workspace(texts.sparkSession) as work:
         counts = work.store(
             partial_counts.groupBy("lang", "gram").agg(
@@ -168,14 +176,18 @@ def _frequent_grams(texts: DataFrame, max_ngrams: int) -> pa.Table:
             .agg(F.min("grade").alias("cut"))
         )
         # A language has a cut only if it keeps an n-gram, so there are at most `max_ngrams`.
-        return graded.join(F.broadcast(cuts), "lang").where("grade >= cut").select(counts.columns).toArrow()
+        return graded.join(
+            F.broadcast(cuts), "lang"
+        ).where("grade >= cut").select(counts.columns).toArrow()
 
 
 def _estimate(counts: pa.Table, column: str) -> LanguageIdentifier:
     languages, models = tuple(sorted(counts["lang"].unique().to_pylist())), []
     for language in languages:
         own = counts.filter(pc.equal(counts["lang"], language))
-        models.append(CharacterModel.estimate(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy()))
+        models.append(
+            CharacterModel.estimate(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
+        )
     return LanguageIdentifier(languages, tuple(models), np.full(len(languages), np.inf))
 
 
@@ -189,7 +201,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(labels | {"gram": distinct, "count": counts})
 
 
-def _score(identifier: LanguageIdentifier, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(
+    identifier: LanguageIdentifier, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bits = identifier.cross_entropies(batch["text"].to_pylist())
         yield (

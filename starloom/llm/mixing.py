@@ -46,10 +46,14 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row, unchanged, as often as `plan_mix` takes it."""
     plan = _plan(docs, weights, budget, max_copies, seed).where("copies > 0")
-    return select_documents(docs, plan.groupBy("doc").agg(F.sum("copies").alias("copies")), "source")
+    return select_documents(
+        docs, plan.groupBy("doc").agg(F.sum("copies").alias("copies")), "source"
+    )
 
 
-def _plan(docs: DataFrame, weights: Weights, budget: float, max_copies: int, seed: int) -> DataFrame:
+def _plan(
+    docs: DataFrame, weights: Weights, budget: float, max_copies: int, seed: int
+) -> DataFrame:
     with workspace(docs.sparkSession) as work:
         sized = work.store(
             docs.select(
@@ -98,7 +102,9 @@ def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
         for source, value in weights.items():
             weight = weight.when(name.eqNullSafe(source), float(value))
         return sources.withColumn("weight", weight.otherwise(0.0))
-    ranked = number_rows(sources.withColumn("unnamed", name.isNull()), ["unnamed", "origin"], "rank")
+    ranked = number_rows(
+        sources.withColumn("unnamed", name.isNull()), ["unnamed", "origin"], "rank"
+    )
     cycle = F.array(*(F.lit(float(value)) for value in weights))
     weight = F.get(cycle, ((F.col("rank") - 1) % len(weights)).cast("int"))
     return ranked.select(*sources.columns, weight.alias("weight"))
@@ -127,7 +133,9 @@ def _round_up(work: Workspace, rated: DataFrame, most_members: int) -> DataFrame
     while True:
         contenders = F.array_sort(F.collect_list("contender"))
         met = undecided.groupBy("origin", "node").agg(contenders.alias("contenders"))
-        level = work.store(met.select("origin", "node", _pivot(F.col("contenders")).alias("result")))
+        level = work.store(
+            met.select("origin", "node", _pivot(F.col("contenders")).alias("result"))
+        )
         winners = winners.union(level.select(F.explode("result.winners")))
         undecided = level.selectExpr(
             "origin", f"node DIV {FAN_IN} AS node", "result.residual AS contender"

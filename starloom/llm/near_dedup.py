@@ -1,9 +1,9 @@
 """Near-duplicate classes by weighted MinHash: sampled, banded, and verified exactly.
 
-Identical texts are first reduced to one. Each distinct text is a set of shingles with TF-IDF weights,
-so that boilerplate counts for little. A text with too much weight in shingles of its own cannot reach
-the threshold with any other; all others get consistent weighted samples, and meet in a bucket when
-a whole band of those agrees. Classes are the connected components of verified links.
+Identical texts are first reduced to one. Each distinct text is a set of shingles with TF-IDF
+weights, so that boilerplate counts for little. A text with too much weight in shingles of its own
+cannot reach the threshold with any other; all others get consistent weighted samples, and meet in a
+bucket when a whole band of those agrees. Classes are the connected components of verified links.
 
 A bucket is never expanded into its pairs. Its members are compared with one pivot, which links most
 families of copies. Where that leaves several components in a bucket, the overlaps with the pivot
@@ -108,12 +108,16 @@ def _classified_texts(work: Workspace, docs: DataFrame, similarity: Similarity)
     )
     least_shared = similarity.threshold - TOLERANCE
     sets = work.store(
-        weighted_sets(work, texts, corpus["texts"], corpus["size"], similarity.shingle_words, least_shared)
+        weighted_sets(
+            work, texts, corpus["texts"], corpus["size"], similarity.shingle_words, least_shared
+        )
     ).withColumnRenamed("serial", "node")
     labelled = texts.withColumnRenamed("serial", "node").join(
         _components(work, sets, similarity), "node", "left"
     )
-    return labelled.select("digest", "doc", "members", F.coalesce("component", "node").alias("component"))
+    return labelled.select(
+        "digest", "doc", "members", F.coalesce("component", "node").alias("component")
+    )
 
 
 def _components(work: Workspace, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,7 +137,9 @@ def _components(work: Workspace, sets: DataFrame, similarity: Similarity) -> Dat
         .withColumn("common", F.coalesce("common", "shared"))
         .drop("other", "is_link")
     )
-    bridges = _compare(work, _open_pairs(work, placed, similarity), sets, similarity).where("is_link")
+    bridges = _compare(
+        work, _open_pairs(work, placed, similarity), sets, similarity
+    ).where("is_link")
     merged = connected_components(work, bridges.select("ends.*"))
     return merge_components(nodes.select("node", "component"), merged)
 
@@ -147,7 +153,9 @@ def _bucket_entries(work: Workspace, sets: DataFrame, similarity: Similarity) ->
     buckets = work.store(
         entries.groupBy("bucket").agg(pivot, F.count("*").alias("members")).where("members > 1")
     )
-    return work.store(join_groups(entries, buckets, "bucket", ["node"]).select("bucket", "node", "other"))
+    return work.store(
+        join_groups(entries, buckets, "bucket", ["node"]).select("bucket", "node", "other")
+    )
 
 
 def _open_pairs(work: Workspace, placed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,9 +174,13 @@ def _open_pairs(work: Workspace, placed: DataFrame, similarity: Similarity) -> D
         )
         .where("parts > 1 AND members > 2")
     )
-    member = F.struct("node", "component", "total", "common", F.expr("shared - common AS elsewhere"))
+    member = F.struct(
+        "node", "component", "total", "common", F.expr("shared - common AS elsewhere")
+    )
     members = work.store(
-        join_groups(placed, divided, "bucket", ["node"]).select("bucket", "largest", member.alias("a"))
+        join_groups(placed, divided, "bucket", ["node"]).select(
+            "bucket", "largest", member.alias("a")
+        )
     )
     outsiders = members.where("a.component != largest").selectExpr("bucket", "a AS b")
     most_common = F.least("a.common", "b.common") + F.least("a.elsewhere", "b.elsewhere")
@@ -185,7 +197,9 @@ def _open_pairs(work: Workspace, placed: DataFrame, similarity: Similarity) -> D
     )
 
 
-def _compare(work: Workspace, pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(
+    work: Workspace, pairs: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The distinct pairs (`node`, `other`), with their weight in `common` and whether `is_link`."""
     pairs = work.store(pairs.drop("bucket").distinct())
     joined = pairs
@@ -193,9 +207,13 @@ def _compare(work: Workspace, pairs: DataFrame, sets: DataFrame, similarity: Sim
         own = sets.selectExpr(f"node AS {end}", f"struct(total, shingles, weights) AS {end}_set")
         joined = join_groups(joined, own, end, ["node", "other"], sizes=group_sizes(pairs, end))
     common = F.arrow_udf(_overlaps, "double")("node_set", "other_set")
-    is_link = similarity.is_reached(F.col("common"), F.col("node_set.total"), F.col("other_set.total"))
+    is_link = similarity.is_reached(
+        F.col("common"), F.col("node_set.total"), F.col("other_set.total")
+    )
     return work.store(
-        joined.withColumn("common", common).select(*pairs.columns, "common", is_link.alias("is_link"))
+        joined.withColumn("common", common).select(
+            *pairs.columns, "common", is_link.alias("is_link")
+        )
     )
 
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours: an HNSW graph per shard, with the shards' results merged.
 
-Vectors are dealt to shards by id, so that copies of one vector spread like any others. The index is a
-plain table with a row per node. Queries go to every shard in blocks; each shard answers with its own
-best few at their exact distance, and the best of those are the result.
+Vectors are dealt to shards by id, so that copies of one vector spread like any others. The index is
+a plain table with a row per node. Queries go to every shard in blocks; each shard answers with its
+own best few at their exact distance, and the best of those are the result.
 """
 
 from collections.abc import Iterator
@@ -36,13 +36,16 @@ MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.f
 
 
 def build_index(
-    vectors: DataFrame, degree: int = 16, breadth: int = 64, vectors_per_shard: int = VECTORS_PER_SHARD
+    vectors: DataFrame,
+    degree: int = 16,
+    breadth: int = 64,
+    vectors_per_shard: int = VECTORS_PER_SHARD,
 ) -> DataFrame:
     """Index every usable row (`vec_id`, `embedding`). The result can be stored like any table.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, or hold a null or
-    non-finite component. Of rows that share an id, the least vector stands for all. Equal vectors in a
-    shard are one node. `breadth` is the number of candidates that an insertion keeps in view.
+    non-finite component. Of rows that share an id, the least vector stands for all. Equal vectors
+    in a shard are one node. `breadth` is the number of candidates that an insertion keeps in view.
     """
 
     def build_shard(shard: pa.Table) -> pa.Table:
@@ -51,9 +54,13 @@ def build_index(
     with workspace(vectors.sparkSession) as work:
         sharded = _dealt(work, vectors, "shard", vectors_per_shard)
         # Shards are small but slow to build, so they must not be coalesced by size.
-        spread = sharded.repartition(shuffle_partitions(vectors.sparkSession), "dimensions", "shard")
+        spread = sharded.repartition(
+            shuffle_partitions(vectors.sparkSession), "dimensions", "shard"
+        )
         return store_result(
-            spread.groupBy("dimensions", "shard").applyInArrow(build_shard, from_arrow_schema(NODES))
+            spread.groupBy("dimensions", "shard").applyInArrow(
+                build_shard, from_arrow_schema(NODES)
+            )
         )
 
 
@@ -66,10 +73,10 @@ def search_index(
 ) -> DataFrame:
     """The `count` nearest rows found for each query (`vec_id`, `embedding`), other than its own id.
 
-    Gives `query_id`, `rank` from 1, `vec_id`, and as `score` the exact Euclidean distance; ties go to
-    the smaller id. Queries are screened like indexed rows, and meet only vectors of their own length.
-    With fewer candidates there are fewer rows, and none for an empty index. A larger `breadth` raises
-    the recall.
+    Gives `query_id`, `rank` from 1, `vec_id`, and as `score` the exact Euclidean distance; ties go
+    to the smaller id. Queries are screened like indexed rows, and meet only vectors of their own
+    length. With fewer candidates there are fewer rows, and none for an empty index. A larger
+    `breadth` raises the recall.
     """
     keys = ["dimensions", "shard", "block"]
 
@@ -82,7 +89,9 @@ def search_index(
         # There is one row for each length of vector.
         copies = rows.join(F.broadcast(last), "dimensions")
         numbered = copies.withColumn(part, F.explode(F.sequence(F.lit(0), "last"))).drop("last")
-        return numbered.repartition(shuffle_partitions(rows.sparkSession), *keys).toDF(*numbered.columns)
+        return numbered.repartition(
+            shuffle_partitions(rows.sparkSession), *keys
+        ).toDF(*numbered.columns)
 
     with workspace(index.sparkSession) as work:
         blocks = work.store(_dealt(work, queries, "block", queries_per_block))
@@ -99,7 +108,9 @@ def search_index(
 
 def _dealt(work: Workspace, vectors: DataFrame, part: str, rows_per_part: int) -> DataFrame:
     """The usable vectors with their `dimensions`, dealt by id to parts of about the given size."""
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    typed = vectors.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"
+    )
     usable = typed.where(
         """vec_id IS NOT NULL AND exists(vector, x -> x != 0)
         AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
@@ -140,14 +151,18 @@ def _search_shard(nodes: pa.Table, block: pa.Table, count: int, breadth: int) ->
     for start in range(0, len(block), POINTS_PER_STEP):
         step = block.slice(start, POINTS_PER_STEP)
         points = _matrix(step)
-        results = zip(step["vec_id"].to_pylist(), points, graph.search(points, breadth), strict=True)
+        results = zip(
+            step["vec_id"].to_pylist(), points, graph.search(points, breadth), strict=True
+        )
         for query_id, point, found in results:
             found = found[found >= 0]
             distances = np.sqrt(np.square(graph.vectors[found] - point).sum(axis=1))
             ids = vec_ids[expand_ranges(firsts[found], sizes[found])]
             scores = np.repeat(distances, sizes[found])
             order = np.lexsort((ids, scores))
-            yield from ((query_id, ids[i], scores[i]) for i in order[ids[order] != query_id][:count])
+            yield from (
+                (query_id, ids[i], scores[i]) for i in order[ids[order] != query_id][:count]
+            )
 
 
 def _graph_of(nodes: pa.Table) -> Graph:

@@ -49,10 +49,10 @@ def cut_pieces(
     """Tokenize documents and cut those that exceed `capacity`.
 
     Gives `doc_id`, `piece` from 0, `start` within the document's ids, `length`, and `ids` as
-    little-endian unsigned 32-bit numbers. Every document ends with `end_id`, so a null or empty text
-    is one token. All pieces of a long document but the first are full. Repeated rows and rows without
-    an id are documents of their own, and no rows give no rows. The tokenizer file is read where the
-    application runs, and sent along with the tasks.
+    little-endian unsigned 32-bit numbers. Every document ends with `end_id`, so a null or empty
+    text is one token. All pieces of a long document but the first are full. Repeated rows and rows
+    without an id are documents of their own, and no rows give no rows. The tokenizer file is read
+    where the application runs, and sent along with the tasks.
     """
     cut = partial(_cut, Path(tokenizer_path).read_text("utf-8"), end_id, capacity)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -80,14 +80,18 @@ def pack_pieces(
             shard = shard.sort_by("serial")
             openers, offsets = pack(shard["length"].to_numpy(), capacity)
             serials = shard["serial"]
-            return pa.table({"serial": serials, "sequence_id": serials.take(openers), "offset": offsets})
+            return pa.table(
+                {"serial": serials, "sequence_id": serials.take(openers), "offset": offsets}
+            )
 
         places = (
             stored.select(shard.alias("shard"), "serial", "piece.length")
             .groupBy("shard")
             .applyInArrow(pack_shard, "serial bigint, sequence_id bigint, offset bigint")
         )
-        return store_result(stored.join(places, "serial").select("piece.*", "sequence_id", "offset"))
+        return store_result(
+            stored.join(places, "serial").select("piece.*", "sequence_id", "offset")
+        )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -98,7 +102,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

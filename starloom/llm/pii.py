@@ -32,7 +32,7 @@ def train_tagger(
     max_snippets: int = MAX_SNIPPETS,
     steps: int = TRAINING_STEPS,
 ) -> Tagger:
-    """Train on any `annotated` texts, and on one snippet each of at most `max_snippets` documents."""
+    """Train on any `annotated` texts, and on a snippet each of at most `max_snippets` documents."""
     text = whole_text()
     first_mark = F.nullif(F.regexp_instr(text, F.lit("[0-9@]")), F.lit(0))
     middle = F.coalesce(first_mark, F.pmod(F.hash(text), F.length(text) + 1))
@@ -46,10 +46,10 @@ def train_tagger(
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """One row per input row: `doc_id`, its `findings` in order, and the text with them `masked`.
 
-    A finding has a `kind`, a `start` and `end` in code points, and `is_standard` if a pattern found it.
-    Those always stay, even where two kinds overlap. The tagger reads every character, and adds the
-    spans that touch none of them and pass their kind's check. A null text counts as empty. Only the
-    text decides, so repeated rows agree and ids may be null. No rows give no rows.
+    A finding has a `kind`, a `start` and `end` in code points, and `is_standard` if a pattern found
+    it. Those always stay, even where two kinds overlap. The tagger reads every character, and adds
+    the spans that touch none of them and pass their kind's check. A null text counts as empty. Only
+    the text decides, so repeated rows agree and ids may be null. No rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(partial(_scan, tagger), from_arrow_schema(RESULT))
@@ -58,7 +58,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _scan(tagger: Tagger, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", BYTES_PER_STEP):
         rows, texts = [], batch["text"].to_pylist()
-        for doc_id, text, tagged in zip(batch["doc_id"].to_pylist(), texts, tagger.find(texts), strict=True):
+        for doc_id, text, tagged in zip(
+            batch["doc_id"].to_pylist(), texts, tagger.find(texts), strict=True
+        ):
             standard = standard_entities(text)
             added = set(_additions(text, standard, tagged))
             entities = in_order([*standard, *added])

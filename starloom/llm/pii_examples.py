@@ -1,7 +1,8 @@
 """Labelled spans for training the tagger when nobody has annotated the corpus.
 
 Snippets of the corpus are labelled by the standard patterns. Made-up personal data in further
-notations, and made-up harmless numbers, are then written into them, with labels known by construction.
+notations, and made-up harmless numbers, are then written into them, with labels known by
+construction.
 """
 
 import random
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from starloom.llm.pii_patterns import CARD, EMAIL, IP, PHONE, standard_entities
 from starloom.llm.tagger import Entity, LabelledText
 
-# In a template, 9 is a digit, N a number up to 255, W a word, H four hex digits, T a top-level domain.
+# Here 9 is a digit, N a number up to 255, W a word, H four hex digits, T a top-level domain.
 NOTATIONS = {
     EMAIL: (
         "W@W.T", "W.W@W.T", "W.99@W9.W.T", "W_W9@W-W.T", "W [at] W [dot] T", "W.W(at)W.T",
@@ -63,7 +64,9 @@ def _fill(template: str, chance: random.Random) -> str:
     makers = {
         "9": lambda: chance.choice(string.digits),
         "N": lambda: str(chance.randrange(256)),
-        "W": lambda: "".join(chance.choices(string.ascii_lowercase + "aeiou", k=chance.randint(3, 8))),
+        "W": lambda: "".join(
+            chance.choices(string.ascii_lowercase + "aeiou", k=chance.randint(3, 8))
+        ),
         "H": lambda: f"{chance.randrange(1 << 16):04x}",
         "T": lambda: chance.choice(TOP_LEVEL_DOMAINS),
     }

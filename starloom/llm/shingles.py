@@ -1,8 +1,8 @@
 """TF-IDF weights of word shingles, with exact document frequencies over the whole corpus.
 
-There are as many shingles as words, too many for a row each. Texts are therefore taken in batches. A
-batch counts its own shingles and sends one packed array of them to each range of hash values. A range
-adds up the counts, and answers each batch only about those that more than one text has.
+There are as many shingles as words, too many for a row each. Texts are therefore taken in batches.
+A batch counts its own shingles and sends one packed array of them to each range of hash values. A
+range adds up the counts, and answers each batch only about those that more than one text has.
 """
 
 from collections.abc import Iterable, Iterator
@@ -65,13 +65,18 @@ def shingle_counts(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weighted_sets(
-    work: Workspace, texts: DataFrame, text_count: int, text_bytes: int, width: int, min_shared: float
+    work: Workspace,
+    texts: DataFrame,
+    text_count: int,
+    text_bytes: int,
+    width: int,
+    min_shared: float,
 ) -> DataFrame:
     """The `shingles` and `weights` of stored texts (`serial`, `text`), with the `total` weight.
 
-    A weight is the shingle's count in the text times 1 + ln((1 + texts) / (1 + texts that have it)).
-    `shared` is the weight of shingles that another text has too; texts in which that is under the
-    fraction `min_shared` are left out. Serials of neighbouring rows should be consecutive.
+    A weight is the shingle's count in the text times 1 + ln((1 + texts) / (1 + texts that have
+    it)). `shared` is the weight of shingles that another text has too; texts in which that is under
+    the fraction `min_shared` are left out. Serials of neighbouring rows should be consecutive.
     """
     parts = max(shuffle_partitions(texts.sparkSession), text_bytes // BATCH_BYTES)
     batched = texts.selectExpr(f"serial DIV {text_count // parts + 1} AS batch", "serial", "text")
@@ -106,7 +111,9 @@ def _count(width: int, ranges: int, batches: Iterable[pa.RecordBatch]) -> Iterat
             distinct = np.concatenate([shingle_counts(text.as_py(), width)[0] for text in texts])
             shingles, counts = np.unique(distinct, return_counts=True)
             owners = (shingles >> 32) * ranges >> 31
-            yield _packed(np.full(len(owners), number), owners, shingles, counts, run_starts(owners))
+            yield _packed(
+                np.full(len(owners), number), owners, shingles, counts, run_starts(owners)
+            )
 
 
 def _add_up(counted: pa.Table) -> pa.Table:
@@ -120,7 +127,11 @@ def _add_up(counted: pa.Table) -> pa.Table:
 
 
 def _packed(
-    batches: np.ndarray, ranges: np.ndarray, shingles: np.ndarray, counts: np.ndarray, firsts: np.ndarray
+    batches: np.ndarray,
+    ranges: np.ndarray,
+    shingles: np.ndarray,
+    counts: np.ndarray,
+    firsts: np.ndarray,
 ) -> pa.RecordBatch:
     """Values per shingle as one row for each run that begins at `firsts`."""
     offsets = np.append(firsts, len(shingles))

@@ -14,11 +14,12 @@ SUFFIXES_PER_STEP = 1 << 14
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of all suffixes, ordered by at least their first `depth` bytes.
 
-    Suffixes start out in buckets by their first Q bytes. The bucket pointer of a suffix is the place
-    where its bucket begins in the array. A bucket whose members agree in `offset` bytes is refined by
-    sorting them on the pointers of the suffixes `offset` bytes later. Pointers are updated at once,
-    so that later buckets of the same sweep already sort on the refined ones. What is still tied is
-    refined in the same way at twice the offset. The text counts as followed by zero bytes.
+    Suffixes start out in buckets by their first Q bytes. The bucket pointer of a suffix is the
+    place where its bucket begins in the array. A bucket whose members agree in `offset` bytes is
+    refined by sorting them on the pointers of the suffixes `offset` bytes later. Pointers are
+    updated at once, so that later buckets of the same sweep already sort on the refined ones. What
+    is still tied is refined in the same way at twice the offset. The text counts as followed by
+    zero bytes.
     """
     size = len(text)
     if size > MAX_TEXT_BYTES:

@@ -10,8 +10,8 @@ the suffixes that could begin a repeat. A window is the first `length` bytes of
 4. Each shard sorts the suffixes of whole routes. A window is repeated if its interval of the suffix
    array, counting copies, holds two or more.
 
-A passage that very many documents quote crowds its route with different segments. Those are cut again
-by longer grams, at the last by whole windows, so that no shard exceeds a fixed size.
+A passage that very many documents quote crowds its route with different segments. Those are cut
+again by longer grams, at the last by whole windows, so that no shard exceeds a fixed size.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -61,9 +61,9 @@ def remove_repeated_bytes(
 
     Gives one row per input row: `doc_id`, `n_bytes`, the maximal `removed` byte spans, and the
     `kept` bytes, in which a span may have cut a character. Texts are UTF-8 and of any length, and
-    null is empty. All occurrences go, also overlapping ones within a document; no match crosses from
-    one document to the next. A repeated row is an occurrence elsewhere, ids may be null, and no rows
-    give no rows. `max_route_bytes` only decides how the work is divided.
+    null is empty. All occurrences go, also overlapping ones within a document; no match crosses
+    from one document to the next. A repeated row is an occurrence elsewhere, ids may be null, and
+    no rows give no rows. `max_route_bytes` only decides how the work is divided.
     """
     if not 1 <= min_length <= max_route_bytes <= MAX_ROUTE_BYTES:
         raise ValueError(f"need 1 <= min_length <= max_route_bytes <= {MAX_ROUTE_BYTES}")
@@ -85,7 +85,7 @@ def remove_repeated_bytes(
 def _repeats(
     work: Workspace, texts: DataFrame, length: int, grams: Sequence[int], max_route_bytes: int
 ) -> DataFrame:
-    """Spans (`key`, `start`, `end`) that cover the repeated windows of (`key`, `data`, `copies`)."""
+    """Spans (`key`, `start`, `end`) over the repeated windows of (`key`, `data`, `copies`)."""
     candidates = _candidates(work, texts, length, grams[0])
     variants = work.store(
         candidates.groupBy("digest", "route", "size").agg(
@@ -94,7 +94,9 @@ def _repeats(
             F.count("*").alias("members"),
         )
     )
-    routes = variants.groupBy("route").agg(F.count("*").alias("members"), F.sum("size").alias("load"))
+    routes = variants.groupBy("route").agg(
+        F.count("*").alias("members"), F.sum("size").alias("load")
+    )
     crowded = work.store(routes.where((F.col("load") > max_route_bytes) & F.lit(len(grams) > 1)))
     wanted = join_groups(variants.drop("members"), crowded, "route", ["digest"], "left")
     segments, seen = work.store_measured(_fetch(texts, wanted), crowded=F.count_if("is_crowded"))

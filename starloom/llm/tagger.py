@@ -53,7 +53,9 @@ class Tagger:
     weights: Weights
 
     @classmethod
-    def train(cls, examples: Sequence[LabelledText], kinds: int, steps: int, seed: int = 0) -> "Tagger":
+    def train(
+        cls, examples: Sequence[LabelledText], kinds: int, steps: int, seed: int = 0
+    ) -> "Tagger":
         """Maximise the CRF likelihood of random windows of the examples, with Adam."""
         chance = np.random.default_rng(seed)
         weights = initial_weights(kinds + 1, chance)
@@ -145,10 +147,14 @@ def emission_scores(weights: Weights, symbols: np.ndarray, tape: list | None = N
     return scores[:, 0] + scores[::-1, 1] + weights.output_bias
 
 
-def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
-    """The mean negative log likelihood of tag paths [time, batch], by backpropagation through time."""
+def loss_and_gradients(
+    weights: Weights, symbols: np.ndarray, tags: np.ndarray
+) -> tuple[float, Weights]:
+    """The mean negative log likelihood of tag paths [time, batch], and its gradients."""
     tape: list = []
-    loss, d_scores, d_transitions = _crf_loss(emission_scores(weights, symbols, tape), weights.transitions, tags)
+    loss, d_scores, d_transitions = _crf_loss(
+        emission_scores(weights, symbols, tape), weights.transitions, tags
+    )
     d_both = np.stack([d_scores, d_scores[::-1]], axis=1).astype(weights.gates.dtype)
     inputs, gates, before, cell = map(np.stack, zip(*tape, strict=True))
     admit, forget, emit, candidate = gates.swapaxes(0, 1)
@@ -208,15 +214,21 @@ def best_path(scores: np.ndarray, transitions: np.ndarray) -> list[int]:
 def entities_of(tags: Sequence[int], start: int = 0) -> list[Entity]:
     """The spans of a tag path that begins at position `start`."""
     runs = pairwise([*run_starts(np.array(tags)).tolist(), len(tags)])
-    return [Entity(start + first, start + end, tags[first] - 1) for first, end in runs if tags[first]]
+    return [
+        Entity(start + first, start + end, tags[first] - 1) for first, end in runs if tags[first]
+    ]
 
 
-def _crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_loss(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss and its gradients in scores and transitions, by the forward-backward algorithm."""
     length, count, batch = scores.shape
     scores = scores.astype(float) - scores.max(axis=1, keepdims=True)
     emitted, moves = np.exp(scores), np.exp(transitions.astype(float))
-    forward, backward, scales = np.empty_like(emitted), np.ones_like(emitted), np.empty((length, 1, batch))
+    forward, backward, scales = np.empty_like(emitted), np.ones_like(emitted), np.empty(
+        (length, 1, batch)
+    )
     for time in range(length):
         reached = emitted[time] * (moves.T @ forward[time - 1] if time else 1)
         scales[time] = reached.sum(axis=0)
@@ -239,7 +251,9 @@ def _encode_example(text: str, entities: Sequence[Entity]) -> tuple[np.ndarray,
     return np.pad(symbols_of(text), padding, constant_values=PADDING), np.pad(tags, padding)
 
 
-def _training_batch(encoded: Sequence[tuple[np.ndarray, np.ndarray]], chance: np.random.Generator) -> np.ndarray:
+def _training_batch(
+    encoded: Sequence[tuple[np.ndarray, np.ndarray]], chance: np.random.Generator
+) -> np.ndarray:
     windows = []
     for index in chance.integers(len(encoded), size=TRAINING_BATCH):
         start = chance.integers(len(encoded[index][0]) - TRAINING_WINDOW + 1)

@@ -1,7 +1,7 @@
 """Judging web captures by the block and allow lists as they stood when each page was fetched.
 
-A list is a log of dated changes. Its entries become validity intervals, and an as-of join finds, for
-every capture and every entry that could cover its address, the interval in force at fetch time.
+A list is a log of dated changes. Its entries become validity intervals, and an as-of join finds,
+for every capture and every entry that could cover its address, the interval in force at fetch time.
 
 An entry is a host, which covers its subdomains, with an optional path, which covers whatever lies
 below it. Scheme, user, port, query, fragment and the host's case play no part.
@@ -28,10 +28,10 @@ EARLIEST, LATEST = -(2**63), 2**63 - 1
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Turn changes (`list_name`, `entry`, `action`, `effective_at`, `expires_at`) into intervals.
 
-    Gives `list_name`, the normalised `entry`, `action`, and the half-open period from `valid_from` to
-    `valid_to`, null where it is open. A block or allow holds until it expires or its list changes the
-    entry again. A change without a date has always held. Repeated changes count once, and those
-    without a host or a known action are ignored.
+    Gives `list_name`, the normalised `entry`, `action`, and the half-open period from `valid_from`
+    to `valid_to`, null where it is open. A block or allow holds until it expires or its list
+    changes the entry again. A change without a date has always held. Repeated changes count once,
+    and those without a host or a known action are ignored.
     """
     host = _host(F.col("entry"))
     log = (
@@ -61,11 +61,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """One row per capture (`page_id`, `url`, `fetched_at`), with `host`, `blocked` and the reason.
 
-    Of the entries in force, that with the longest host decides, then that with the longest path, then
-    a block before an allow, then the last list by name. `list_name`, `entry`, `action` and `valid_from`
-    are its own, or null. A capture without a time is judged by the entries that never end. One without
-    a readable host has a null host and is not blocked. Repeated rows each get their verdict, ids may be
-    null, and no rows give no rows.
+    Of the entries in force, that with the longest host decides, then that with the longest path,
+    then a block before an allow, then the last list by name. `list_name`, `entry`, `action` and
+    `valid_from` are its own, or null. A capture without a time is judged by the entries that never
+    end. One without a readable host has a null host and is not blocked. Repeated rows each get
+    their verdict, ids may be null, and no rows give no rows.
     """
     return _with_verdict(captures.select("page_id", "url", "fetched_at"), intervals).selectExpr(
         "row.*",
@@ -77,7 +77,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def drop_blocked(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """The rows that `judge_captures` does not block, with all their columns."""
-    return _with_verdict(captures, intervals).where("NOT verdict.action <=> 'block'").select("row.*")
+    return _with_verdict(captures, intervals).where(
+        "NOT verdict.action <=> 'block'"
+    ).select("row.*")
 
 
 def _with_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -92,7 +94,9 @@ def _with_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         distinct = work.store(
             group_sizes(rows, "capture").withColumn("serial", F.monotonically_increasing_id())
         )
-        verdicts = _in_force(work, distinct, intervals).groupBy("serial").agg(F.max("verdict").alias("verdict"))
+        verdicts = _in_force(work, distinct, intervals).groupBy("serial").agg(
+            F.max("verdict").alias("verdict")
+        )
         judged = store_result(distinct.join(verdicts, "serial", "left"))
     return join_groups(rows, judged, "capture", ["row.page_id"])
 
@@ -105,14 +109,18 @@ def _in_force(work: Workspace, captures: DataFrame, intervals: DataFrame) -> Dat
         intervals.select(
             F.struct("entry", "list_name").alias("timeline"),
             _instant("valid_from", EARLIEST).alias("at"),
-            F.struct(labels, depth, "action", "list_name", "entry", "valid_from", "valid_to").alias("verdict"),
+            F.struct(
+                labels, depth, "action", "list_name", "entry", "valid_from", "valid_to"
+            ).alias("verdict"),
         ),
         labels=F.max("verdict.labels"),
         depth=F.max("verdict.depth"),
     )
     candidates = work.store(_covering_entries(captures, longest["labels"], longest["depth"]))
     listed = periods.select("timeline", "timeline.entry").distinct()
-    probes = join_groups(candidates, listed, "entry", ["serial"], sizes=group_sizes(candidates, "entry"))
+    probes = join_groups(
+        candidates, listed, "entry", ["serial"], sizes=group_sizes(candidates, "entry")
+    )
     matched = _as_of(work, work.store(probes.drop("entry")), periods)
     return matched.where(F.col("at") < _instant("verdict.valid_to", LATEST))
 
@@ -128,7 +136,7 @@ def _covering_entries(captures: DataFrame, labels: int, depth: int) -> DataFrame
         .selectExpr(
             "serial",
             "at",
-            "concat_ws('/', substring_index(host, '.', -labels), slice(segments, 1, depth)) AS entry",
+            "concat_ws('/', substring_index(host, '.', -labels), slice(segments, 1, depth)) entry",
         )
     )
 
@@ -136,9 +144,9 @@ def _covering_entries(captures: DataFrame, labels: int, depth: int) -> DataFrame
 def _as_of(work: Workspace, probes: DataFrame, periods: DataFrame) -> DataFrame:
     """Give each probe the `verdict` of the last period on its `timeline` that began by its time.
 
-    Both are sorted into one sequence, which is cut into blocks of equal size wherever that may fall.
-    A busy host or an often changed entry thus spans many tasks, and no pairs are ever formed. Each
-    block inherits the last period of the blocks before it.
+    Both are sorted into one sequence, which is cut into blocks of equal size wherever that may
+    fall. A busy host or an often changed entry thus spans many tasks, and no pairs are ever formed.
+    Each block inherits the last period of the blocks before it.
     """
     block_count = shuffle_partitions(probes.sparkSession)
     # Periods have no serial, so they come before the probes of their instant.

@@ -36,7 +36,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, prose(7, 120)),
         (None, None),
         (-8, prose(8, 30_000) + " " + prose(6, 120)),
-        (2**40, "é ü \x00 漢字 🙂 " * 90),
+        (2**40, "é\u00A0ü \x00 漢字 🙂 " * 90),
         (10, "a" * 70_000),
     ]
 

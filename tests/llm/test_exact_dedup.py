@@ -25,7 +25,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 def test_the_longest_spelling_stays_then_the_smallest_id(spark):
-    rows = [(1, "a b"), (3, " a\tb"), (2, "a\r\nb"), (4, "a b"), (5, "A b")]
+    rows = [(1, "a b"), (3, " a\tb"), (2, "a\r\nb"), (4, "a\u00A0b"), (5, "A b")]
     result = find_exact_copies(documents(spark, rows)).select("doc_id", "keep_id", "group_size")
     assert bag(result) == bag([(1, 2, 3), (2, 2, 3), (3, 2, 3), (4, 4, 1), (5, 5, 1)])
 
@@ -47,4 +47,6 @@ def test_odd_rows(spark, rows):
 
 
 def test_the_report_on_the_sample_corpus(spark, medium_tables):
-    assert_matches_sql(queries.exact_copies(spark, medium_tables), medium_tables, queries_sql.EXACT_COPIES)
+    assert_matches_sql(
+        queries.exact_copies(spark, medium_tables), medium_tables, queries_sql.EXACT_COPIES
+    )

@@ -34,7 +34,9 @@ def textbook_probability(counts: Counter, gram: str) -> float:
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(i, prose(i, 80, letters), lang) for lang, letters in LETTERS.items() for i in range(150)]
+    rows = [
+        (i, prose(i, 80, letters), lang) for lang, letters in LETTERS.items() for i in range(150)
+    ]
     return documents(spark, rows + odd_rows())
 
 
@@ -63,7 +65,9 @@ def test_cutting_texts_into_blocks_changes_no_score(identifier, monkeypatch):
 
 def test_the_whole_text_decides_and_an_unknown_language_is_rejected(identifier):
     late = prose(1, 2000, LETTERS["aa"]) + prose(2, 40_000, LETTERS["bb"])
-    known, long, unknown = identifier.predict([prose(999, 40, LETTERS["aa"]), late, prose(3, 40, "uvwxyz")]).to_pylist()
+    known, long, unknown = identifier.predict(
+        [prose(999, 40, LETTERS["aa"]), late, prose(3, 40, "uvwxyz")]
+    ).to_pylist()
     assert (known["lang_pred"], known["rejected"]) == ("aa", False) and known["score"] > 0.99
     assert long["lang_pred"] == "bb"
     assert unknown["rejected"] and unknown["lang_pred"] in LETTERS
@@ -81,9 +85,13 @@ def test_odd_rows(spark, identifier):
     assert len(found) == docs.count() and all(0 <= row.score <= 1 for row in found)
     undetermined = [row for row in found if row.lang_pred == "und"]
     assert bag(undetermined) == bag((doc_id, "und", 0.0, True) for doc_id in (1, 2, 3, 20, None))
-    kept = drop_unidentified(docs.union(documents(spark, [(99, prose(9, 50, LETTERS["aa"]))])), identifier)
+    kept = drop_unidentified(
+        docs.union(documents(spark, [(99, prose(9, 50, LETTERS["aa"]))])), identifier
+    )
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id")) == bag([(99,), *(row[:1] for row in found if not row.rejected)])
+    assert bag(kept.select("doc_id")) == bag(
+        [(99,), *(row[:1] for row in found if not row.rejected)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -93,7 +101,9 @@ def test_odd_rows(spark, identifier):
 )
 def test_next_to_nothing_to_learn_from(spark, rows, expected):
     docs = documents(spark, rows)
-    assert [row.lang_pred for row in identify_languages(docs, train_identifier(docs)).collect()] == expected
+    assert [
+        row.lang_pred for row in identify_languages(docs, train_identifier(docs)).collect()
+    ] == expected
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_tables):

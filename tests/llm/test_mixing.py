@@ -46,15 +46,21 @@ def test_a_deep_tree_meets_the_target_and_favours_no_size(spark):
 
 
 def test_partitioning_does_not_matter_but_the_seed_does(spark, either_size):
-    rows = [(i, "w " * (i % 17), None, f"s{i % 4}") for i in range(600)] + [(7, "a b", None, "s1")] * 300
+    rows = [(i, "w " * (i % 17), None, f"s{i % 4}") for i in range(600)] + [
+        (7, "a b", None, "s1")
+    ] * 300
     plan = bag(plan_mix(documents(spark, rows, 1), (5, 2, 1)))
     assert bag(plan_mix(documents(spark, rows[::-1], 7), (5, 2, 1))) == plan
     assert bag(plan_mix(documents(spark, rows), (5, 2, 1), seed=1)) != plan
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, " ")], []], ids=["odd", "blank", "empty"])
+@pytest.mark.parametrize(
+    "rows", [odd_rows(), [(1, None), (2, " ")], []], ids=["odd", "blank", "empty"]
+)
 def test_odd_rows(spark, rows):
-    docs = documents(spark, [(i, text, None, None if i is None else f"s{i % 2}") for i, text in rows])
+    docs = documents(
+        spark, [(i, text, None, None if i is None else f"s{i % 2}") for i, text in rows]
+    )
     plan = plan_mix(docs, (5, 2, 1)).collect()
     checked_targets(plan)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in rows]

@@ -40,7 +40,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         return common / (totals[one] + totals[other] - common) >= 0.8
 
     result = []
-    for texts in set(classes_of(counts, (p for p in combinations(counts, 2) if is_link(*p))).values()):
+    for texts in set(
+        classes_of(counts, (p for p in combinations(counts, 2) if is_link(*p))).values()
+    ):
         ids = [doc_id for doc_id, text in rows if (text or "") in texts]
         ids.sort(key=lambda doc_id: math.inf if doc_id is None else doc_id)
         result += [(doc_id, ids[0], len(ids), place == 0) for place, doc_id in enumerate(ids)]
@@ -58,8 +60,12 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 def test_samples_agree_as_often_as_the_weighted_similarity(size):
     chance = np.random.default_rng(size)
     shingles, (one, other) = chance.integers(2**63, size=size), chance.lognormal(0, 1, (2, size))
-    agreement = np.mean(weighted_samples(shingles, one, 4000) == weighted_samples(shingles, other, 4000))
-    assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    agreement = np.mean(
+        weighted_samples(shingles, one, 4000) == weighted_samples(shingles, other, 4000)
+    )
+    assert agreement == pytest.approx(
+        np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03
+    )
 
 
 def test_components_of_a_long_path_a_large_star_and_random_links(spark):
@@ -67,7 +73,9 @@ def test_components_of_a_long_path_a_large_star_and_random_links(spark):
     links = [*pairwise(range(60)), *((100, leaf) for leaf in range(101, 700))]
     links += [tuple(chance.sample(range(1000, 1200), 2)) for _ in range(90)]
     with workspace(spark) as work:
-        found = dict(connected_components(work, frame(spark, "node long, other long", links)).collect())
+        found = dict(
+            connected_components(work, frame(spark, "node long, other long", links)).collect()
+        )
     expected = classes_of({node for link in links for node in link}, links)
     assert classes_of(found, found.items()) == expected
     assert len(set(found.values())) == len(set(expected.values()))
@@ -86,7 +94,11 @@ def test_families_and_chains_around_the_threshold(spark):
     assert bag(find_near_copies(documents(spark, rows))) == bag(brute_force(rows))
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), (30, "One two"), (31, "one\tTWO"), (32, "one")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows",
+    [[*odd_rows(), (30, "One two"), (31, "one\tTWO"), (32, "one")], []],
+    ids=["odd", "empty"],
+)
 def test_odd_rows(spark, rows):
     docs, expected = documents(spark, rows), brute_force(rows)
     assert bag(find_near_copies(docs)) == bag(expected)

@@ -45,7 +45,9 @@ def test_layers_shrink_and_link_only_their_own_nodes():
 @pytest.mark.parametrize("spread", [0, 30], ids=["no structure", "tight clusters"])
 def test_recall_over_several_shards_and_blocks(spark, spread):
     chance = np.random.default_rng(spread)
-    points = chance.normal(size=(4000, 64)) + spread * chance.choice(chance.normal(size=(12, 64)), 4000)
+    points = chance.normal(size=(4000, 64)) + spread * chance.choice(
+        chance.normal(size=(12, 64)), 4000
+    )
     rows = list(enumerate(points.tolist()))
     table = vectors(spark, rows)
     index = build_index(table, vectors_per_shard=2000)
@@ -62,8 +64,18 @@ def test_ties_go_to_smaller_ids_when_a_third_of_the_rows_are_equal(spark):
 
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (2, [0.0, 1e30]), (3, [2.0, 2.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
-    table = vectors(spark, [*usable, usable[0], (3, [5.0, 5.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)])
+    unusable = [
+        None,
+        [],
+        [0.0, -0.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [1.0, -math.inf],
+        [1.0, 2.0, 3.0],
+    ]
+    table = vectors(
+        spark, [*usable, usable[0], (3, [5.0, 5.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
+    )
     assert bag(search_index(build_index(table), table)) == bag(brute_force(usable, [1, 2, 3]))
     assert search_index(build_index(table.limit(0)), table).isEmpty()
     assert search_index(build_index(table), table.limit(0)).isEmpty()

@@ -17,7 +17,7 @@ from starloom.llm.tokenizing import WordEncoder, tokenizer_file
 from tests.llm.support import assert_gapless, documents, odd_rows, stored_rows
 from tests.support import bag
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　\0.7éß漢🙂", "  ", "the", "'s", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0.7éß漢🙂", "  ", "the", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -31,13 +31,17 @@ def plain_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     for doc_id, text in rows:
         ids = [*tokenizers()[0].encode(text or "", add_special_tokens=False).ids, 0]
         for piece, (start, end) in enumerate(pairwise(sorted({0, *range(len(ids), 0, -capacity)}))):
-            pieces.append((doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()))
+            pieces.append(
+                (doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes())
+            )
     return pieces
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=15).map("".join) | st.text(), max_size=6))
+@given(
+    st.lists(st.lists(st.sampled_from(AWKWARD), max_size=15).map("".join) | st.text(), max_size=6)
+)
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name, texts):
     plain, encoder = tokenizers(name)
     found = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
@@ -57,7 +61,9 @@ def test_no_matching_of_large_pieces_is_better(lengths):
     def fewest(rest: list[int]) -> int:
         if not rest:
             return 0
-        paired = [rest[1:i] + rest[i + 1 :] for i in range(1, len(rest)) if rest[0] + rest[i] <= 100]
+        paired = [
+            rest[1:i] + rest[i + 1 :] for i in range(1, len(rest)) if rest[0] + rest[i] <= 100
+        ]
         return 1 + min(map(fewest, [rest[1:], *paired]))
 
     assert len(set(pack(np.array(lengths, int), 100)[0])) == fewest(lengths)
@@ -68,7 +74,9 @@ def test_a_piece_that_cannot_fit_is_refused():
         pack(np.array([11]), 10)
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), (20, " a" * 255), (21, " a" * 256)], []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [[*odd_rows(), (20, " a" * 255), (21, " a" * 256)], []], ids=["odd", "empty"]
+)
 def test_odd_rows_come_back_from_their_sequences(spark, rows):
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(queries.TOKENIZER), 0, 256)
     packed = pack_pieces(pieces.selectExpr("*", "'x' AS serial", "'x' AS offset"), 256, 100)
@@ -83,9 +91,13 @@ def test_odd_rows_come_back_from_their_sequences(spark, rows):
     assert bag(unpacked) == bag((piece[0], piece[-1]) for piece in expected)
 
 
-def test_the_report_on_the_sample_corpus_is_within_a_percent_of_the_lower_bound(spark, medium_tables):
+def test_the_report_on_the_sample_corpus_is_within_a_percent_of_the_lower_bound(
+    spark, medium_tables
+):
     expected = plain_pieces(stored_rows(medium_tables, "documents", "doc_id", "text"), 2048)
     packed = queries.packed_pieces(spark, medium_tables).collect()
     assert bag(row[:5] for row in packed) == bag((*p[:4], zlib.crc32(p[4])) for p in expected)
     assert_gapless(packed, 2048)
-    assert len({row.sequence_id for row in packed}) <= 1.01 * sum(row.length for row in packed) / 2048
+    assert len({row.sequence_id for row in packed}) <= 1.01 * sum(
+        row.length for row in packed
+    ) / 2048

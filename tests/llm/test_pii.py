@@ -16,7 +16,14 @@ from starloom.llm import queries
 from starloom.llm.pii import find_personal_data, train_tagger
 from starloom.llm.pii_examples import labelled_examples
 from starloom.llm.pii_patterns import KINDS, PHONE, standard_entities
-from starloom.llm.tagger import STRIDE, Weights, best_path, best_totals, initial_weights, loss_and_gradients
+from starloom.llm.tagger import (
+    STRIDE,
+    Weights,
+    best_path,
+    best_totals,
+    initial_weights,
+    loss_and_gradients,
+)
 from tests.llm.support import documents, odd_rows, prose, stored_rows
 from tests.support import bag
 
@@ -33,7 +40,9 @@ def plain_entities(text: str) -> list[tuple]:
 
     rules = {
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": bool,
-        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)": lambda value: max(map(int, value.split("."))) < 256,
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)": lambda value: max(
+            map(int, value.split("."))
+        ) < 256,
         r"[0-9]([\x20-]?[0-9])+": is_card,
         r"\+[0-9][\x20().0-9-]+[0-9]": lambda value: 10 <= len(digits(value)) <= 15,
     }
@@ -81,7 +90,9 @@ def test_decoding_matches_trying_every_path():
     }
     best = max(totals, key=lambda path: moves[0, path[0]] + totals[path] + moves[path[-1], 0])
     assert tuple(best_path(scores, moves)) == best
-    through = [max(v for path, v in totals.items() if path[t] == tag) for t, tag in np.ndindex(6, 3)]
+    through = [
+        max(v for path, v in totals.items() if path[t] == tag) for t, tag in np.ndindex(6, 3)
+    ]
     assert best_totals(scores[:, :, None], moves).ravel() == pytest.approx(through)
 
 

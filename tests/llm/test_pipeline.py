@@ -32,5 +32,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 @pytest.mark.parametrize("count", [0, 1])
 def test_a_run_from_a_folder(spark, tmp_path, count):
-    documents(spark, [(1, "some words", "xx")] * count).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, [(1, "some words", "xx")] * count).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == count

@@ -15,7 +15,11 @@ from tests.support import bag
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     docs = [
-        (doc_id, math.inf if doc_id is None else doc_id, re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+        (
+            doc_id,
+            math.inf if doc_id is None else doc_id,
+            re.findall(r"[^\x20\x09-\x0D]+", text or ""),
+        )
         for doc_id, text in rows
     ]
     first = {}
@@ -65,7 +69,10 @@ def test_a_match_between_later_documents_is_found_behind_an_unrelated_leader(spa
 @pytest.mark.parametrize("window", [2, 12, 50])
 def test_texts_made_of_shared_parts(spark, window):
     chance = random.Random(window)
-    parts = [prose(seed, chance.randint(1, 70)) for seed in range(10)] + ["x y " * 40, prose(11, 600)]
+    parts = [prose(seed, chance.randint(1, 70)) for seed in range(10)] + [
+        "x y " * 40,
+        prose(11, 600),
+    ]
     rows = [(i, "\n".join(chance.choices(parts, k=chance.randint(0, 6)))) for i in range(120)]
     assert_matches_brute_force(spark, rows, window)
 

@@ -43,7 +43,10 @@ def assert_sorted(data: bytes, depth: int) -> None:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"abaab" * 4]), min_size=1), st.integers(1, 60))
+@given(
+    st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"abaab" * 4]), min_size=1),
+    st.integers(1, 60),
+)
 def test_suffixes_are_sorted_to_the_depth(parts, depth):
     assert_sorted(b"".join(parts), depth)
 
@@ -56,7 +59,12 @@ def test_pointers_refined_earlier_in_a_sweep_keep_the_order():
 
 def test_a_repeat_of_exactly_the_length_goes_everywhere_and_a_shorter_one_stays(spark):
     passage, shorter = prose(1, 200)[:400], prose(2, 200)[:399]
-    rows = [(1, f"<{passage}>{shorter}"), (2, f"[{passage}]{shorter}"), (3, passage[:200]), (4, passage[200:])]
+    rows = [
+        (1, f"<{passage}>{shorter}"),
+        (2, f"[{passage}]{shorter}"),
+        (3, passage[:200]),
+        (4, passage[200:]),
+    ]
     result = remove_repeated_bytes(documents(spark, rows)).select("doc_id", "removed")
     assert bag(result) == bag([(1, [(1, 401)]), (2, [(1, 401)]), (3, []), (4, [])])
 

@@ -12,14 +12,19 @@ def day(number: int | None) -> datetime | None:
 
 
 def intervals(spark, changes: list[tuple]):
-    schema = "list_name string, entry string, action string, effective_at timestamp_ntz, expires_at timestamp_ntz"
-    return validity_intervals(frame(spark, schema, [(*c[:3], day(c[3]), day(c[4])) for c in changes]))
+    schema = """list_name string, entry string, action string,
+        effective_at timestamp_ntz, expires_at timestamp_ntz"""
+    return validity_intervals(
+        frame(spark, schema, [(*c[:3], day(c[3]), day(c[4])) for c in changes])
+    )
 
 
 def captures(spark, rows: list[tuple]):
     dated = [(page_id, url, day(number)) for page_id, url, number in rows]
     clashing = (f"'extra' AS {name}" for name in ("host", "row", "capture", "verdict", "serial"))
-    return frame(spark, "page_id bigint, url string, fetched_at timestamp_ntz", dated).selectExpr("*", *clashing)
+    return frame(
+        spark, "page_id bigint, url string, fetched_at timestamp_ntz", dated
+    ).selectExpr("*", *clashing)
 
 
 def test_changes_become_half_open_intervals(spark):
@@ -34,8 +39,14 @@ def test_changes_become_half_open_intervals(spark):
         ("x", None, "block", 1, None),
         (None, "b.test", "block", 4, 2),
     ]
-    found = intervals(spark, changes).selectExpr("entry", "action", "day(valid_from)", "day(valid_to)")
-    expected = [("a.test", "block", None, 3), ("a.test", "block", 5, 7), ("a.test", "allow", 9, None)]
+    found = intervals(spark, changes).selectExpr(
+        "entry", "action", "day(valid_from)", "day(valid_to)"
+    )
+    expected = [
+        ("a.test", "block", None, 3),
+        ("a.test", "block", 5, 7),
+        ("a.test", "allow", 9, None),
+    ]
     assert bag(found) == bag(expected)
 
 
@@ -48,12 +59,20 @@ def test_verdicts_match_replaying_the_log_for_each_capture(spark, either_size):
         return chance.choice(hosts) + chance.choice(paths)
 
     changes = [
-        (chance.choice("xy"), address(), chance.choice(ACTIONS), chance.randint(3, 25), chance.randint(5, 30))
+        (
+            chance.choice("xy"),
+            address(),
+            chance.choice(ACTIONS),
+            chance.randint(3, 25),
+            chance.randint(5, 30),
+        )
         for _ in range(90)
     ]
     rows, expected = [(i, address(), chance.randint(1, 31)) for i in range(1500)], []
     for page_id, url, fetched in rows:
-        log = sorted((c for c in changes if c[3] <= fetched), key=lambda c: (c[3], ACTIONS.index(c[2]), c[4]))
+        log = sorted(
+            (c for c in changes if c[3] <= fetched), key=lambda c: (c[3], ACTIONS.index(c[2]), c[4])
+        )
         in_force = [
             (entry.count("."), entry.count("/"), action, name, entry)
             for name, entry, action, _, expiry in {change[:2]: change for change in log}.values()
