@@ -19,6 +19,8 @@ from starloom.sources.storage import Folder
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+# The status of an entry that loaded nothing, but set aside rows that came after their day.
+QUARANTINED = "QUARANTINED"
 
 AUDIT_SCHEMA = {
     "audit_id": "string",
@@ -34,6 +36,8 @@ AUDIT_SCHEMA = {
     "rows_inserted": "bigint",
     "rows_updated": "bigint",
     "rows_rejected": "bigint",
+    "rows_delivered": "bigint",
+    "rows_loaded": "bigint",
     "dimension_rows": "bigint",
     "error_message": "string",
 }
