@@ -25,7 +25,7 @@ MAX_CALIBRATION_TEXTS = 20_000
 CALIBRATION_FOLDS = 10
 FALSE_REJECTION_RATE = 0.005
 # However uniform the calibration texts are, one within so many bits a character of them stays.
-MIN_TOLERATED_BITS = 1.0
+MIN_TOLERATED_BITS = 0.5
 # At this length, chance varies a text's cross-entropy about as much as its subject does.
 NOISY_LENGTH = 200
 SHARPNESS_GRID = np.geomspace(0.25, 64, 33)
