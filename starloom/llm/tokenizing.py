@@ -15,6 +15,8 @@ WORDS_PER_CALL = 256
 WORDS_PER_STEP = 1 << 18
 
 IS_BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
+IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+IS_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
 IS_PRINTABLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 # The first bytes of the characters U+00C0 to U+07FF, none of which is white space.
 STARTS_LETTER = (np.arange(256) >= 0xC3) & (np.arange(256) <= 0xDF)
@@ -28,9 +30,9 @@ def tokenizer_file(name: str) -> str:
 class WordEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    Byte-level BPE never merges a visible character with white space that follows it. Texts are
-    therefore cut at such places into words, each with its leading white space, and the ids of a text
-    are those of its words. Tokenizers of any other kind are given whole texts.
+    Byte-level BPE never merges a visible character with the white space after it, nor a letter with
+    the punctuation after it. Texts are therefore cut at such places into words, and the ids of a
+    text are those of its words. Tokenizers of any other kind are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,8 +61,12 @@ class WordEncoder:
         ids, starts, lengths = self._encode_distinct(coded.dictionary)
         codes = coded.indices.to_numpy()
         for first, end in pairwise(first_words):
-            steps = (codes[i : min(end, i + WORDS_PER_STEP)] for i in range(first, end, WORDS_PER_STEP))
-            yield np.concatenate([ids[:0], *(ids[expand_ranges(starts[w], lengths[w])] for w in steps)])
+            steps = (
+                codes[i : min(end, i + WORDS_PER_STEP)] for i in range(first, end, WORDS_PER_STEP)
+            )
+            yield np.concatenate(
+                [ids[:0], *(ids[expand_ranges(starts[w], lengths[w])] for w in steps)]
+            )
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, and for each word where its own begin and how many they are."""
@@ -69,15 +75,13 @@ class WordEncoder:
         joinable = IS_BLANK[data[bounds[:-1]]] & _ends_visible(data, bounds[1:])
         order, together = np.argsort(~joinable, kind="stable"), int(joinable.sum())
         ordered = words.take(order)
-        parts = [
-            self._ids(["".join(ordered[:together][i : i + WORDS_PER_CALL].to_pylist())])
-            for i in range(0, together, WORDS_PER_CALL)
-        ] + [
-            self._ids(ordered[i : i + WORDS_PER_CALL].to_pylist())
-            for i in range(together, len(words), WORDS_PER_CALL)
-        ]
+        data, bounds = _buffers(ordered)
+        joined = pairwise(bounds[[*range(0, together, WORDS_PER_CALL), together]])
+        parts = [self._ids([str(data[start:end], "utf-8")]) for start, end in joined]
+        for start in range(together, len(words), WORDS_PER_CALL):
+            parts.append(self._ids(ordered[start : start + WORDS_PER_CALL].to_pylist()))
         ids = np.concatenate([np.empty(0, np.uint32), *parts])
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), _buffers(ordered)[1])
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
         place = np.argsort(order)
         return ids, firsts[place], np.diff(firsts)[place]
 
@@ -87,17 +91,17 @@ class WordEncoder:
 
 
 def _stays_inside_word(token) -> bool:
-    is_visible = IS_PRINTABLE[list(token.content.encode())].all()
+    is_visible = (IS_PRINTABLE & ~IS_STOP)[list(token.content.encode())].all()
     return is_visible and not (token.lstrip or token.rstrip or token.single_word)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts without copying them, and the index of each text's first word."""
     data, bounds = _buffers(texts)
-    is_cut = np.append(IS_BLANK[data], True)
-    blanks = np.flatnonzero(is_cut[2:-1]) + 2
-    is_cut[:2] = False
-    is_cut[blanks] = _ends_visible(data, blanks)
+    is_cut = np.zeros(len(data) + 1, bool)
+    places = np.flatnonzero((IS_BLANK | IS_STOP)[data[2:]]) + 2
+    after_letter = IS_ALPHANUMERIC[data[places - 1]]
+    is_cut[places] = after_letter | IS_BLANK[data[places]] & _ends_visible(data, places)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
