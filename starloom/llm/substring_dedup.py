@@ -1,8 +1,9 @@
 """Removing passages that an earlier document has, by difference-cover anchors and extension.
 
 A difference cover is a set of residues such that any two positions reach two of its members after
-the same number of steps, fewer than the period. Word grams are hashed only at those positions, about
-a fifth of all, and are just short enough for two equal windows always to hold one at the same offset.
+the same number of steps, fewer than the period. Word grams are hashed only at those positions,
+about a fifth of all, and are just short enough for two equal windows always to hold one at the same
+offset.
 
 Every anchor that occurs more than once is extended, word by word in both directions, against its
 leader: its occurrence in the earliest document. That costs one comparison per occurrence however
@@ -19,13 +20,14 @@ from operator import ne
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from starloom.llm.arrays import SPANS, Span, batch_of, bounded, gaps_between, merge_spans
-from starloom.llm.documents import KEY, document_key, whole_text
+from starloom.llm.documents import KEY, WHITESPACE, document_key, whole_text
 from starloom.llm.groups import group_sizes, join_groups
 from starloom.llm.workspace import Workspace, store_result, workspace
 
@@ -35,10 +37,13 @@ COVERS = {1: (0,), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
 # A leader's text is sent in excerpts that each serve the anchors of this many positions.
 EXCERPT_STRIDE = 256
 BYTES_PER_STEP = 4 << 20
+TO_BLANKS = bytes.maketrans(WHITESPACE.encode(), b" " * len(WHITESPACE))
 
 ANCHORS = pa.schema({"doc": KEY, "position": pa.int32(), "anchor": pa.int64()})
 EXCERPTS = pa.schema({"excerpt": pa.struct({"doc": KEY, "base": pa.int32()}), "words": pa.binary()})
-WINDOWS = pa.schema({"doc": KEY, "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
+RUNS = pa.schema(
+    {"doc": KEY, "start": pa.int32(), "end": pa.int32(), "digests": pa.list_(pa.binary())}
+)
 RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_words": pa.int64(), "removed": SPANS, "kept": pa.string()}
 )
@@ -71,13 +76,32 @@ class Cover:
         return positions[positions + self.gram <= word_count]
 
 
+class _Words:
+    """A text's words, joined by single blanks so that any run of them is one slice."""
+
+    def __init__(self, data: bytes) -> None:
+        text = data.translate(TO_BLANKS).strip()
+        self._text = b" ".join(text.split()) if b"  " in text else text
+        padded = b" %b " % self._text if text else b" "
+        self._starts = np.flatnonzero(np.frombuffer(padded, np.uint8) == ord(" "))
+
+    def __len__(self) -> int:
+        return len(self._starts) - 1
+
+    def runs(self, starts: ArrayLike, ends: ArrayLike) -> list[bytes]:
+        """The words from each start up to its end, which must lie behind it."""
+        bounds = zip(self._starts[starts].tolist(), (self._starts[ends] - 1).tolist(), strict=True)
+        return [self._text[first:last] for first, last in bounds]
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove each word covered by `window` words that a document with a smaller id also has.
 
     Gives one row per input row: `doc_id`, `n_words`, the maximal `removed` spans of words, and the
-    `kept` words joined by blanks. Words are compared unchanged, and windows are judged on the input.
-    Null, empty and short texts lose nothing, and long ones are read whole. Repeats within a document,
-    or between rows with the same id, stay. A null id comes after all others. No rows give no rows.
+    `kept` words joined by blanks. Words are compared unchanged, and windows are judged on the
+    input. Null, empty and short texts lose nothing, and long ones are read whole. Repeats within a
+    document, or between rows with the same id, stay. A null id comes after all others. No rows give
+    no rows.
     """
     cover = Cover.for_window(window)
     texts = docs.select(
@@ -88,8 +112,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     sources = texts.select("doc", "data")
     with workspace(docs.sparkSession) as work:
         seeds = _seeds(work, sources, cover)
-        windows = work.store(_extend(work, sources.dropDuplicates(["doc"]), seeds, cover))
-        repeats = windows.where("digest IS NULL").unionByName(_settle(work, windows))
+        runs = work.store(_extend(work, sources.dropDuplicates(["doc"]), seeds, cover))
+        repeats = runs.where("digests IS NULL").drop("digests").union(_settle(work, runs, window))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
         by_document = store_result(repeats.groupBy("doc").agg(spans))
     marked = texts.join(by_document, "doc", "left").drop("doc")
@@ -104,9 +128,13 @@ def _seeds(work: Workspace, texts: DataFrame, cover: Cover) -> DataFrame:
         repeated = brief.store(group_sizes(anchors, "anchor").where("members > 1"))
         shared = work.store(join_groups(anchors, repeated, "anchor", place).drop("members"))
     leaders = work.store(
-        shared.groupBy("anchor").agg(
-            F.min(F.struct(*place)).alias("leader"), F.count("*").alias("members")
+        shared.groupBy("anchor")
+        .agg(
+            F.min(F.struct(*place)).alias("leader"),
+            F.max("doc.id").alias("last_id"),
+            F.count("*").alias("members"),
         )
+        .where("last_id > leader.doc.id")
     )
     base = F.col("leader.position") - F.col("leader.position") % EXCERPT_STRIDE
     return work.store(
@@ -125,59 +153,64 @@ def _seeds(work: Workspace, texts: DataFrame, cover: Cover) -> DataFrame:
 
 
 def _extend(work: Workspace, texts: DataFrame, seeds: DataFrame, cover: Cover) -> DataFrame:
-    """Spans that match an earlier leader, and with a `digest` the windows that remain open."""
+    """Spans that match an earlier leader, and with `digests` the runs of open windows."""
     demand = work.store(group_sizes(seeds, "excerpt"))
     wanted = demand.groupBy("excerpt.doc").agg(F.collect_list("excerpt.base").alias("bases"))
     excerpts = work.store(
         texts.join(wanted, "doc").mapInArrow(partial(_excerpts, cover), from_arrow_schema(EXCERPTS))
     )
-    seed = F.struct("excerpt", "shift", "positions", "contested", "words")
+    # Only the leader's words within reach of the anchors go on; `origin` is where they align.
+    reach = cover.period - 1
+    begin = f"(greatest(0, excerpt.base - {reach}) + shift)"
+    origin = f"greatest({begin}, array_min(positions) - {reach}, 0)"
+    head = f"substring_index(words, ' ', array_max(positions) + {cover.window} - {begin})"
+    words = f"substring({head}, length(substring_index(words, ' ', {origin} - {begin})) + 1)"
+    seed = f"""struct(excerpt.doc.id < doc.id AS is_later, positions, contested, {origin} AS origin,
+        binary({words}) AS words)"""
     by_document = (
         join_groups(seeds, excerpts, "excerpt", ["doc", "shift"], sizes=demand)
         .groupBy("doc")
-        .agg(F.collect_list(seed).alias("seeds"))
+        .agg(F.collect_list(F.expr(seed)).alias("seeds"))
     )
     compare = partial(_compare, cover)
-    return texts.join(by_document, "doc").mapInArrow(compare, from_arrow_schema(WINDOWS))
+    return texts.join(by_document, "doc").mapInArrow(compare, from_arrow_schema(RUNS))
 
 
-def _settle(work: Workspace, windows: DataFrame) -> DataFrame:
+def _settle(work: Workspace, runs: DataFrame, window: int) -> DataFrame:
     """The open windows that an earlier document has too."""
-    unsettled = windows.where("digest IS NOT NULL")
+    unsettled = runs.selectExpr("doc", "start", "posexplode(digests) AS (step, digest)").selectExpr(
+        "doc", "start + step AS start", "digest"
+    )
     firsts = work.store(
         unsettled.groupBy("digest")
         .agg(F.min("doc.id").alias("first_id"), F.count("*").alias("members"))
         .where("members > 1")
     )
     with_first = join_groups(unsettled, firsts, "digest", ["doc", "start"])
-    return with_first.where("doc.id > first_id").select(windows.columns)
+    return with_first.where("doc.id > first_id").select("doc", "start", F.col("start") + window)
 
 
 def _hash(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram = cover.gram
     for batch in bounded(batches, "data", BYTES_PER_STEP):
         positions, anchors = [], []
         for data in batch["data"].to_pylist():
-            words = data.split()
+            words = _Words(data)
             positions.append(own := cover.positions(len(words)))
-            anchors += [xxh3_64_intdigest(b" ".join(words[i : i + gram])) for i in own.tolist()]
+            anchors += map(xxh3_64_intdigest, words.runs(own, own + cover.gram))
         docs = batch["doc"].take(np.repeat(np.arange(len(batch)), list(map(len, positions))))
         columns = [docs, np.concatenate(positions), np.array(anchors, np.uint64).view(np.int64)]
         yield pa.record_batch(columns, names=ANCHORS.names).cast(ANCHORS)
 
 
-def _excerpt_start(cover: Cover, base: int) -> int:
-    return max(0, base - cover.period + 1)
-
-
 def _excerpts(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "data", BYTES_PER_STEP):
         rows = []
         for row in batch.to_pylist():
-            words = row["data"].split()
-            for base in row["bases"]:
-                excerpt = words[_excerpt_start(cover, base) : base + EXCERPT_STRIDE + cover.window]
-                rows.append(({"doc": row["doc"], "base": base}, b" ".join(excerpt)))
+            words, bases = _Words(row["data"]), np.array(row["bases"])
+            starts = np.maximum(bases - cover.period + 1, 0)
+            ends = np.minimum(bases + EXCERPT_STRIDE + cover.window, len(words))
+            keys = [(row["doc"], base) for base in row["bases"]]
+            rows += zip(keys, words.runs(starts, ends), strict=True)
         yield batch_of(rows, EXCERPTS)
 
 
@@ -186,32 +219,29 @@ def _compare(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in bounded(batches, "data", BYTES_PER_STEP // 4):
         rows = []
         for row in batch.to_pylist():
-            doc, words, repeated, unsettled = row["doc"], row["data"].split(), [], []
+            doc, words, repeated, unsettled = row["doc"], _Words(row["data"]), [], []
             for seed in row["seeds"]:
                 matching, differing = _extend_seed(cover, words, seed)
                 unsettled += differing
-                if seed["excerpt"]["doc"]["id"] < doc["id"]:
+                if seed["is_later"]:
                     repeated += matching
             rows += [(doc, first, end + window - 1, None) for first, end in merge_spans(repeated)]
-            rows += [
-                (doc, i, i + window, xxh3_128_digest(b" ".join(words[i : i + window])))
-                for first, end in merge_spans(unsettled)
-                for i in range(first, end)
-            ]
-        yield batch_of(rows, WINDOWS)
+            for first, end in merge_spans(unsettled):
+                windows = words.runs(np.arange(first, end), np.arange(first, end) + window)
+                rows.append((doc, first, end + window - 1, list(map(xxh3_128_digest, windows))))
+        yield batch_of(rows, RUNS)
 
 
-def _extend_seed(cover: Cover, words: list[bytes], seed: dict) -> tuple[list[Span], list[Span]]:
+def _extend_seed(cover: Cover, words: _Words, seed: dict) -> tuple[list[Span], list[Span]]:
     """The starts of windows around a seed's anchors: those equal to the leader's, and the open."""
-    origin = _excerpt_start(cover, seed["excerpt"]["base"]) + seed["shift"]
-    theirs, first = seed["words"].split()[max(0, -origin) :], max(0, origin)
-    ours = words[first : first + len(theirs)]
+    theirs, first, size = seed["words"].split(), seed["origin"], len(words)
+    ours = words.runs([first], [min(size, first + len(theirs))])[0].split()
     stops = [first - 1, *compress(count(first), map(ne, ours, theirs)), first + len(ours)]
     matching, differing, contested = [], [], set(seed["contested"])
     for position in seed["positions"]:
         after = bisect_left(stops, position)
         lowest = max(0, position - cover.period + 1)
-        end = min(position, len(words) - cover.window) + 1
+        end = min(position, size - cover.window) + 1
         equal_from = min(end, max(lowest, stops[after - 1] + 1))
         equal_to = max(equal_from, min(end, stops[after] - cover.window + 1))
         matching.append((equal_from, equal_to))
@@ -224,9 +254,9 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "data", BYTES_PER_STEP):
         rows = []
         for row in batch.to_pylist():
-            words = row["data"].split()
+            words = _Words(row["data"])
             removed = merge_spans((span["start"], span["end"]) for span in row["spans"] or ())
-            gaps = gaps_between(removed, len(words))
-            kept = b" ".join(b" ".join(words[start:end]) for start, end in gaps if start < end)
+            starts, ends = np.array(list(gaps_between(removed, len(words)))).T
+            kept = b" ".join(words.runs(starts[starts < ends], ends[starts < ends]))
             rows.append((row["doc_id"], len(words), removed, kept.decode(errors="replace")))
         yield batch_of(rows, RESULT)
