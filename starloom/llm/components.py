@@ -1,28 +1,39 @@
 """Connected components by randomised contraction, without any links on the application's side."""
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.groups import group_sizes, join_groups
 from starloom.llm.workspace import Workspace
 
+# Bounds the links that a task looks at together.
+BATCHES_PER_STEP = 32
+
 
 def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     """A `component` for each `node` of the links (`node`, `other`); its name is one of its nodes.
 
-    In every step each node takes the name of its best neighbour, or keeps its own if that is better,
-    and links within one name vanish. Best is at first the greatest number, so that stars around such
-    a hub vanish at once. After that it is random, which shrinks any graph by a constant factor.
+    In every step each node takes the name of its best neighbour, or keeps its own if that is
+    better, and links within one name vanish. What is best is drawn anew each time, which shrinks
+    any graph by a constant factor. Before that, each task turns what its own links connect into
+    stars around their best nodes, so that a few steps are usually enough.
     """
-    renamings = []
-    links, seen = work.store_measured(links.select("node", "other"), links=F.count("*"))
+    renamings, links = [], links.select("node", "other")
     for step in count():
+        ranks = [F.xxhash64(F.lit(step), end) for end in ("node", "other")]
+        ranked = links.select("*", *ranks).toDF("node", "other", "node_rank", "other_rank")
+        links, seen = work.store_measured(
+            ranked.hint("rebalance", "other").mapInArrow(_as_stars, "node bigint, other bigint"),
+            links=F.count("*"),
+        )
         if not seen["links"]:
             break
         ends = links.selectExpr("explode(array(node, other)) AS end", "node", "other")
-        ranks = [F.xxhash64(F.lit(step), end) if step else F.col(end) for end in ("node", "other")]
         better = F.when(ranks[0] > ranks[1], F.col("node")).otherwise(F.col("other"))
         renaming = work.store(
             ends.groupBy("end").agg(
@@ -30,10 +41,7 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
             )
         )
         renamed = _renamed(_renamed(links, "node", renaming, renaming), "other", renaming, renaming)
-        remaining = renamed.where("node != other").select(
-            F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-        )
-        links, seen = work.store_measured(remaining.distinct(), links=F.count("*"))
+        links = renamed.where("node != other").distinct()
         renamings.append(renaming.selectExpr("end AS node", "name AS component"))
     components = renamings.pop() if renamings else links.toDF("node", "component")
     for earlier in reversed(renamings):
@@ -44,10 +52,30 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
 def merge_components(labelled: DataFrame, merged: DataFrame) -> DataFrame:
     """Replace each row's `component` by the one that it has, as a `node`, in `merged`."""
     sizes = group_sizes(labelled, "component").withColumnRenamed("component", "end")
-    return _renamed(labelled, "component", merged.selectExpr("node AS end", "component AS name"), sizes)
+    return _renamed(
+        labelled, "component", merged.selectExpr("node AS end", "component AS name"), sizes
+    )
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame, sizes: DataFrame) -> DataFrame:
     names = renaming.select("end", "name")
-    joined = join_groups(rows.withColumn("end", F.col(column)), names, "end", rows.columns, "left", sizes)
+    joined = join_groups(
+        rows.withColumn("end", F.col(column)), names, "end", rows.columns, "left", sizes
+    )
     return joined.withColumn(column, F.coalesce("name", column)).select(rows.columns)
+
+
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes, each to the highest ranked one that it can reach."""
+    batches = iter(batches)
+    while some := list(islice(batches, BATCHES_PER_STEP)):
+        links = np.array(pa.Table.from_batches(some).columns)
+        nodes, firsts, ends = np.unique(links[:2], return_index=True, return_inverse=True)
+        best_first = np.argsort(links[2:].ravel()[firsts])[::-1]
+        nodes, ends, hubs = nodes[best_first], np.argsort(best_first)[ends], np.arange(len(nodes))
+        while (ends := hubs[ends[:, hubs[ends[0]] != hubs[ends[1]]]]).size:
+            np.minimum.at(hubs, ends.max(axis=0), ends.min(axis=0))
+            while (hubs != hubs[hubs]).any():
+                hubs = hubs[hubs]
+        is_leaf = hubs != np.arange(len(nodes))
+        yield pa.record_batch({"node": nodes[is_leaf], "other": nodes[hubs[is_leaf]]})
