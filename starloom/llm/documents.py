@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The whole text with U+FFFD for any bytes that are not UTF-8, which Python could not take."""
+    return F.make_valid_utf8(whole_text())
+
+
 def document_key(*also: str) -> Column:
     """A key that is never null and sorts like `doc_id`, with a null id last.
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import bounded_sample, whole_text
+from starloom.llm.documents import bounded_sample, readable_text
 from starloom.llm.kneser_ney import CharacterModel, gram_blocks
 from starloom.llm.workspace import workspace
 
@@ -107,10 +107,9 @@ def train_identifier(
     The languages share `max_ngrams` equally. Calibration reads at most `max_calibration_texts` of
     the held-back texts, and rejects at most the share `false_rejection_rate` of them.
     """
+    is_held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", (
-            F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-        ).alias("held_back")
+        "lang", readable_text().alias("text"), is_held_back.alias("held_back")
     )
     counts = _frequent_grams(texts, max_ngrams)
     trial = _estimate(counts, "count_in_trial")
@@ -149,7 +148,7 @@ def _prediction(identifier: LanguageIdentifier) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return identifier.predict(texts.to_pylist())
 
-    return F.arrow_udf(predict, "lang_pred string, score double, rejected boolean")(whole_text())
+    return F.arrow_udf(predict, "lang_pred string, score double, rejected boolean")(readable_text())
 
 
 def _frequent_grams(texts: DataFrame, max_ngrams: int) -> pa.Table:

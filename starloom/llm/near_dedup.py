@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components, merge_components
-from starloom.llm.documents import document_key, select_documents, whole_text
+from starloom.llm.documents import document_key, readable_text, select_documents, whole_text
 from starloom.llm.groups import group_sizes, join_groups
 from starloom.llm.shingles import weighted_sets
 from starloom.llm.weighted_minhash import band_keys, overlap
@@ -29,6 +29,8 @@ from starloom.llm.workspace import Workspace, store_result, workspace
 
 # Keeps rounding from deciding a pair that is exactly at the threshold.
 TOLERANCE = 1e-9
+# The weights of a cell's members agree to about one part in so many.
+GRID = 100
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def _classified_texts(work: Workspace, docs: DataFrame, similarity: Similarity)
         .agg(
             F.min(document_key()).alias("doc"),
             F.count("*").alias("members"),
-            F.first(whole_text()).alias("text"),
+            F.first(readable_text()).alias("text"),
         )
         .withColumn("serial", F.monotonically_increasing_id()),
         texts=F.count("*"),
@@ -137,9 +139,8 @@ def _components(work: Workspace, sets: DataFrame, similarity: Similarity) -> Dat
         .withColumn("common", F.coalesce("common", "shared"))
         .drop("other", "is_link")
     )
-    bridges = _compare(
-        work, _open_pairs(work, placed, similarity), sets, similarity
-    ).where("is_link")
+    pairs = _open_pairs(work, _divided_buckets(work, placed), similarity)
+    bridges = _compare(work, pairs, sets, similarity).where("is_link")
     merged = connected_components(work, bridges.select("ends.*"))
     return merge_components(nodes.select("node", "component"), merged)
 
@@ -158,12 +159,8 @@ def _bucket_entries(work: Workspace, sets: DataFrame, similarity: Similarity) ->
     )
 
 
-def _open_pairs(work: Workspace, placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of one bucket that might be similar, and whose `ends` are in different components.
-
-    One of the two is outside the bucket's largest component. What they have in common lies either
-    within the pivot or outside it, and each part is at most the smaller of their two weights there.
-    """
+def _divided_buckets(work: Workspace, placed: DataFrame) -> DataFrame:
+    """Each member `a` of a bucket with several components, and its `cell` of like members there."""
     parts = placed.groupBy("bucket", "component").count()
     divided = work.store(
         parts.groupBy("bucket")
@@ -174,20 +171,38 @@ def _open_pairs(work: Workspace, placed: DataFrame, similarity: Similarity) -> D
         )
         .where("parts > 1 AND members > 2")
     )
-    member = F.struct(
-        "node", "component", "total", "common", F.expr("shared - common AS elsewhere")
-    )
-    members = work.store(
-        join_groups(placed, divided, "bucket", ["node"]).select(
-            "bucket", "largest", member.alias("a")
+    return work.store(
+        join_groups(placed, divided, "bucket", ["node"]).selectExpr(
+            "struct(node, component, total, common, shared - common AS elsewhere) AS a",
+            f"""struct(bucket, component = largest AS is_in_largest, floor({GRID} * ln(total)),
+                floor({GRID} * common / total), floor({GRID} * shared / total)) AS cell""",
         )
     )
-    outsiders = members.where("a.component != largest").selectExpr("bucket", "a AS b")
+
+
+def _open_pairs(work: Workspace, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of one bucket that might be similar, and whose `ends` are in different components.
+
+    One of the two is outside the bucket's largest component. What they have in common lies either
+    within the pivot or outside it, and each part is at most the smaller of their two weights there.
+    That bound is first put to whole cells, so that members meet only where it leaves some hope.
+    """
     most_common = F.least("a.common", "b.common") + F.least("a.elsewhere", "b.elsewhere")
+    is_possible = similarity.is_reached(most_common, F.col("a.total"), F.col("b.total"))
+    best_case = "struct(min(a.total) total, max(a.common) common, max(a.elsewhere) elsewhere) AS a"
+    cells = work.store(
+        members.groupBy("cell").agg(F.expr(best_case), F.count("*").alias("members"))
+    )
+    outside = cells.where("NOT cell.is_in_largest").selectExpr("cell.bucket", "cell", "a AS b")
+    hosts = cells.selectExpr("cell.bucket", "cell AS host", "a")
+    meetings = hosts.join(outside, "bucket").where(is_possible).select("cell", "host")
+    visitors = join_groups(members, meetings, "cell", ["a.node"], sizes=cells)
     return (
-        join_groups(members, outsiders, "bucket", ["a.node"], sizes=divided)
-        .where("a.component = largest OR a.component < b.component")
-        .where(similarity.is_reached(most_common, F.col("a.total"), F.col("b.total")))
+        join_groups(
+            members, visitors.selectExpr("host AS cell", "a AS b"), "cell", ["a.node"], sizes=cells
+        )
+        .where("cell.is_in_largest OR a.component < b.component")
+        .where(is_possible)
         .selectExpr(
             "least(a.node, b.node) AS node",
             "greatest(a.node, b.node) AS other",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.arrays import batch_of, bounded
-from starloom.llm.documents import whole_text
+from starloom.llm.documents import readable_text
 from starloom.llm.tokenizing import WordEncoder
 from starloom.llm.workspace import store_result, workspace
 
@@ -55,7 +55,7 @@ def cut_pieces(
     where the application runs, and sent along with the tasks.
     """
     cut = partial(_cut, Path(tokenizer_path).read_text("utf-8"), end_id, capacity)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(PIECES))
 
 

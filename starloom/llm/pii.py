@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.arrays import batch_of, bounded
-from starloom.llm.documents import bounded_sample, whole_text
+from starloom.llm.documents import bounded_sample, readable_text
 from starloom.llm.pii_examples import labelled_examples
 from starloom.llm.pii_patterns import KINDS, in_order, is_plausible, standard_entities
 from starloom.llm.tagger import Entity, LabelledText, Tagger
@@ -33,7 +33,7 @@ def train_tagger(
     steps: int = TRAINING_STEPS,
 ) -> Tagger:
     """Train on any `annotated` texts, and on a snippet each of at most `max_snippets` documents."""
-    text = whole_text()
+    text = readable_text()
     first_mark = F.nullif(F.regexp_instr(text, F.lit("[0-9@]")), F.lit(0))
     middle = F.coalesce(first_mark, F.pmod(F.hash(text), F.length(text) + 1))
     start = F.greatest(F.lit(1), middle - SNIPPET_LENGTH // 2)
@@ -51,7 +51,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     the spans that touch none of them and pass their kind's check. A null text counts as empty. Only
     the text decides, so repeated rows agree and ids may be null. No rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return texts.mapInArrow(partial(_scan, tagger), from_arrow_schema(RESULT))
 
 
