@@ -1,6 +1,7 @@
 """The daily jobs: the load of the two main dimensions, and the whole day from raw files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,7 @@ from starloom.functions.sql import literal
 from starloom.model import tables
 from starloom.model.dimensions import DIM_ORDER
 from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
-from starloom.operators.rules import LATE, REASON, passes_all
+from starloom.operators.rules import LATE, passes_all
 from starloom.plans.facts import ORDER_FACT, publish_order_fact
 from starloom.plans.lookups import refresh_lookups
 from starloom.plans.orders import load_orders
@@ -19,7 +20,6 @@ from starloom.plans.staging import PARSES, read_raw_files, stage_raw_files
 from starloom.plans.warehouse import Load, Warehouse
 from starloom.reports.revenue import monthly_revenue
 from starloom.sources.audit import Run, new_run_id
-from starloom.sources.csv import read_csv
 from starloom.sources.scratch import materialize, temporary_folder
 from starloom.sources.tables import Table
 from starloom.sources.versions import VersionedTable
@@ -94,11 +94,10 @@ def run_full_day(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     run = Run(FULL_RUN_JOB, load_date, run_id or new_run_id())
-    staged = _stage_day(warehouse, raw_folder, run, rule_set, tables.RAW_TABLES)
-    load_all_dimensions(
-        spark, staged, warehouse_folder, load_date, run.run_id, rule_set, carry_forward=True
-    )
-    _quarantine_late_lines(warehouse, raw_folder, run, rule_set)
+    with _staged_day(warehouse, raw_folder, run, rule_set, tables.RAW_TABLES) as staged:
+        load_all_dimensions(
+            spark, staged, warehouse_folder, load_date, run.run_id, rule_set, carry_forward=True
+        )
     with warehouse.audit.logging_failure(run, "MONTHLY_REVENUE"):
         report = monthly_revenue(warehouse.stored(DIM_ORDER).current())
         return VersionedTable(spark, f"{warehouse_folder}/MONTHLY_REVENUE").replace(report)
@@ -118,36 +117,32 @@ def run_order_day(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     run = Run(ORDER_DAY_JOB, load_date, run_id or new_run_id())
-    staged = _stage_day(warehouse, raw_folder, run, rule_set, ORDER_DAY_TABLES)
-    load_orders(warehouse, staged, run, rule_set=rule_set, carry_forward=True)
-    _quarantine_late_lines(warehouse, raw_folder, run, rule_set)
+    with _staged_day(warehouse, raw_folder, run, rule_set, ORDER_DAY_TABLES) as staged:
+        load_orders(warehouse, staged, run, rule_set=rule_set, carry_forward=True)
     with warehouse.audit.logging_failure(run, ORDER_FACT):
         return publish_order_fact(spark, staged, warehouse_folder)
 
 
-def _stage_day(
+@contextmanager
+def _staged_day(
     warehouse: Warehouse, raw_folder: str, run: Run, rule_set: RuleSet, sources: Sequence[Table]
-) -> str:
+) -> Iterator[str]:
+    """Stage a day for the block to load, and then deal with the lines of earlier days.
+
+    Staging's rejects last only until the next run, so its valid late lines go on to the order
+    dimension's quarantine, which also tells them from lines that it has had before.
+    """
+    spark, lines, day = warehouse.spark, tables.ORDER_DETAILS, run.load_date
     staged, rejected = f"{warehouse.folder}/Integration", f"{warehouse.folder}/Rejected"
     with warehouse.audit.logging_failure(run, "Integration"):
-        stage_raw_files(
-            warehouse.spark, raw_folder, staged, rejected, rule_set, run.load_date, sources
-        )
-    return staged
-
-
-def _quarantine_late_lines(
-    warehouse: Warehouse, raw_folder: str, run: Run, rule_set: RuleSet
-) -> None:
-    """Staging's rejects last only a day, so its valid late lines go on to the dimension's."""
-    spark, table = warehouse.spark, tables.ORDER_DETAILS
-    rejected = read_csv(spark, None, f"{warehouse.folder}/Rejected/{table.label}")
-    if REASON in rejected.columns and not rejected.where(f"{REASON} = '{LATE}'").isEmpty():
-        rows = read_raw_files(spark, raw_folder, table, run.load_date)
-        valid = rows.where(passes_all([*rules_for(table, rule_set), PARSES]))
+        counts = stage_raw_files(spark, raw_folder, staged, rejected, rule_set, day, sources)
+    yield staged
+    if not counts.where(f"table_name = '{lines.name}' AND outcome = '{LATE}'").isEmpty():
+        earlier = read_raw_files(spark, raw_folder, lines, day).where(f"data_date < {literal(day)}")
+        valid = earlier.where(passes_all([*rules_for(lines, rule_set), PARSES]))
         with temporary_folder(spark) as scratch:
-            late = materialize(valid.where(f"data_date < {literal(run.load_date)}"), scratch)
-            warehouse.sort_arrivals(DIM_ORDER, late, table, run.job_name, run.run_id)
+            late = materialize(valid, scratch)
+            warehouse.sort_arrivals(DIM_ORDER, late, lines, run.job_name, run.run_id)
 
 
 def _main_loads(

@@ -101,7 +101,7 @@ def test_only_listed_lookups_land_each_with_its_delimiter(spark, deliver, raw):
         "config.json": manifest,
         "A.txt": 'K|V\n1|"a|b"',
         "s/B.txt": "K\tV\n2\t",
-        "a.txt": "K\n3",
+        "a.txt": 'K\n"a file that would fail the run if it were opened' + "3" * 5_000_000,
     }
     folder = deliver({f"source-file/{path}": text for path, text in texts.items()})
     landing.land_lookups(spark, folder, str(raw), MORNING)
