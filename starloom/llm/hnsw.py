@@ -99,9 +99,8 @@ class Graph:
         """Expand each point's nearest open node until none of its best is open."""
         nodes = np.full((len(points), breadth), -1, np.int32)
         distances, is_open = np.full(nodes.shape, np.inf), np.zeros(nodes.shape, bool)
-        nodes[:, :1], distances[:, :1], is_open[:, 0] = entries, self._distances(
-            points, entries
-        ), True
+        nodes[:, :1], is_open[:, 0] = entries, True
+        distances[:, :1] = self._distances(points, entries)
         active = np.arange(len(points))
         # The padding -1 addresses the last column, which counts as seen.
         seen = np.zeros((len(points), len(layer) + 1), bool)

@@ -175,9 +175,8 @@ def _frequent_grams(texts: DataFrame, max_ngrams: int) -> pa.Table:
             .agg(F.min("grade").alias("cut"))
         )
         # A language has a cut only if it keeps an n-gram, so there are at most `max_ngrams`.
-        return graded.join(
-            F.broadcast(cuts), "lang"
-        ).where("grade >= cut").select(counts.columns).toArrow()
+        frequent = graded.join(F.broadcast(cuts), "lang").where("grade >= cut")
+        return frequent.select(counts.columns).toArrow()
 
 
 def _estimate(counts: pa.Table, column: str) -> LanguageIdentifier:

@@ -57,10 +57,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def _scan(tagger: Tagger, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", BYTES_PER_STEP):
-        rows, texts = [], batch["text"].to_pylist()
-        for doc_id, text, tagged in zip(
-            batch["doc_id"].to_pylist(), texts, tagger.find(texts), strict=True
-        ):
+        rows, doc_ids, texts = [], batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+        for doc_id, text, tagged in zip(doc_ids, texts, tagger.find(texts), strict=True):
             standard = standard_entities(text)
             added = set(_additions(text, standard, tagged))
             entities = in_order([*standard, *added])

@@ -34,6 +34,7 @@ HARMLESS = (
     "at W", "W (W)", "[99]", "https://W.T/W/9999", "9999-99-99 99:99",
 )
 TOP_LEVEL_DOMAINS = ("com", "org", "net", "de", "fr", "es", "io", "co.uk")
+LETTERS = string.ascii_lowercase + "aeiou"
 CONTEXT = 40
 
 
@@ -64,9 +65,7 @@ def _fill(template: str, chance: random.Random) -> str:
     makers = {
         "9": lambda: chance.choice(string.digits),
         "N": lambda: str(chance.randrange(256)),
-        "W": lambda: "".join(
-            chance.choices(string.ascii_lowercase + "aeiou", k=chance.randint(3, 8))
-        ),
+        "W": lambda: "".join(chance.choices(LETTERS, k=chance.randint(3, 8))),
         "H": lambda: f"{chance.randrange(1 << 16):04x}",
         "T": lambda: chance.choice(TOP_LEVEL_DOMAINS),
     }

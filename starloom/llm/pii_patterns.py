@@ -1,5 +1,6 @@
 """Personal data in its standard forms, and the checks that any finding has to pass."""
 
+import string
 from ipaddress import IPv6Address
 
 import regex
@@ -23,9 +24,9 @@ DIALLED_NUMBER = regex.compile(r"\+?[0-9(]+([ ()./-]+[0-9]+)+")
 
 def standard_entities(text: str) -> list[Entity]:
     """Each kind's leftmost, non-overlapping matches that pass its check, by start and kind."""
-    kinds = [EMAIL] * ("@" in text) + [IP, CARD, PHONE] * any(
-        digit in text for digit in "0123456789"
-    )
+    kinds = [EMAIL] if "@" in text else []
+    if any(digit in text for digit in string.digits):
+        kinds += [IP, CARD, PHONE]
     found = [
         Entity(*match.span(), kind)
         for kind in kinds
@@ -53,10 +54,9 @@ def is_plausible(kind: int, value: str) -> bool:
 
 def passes_luhn(digits: str) -> bool:
     """Whether a number ends in the right check digit."""
-    plain, doubled = digits[::-2], digits[-2::-2]
-    return (
-        sum(map(int, plain)) + sum(sum(divmod(2 * int(digit), 10)) for digit in doubled)
-    ) % 10 == 0
+    plain = sum(map(int, digits[::-2]))
+    doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
+    return (plain + doubled) % 10 == 0
 
 
 def _passes(kind: int, value: str) -> bool:

@@ -62,9 +62,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     found = find_personal_data(docs, train_tagger(docs))
     listing = "array_join(transform({}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')"
-    return found.withColumn(
-        "standard", F.expr("filter(findings, one -> one.is_standard)")
-    ).selectExpr(
+    standard = F.filter("findings", lambda one: one["is_standard"])
+    return found.withColumn("standard", standard).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(standard, one -> one.kind = '{k}'))) AS n_{k}" for k in KINDS),
         f"sha2({listing.format('standard')}, 256) AS base_sha256",

@@ -74,9 +74,10 @@ def weighted_sets(
 ) -> DataFrame:
     """The `shingles` and `weights` of stored texts (`serial`, `text`), with the `total` weight.
 
-    A weight is the shingle's count in the text times 1 + ln((1 + texts) / (1 + texts that have
-    it)). `shared` is the weight of shingles that another text has too; texts in which that is under
-    the fraction `min_shared` are left out. Serials of neighbouring rows should be consecutive.
+    A weight is tf * (1 + ln((1 + n) / (1 + df))), for a shingle that occurs tf times in the text
+    and in df of the n texts. `shared` is the weight of shingles that another text has too; texts in
+    which that is under the fraction `min_shared` are left out. Serials of neighbouring rows should
+    be consecutive.
     """
     parts = max(shuffle_partitions(texts.sparkSession), text_bytes // BATCH_BYTES)
     batched = texts.selectExpr(f"serial DIV {text_count // parts + 1} AS batch", "serial", "text")

@@ -226,9 +226,8 @@ def _crf_loss(
     length, count, batch = scores.shape
     scores = scores.astype(float) - scores.max(axis=1, keepdims=True)
     emitted, moves = np.exp(scores), np.exp(transitions.astype(float))
-    forward, backward, scales = np.empty_like(emitted), np.ones_like(emitted), np.empty(
-        (length, 1, batch)
-    )
+    forward, backward = np.empty_like(emitted), np.ones_like(emitted)
+    scales = np.empty((length, 1, batch))
     for time in range(length):
         reached = emitted[time] * (moves.T @ forward[time - 1] if time else 1)
         scales[time] = reached.sum(axis=0)

@@ -77,9 +77,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def drop_blocked(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """The rows that `judge_captures` does not block, with all their columns."""
-    return _with_verdict(captures, intervals).where(
-        "NOT verdict.action <=> 'block'"
-    ).select("row.*")
+    judged = _with_verdict(captures, intervals)
+    return judged.where("NOT verdict.action <=> 'block'").select("row.*")
 
 
 def _with_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -94,9 +93,8 @@ def _with_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         distinct = work.store(
             group_sizes(rows, "capture").withColumn("serial", F.monotonically_increasing_id())
         )
-        verdicts = _in_force(work, distinct, intervals).groupBy("serial").agg(
-            F.max("verdict").alias("verdict")
-        )
+        in_force = _in_force(work, distinct, intervals)
+        verdicts = in_force.groupBy("serial").agg(F.max("verdict").alias("verdict"))
         judged = store_result(distinct.join(verdicts, "serial", "left"))
     return join_groups(rows, judged, "capture", ["row.page_id"])
 
@@ -105,13 +103,12 @@ def _in_force(work: Workspace, captures: DataFrame, intervals: DataFrame) -> Dat
     """For each capture's `serial`, a `verdict` from every entry that covers it at its time."""
     labels = F.size(F.split(F.substring_index("entry", "/", 1), r"\.")).alias("labels")
     depth = (F.size(F.split("entry", "/")) - 1).alias("depth")
+    verdict = F.struct(labels, depth, "action", "list_name", "entry", "valid_from", "valid_to")
     periods, longest = work.store_measured(
         intervals.select(
             F.struct("entry", "list_name").alias("timeline"),
             _instant("valid_from", EARLIEST).alias("at"),
-            F.struct(
-                labels, depth, "action", "list_name", "entry", "valid_from", "valid_to"
-            ).alias("verdict"),
+            verdict.alias("verdict"),
         ),
         labels=F.max("verdict.labels"),
         depth=F.max("verdict.depth"),

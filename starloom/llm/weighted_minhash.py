@@ -11,9 +11,9 @@ UNIFORM_BITS = 21
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """Hashes of `count` samples. Two sets agree in each with a chance equal to their similarity.
 
-    For each sample, a shingle's hash seeds its variates r, c ~ Gamma(2, 1) and beta ~ Uniform(0,
-    1). Its weight w falls into the step t = floor(ln(w) / r + beta), and the sample is the pair of
-    shingle and step that has the least c / exp(r (t - beta + 1)).
+    For each sample, a shingle's hash seeds two Gamma(2, 1) variates r and c and a uniform one,
+    beta. Its weight w falls into the step t = floor(ln(w) / r + beta), and the sample is the pair
+    of shingle and step that has the least c / exp(r (t - beta + 1)).
     """
     samples = np.arange(count)
     salts = mix((samples + 1).astype(np.uint64) * GOLDEN_GAMMA)[:, None]

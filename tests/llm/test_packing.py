@@ -98,6 +98,5 @@ def test_the_report_on_the_sample_corpus_is_within_a_percent_of_the_lower_bound(
     packed = queries.packed_pieces(spark, medium_tables).collect()
     assert bag(row[:5] for row in packed) == bag((*p[:4], zlib.crc32(p[4])) for p in expected)
     assert_gapless(packed, 2048)
-    assert len({row.sequence_id for row in packed}) <= 1.01 * sum(
-        row.length for row in packed
-    ) / 2048
+    lower_bound = sum(row.length for row in packed) / 2048
+    assert len({row.sequence_id for row in packed}) <= 1.01 * lower_bound

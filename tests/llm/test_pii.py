@@ -34,15 +34,16 @@ def plain_entities(text: str) -> list[tuple]:
     def digits(value: str) -> list[int]:
         return [int(digit) for digit in reversed(value) if digit.isdigit()]
 
+    def is_ip(value: str) -> bool:
+        return max(map(int, value.split("."))) <= 255
+
     def is_card(value: str) -> bool:
         doubled = [digit * (1 + place % 2) for place, digit in enumerate(digits(value))]
         return 14 <= len(doubled) <= 19 and sum(n - 9 * (n > 9) for n in doubled) % 10 == 0
 
     rules = {
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": bool,
-        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)": lambda value: max(
-            map(int, value.split("."))
-        ) < 256,
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)": is_ip,
         r"[0-9]([\x20-]?[0-9])+": is_card,
         r"\+[0-9][\x20().0-9-]+[0-9]": lambda value: 10 <= len(digits(value)) <= 15,
     }

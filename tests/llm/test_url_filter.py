@@ -22,9 +22,8 @@ def intervals(spark, changes: list[tuple]):
 def captures(spark, rows: list[tuple]):
     dated = [(page_id, url, day(number)) for page_id, url, number in rows]
     clashing = (f"'extra' AS {name}" for name in ("host", "row", "capture", "verdict", "serial"))
-    return frame(
-        spark, "page_id bigint, url string, fetched_at timestamp_ntz", dated
-    ).selectExpr("*", *clashing)
+    pages = frame(spark, "page_id bigint, url string, fetched_at timestamp_ntz", dated)
+    return pages.selectExpr("*", *clashing)
 
 
 def test_changes_become_half_open_intervals(spark):
