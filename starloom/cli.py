@@ -33,6 +33,7 @@ from starloom.session import build_session
 from starloom.sources.audit import utc_now
 from starloom.sources.jdbc import Database
 from starloom.sources.parquet import write_parquet
+from starloom.sources.scratch import releasing_scratch
 from starloom.sources.tables import Table, describe_table, read_table
 from starloom.sources.versions import VersionedTable
 
@@ -309,16 +310,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     spark = SparkSession.getActiveSession() or build_session(f"starloom {command.__name__}")
     try:
-        result = command(spark, **options)
+        with releasing_scratch(spark):
+            _show(command(spark, **options))
     except LoadError:
         log.exception("%s failed", command.__name__)
         return 1
+    return 0
+
+
+def _show(result: DataFrame | list | None) -> None:
     if isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=False)
     else:
         for line in result or []:
             print(line if isinstance(line, str) else json.dumps(line))
-    return 0
 
 
 def _named(choices: dict[str, Callable[..., DataFrame]], name: str) -> Callable[..., DataFrame]:

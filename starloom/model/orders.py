@@ -17,7 +17,7 @@ from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.drops import drop_of, latest_day
 from starloom.operators.rules import Rule, passes_all
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import HotKeys, salted_join
 from starloom.sources.tables import read_table
 
 LINE_KEY = ("data_date", "order_detail_code")
@@ -80,7 +80,7 @@ def order_source(tables: OrderTables) -> DataFrame:
     return joined.selectExpr("data_date", *DIM_ORDER.attribute_names)
 
 
-def locate(headers: DataFrame, warehouses: DataFrame, probe: DataFrame) -> DataFrame:
+def locate(headers: DataFrame, warehouses: DataFrame, probe: DataFrame | HotKeys) -> DataFrame:
     """Accepted headers with their branch's warehouse, joined before they multiply into lines."""
     branches = latest_per_key(warehouses, BRANCH_KEY, ["row_id"]).selectExpr(
         *BRANCH_KEY, "warehouse_branch_code", "country_code", "city AS warehouse_city"

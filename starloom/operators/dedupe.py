@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import all_present, listed
-from starloom.operators.skew import hot_key_condition
+from starloom.operators.skew import HotKeys, hot_key_condition
 
 NEWEST = ("data_date", "row_id")
 
@@ -24,16 +24,22 @@ def latest_per_key(
 
 
 def mark_latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, among: str = "true"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    flag: str,
+    among: str = "true",
+    probe: HotKeys | None = None,
 ) -> DataFrame:
     """Keep every row and add `flag`, true for the one that `latest_per_key` would choose.
 
     Only rows with a whole key that meet the condition `among` compete. The others stay grouped by
     the task they come from, and so do the copies of a hot key until each task has a finalist.
+    `probe` spares looking for hot keys that are known already.
     """
     competes = f"coalesce(({among}) AND {all_present(keys)}, false)"
     marked = rows.selectExpr("*", f"{competes} AS {flag}", "spark_partition_id() AS _task")
-    heats = ["_task"] if hot_key_condition(rows.where(competes), keys) else []
+    heats = ["_task"] if hot_key_condition(probe or rows.where(competes), keys) else []
     for group in [*heats, f"IF({flag}, -1, _task)"]:
         rank = _rank([*keys, flag, group], order)
         marked = marked.withColumn(flag, F.expr(f"{flag} AND {rank} = 1"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.parsing import ISO_DATE, parse_date
 from starloom.functions.sql import Schema, all_present, labels_where, listed, literal
 from starloom.operators.dedupe import mark_latest
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import HotKeys, salted_join
 
 REASON = "reject_reason"
 SUPERSEDED = "SUPERSEDED"
@@ -137,10 +137,13 @@ def tag_rejects(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def tag_superseded(
-    tagged: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",)
+    tagged: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("row_id",),
+    probe: HotKeys | None = None,
 ) -> DataFrame:
     """Among the rows not yet rejected, also reject all but each key's greatest by `order`."""
-    marked = mark_latest(tagged, keys, order, "_latest", among=f"{REASON} IS NULL")
+    marked = mark_latest(tagged, keys, order, "_latest", f"{REASON} IS NULL", probe)
     reason = f"coalesce({REASON}, IF(_latest, NULL, '{SUPERSEDED}'))"
     return marked.selectExpr(f"* EXCEPT (_latest, {REASON})", f"{reason} AS {REASON}")
 

@@ -9,7 +9,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.sql import exprs, listed
+from starloom.functions.sql import all_present, exprs, listed
 
 HOT_KEY_ROWS = "spark.starloom.hotKeyRows"
 BYTES_PER_TASK = "spark.starloom.bytesPerTask"
@@ -36,11 +36,13 @@ def tasks_needed(rows: DataFrame) -> int:
     return max(1, math.ceil(size / _setting(rows.sparkSession, BYTES_PER_TASK)))
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str], filled: Sequence[str] = ()) -> HotKeys:
     """Probe any number of key sets in one pass over a table.
 
-    Null counts as a key. Input small enough for one task is not looked at.
+    Null counts as a key, except in the further set `filled`. Input small enough for one task is not
+    looked at.
     """
+    key_sets = (*key_sets, filled) if filled else key_sets
     if tasks_needed(rows) == 1:
         return dict.fromkeys(map(tuple, key_sets))
     types = dict(rows.dtypes)
@@ -48,7 +50,9 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
     hot_rows = _setting(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sample = rows.select(*sorted(set(chain(*key_sets)))).sample(fraction, seed=1)
-    counts = sample.selectExpr(f"posexplode(array({listed(hashes)}))").groupBy("pos", "col").count()
+    counted = listed([*hashes[:-1], f"IF({all_present(filled)}, {hashes[-1]}, NULL)"])
+    sampled_keys = sample.selectExpr(f"posexplode(array({counted}))").dropna()
+    counts = sampled_keys.groupBy("pos", "col").count()
     frequent = counts.where(f"count >= {hot_rows * fraction}").orderBy("count", ascending=False)
     hottest, conditions = frequent.take(MAX_HOT_KEYS * len(key_sets)), {}
     for index, keys in enumerate(key_sets):

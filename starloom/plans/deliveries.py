@@ -94,12 +94,12 @@ def manifest(files: DataFrame) -> DataFrame:
 def names_by_delimiter(spark: SparkSession, landing_folder: str) -> dict[str, list[str]]:
     """A landing folder's manifest as configuration. Without a readable one there are no names."""
     area = Folder(spark, landing_folder)
+    if not area.has_file(MANIFEST_PATH):
+        return {}
     try:
-        text = area.read(
-            MANIFEST_PATH
-        ).removeprefix("\ufeff") if area.has_file(MANIFEST_PATH) else ""
+        text = area.read(MANIFEST_PATH).removeprefix("\ufeff")
     except UnicodeDecodeError:
-        text = ""
+        return {}
     file = spark.sql(
         "SELECT :path AS file_path, :text AS file_text", {"path": MANIFEST_PATH, "text": text}
     )

@@ -29,7 +29,7 @@ from starloom.plans import deliveries
 from starloom.sources.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect, read_records
 from starloom.sources.folders import arrow_address, list_files, new_file
 from starloom.sources.parquet import no_rows
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize_measured
 
 # Ships the task functions below with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,11 +98,6 @@ def land_records(records: DataFrame, raw_folder: str, source_id: str, moment: st
     return lines.mapInArrow(partial(_write_files, arrow_address(raw_folder)), ddl(LEDGER_SCHEMA))
 
 
-def full_ledger(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """A ledger that also has, with counts of 0, those of the files that gave no line."""
-    return files.select("file_path").join(landed, "file_path", "full").fillna(0)
-
-
 def read_landed(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
     """The lines landed on one day or all, in order, under the file_path that they arrived with."""
     lines = read_records(spark, raw_folder, f"{LANDED}/{day}" if day else LANDED)
@@ -125,9 +120,17 @@ def landed_records(spark: SparkSession, raw_folder: str, day: date | None = None
 def _land(
     listed: DataFrame, scans: list[DataFrame], raw_folder: str, source_id: str, run_time: datetime
 ) -> DataFrame:
+    """Land the scans, and then fail if the reader has passed over a listed file with content."""
     records = reduce(DataFrame.unionByName, scans)
     landed = land_records(records, raw_folder, source_id, literal(run_time))
-    return materialize(full_ledger(listed, landed))
+    is_hidden = r"file_path RLIKE r'/[._]' AND NOT endswith(file_path, '.crc')"
+    ledger, found = materialize_measured(
+        listed.select("file_path", "size_bytes").join(landed, "file_path", "full"),
+        unread=f"min(IF(size_bytes > 0 AND landed_rows IS NULL AND {is_hidden}, file_path, NULL))",
+    )
+    if found["unread"]:
+        raise ValueError(f"{found['unread']} is hidden by a leading dot or underscore; rename it")
+    return ledger.drop("size_bytes").fillna(0)
 
 
 def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

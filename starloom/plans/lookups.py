@@ -56,13 +56,11 @@ def catch_up_lookup(
     """
     rows = lookup_rows(warehouse.spark, staging_folder, lookup)
     run_id = run_id or new_run_id()
-
-    def load(day: date) -> dict:
-        run, drop = Run(LOOKUP_JOB, day, run_id), drop_of(rows, day)
-        return warehouse.load(lookup.dimension, run, lambda _scratch: screen_lookup(drop, lookup))
-
     waiting = warehouse.sort_arrivals(lookup.dimension, rows, lookup.table, LOOKUP_JOB, run_id)
-    return [load(day) for day in waiting if day <= until]
+    runs = [Run(LOOKUP_JOB, day, run_id) for day in waiting if day <= until]
+    return warehouse.load_backlog(
+        lookup.dimension, runs, lambda days, _scratch: screen_lookup(drop_of(rows, *days), lookup)
+    )
 
 
 def lookup_rows(spark: SparkSession, staging_folder: str, lookup: Lookup) -> DataFrame:
@@ -71,7 +69,7 @@ def lookup_rows(spark: SparkSession, staging_folder: str, lookup: Lookup) -> Dat
 
 
 def screen_lookup(drop: DataFrame, lookup: Lookup, strict: bool = False) -> Delivery:
-    """Reject a drop's rows with a null key or overlong text, then all but each key's last landed.
+    """Reject rows with a null key or overlong text, then all but a key's last row in each drop.
 
     With `strict`, nothing is rejected: a null or repeated key raises BadKeysError instead.
     """
@@ -79,5 +77,5 @@ def screen_lookup(drop: DataFrame, lookup: Lookup, strict: bool = False) -> Deli
     if strict:
         require_unique_keys(drop, keys)
         return Delivery(drop, judged=tag_rejects(drop, []))
-    tagged = materialize(tag_superseded(tag_rejects(drop, rules), keys))
+    tagged = materialize(tag_superseded(tag_rejects(drop, rules), ["data_date", *keys]))
     return Delivery(split_rejects(tagged).accepted, as_rejects(tagged, lookup.table), tagged)

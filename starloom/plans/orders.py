@@ -20,17 +20,14 @@ from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
 from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
 from starloom.operators import history
 from starloom.operators.dimension import Dimension
-from starloom.operators.drops import drop_of
 from starloom.operators.rules import REASON, primary_key, split_rejects, tag_rejects, tag_superseded
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import find_hot_keys, salted_join
 from starloom.plans.warehouse import Delivery, Warehouse, as_rejects
 from starloom.sources.audit import QUARANTINED, SUCCESS, Run, new_run_id, utc_now
-from starloom.sources.scratch import materialize, releasing_scratch
+from starloom.sources.scratch import materialize
 
 NO_ACCEPTED_HEADER = "NO ACCEPTED HEADER"
 CATCH_UP_JOB = "Order Catch-Up"
-# A backlog is screened this many drops at a time, which bounds the intermediate data.
-DROPS_PER_PASS = 7
 
 
 def load_orders(
@@ -73,8 +70,9 @@ def catch_up_orders(
     run_id = run_id or new_run_id()
     waiting = warehouse.sort_arrivals(DIM_ORDER, tables.lines, ORDER_DETAILS, job_name, run_id)
     runs = [Run(job_name, day, run_id) for day in waiting[:max_loads]]
-    passes = [runs[start : start + DROPS_PER_PASS] for start in range(0, len(runs), DROPS_PER_PASS)]
-    return [entry for some in passes for entry in _load_drops(warehouse, tables, some, rule_set)]
+    return warehouse.load_backlog(
+        DIM_ORDER, runs, lambda days, scratch: screen_orders(tables.on(*days), scratch, rule_set)
+    )
 
 
 def screen_orders(
@@ -86,13 +84,16 @@ def screen_orders(
     """
     line_rules = [*DIM_ORDER.source_rules, *rules_for(ORDER_DETAILS, rule_set)]
     header_rules = rules_for(ORDER_HEADER, rule_set)
-    lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY)
+    hot_lines = find_hot_keys(tables.lines, ORDER_KEY, filled=LINE_KEY)
+    hot_headers = find_hot_keys(tables.headers, BRANCH_KEY, filled=ORDER_KEY)
+    lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY, probe=hot_lines)
     headers = materialize(
-        tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY), f"{scratch}/headers"
+        tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY, probe=hot_headers),
+        f"{scratch}/headers",
     )
     accepted = valid_headers(split_rejects(headers).accepted, header_rules)
-    located = locate(accepted, tables.warehouses, headers).selectExpr("*", "true AS has_header")
-    joined = salted_join(lines, located, ORDER_KEY, "left", probe=tables.lines)
+    located = locate(accepted, tables.warehouses, hot_headers).selectExpr("*", "true AS has_header")
+    joined = salted_join(lines, located, ORDER_KEY, "left", hot_lines)
     reason = f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))"
     judged = materialize(
         joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines", partition_by=["data_date"]
@@ -140,18 +141,3 @@ def compact_orders(warehouse: Warehouse) -> dict:
     """Publish the dimension without the versions that changed nothing; returns the audit entry."""
     run = Run("Order Compaction", utc_now().date())
     return warehouse.rewrite(DIM_ORDER, run, partial(history.compact, dimension=DIM_ORDER))
-
-
-def _load_drops(
-    warehouse: Warehouse, tables: OrderTables, runs: list[Run], rule_set: RuleSet
-) -> list[dict]:
-    """Screen the runs' drops in one pass over the tables, then merge them one after the other."""
-    drops = tables.on(*(run.load_date for run in runs))
-    with releasing_scratch(warehouse.spark) as scratch:
-        with warehouse.audit.logging_failure(runs[0], DIM_ORDER.name):
-            screened = screen_orders(drops, scratch, rule_set)
-
-        def one_drop(run: Run, _scratch: str) -> Delivery:
-            return Delivery(*(drop_of(rows, run.load_date) for rows in screened))
-
-        return [warehouse.load(DIM_ORDER, run, partial(one_drop, run)) for run in runs]

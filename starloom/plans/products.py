@@ -1,15 +1,18 @@
 """Loading the product dimension."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.model.dimensions import DIM_PRODUCT, DIM_PRODUCT_NAME, PRODUCT_NAME_LOOKUP
 from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
 from starloom.model.tables import PRODUCT
-from starloom.operators.drops import drop_days, drop_of
-from starloom.operators.rules import Screened, split_rejects, tag_rejects, tag_superseded
+from starloom.operators.drops import drop_of
+from starloom.operators.rules import REASON, split_rejects, tag_rejects, tag_superseded
+from starloom.operators.skew import salted_join
 from starloom.plans.lookups import catch_up_lookup
-from starloom.plans.warehouse import Warehouse, as_rejects
-from starloom.sources.audit import Run
+from starloom.plans.warehouse import Delivery, Warehouse, as_rejects
+from starloom.sources.audit import Run, new_run_id
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 
 
@@ -25,7 +28,7 @@ def load_products(
     `options` are those of `Warehouse.load`. Returns the audit entry; None if the day has no drop.
     """
 
-    def screening(_scratch: str) -> Screened | None:
+    def screening(_scratch: str) -> Delivery | None:
         drop = drop_of(read_table(warehouse.spark, staging_folder, PRODUCT), run.load_date)
         if drop.isEmpty():
             return None
@@ -36,17 +39,17 @@ def load_products(
 
 
 def catch_up_products(warehouse: Warehouse, staging_folder: str, job_name: str) -> None:
-    """Load, in date order, every product drop that is waiting."""
-    days = drop_days(read_table(warehouse.spark, staging_folder, PRODUCT))
-    for day in warehouse.waiting_days(DIM_PRODUCT, days):
-        load_products(warehouse, staging_folder, Run(job_name, day))
+    """Load, in date order, every product drop that is waiting, and quarantine late rows."""
+    rows, run_id = read_table(warehouse.spark, staging_folder, PRODUCT), new_run_id()
+    for day in warehouse.sort_arrivals(DIM_PRODUCT, rows, PRODUCT, job_name, run_id):
+        load_products(warehouse, staging_folder, Run(job_name, day, run_id))
 
 
-def screen_products(drop: DataFrame, names: DataFrame, rule_set: RuleSet) -> Screened:
+def screen_products(drop: DataFrame, names: DataFrame, rule_set: RuleSet) -> Delivery:
     """Each product's last valid row of a drop with its name, unless that name is too long."""
     tagged = tag_superseded(tag_rejects(drop, rules_for(PRODUCT, rule_set)), DIM_PRODUCT.keys)
-    winners = split_rejects(tagged).accepted
-    named = winners.join(names.select("product_number", "product_name"), "product_number", "left")
-    fitted = tag_rejects(named, DIM_PRODUCT.source_rules)
-    rejected = as_rejects(tagged, PRODUCT).unionByName(as_rejects(fitted, PRODUCT))
-    return Screened(split_rejects(fitted).accepted, rejected)
+    known = names.select("product_number", "product_name")
+    named = salted_join(tagged, known, DIM_PRODUCT.keys, "left", drop)
+    fitted = tag_rejects(named.withColumnRenamed(REASON, "_earlier"), DIM_PRODUCT.source_rules)
+    judged = materialize(fitted.withColumn(REASON, F.coalesce("_earlier", REASON)).drop("_earlier"))
+    return Delivery(split_rejects(judged).accepted, as_rejects(judged, PRODUCT), judged)

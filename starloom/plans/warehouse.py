@@ -9,13 +9,14 @@ are thus told apart from a replay, and quarantined as LATE; they never change th
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.sql import exprs, listed, literal
 from starloom.operators import merge
@@ -24,7 +25,7 @@ from starloom.operators.drops import drop_of
 from starloom.operators.rules import LATE, REASON, Screened
 from starloom.session import concurrently
 from starloom.sources.audit import QUARANTINED, AuditLog, Run, utc_now
-from starloom.sources.parquet import read_parquet, write_parquet
+from starloom.sources.parquet import no_rows, read_parquet, write_parquet
 from starloom.sources.scratch import materialize_measured, releasing_scratch, temporary_folder
 from starloom.sources.storage import Folder
 from starloom.sources.tables import Table
@@ -32,16 +33,22 @@ from starloom.sources.versions import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# A backlog is screened this many drops at a time, which bounds the intermediate data.
+DROPS_PER_PASS = 7
+
 # The parts of a stored dimension. Proposals are not read again; naming them lets them expire.
 CURRENT = "current"
 HISTORY = "history"
 PROPOSALS = "proposals"
 REJECTED = "rejected on "
-DELIVERED = "delivered on "
 
 ID_SCHEMA = {"row_id": "bigint"}
-# Rows with these two aggregates of a drop's known row ids are taken for a replay of it.
-FINGERPRINT = {"rows_delivered": "count(*)", "checksum": "coalesce(bit_xor(xxhash64(row_id)), 0)"}
+# A note per day holds these aggregates of its row ids. Rows that give the same are a replay.
+DELIVERED = "delivered on "
+FINGERPRINT = {
+    "rows_delivered": "count(row_id)",
+    "checksum": "coalesce(bit_xor(nvl2(row_id, xxhash64(row_id), 0)), 0)",
+}
 
 REJECT_SCHEMA = {
     "source_table": "string",
@@ -108,7 +115,7 @@ class StoredDimension:
         """The source rows that the latest load of each day turned down."""
         parts = self.table.latest().parts
         folders = [path for part in parts if part.startswith(REJECTED) for path in parts[part]]
-        return read_parquet(self.table.spark, REJECT_SCHEMA, *folders)
+        return read_parquet(self.table.spark, REJECT_SCHEMA, *folders).where("record IS NOT NULL")
 
     def adopt(self, path: str) -> None:
         """Start from a dimension kept as plain Parquet. It is read in place and must stay there."""
@@ -130,50 +137,50 @@ class StoredDimension:
         """Write a day's merge and its rejects. Returns the unpublished version and audit counts."""
         if day < (last_day := max(_loaded_days(base), default=day)):
             raise ValueError(f"{day} cannot be loaded after {last_day}")
-        folder, parts = self.table.new_folder(), {}
-        jobs = [partial(self._write_merge, base, source.accepted, day, folder)]
-        if source.rejected is not None:
-            parts[f"{REJECTED}{day}"] = [path := f"{folder}/rejected"]
-            jobs.append(partial(write_parquet, source.rejected, path, rows_rejected="count(*)"))
-        if source.judged is not None:
-            parts[f"{DELIVERED}{day}"] = [path := f"{folder}/delivered"]
-            ids = source.judged.selectExpr("row_id", f"{REASON} IS NULL AS is_loaded")
-            metrics = FINGERPRINT | {"rows_loaded": "count_if(is_loaded)"}
-            jobs.append(partial(write_parquet, ids, path, **metrics))
-        (merged, counts), *others = concurrently(self.table.spark, jobs)
-        for measured in others:
-            counts |= measured
+        folder = self.table.new_folder()
+        merging = partial(self._write_merge, base, source.accepted, day, folder)
+        if source.rejected is None and source.judged is None:
+            return merging()
+        receipt = f"{folder}/receipt"
+        (merged, counts), received = concurrently(
+            self.table.spark, [merging, partial(self._write_receipt, source, receipt)]
+        )
+        parts = {f"{REJECTED}{day}": [receipt]}
         if source.judged is not None:
-            merged = _with_fingerprint(
-                merged, day, counts["rows_delivered"], counts.pop("checksum")
-            )
-        return replace(merged, parts=merged.parts | parts), counts
+            checksum = received.pop("checksum")
+            merged = _with_fingerprint(merged, day, received["rows_delivered"], checksum)
+        return replace(merged, parts=merged.parts | parts), counts | received
 
     def write_late(
         self, base: Version, rows: DataFrame, table: Table, day: date
     ) -> tuple[Version, dict] | None:
         """Add those of a past day's rows that are new to its quarantine; None if there are none."""
-        known = self.table.read(f"{DELIVERED}{day}", ID_SCHEMA, base)
-        late, found = materialize_measured(rows.join(known, "row_id", "left_anti"), **FINGERPRINT)
-        if not (count := found["rows_delivered"]):
+        part, receipt = f"{REJECTED}{day}", f"{self.table.new_folder()}/receipt"
+        unknown = rows.join(self.table.read(part, ID_SCHEMA, base), "row_id", "left_anti")
+        late, found = materialize_measured(unknown.withColumn(REASON, F.lit(LATE)), size="count(*)")
+        if not found["size"]:
             return None
-        folder = self.table.new_folder()
-        paths = {
-            f"{REJECTED}{day}": f"{folder}/rejected",
-            f"{DELIVERED}{day}": f"{folder}/delivered",
-        }
-        rejected = as_rejects(late.selectExpr("*", f"'{LATE}' AS {REASON}"), table)
-        for content, path in zip((rejected, late.select("row_id")), paths.values(), strict=True):
-            write_parquet(content, path)
-        earlier_count, checksum = _fingerprint(base, day) or (0, 0)
+        counts = self._write_receipt(
+            Delivery(late.limit(0), as_rejects(late, table), late), receipt
+        )
+        size, checksum = _fingerprint(base, day) or (0, 0)
+        draft = base.next(base.appending(**{part: receipt}))
         draft = _with_fingerprint(
-            base.next(
-                base.appending(**paths)
-            ), day, earlier_count + count, checksum ^ found["checksum"]
+            draft, day, size + found["size"], checksum ^ counts.pop("checksum")
         )
-        counts = {"rows_delivered": count, "rows_loaded": 0, "rows_rejected": count}
         return draft, counts | {"status": QUARANTINED, "dimension_rows": base.notes.get("rows", 0)}
 
+    def _write_receipt(self, source: Delivery, path: str) -> dict:
+        """Store the rejects and, as rows that have nothing else, the delivered row ids."""
+        rows, metrics = no_rows(self.table.spark, REJECT_SCHEMA), {"rows_rejected": "count(record)"}
+        if source.rejected is not None:
+            rows = rows.unionByName(source.rejected, allowMissingColumns=True)
+        if source.judged is not None:
+            ids = source.judged.selectExpr("row_id", f"{REASON} IS NULL AS is_loaded")
+            rows = rows.unionByName(ids, allowMissingColumns=True)
+            metrics |= FINGERPRINT | {"rows_loaded": "count_if(is_loaded)"}
+        return write_parquet(rows, path, **metrics)
+
     def _write_merge(
         self, base: Version, source: DataFrame, day: date, folder: str
     ) -> tuple[Version, dict]:
@@ -283,6 +290,24 @@ class Warehouse:
                 run = replace(run, attempt=run.attempt + 1)
         return self._attempt(self.stored(dimension), run, screening, before_publish)
 
+    def load_backlog(
+        self,
+        dimension: Dimension,
+        runs: Sequence[Run],
+        screening: Callable[[list[date], str], Delivery],
+    ) -> list[dict]:
+        """Screen the drops of several runs in one pass, then merge them one after the other."""
+        entries = []
+        for start in range(0, len(runs), DROPS_PER_PASS):
+            some = runs[start : start + DROPS_PER_PASS]
+            with releasing_scratch(self.spark) as scratch:
+                with self.audit.logging_failure(some[0], dimension.name):
+                    screened = screening([run.load_date for run in some], scratch)
+                for run in some:
+                    drop = Delivery(*(drop_of(rows, run.load_date) for rows in screened))
+                    entries.append(self.load(dimension, run, lambda _scratch, drop=drop: drop))
+        return entries
+
     def load_independently(self, loads: Iterable[Load]) -> list[dict]:
         """Run loads side by side. None stops another; one LoadError then names all that failed."""
         causes: dict[str, Exception] = {}

@@ -17,7 +17,7 @@ from starloom.plans.recovery import run_restart_drill
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.quality import source_deletes
 from starloom.sources.audit import Run
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.scratch import releasing_scratch, scratch_folder
 from starloom.sources.tables import read_table
 from starloom.sources.versions import VersionedTable
 
@@ -128,10 +128,11 @@ def dim_order_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_order_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The history, stored without the versions that changed nothing."""
-    compacted = history.compact(_versions(spark, folder), DIM_ORDER).selectExpr(
-        "order_key", *DIM_ORDER.attribute_names, history.BEGIN, history.END, "merged_rows"
-    )
-    return VersionedTable(spark, scratch_folder(spark, "compacted")).replace(compacted)
+    with releasing_scratch(spark):
+        compacted = history.compact(_versions(spark, folder), DIM_ORDER).selectExpr(
+            "order_key", *DIM_ORDER.attribute_names, history.BEGIN, history.END, "merged_rows"
+        )
+        return VersionedTable(spark, scratch_folder(spark, "compacted")).replace(compacted)
 
 
 def dim_order_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.model.rules import RETURN_RULES
 from starloom.model.tables import RETURNED_ITEM
 from starloom.operators.rules import REASON, Rule, Screened, passes_all, split_rejects, tag_rejects
 from starloom.plans import deliveries
-from starloom.plans.landing import DATABASE_SOURCE, LEDGER_SCHEMA, full_ledger, land_files
+from starloom.plans.landing import DATABASE_SOURCE, LEDGER_SCHEMA, land_files
 from starloom.plans.staging import as_staged, count_rows, outcomes
 from starloom.session import concurrently
 from starloom.sources.parquet import write_parquet
@@ -51,7 +51,8 @@ class FileLanding(StreamJob):
                 TouchedKeys.of(new, ["file_path"]).select(ledger), "file_path", "left_anti"
             )
         landed = land_files(new, self.raw_folder, DATABASE_SOURCE, "modified_at")
-        write_parquet(bucketed(full_ledger(new, landed), ["file_path"]), f"{folder}/ledger")
+        with_empty_files = new.select("file_path").join(landed, "file_path", "left").fillna(0)
+        write_parquet(bucketed(with_empty_files, ["file_path"]), f"{folder}/ledger")
         return base.next(base.appending(ledger=f"{folder}/ledger"))
 
 

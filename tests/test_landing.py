@@ -139,6 +139,13 @@ def test_a_quote_that_never_closes_fails_with_the_name_of_its_file(spark, delive
     assert not list(raw.rglob("*_20250311090000.csv"))
 
 
+def test_a_hidden_delivery_is_not_passed_over_in_silence(spark, deliver, raw):
+    folder = deliver({"source-sql/_T.csv": "A\n1", "source-sql/T.csv": "A\n2"})
+    with pytest.raises(ValueError, match="source-sql/_T.csv is hidden"):
+        landing.land_extracts(spark, folder, str(raw), MORNING)
+    assert landing.landed_records(spark, str(raw)).count() == 1
+
+
 def test_records_that_are_not_utf8_are_set_aside_with_their_bytes(spark, deliver, raw):
     folder = deliver({"source-sql/a+b 100%/T.csv": ""})
     bad = "2,Müller\n".encode("latin-1")

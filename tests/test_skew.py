@@ -104,7 +104,6 @@ def test_the_pairs_of_a_key_that_repeats_on_both_sides_are_spread(spark, sizes):
             "*", "spark_partition_id() AS task"
         )
         tasks = pairs.groupBy("task").count().collect()
-        assert pairs.selectExpr(*totals).first() == left.join(
-            right, "k"
-        ).selectExpr(*totals).first()
+        expected = left.join(right, "k").selectExpr(*totals).first()
+        assert pairs.selectExpr(*totals).first() == expected
     assert max(task["count"] for task in tasks) < 9_000_000 / 8
