@@ -34,13 +34,14 @@ from starloom.llm.workspace import Workspace, store_result, workspace
 WINDOW_WORDS = 50
 # Perfect difference sets, which are the smallest covers of their periods.
 COVERS = {1: (0,), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
-# A leader's text is sent in excerpts that each serve the anchors of this many positions.
+# Texts are compared in excerpts that each serve the anchors of this many positions.
 EXCERPT_STRIDE = 256
 BYTES_PER_STEP = 4 << 20
 TO_BLANKS = bytes.maketrans(WHITESPACE.encode(), b" " * len(WHITESPACE))
 
 ANCHORS = pa.schema({"doc": KEY, "position": pa.int32(), "anchor": pa.int64()})
-EXCERPTS = pa.schema({"excerpt": pa.struct({"doc": KEY, "base": pa.int32()}), "words": pa.binary()})
+EXCERPT = pa.struct({"doc": KEY, "start": pa.int32(), "end": pa.int32()})
+EXCERPTS = pa.schema({"excerpt": EXCERPT, "words": pa.binary()})
 RUNS = pa.schema(
     {"doc": KEY, "start": pa.int32(), "end": pa.int32(), "digests": pa.list_(pa.binary())}
 )
@@ -121,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
 
 def _seeds(work: Workspace, texts: DataFrame, cover: Cover) -> DataFrame:
-    """The `positions` of a `doc` whose leaders lie in one `excerpt`, all at the same `shift`."""
+    """The `positions` in an `own` excerpt whose leaders lie in one `excerpt`, at one `shift`."""
     place = ["doc", "position"]
     with workspace(texts.sparkSession) as brief:
         anchors = brief.store(texts.mapInArrow(partial(_hash, cover), from_arrow_schema(ANCHORS)))
@@ -136,15 +137,18 @@ def _seeds(work: Workspace, texts: DataFrame, cover: Cover) -> DataFrame:
         )
         .where("last_id > leader.doc.id")
     )
-    base = F.col("leader.position") - F.col("leader.position") % EXCERPT_STRIDE
+
+    def excerpt_around(prefix: str) -> str:
+        base = f"{prefix}position - {prefix}position % {EXCERPT_STRIDE}"
+        return f"""struct({prefix}doc, greatest(0, {base} - {cover.period - 1}) AS start,
+            {base} + {EXCERPT_STRIDE + cover.window} AS end)"""
+
     return work.store(
         join_groups(shared, leaders, "anchor", place)
         .where(F.struct(*place) != F.col("leader"))
-        .groupBy(
-            "doc",
-            F.struct("leader.doc", base.alias("base")).alias("excerpt"),
-            (F.col("position") - F.col("leader.position")).alias("shift"),
-        )
+        .selectExpr("*", f"{excerpt_around('')} AS own", f"{excerpt_around('leader.')} AS excerpt")
+        .withColumn("position", F.expr("position - own.start"))
+        .groupBy("own", "excerpt", F.expr("position - (leader.position - excerpt.start) AS shift"))
         .agg(
             F.collect_set("position").alias("positions"),
             F.collect_set(F.when(F.col("members") > 2, F.col("position"))).alias("contested"),
@@ -154,26 +158,25 @@ def _seeds(work: Workspace, texts: DataFrame, cover: Cover) -> DataFrame:
 
 def _extend(work: Workspace, texts: DataFrame, seeds: DataFrame, cover: Cover) -> DataFrame:
     """Spans that match an earlier leader, and with `digests` the runs of open windows."""
-    demand = work.store(group_sizes(seeds, "excerpt"))
-    wanted = demand.groupBy("excerpt.doc").agg(F.collect_list("excerpt.base").alias("bases"))
+    needed = seeds.selectExpr("explode(array(own, excerpt)) AS excerpt")
+    demand = work.store(group_sizes(needed, "excerpt"))
+    wanted = demand.groupBy("excerpt.doc").agg(F.collect_list("excerpt").alias("wanted"))
     excerpts = work.store(
-        texts.join(wanted, "doc").mapInArrow(partial(_excerpts, cover), from_arrow_schema(EXCERPTS))
+        texts.join(wanted, "doc").mapInArrow(_excerpts, from_arrow_schema(EXCERPTS))
     )
     # Only the leader's words within reach of the anchors go on; `origin` is where they align.
-    reach = cover.period - 1
-    begin = f"(greatest(0, excerpt.base - {reach}) + shift)"
-    origin = f"greatest({begin}, array_min(positions) - {reach}, 0)"
-    head = f"substring_index(words, ' ', array_max(positions) + {cover.window} - {begin})"
-    words = f"substring({head}, length(substring_index(words, ' ', {origin} - {begin})) + 1)"
-    seed = f"""struct(excerpt.doc.id < doc.id AS is_later, positions, contested, {origin} AS origin,
-        binary({words}) AS words)"""
-    by_document = (
-        join_groups(seeds, excerpts, "excerpt", ["doc", "shift"], sizes=demand)
-        .groupBy("doc")
+    origin = f"greatest(shift, array_min(positions) - {cover.period - 1}, 0)"
+    head = f"substring_index(words, ' ', array_max(positions) + {cover.window} - shift)"
+    words = f"substring({head}, length(substring_index(words, ' ', {origin} - shift)) + 1)"
+    seed = f"struct(excerpt.doc.id AS leader_id, positions, contested, {origin} AS origin, words)"
+    by_excerpt = (
+        join_groups(seeds, excerpts, "excerpt", ["own", "shift"], sizes=demand)
+        .withColumn("words", F.expr(words).cast("binary"))
+        .groupBy(F.col("own").alias("excerpt"))
         .agg(F.collect_list(F.expr(seed)).alias("seeds"))
     )
     compare = partial(_compare, cover)
-    return texts.join(by_document, "doc").mapInArrow(compare, from_arrow_schema(RUNS))
+    return excerpts.join(by_excerpt, "excerpt").mapInArrow(compare, from_arrow_schema(RUNS))
 
 
 def _settle(work: Workspace, runs: DataFrame, window: int) -> DataFrame:
@@ -202,34 +205,37 @@ def _hash(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch(columns, names=ANCHORS.names).cast(ANCHORS)
 
 
-def _excerpts(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "data", BYTES_PER_STEP):
         rows = []
         for row in batch.to_pylist():
-            words, bases = _Words(row["data"]), np.array(row["bases"])
-            starts = np.maximum(bases - cover.period + 1, 0)
-            ends = np.minimum(bases + EXCERPT_STRIDE + cover.window, len(words))
-            keys = [(row["doc"], base) for base in row["bases"]]
-            rows += zip(keys, words.runs(starts, ends), strict=True)
+            starts, ends = ([one[edge] for one in row["wanted"]] for edge in ("start", "end"))
+            words = _Words(row["data"])
+            rows += zip(
+                row["wanted"], words.runs(starts, np.minimum(ends, len(words))), strict=True
+            )
         yield batch_of(rows, EXCERPTS)
 
 
 def _compare(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    window = cover.window
-    for batch in bounded(batches, "data", BYTES_PER_STEP // 4):
-        rows = []
-        for row in batch.to_pylist():
-            doc, words, repeated, unsettled = row["doc"], _Words(row["data"]), [], []
-            for seed in row["seeds"]:
-                matching, differing = _extend_seed(cover, words, seed)
-                unsettled += differing
-                if seed["is_later"]:
-                    repeated += matching
-            rows += [(doc, first, end + window - 1, None) for first, end in merge_spans(repeated)]
-            for first, end in merge_spans(unsettled):
-                windows = words.runs(np.arange(first, end), np.arange(first, end) + window)
-                rows.append((doc, first, end + window - 1, list(map(xxh3_128_digest, windows))))
-        yield batch_of(rows, RUNS)
+    for batch in bounded(batches, "words", BYTES_PER_STEP // 16):
+        yield batch_of([run for row in batch.to_pylist() for run in _runs(cover, row)], RUNS)
+
+
+def _runs(cover: Cover, row: dict) -> Iterator[tuple]:
+    """What all seeds of one excerpt find, as rows of RUNS."""
+    doc, start, words = row["excerpt"]["doc"], row["excerpt"]["start"], _Words(row["words"])
+    repeated, unsettled = [], []
+    for seed in row["seeds"]:
+        matching, differing = _extend_seed(cover, words, seed)
+        unsettled += differing
+        if seed["leader_id"] < doc["id"]:
+            repeated += matching
+    for first, end in merge_spans(repeated):
+        yield doc, start + first, start + end + cover.window - 1, None
+    for first, end in merge_spans(unsettled):
+        windows = words.runs(np.arange(first, end), np.arange(first, end) + cover.window)
+        yield doc, start + first, None, list(map(xxh3_128_digest, windows))
 
 
 def _extend_seed(cover: Cover, words: _Words, seed: dict) -> tuple[list[Span], list[Span]]:
