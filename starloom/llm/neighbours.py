@@ -25,7 +25,7 @@ QUERIES_PER_BLOCK = 8_192
 NODES = pa.schema(
     {
         "dimensions": pa.int32(),
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "node": pa.int32(),
         "vec_ids": pa.list_(pa.int64()),
         "vector": pa.list_(pa.float64()),
@@ -53,10 +53,8 @@ def build_index(
 
     with workspace(vectors.sparkSession) as work:
         sharded = _dealt(work, vectors, "shard", vectors_per_shard)
-        # Shards are small but slow to build, so they must not be coalesced by size.
-        spread = sharded.repartition(
-            shuffle_partitions(vectors.sparkSession), "dimensions", "shard"
-        )
+        # Shards are small but slow to build, so they go to tasks in turn rather than by hash.
+        spread = sharded.repartitionById(shuffle_partitions(vectors.sparkSession), "shard")
         return store_result(
             spread.groupBy("dimensions", "shard").applyInArrow(
                 build_shard, from_arrow_schema(NODES)
@@ -89,9 +87,9 @@ def search_index(
         # There is one row for each length of vector.
         copies = rows.join(F.broadcast(last), "dimensions")
         numbered = copies.withColumn(part, F.explode(F.sequence(F.lit(0), "last"))).drop("last")
-        return numbered.repartition(
-            shuffle_partitions(rows.sparkSession), *keys
-        ).toDF(*numbered.columns)
+        spread = numbered.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        # Renaming gives the two sides columns that Spark can tell apart.
+        return spread.toDF(*numbered.columns)
 
     with workspace(index.sparkSession) as work:
         blocks = work.store(_dealt(work, queries, "block", queries_per_block))
@@ -120,7 +118,7 @@ def _dealt(work: Workspace, vectors: DataFrame, part: str, rows_per_part: int) -
     # There is one row for each length of vector.
     sized = stored.join(F.broadcast(group_sizes(stored, "dimensions")), "dimensions")
     parts = F.ceil(F.col("members") / rows_per_part)
-    return sized.withColumn(part, F.pmod(F.xxhash64("vec_id"), parts)).drop("members")
+    return sized.withColumn(part, F.pmod(F.xxhash64("vec_id"), parts).cast("int")).drop("members")
 
 
 def _build_shard(shard: pa.Table, degree: int, breadth: int) -> pa.Table:
