@@ -107,7 +107,8 @@ def read_records(
     relative = f"substr({path}, {len(area.address.rstrip('/')) + 2})"
     # Spark wants one real column to be read besides the text.
     text = r"regexp_replace(coalesce(text, field_0), r'\A\xEF\xBB\xBF', '')"
-    return lines.selectExpr(
+    # An empty line that ends in CRLF looks like a record to the reader.
+    return lines.where(rf"{text} RLIKE r'[^\r\n]'").selectExpr(
         f"{relative} AS file_path",
         f"substring_index({relative}, '/', 1) AS folder",
         f"substring_index({path}, '/', -1) AS file_name",

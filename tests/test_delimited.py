@@ -27,7 +27,8 @@ LINE_HEADER = (
 def written_files(draw):
     """A table of awkward values, and one of the many ways to write it down."""
     delimiter = draw(st.sampled_from([",", "|", "\t", ";", "||", "^"]))
-    escape, line_end = draw(st.sampled_from('\\"')), draw(st.sampled_from(["\n", "\r\n", "\n\n"]))
+    escape = draw(st.sampled_from('\\"'))
+    line_end = draw(st.sampled_from(["\n", "\r\n", "\n\n", "\r\n\r\n"]))
     values = st.text(alphabet='a ,;|^\t"\\\n\ré\U0001f600', max_size=5)
     records = draw(st.lists(st.lists(values, min_size=1, max_size=3), min_size=1, max_size=6))
 
