@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # What separates words, here and in `bytes.split`: blank, and tab to carriage return.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -28,10 +29,12 @@ def document_key(*also: str) -> Column:
     It includes a hash of the text and of the columns `also`, so that rows which share an id, or
     have none, remain different documents.
     """
-    return F.struct(
+    key = F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
         F.xxhash64(whole_text(), *also).alias("content"),
     )
+    # Stored keys have nullable fields. A join that had to cast this one would shuffle it anew.
+    return key.cast(from_arrow_type(KEY))
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:

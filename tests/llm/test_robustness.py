@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starloom.llm.exact_dedup import find_exact_copies
+from starloom.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from starloom.llm.groups import group_sizes, join_groups
 from starloom.llm.language_id import identify_languages, train_identifier
 from starloom.llm.mixing import plan_mix
@@ -65,3 +65,9 @@ def test_a_group_with_a_third_of_the_rows_is_joined_by_many_tasks(spark):
         joined = join_groups(rows, group_sizes(rows, "key"), "key", ["id"])
         tasks = bag(joined.select(F.spark_partition_id()))
     assert tasks.total() == 30_000 and max(tasks.values()) < 3_000
+
+
+def test_applying_a_decision_shuffles_each_side_once(spark, damaged, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drop_exact_copies(damaged).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
