@@ -2,7 +2,6 @@
 
 import random
 from dataclasses import replace
-from datetime import date
 
 import pytest
 
@@ -128,10 +127,5 @@ def test_backfill_equals_loading_day_by_day(spark):
     rebuilt = versions_from_snapshots(
         frame(spark, "code int, city string, phone int, data_date date", snapshots), SITES
     )
-    expected = []
-    for row in load(spark, SITES, drops):
-        # A load also touches a version when closing it; a backfill dates it by its last snapshot.
-        end = row.end_effective_date or date.max
-        last_seen = max(day for code, _, _, day in snapshots if code == row.code and day < end)
-        expected.append([(row.asDict() | {"update_date": last_seen})[c] for c in rebuilt.columns])
+    expected = [[row[name] for name in rebuilt.columns] for row in load(spark, SITES, drops)]
     assert bag(rebuilt) == bag(expected)
