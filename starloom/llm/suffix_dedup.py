@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from xxhash import xxh3_128_digest
@@ -108,13 +108,23 @@ def _repeats(
     )
     if seen["crowded"]:
         again = segments.where("is_crowded").selectExpr("digest AS key", "data", "copies")
-        found = found.union(_repeats(work, again, length, grams[1:], max_route_bytes))
+        found = found.union(_merged(_repeats(work, again, length, grams[1:], max_route_bytes)))
     copies = candidates.select("key", "digest", F.col("start").alias("base"))
     return join_groups(copies, found, "digest", ["key", "base"], sizes=variants).selectExpr(
         "key", "base + start AS start", "base + end AS end"
     )
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each segment's maximal spans, so that its many short ones are not repeated for every copy."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    follows_gap = F.col("start") > F.lag("end").over(in_order)
+    runs = spans.withColumn("follows_gap", follows_gap).withColumn(
+        "run", F.count_if("follows_gap").over(in_order)
+    )
+    return runs.groupBy("key", "run").agg(F.min("start"), F.max("end")).drop("run")
+
+
 def _candidates(work: Workspace, texts: DataFrame, length: int, gram: int) -> DataFrame:
     """Where the segments lie whose minimizer occurs more than once."""
     schema = pa.schema(
