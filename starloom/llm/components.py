@@ -1,7 +1,7 @@
 """Connected components by randomised contraction, without any links on the application's side."""
 
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from starloom.llm.groups import group_sizes, join_groups
 from starloom.llm.workspace import Workspace
 
-# Bounds the links that a task looks at together.
-BATCHES_PER_STEP = 32
+LINKS_PER_TASK = 250_000
 
 
 def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
@@ -24,12 +23,13 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     stars around their best nodes, so that a few steps are usually enough.
     """
     renamings, links = [], links.select("node", "other")
+    seen = {"links": links.count()}
     for step in count():
         ranks = [F.xxhash64(F.lit(step), end) for end in ("node", "other")]
         ranked = links.select("*", *ranks).toDF("node", "other", "node_rank", "other_rank")
+        dealt = ranked.repartition(seen["links"] // LINKS_PER_TASK + 1)
         links, seen = work.store_measured(
-            ranked.hint("rebalance", "other").mapInArrow(_as_stars, "node bigint, other bigint"),
-            links=F.count("*"),
+            dealt.mapInArrow(_as_stars, "node bigint, other bigint"), links=F.count("*")
         )
         if not seen["links"]:
             break
@@ -67,15 +67,15 @@ def _renamed(rows: DataFrame, column: str, renaming: DataFrame, sizes: DataFrame
 
 def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the same nodes, each to the highest ranked one that it can reach."""
-    batches = iter(batches)
-    while some := list(islice(batches, BATCHES_PER_STEP)):
-        links = np.array(pa.Table.from_batches(some).columns)
-        nodes, firsts, ends = np.unique(links[:2], return_index=True, return_inverse=True)
-        best_first = np.argsort(links[2:].ravel()[firsts])[::-1]
-        nodes, ends, hubs = nodes[best_first], np.argsort(best_first)[ends], np.arange(len(nodes))
-        while (ends := hubs[ends[:, hubs[ends[0]] != hubs[ends[1]]]]).size:
-            np.minimum.at(hubs, ends.max(axis=0), ends.min(axis=0))
-            while (hubs != hubs[hubs]).any():
-                hubs = hubs[hubs]
-        is_leaf = hubs != np.arange(len(nodes))
-        yield pa.record_batch({"node": nodes[is_leaf], "other": nodes[hubs[is_leaf]]})
+    if not (batches := list(batches)):
+        return
+    links = np.array(pa.Table.from_batches(batches).columns)
+    nodes, firsts, ends = np.unique(links[:2], return_index=True, return_inverse=True)
+    best_first = np.argsort(links[2:].ravel()[firsts])[::-1]
+    nodes, ends, hubs = nodes[best_first], np.argsort(best_first)[ends], np.arange(len(nodes))
+    while (ends := hubs[ends[:, hubs[ends[0]] != hubs[ends[1]]]]).size:
+        np.minimum.at(hubs, ends.max(axis=0), ends.min(axis=0))
+        while (hubs != hubs[hubs]).any():
+            hubs = hubs[hubs]
+    is_leaf = hubs != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[is_leaf], "other": nodes[hubs[is_leaf]]})

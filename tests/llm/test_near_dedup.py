@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from starloom.llm import queries
+from starloom.llm import components, queries
 from starloom.llm.components import connected_components
 from starloom.llm.near_dedup import drop_near_copies, find_near_copies
 from starloom.llm.weighted_minhash import weighted_samples
@@ -68,7 +68,8 @@ def test_samples_agree_as_often_as_the_weighted_similarity(size):
     )
 
 
-def test_components_of_a_long_path_a_large_star_and_random_links(spark):
+def test_components_of_a_long_path_a_large_star_and_random_links(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 25)
     chance = random.Random(1)
     links = [*pairwise(range(60)), *((100, leaf) for leaf in range(101, 700))]
     links += [tuple(chance.sample(range(1000, 1200), 2)) for _ in range(90)]
