@@ -48,11 +48,14 @@ def land_extracts(
 ) -> DataFrame:
     """Land every database extract. Returns each file's landed_rows and malformed_rows."""
     listed = deliveries.extracts(list_files(spark, landing_folder, deliveries.EXTRACT_FOLDER))
-    scans = [
-        deliveries.extracts(read_records(spark, landing_folder, deliveries.EXTRACT_FOLDER, dialect))
-        .where(F.col("escape") == dialect.escape)
-        for dialect in (BACKSLASH_ESCAPES, DOUBLED_QUOTES)
-    ]
+
+    def scan(dialect: Dialect) -> DataFrame:
+        records = read_records(spark, landing_folder, deliveries.EXTRACT_FOLDER, dialect)
+        own = deliveries.extracts(records).where(F.col("escape") == dialect.escape)
+        # With a constant dialect, the field pattern is built once rather than for each record.
+        return own.withColumn("escape", F.lit(dialect.escape))
+
+    scans = [scan(BACKSLASH_ESCAPES), scan(DOUBLED_QUOTES)]
     return _land(listed, scans, raw_folder, DATABASE_SOURCE, run_time)
 
 
