@@ -1,7 +1,8 @@
 """Spark sessions, and running independent jobs side by side on one of them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -20,6 +21,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loads write a few partitions at once; open files for each spare a sort of all rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Loads repeat the same few hundred generated classes. Compile each once, for all sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,6 +40,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for a block. Concurrent jobs see it too, so no result may depend on it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at the same time and return their results in order.
 

@@ -57,6 +57,11 @@ def releasing_scratch(spark: SparkSession) -> Iterator[str]:
             _released_folder.reset(outer)
 
 
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """Like `scratch_folder`, but removed with the `releasing_scratch` block around it, if any."""
+    return f"{_released_folder.get() or scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(
     rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -69,6 +74,6 @@ def materialize_measured(
 ) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return aggregates taken while writing."""
     spark = rows.sparkSession
-    path = path or f"{_released_folder.get() or scratch_root(spark)}/table-{uuid.uuid4().hex}"
+    path = path or intermediate_folder(spark, "table")
     measured = write_parquet(rows, path, partition_by, **metrics)
     return read_parquet(spark, dict(rows.dtypes), path), measured
