@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import naming
-from starloom.functions.sql import listed, literal
+from starloom.functions.sql import exprs, listed, literal
 from starloom.model.tables import CODE_LIST_HEADERS, CODE_LOOKUP, LINEAGE_SCHEMA, RAW_TABLES
 from starloom.operators.conform import Field, conform
 from starloom.operators.delimited import csv_line
 from starloom.operators.sequence import number_rows
-from starloom.operators.skew import salted_join
 from starloom.plans import deliveries
 from starloom.plans.landing import read_landed
 from starloom.plans.staging import ASSEMBLED_MARK, read_raw_files
@@ -62,22 +61,40 @@ def _records(
     landed = read_landed(spark, raw_folder, run_time.date()).where(this_run)
     lines = materialize(landed.withColumn("serial", F.monotonically_increasing_id()))
     file_name = naming.delivered_name("file_path")
-    files = lines.where("is_header").selectExpr(
-        "file_path",
+    blocks = _blocks(lines).selectExpr(
+        "* EXCEPT (header)",
         f"{file_name} AS arrival",
         f"{deliveries.label_of(file_name)} AS label",
         f"{deliveries.table_fed_by(file_name)} AS table_name",
-        "transform(field_values, name -> upper(name)) AS names",
-        "serial AS header_serial",
+        "transform(header, name -> upper(name)) AS names",
     )
     if arrivals is not None:
         times = arrivals.selectExpr("file_path", "modified_at AS arrival")
-        files = files.drop("arrival").join(times, "file_path", "left")
-    records = salted_join(lines.where("NOT is_header"), files, ["file_path"])
-    numbered = records.withColumn("record_no", F.expr("serial - header_serial"))
+        blocks = blocks.drop("arrival").join(times, "file_path", "left")
+    records = lines.where("NOT is_header").join(blocks, ["file_path", "block"])
+    numbered = records.withColumn("record_no", F.expr("lines_before + serial - first_serial"))
     return materialize(numbered, partition_by=["table_name"])
 
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each part of a file that one task read: its first_serial, lines_before, and the `header`."""
+    blocks = lines.groupBy("file_path", "block").agg(
+        *exprs(
+            "count(*) AS size",
+            "min(serial) AS first_serial",
+            "collect_list(field_values) FILTER (WHERE is_header) AS headers",
+        )
+    )
+    so_far = "OVER (PARTITION BY file_path ORDER BY block)"
+    return blocks.selectExpr(
+        "file_path",
+        "block",
+        "first_serial",
+        f"sum(size) {so_far} - size AS lines_before",
+        f"first(get(headers, 0)) {so_far} AS header",
+    )
+
+
 def _assemble(records: DataFrame, table: Table, raw_folder: str, run_time: datetime) -> DataFrame:
     spark, own = records.sparkSession, records.where(F.col("table_name") == table.name)
     typed, counts = materialize_measured(_typed(own, table), usable="count_if(bad_columns IS NULL)")

@@ -26,7 +26,13 @@ from starloom.functions import naming
 from starloom.functions.sql import ddl, literal
 from starloom.operators import delimited
 from starloom.plans import deliveries
-from starloom.sources.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect, read_records
+from starloom.sources.csv import (
+    BACKSLASH_ESCAPES,
+    DOUBLED_QUOTES,
+    Dialect,
+    read_records,
+    read_terminated,
+)
 from starloom.sources.folders import arrow_address, list_files, new_file
 from starloom.sources.parquet import no_rows
 from starloom.sources.scratch import materialize_measured
@@ -40,6 +46,9 @@ LOOKUP_SOURCE = "LKP FILE"
 
 LANDED, MALFORMED = "landed", "malformed"
 LINEAGE_HEADER = b',"SOURCE_ID","DATA_DATE"\n'
+# A landed header and a landed record end in these and a line feed. No value does: its quotes are
+# escaped.
+HEADER_END, RECORD_END = 'E"', 'Z"'
 LEDGER_SCHEMA = {"file_path": "string", "landed_rows": "bigint", "malformed_rows": "bigint"}
 
 
@@ -102,8 +111,20 @@ def land_records(records: DataFrame, raw_folder: str, source_id: str, moment: st
 
 
 def read_landed(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
-    """The lines landed on one day or all, in order, under the file_path that they arrived with."""
-    lines = read_records(spark, raw_folder, f"{LANDED}/{day}" if day else LANDED)
+    """The lines landed on one day or all, under the file_path that they arrived with.
+
+    A large file is read by many tasks, even if its values hold line breaks. Its lines are in order
+    within each `block`, and blocks ascend through the file.
+    """
+    subfolder = f"{LANDED}/{day}" if day else LANDED
+    texts = read_terminated(spark, raw_folder, subfolder, f"{RECORD_END}\n")
+    # A file's first text is its header together with its first record, if it has one.
+    lines = texts.selectExpr(
+        "* EXCEPT (text)",
+        rf"explode(split(text || '{RECORD_END}', r'\n(?<={HEADER_END}\n)')) AS record",
+        f"{literal(BACKSLASH_ESCAPES.delimiter)} AS delimiter",
+        f"{literal(BACKSLASH_ESCAPES.escape)} AS escape",
+    ).where(F.col("record") != RECORD_END)
     delivered_path = f"regexp_extract(file_path, '(?s)^{LANDED}/[^/]*/(.*)/')"
     return delimited.with_fields(lines).selectExpr(
         f"{delivered_path} AS file_path",
@@ -112,12 +133,13 @@ def read_landed(spark: SparkSession, raw_folder: str, day: date | None = None) -
         "element_at(fields, -2) AS source_id",
         "element_at(fields, -1) AS data_date",
         "element_at(fields, -1) = 'DATA_DATE' AS is_header",
+        "block",
     )
 
 
 def landed_records(spark: SparkSession, raw_folder: str, day: date | None = None) -> DataFrame:
     """The records landed on one day or all: their source, original fields and lineage."""
-    return read_landed(spark, raw_folder, day).where("NOT is_header").drop("is_header")
+    return read_landed(spark, raw_folder, day).where("NOT is_header").drop("is_header", "block")
 
 
 def _land(

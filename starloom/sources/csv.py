@@ -1,11 +1,13 @@
 """CSV tables that read back exactly as they were written, except that empty text becomes null."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.functions.sql import Schema, ddl, listed, literal
+from starloom.session import tuned
 from starloom.sources.parquet import no_rows
 from starloom.sources.storage import Folder
 
@@ -15,7 +17,9 @@ RECORDS_PER_FILE = 1_000_000
 # A longer field is taken for a quote that never closes, and fails the read with the file's name.
 MAX_FIELD_BYTES = 4 << 20
 MAX_FIELDS = 1_024
-RECORD_COLUMNS = ("file_path", "folder", "file_name", "record", "delimiter", "escape")
+FILE_COLUMNS = ("file_path", "folder", "file_name")
+RECORD_COLUMNS = (*FILE_COLUMNS, "record", "delimiter", "escape")
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -90,34 +94,63 @@ def read_records(
         return no_rows(spark, dict.fromkeys(RECORD_COLUMNS, "string"))
     # The reader hands over the text of a record that does not fit the schema, so none is to fit.
     too_wide = [StructField(f"field_{place}", StringType()) for place in range(MAX_FIELDS + 1)]
-    lines = spark.read.option("columnPruning", False).csv(
-        f"{root}/{subfolder}",
-        schema=StructType([*too_wide, StructField("text", StringType())]),
-        columnNameOfCorruptRecord="text",
-        sep=dialect.delimiter.encode().decode("latin-1").replace("\\", "\\\\"),
-        escape=dialect.escape,
-        encoding="ISO-8859-1",
-        multiLine=True,
-        lineSep="\n",
-        maxCharsPerColumn=MAX_FIELD_BYTES,
-        maxColumns=MAX_FIELDS,
-        recursiveFileLookup=True,
-    )
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    relative = f"substr({path}, {len(area.address.rstrip('/')) + 2})"
+    with _listing_by_core(spark):
+        lines = spark.read.option("columnPruning", False).csv(
+            f"{root}/{subfolder}",
+            schema=StructType([*too_wide, StructField("text", StringType())]),
+            columnNameOfCorruptRecord="text",
+            sep=dialect.delimiter.encode().decode("latin-1").replace("\\", "\\\\"),
+            escape=dialect.escape,
+            encoding="ISO-8859-1",
+            multiLine=True,
+            lineSep="\n",
+            maxCharsPerColumn=MAX_FIELD_BYTES,
+            maxColumns=MAX_FIELDS,
+            recursiveFileLookup=True,
+        )
     # Spark wants one real column to be read besides the text.
     text = r"regexp_replace(coalesce(text, field_0), r'\A\xEF\xBB\xBF', '')"
     # An empty line that ends in CRLF looks like a record to the reader.
     return lines.where(rf"{text} RLIKE r'[^\r\n]'").selectExpr(
-        f"{relative} AS file_path",
-        f"substring_index({relative}, '/', 1) AS folder",
-        f"substring_index({path}, '/', -1) AS file_name",
+        *_file_columns(area),
         f"string(encode({text}, 'ISO-8859-1')) AS record",
         f"{literal(dialect.delimiter)} AS delimiter",
         f"{literal(dialect.escape)} AS escape",
     )
 
 
+def read_terminated(spark: SparkSession, root: str, subfolder: str, ending: str) -> DataFrame:
+    """The `text` before each `ending`, and after the last, in the files below `root/subfolder`.
+
+    Files are chosen and named as by `read_records`, but a large one is split between tasks. Rows
+    are in order within each `block`, which is the offset in the file at which a task began.
+    """
+    area = Folder(spark, root)
+    if not area.has(subfolder):
+        texts = dict.fromkeys([*FILE_COLUMNS, "text"], "string")
+        return no_rows(spark, texts | {"block": "bigint"})
+    with _listing_by_core(spark):
+        lines = spark.read.text(f"{root}/{subfolder}", lineSep=ending, recursiveFileLookup=True)
+    return lines.selectExpr(
+        *_file_columns(area), "value AS text", "_metadata.file_block_start AS block"
+    )
+
+
+def _listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would start a task for every subfolder, which takes far longer than listing it."""
+    return tuned(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def _file_columns(area: Folder) -> list[str]:
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    relative = f"substr({path}, {len(area.address.rstrip('/')) + 2})"
+    return [
+        f"{relative} AS file_path",
+        f"substring_index({relative}, '/', 1) AS folder",
+        f"substring_index({path}, '/', -1) AS file_name",
+    ]
+
+
 def _read_keeping_unparsed(
     reader: DataFrameReader, schema: Schema, path: str | list[str]
 ) -> DataFrame:

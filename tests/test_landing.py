@@ -19,7 +19,7 @@ from starloom.plans.staging import read_raw_files
 from starloom.sources import folders
 from starloom.sources.csv import read_csv
 from starloom.sources.jdbc import embedded_database
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 
 MORNING, EVENING = datetime(2025, 3, 11, 9), datetime(2025, 3, 11, 21)
 
@@ -188,6 +188,27 @@ def test_landed_files_become_a_drop_of_the_raw_tables(spark, deliver, raw):
     assert unusable.record.startswith('"six","2"')
 
 
+def test_a_landed_file_is_read_by_many_tasks_and_keeps_its_record_numbers(spark, deliver, raw):
+    awkward = ['Z"\n', 'E"\n', "\nZ", "E\\", '","DATA_DATE"\n', "é\r\n" * 900]
+    notes = [awkward[n % len(awkward)] for n in range(60)]
+    quoted = [note.replace('"', '""') for note in notes]
+    text = "PRODUCT_NUMBER,NOTE\n" + "".join(f'{n},"{note}"\n' for n, note in enumerate(quoted, 1))
+    folder = deliver({"source-sql/PRODUCT_1.csv": text, "source-sql/PRODUCT_2.csv": "NOTE\n"})
+    landing.land_extracts(spark, folder, str(raw), MORNING)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        lines = landing.read_landed(spark, str(raw))
+        assert len(bag(lines.selectExpr("spark_partition_id()"))) > 8
+        assemble_landed(spark, str(raw), MORNING)
+    drop = read_raw_files(spark, str(raw), tables.PRODUCT).selectExpr(
+        "product_number", "record_no", "row_id", "get_json_object(extra_fields, '$.NOTE')"
+    )
+    assert bag(drop) == bag((n, n, n, note) for n, note in enumerate(notes, 1))
+
+
+def test_a_day_on_which_nothing_landed_has_no_records(spark, raw):
+    assert landing.landed_records(spark, str(raw), MORNING.date()).isEmpty()
+
+
 def test_extracts_from_a_database_land_like_delivered_files(spark, tmp_path, raw):
     database = replace(embedded_database(spark), identifier_quote="")
     products = [(number, 'say "hi", \\') for number in range(20)]
