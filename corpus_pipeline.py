@@ -5,6 +5,8 @@ last return the columns of the documents table. A document that the mix takes se
 many equal rows, and each of them is packed.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.exact_dedup import drop_exact_copies
@@ -12,7 +14,8 @@ from starloom.llm.language_id import drop_unidentified, train_identifier
 from starloom.llm.mixing import mix_sources
 from starloom.llm.near_dedup import drop_near_copies
 from starloom.llm.queries import SOURCE_WEIGHTS, packing_report, read_documents
-from starloom.llm.workspace import store_result, workspace
+from starloom.llm.workspace import result_space, workspace
+from starloom.sources.scratch import releasing_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +53,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each to the stored output of the one before."""
+    """Apply the stages to a folder's documents, each to the stored output of the one before.
+
+    Once a stage's output is stored, its working tables and the output before it are removed. Only
+    the last output stays in the shared folder, and nothing does if an earlier stage fails.
+    """
     docs = read_documents(spark, sf_dir)
-    *filters, last = (stage for _, stage in STAGES)
-    with workspace(spark) as work:
-        for stage in filters:
-            docs = work.store(stage(spark, docs, sf_dir))
-        return store_result(last(spark, docs, sf_dir))
+    with ExitStack() as outputs:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            with outputs.pop_all():
+                is_last = number == len(STAGES)
+                output = result_space(spark) if is_last else outputs.enter_context(workspace(spark))
+                with releasing_scratch(spark):
+                    docs = output.store(stage(spark, docs, sf_dir))
+    return docs

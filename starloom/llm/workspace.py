@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starloom.sources.scratch import scratch_folder, temporary_folder
+from starloom.session import tuned
+from starloom.sources.scratch import intermediate_folder, temporary_folder
 
 # Small row groups let many tasks share one file of well-compressed text.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
@@ -23,7 +24,8 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back, which cuts their lineage."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        with _releasing_shuffles(rows.sparkSession):
+        # Spark may free the write's shuffle files at its end, as the table then stands in for them.
+        with tuned(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
             rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -42,17 +44,11 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(folder)
 
 
-def store_result(rows: DataFrame) -> DataFrame:
-    """Store rows that the caller goes on reading after the job's workspace is gone."""
-    return Workspace(scratch_folder(rows.sparkSession, "result")).store(rows)
+def result_space(spark: SparkSession) -> Workspace:
+    """A workspace that stays, or that ends with the caller's `releasing_scratch` block."""
+    return Workspace(intermediate_folder(spark, "result"))
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files at its end, as the table then stands in for them."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+def store_result(rows: DataFrame) -> DataFrame:
+    """Store rows that the caller goes on reading after the job's workspace is gone."""
+    return result_space(rows.sparkSession).store(rows)

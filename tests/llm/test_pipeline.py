@@ -1,9 +1,12 @@
 """The stages of the corpus pipeline, one after the other."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from starloom.llm.workspace import workspace
+from starloom.llm.workspace import store_result, workspace
+from starloom.sources.scratch import scratch_root
 from tests.llm.support import assert_gapless, documents, odd_rows, prose
 from tests.support import bag
 
@@ -36,3 +39,25 @@ def test_a_run_from_a_folder(spark, tmp_path, count):
         f"{tmp_path}/documents.parquet"
     )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == count
+
+
+def test_a_run_holds_only_the_tables_that_it_still_needs(spark, tmp_path, monkeypatch):
+    def tables() -> set[Path]:
+        return {file.parent for file in Path(scratch_root(spark)).rglob("part-*.parquet")}
+
+    def stage(_spark, docs, _folder):
+        held.append(len(tables() - before))
+        return store_result(docs)
+
+    def failing(_spark, docs, _folder):
+        store_result(docs)
+        raise OSError("cluster lost")
+
+    documents(spark, [(1, "some words")]).write.parquet(f"{tmp_path}/documents.parquet")
+    before, held = tables(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage), ("fail", failing)])
+    with pytest.raises(OSError, match="cluster lost"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert held == [0, 0, 1, 1, 1] and len(tables() - before) == 1
