@@ -38,13 +38,15 @@ class Similarity:
     """When texts are near duplicates, and how they are searched for.
 
     A pair of similarity s shares no bucket with probability (1 - s**rows)**bands. With the defaults
-    that is 3 in a million at the threshold, and far less above it.
+    that is 3 in a million at the threshold, and far less above it. `idf_smoothing` is about the
+    share of all texts from which a shingle begins to be discounted as boilerplate.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 24
     rows: int = 4
+    idf_smoothing: float = 0.05
 
     def is_reached(self, common: Column, total: Column, other_total: Column) -> Column:
         """Whether sets of these weights, with so much in common, are similar enough."""
@@ -108,10 +110,15 @@ def _classified_texts(work: Workspace, docs: DataFrame, similarity: Similarity)
         texts=F.count("*"),
         size=F.sum(F.octet_length("text")),
     )
-    least_shared = similarity.threshold - TOLERANCE
     sets = work.store(
         weighted_sets(
-            work, texts, corpus["texts"], corpus["size"], similarity.shingle_words, least_shared
+            work,
+            texts,
+            corpus["texts"],
+            corpus["size"],
+            similarity.shingle_words,
+            similarity.idf_smoothing,
+            min_shared=similarity.threshold - TOLERANCE,
         )
     ).withColumnRenamed("serial", "node")
     labelled = texts.withColumnRenamed("serial", "node").join(

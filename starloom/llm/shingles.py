@@ -64,20 +64,32 @@ def shingle_counts(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[firsts], np.diff(firsts, append=len(shingles))
 
 
+def inverse_frequency(holders: np.ndarray, text_count: int, smoothing: float) -> np.ndarray:
+    """The IDF 1 + ln((n + s) / (df + s)) of shingles that df of the n texts have.
+
+    It counts s = 1 + `smoothing` * n further texts that have every shingle. A weight thus depends
+    on the share of the corpus that has the shingle, not on the corpus's size, and falls slowly at
+    first. With s = 1, the few words in which the copies of a much copied text differ would outweigh
+    all that they have in common.
+    """
+    further = 1 + smoothing * text_count
+    return 1 + np.log((text_count + further) / (holders + further))
+
+
 def weighted_sets(
     work: Workspace,
     texts: DataFrame,
     text_count: int,
     text_bytes: int,
     width: int,
+    smoothing: float,
     min_shared: float,
 ) -> DataFrame:
     """The `shingles` and `weights` of stored texts (`serial`, `text`), with the `total` weight.
 
-    A weight is tf * (1 + ln((1 + n) / (1 + df))), for a shingle that occurs tf times in the text
-    and in df of the n texts. `shared` is the weight of shingles that another text has too; texts in
-    which that is under the fraction `min_shared` are left out. Serials of neighbouring rows should
-    be consecutive.
+    A weight is how often the shingle occurs in the text, times its `inverse_frequency`. `shared` is
+    the weight of shingles that another text has too; texts in which that is under the fraction
+    `min_shared` are left out. Serials of neighbouring rows should be consecutive.
     """
     parts = max(shuffle_partitions(texts.sparkSession), text_bytes // BATCH_BYTES)
     batched = texts.selectExpr(f"serial DIV {text_count // parts + 1} AS batch", "serial", "text")
@@ -94,7 +106,7 @@ def weighted_sets(
         for serial, text in zip(batch["serial"].to_pylist(), batch["text"], strict=True):
             shingles, occurrences = shingle_counts(text.as_py(), width)
             holders = look_up(common, counts, shingles, 1)
-            weights = occurrences * (1 + np.log((1 + text_count) / (1 + holders)))
+            weights = occurrences * inverse_frequency(holders, text_count, smoothing)
             total, shared = weights.sum(), weights[holders > 1].sum()
             if shared >= min_shared * total:
                 rows.append((serial, total, shared, shingles, weights))

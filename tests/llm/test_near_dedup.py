@@ -10,7 +10,8 @@ import pytest
 
 from starloom.llm import components, queries
 from starloom.llm.components import connected_components
-from starloom.llm.near_dedup import drop_near_copies, find_near_copies
+from starloom.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
+from starloom.llm.shingles import inverse_frequency
 from starloom.llm.weighted_minhash import weighted_samples
 from starloom.llm.workspace import workspace
 from tests.llm.support import documents, odd_rows, prose, stored_rows
@@ -25,13 +26,14 @@ def classes_of(nodes, links) -> dict:
     return classes
 
 
-def brute_force(rows: list[tuple]) -> list[tuple]:
+def brute_force(rows: list[tuple], smoothing: float = 0.05) -> list[tuple]:
     counts = {}
     for _, text in rows:
         words = (text or "").lower().encode().split()
         counts[text or ""] = Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
     holders = Counter(shingle for own in counts.values() for shingle in own)
-    rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
+    further = 1 + smoothing * len(counts)
+    rarity = {s: 1 + math.log((len(counts) + further) / (n + further)) for s, n in holders.items()}
     totals = {text: sum(n * rarity[s] for s, n in own.items()) for text, own in counts.items()}
 
     def is_link(one: str, other: str) -> bool:
@@ -82,7 +84,24 @@ def test_components_of_a_long_path_a_large_star_and_random_links(spark, monkeypa
     assert len(set(found.values())) == len(set(expected.values()))
 
 
-def test_families_and_chains_around_the_threshold(spark):
+def test_weights_fall_with_the_share_of_texts_whatever_the_size_of_the_corpus():
+    shares = np.array([1e-5, 0.01, 0.3, 1])
+    small, large = (inverse_frequency(shares * count, count, 0.05) for count in (10**5, 10**11))
+    assert small == pytest.approx(large, rel=1e-3) and (np.diff(small) < 0).all()
+    assert inverse_frequency(np.ones(1), 10**11, 0.05) == pytest.approx(small[0], rel=1e-3)
+
+
+def test_a_much_copied_text_is_one_class_but_a_common_footer_unites_nothing(spark):
+    words, footer = prose(0, 64).split(), prose(1, 40)
+    copies = [" ".join([*words[: i % 64], f"word{i}", *words[i % 64 + 1 :]]) for i in range(150)]
+    others = [prose(i, 4) for i in range(2, 6000)]
+    rows = [(i, f"{text} {footer}") for i, text in enumerate(copies + others)]
+    classes = find_near_copies(documents(spark, rows)).select("doc_id", "class_id")
+    assert bag(classes) == bag((i, 0 if i < len(copies) else i) for i, _ in rows)
+
+
+@pytest.mark.parametrize("smoothing", [0.05, 0])
+def test_families_and_chains_around_the_threshold(spark, smoothing):
     chance = random.Random(3)
     texts = [edited(prose(0, 120), chance.randint(0, 3), chance) for _ in range(400)]
     texts += [prose(i, 60) + " " + prose(1, 30) for i in range(100, 200)]
@@ -92,7 +111,8 @@ def test_families_and_chains_around_the_threshold(spark):
             texts.append(edited(chance.choice(texts[-2:]), chance.randint(1, 2), chance))
     chance.shuffle(texts)
     rows = list(enumerate(texts))
-    assert bag(find_near_copies(documents(spark, rows))) == bag(brute_force(rows))
+    found = find_near_copies(documents(spark, rows), Similarity(idf_smoothing=smoothing))
+    assert bag(found) == bag(brute_force(rows, smoothing))
 
 
 @pytest.mark.parametrize(
