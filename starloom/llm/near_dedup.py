@@ -38,15 +38,18 @@ class Similarity:
     """When texts are near duplicates, and how they are searched for.
 
     A pair of similarity s shares no bucket with probability (1 - s**rows)**bands. With the defaults
-    that is 3 in a million at the threshold, and far less above it. `idf_smoothing` is about the
-    share of all texts from which a shingle begins to be discounted as boilerplate.
+    that is 3 in a million at the threshold, and far less above it.
+
+    Plain IDF is strict with the copies of a much copied text, as what they share weighs little. An
+    `idf_smoothing` such as 0.05 discounts a shingle only from about that share of all texts. Such
+    families then lose more members, at the cost of verifying more pairs within them.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 24
     rows: int = 4
-    idf_smoothing: float = 0.05
+    idf_smoothing: float = 0.0
 
     def is_reached(self, common: Column, total: Column, other_total: Column) -> Column:
         """Whether sets of these weights, with so much in common, are similar enough."""

@@ -67,10 +67,9 @@ def shingle_counts(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
 def inverse_frequency(holders: np.ndarray, text_count: int, smoothing: float) -> np.ndarray:
     """The IDF 1 + ln((n + s) / (df + s)) of shingles that df of the n texts have.
 
-    It counts s = 1 + `smoothing` * n further texts that have every shingle. A weight thus depends
-    on the share of the corpus that has the shingle, not on the corpus's size, and falls slowly at
-    first. With s = 1, the few words in which the copies of a much copied text differ would outweigh
-    all that they have in common.
+    It counts s = 1 + `smoothing` * n further texts that have every shingle. With some smoothing, a
+    weight depends on the share of the corpus that has the shingle, not on the corpus's size, and
+    falls slowly at first.
     """
     further = 1 + smoothing * text_count
     return 1 + np.log((text_count + further) / (holders + further))

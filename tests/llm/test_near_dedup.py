@@ -26,7 +26,7 @@ def classes_of(nodes, links) -> dict:
     return classes
 
 
-def brute_force(rows: list[tuple], smoothing: float = 0.05) -> list[tuple]:
+def brute_force(rows: list[tuple], smoothing: float = 0) -> list[tuple]:
     counts = {}
     for _, text in rows:
         words = (text or "").lower().encode().split()
@@ -84,19 +84,20 @@ def test_components_of_a_long_path_a_large_star_and_random_links(spark, monkeypa
     assert len(set(found.values())) == len(set(expected.values()))
 
 
-def test_weights_fall_with_the_share_of_texts_whatever_the_size_of_the_corpus():
+def test_smoothed_weights_fall_with_the_share_of_texts_whatever_the_size_of_the_corpus():
     shares = np.array([1e-5, 0.01, 0.3, 1])
     small, large = (inverse_frequency(shares * count, count, 0.05) for count in (10**5, 10**11))
     assert small == pytest.approx(large, rel=1e-3) and (np.diff(small) < 0).all()
     assert inverse_frequency(np.ones(1), 10**11, 0.05) == pytest.approx(small[0], rel=1e-3)
 
 
-def test_a_much_copied_text_is_one_class_but_a_common_footer_unites_nothing(spark):
+def test_smoothing_unites_a_much_copied_text_but_not_texts_with_a_common_footer(spark):
     words, footer = prose(0, 64).split(), prose(1, 40)
     copies = [" ".join([*words[: i % 64], f"word{i}", *words[i % 64 + 1 :]]) for i in range(150)]
     others = [prose(i, 4) for i in range(2, 6000)]
     rows = [(i, f"{text} {footer}") for i, text in enumerate(copies + others)]
-    classes = find_near_copies(documents(spark, rows)).select("doc_id", "class_id")
+    found = find_near_copies(documents(spark, rows), Similarity(idf_smoothing=0.05))
+    classes = found.select("doc_id", "class_id")
     assert bag(classes) == bag((i, 0 if i < len(copies) else i) for i, _ in rows)
 
 
