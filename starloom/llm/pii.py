@@ -16,7 +16,7 @@ from starloom.llm.tagger import Entity, LabelledText, Tagger
 
 MAX_SNIPPETS = 6_000
 MADE_UP_EXAMPLES = 18_000
-TRAINING_STEPS = 700
+TRAINING_STEPS = 1_200
 SNIPPET_LENGTH = 140
 BYTES_PER_STEP = 4 << 20
 

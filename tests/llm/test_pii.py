@@ -105,6 +105,17 @@ def test_held_out_spans_are_found_exactly(tagger):
     assert right / sum(len(true) for _, true in examples) > 0.93
 
 
+def test_the_tagger_alone_finds_the_personal_data_of_held_out_documents(spark, medium_tables):
+    trained = train_tagger(queries.read_documents(spark, medium_tables).where("doc_id % 2 = 0"))
+    rows = stored_rows(medium_tables, "documents", "doc_id", "text")
+    seen = {text for doc_id, text in rows if doc_id % 2 == 0}
+    texts = sorted({text for _, text in rows if text} - seen)
+    true = {(text, one) for text in texts for one in plain_entities(text)}
+    tagged = zip(texts, trained.find(texts), strict=True)
+    found = {(text, one) for text, own in tagged for one in own}
+    assert len(true) > 20 and len(found & true) / len(true) > 0.9
+
+
 def test_a_span_is_whole_wherever_it_crosses_a_seam(tagger):
     starts = range(STRIDE - 20, STRIDE + 5)
     texts = [f"{prose(1, 200)[: start - 1]} (415) 555-0134 {prose(2, 20)}" for start in starts]
