@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from statistics import median
 
 import numpy as np
 import pytest
@@ -33,12 +34,20 @@ def brute_force(rows: list[tuple], smoothing: float = 0) -> list[tuple]:
         counts[text or ""] = Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
     holders = Counter(shingle for own in counts.values() for shingle in own)
     further = 1 + smoothing * len(counts)
-    rarity = {s: 1 + math.log((len(counts) + further) / (n + further)) for s, n in holders.items()}
-    totals = {text: sum(n * rarity[s] for s, n in own.items()) for text, own in counts.items()}
+
+    def weighted(own: Counter) -> dict:
+        least = min(median(holders[s] for s in own), len(counts) / 2)
+        return {
+            s: n * (1 + math.log((len(counts) + further) / (max(holders[s], least) + further)))
+            for s, n in own.items()
+        }
+
+    weights = {text: weighted(own) for text, own in counts.items()}
+    totals = {text: sum(own.values()) for text, own in weights.items()}
 
     def is_link(one: str, other: str) -> bool:
-        a, b = counts[one], counts[other]
-        common = sum(min(a[s], b[s]) * rarity[s] for s in a.keys() & b.keys())
+        a, b = weights[one], weights[other]
+        common = sum(min(a[s], b[s]) for s in a.keys() & b.keys())
         return common / (totals[one] + totals[other] - common) >= 0.8
 
     result = []
@@ -101,6 +110,18 @@ def test_smoothing_unites_a_much_copied_text_but_not_texts_with_a_common_footer(
     assert bag(classes) == bag((i, 0 if i < len(copies) else i) for i, _ in rows)
 
 
+def test_copies_are_united_whatever_the_size_of_their_family(spark):
+    chance, families = random.Random(5), {10_000: 2, 20_000: 30, 30_000: 900}
+    rows = [(i, prose(i, 20)) for i in range(2000)]
+    expected = [(i, i) for i, _ in rows]
+    for first, size in families.items():
+        original = prose(first, 110)
+        rows += [(first + i, edited(original, 2 if i else 0, chance)) for i in range(size)]
+        expected += [(first + i, first) for i in range(size)]
+    found = find_near_copies(documents(spark, rows))
+    assert bag(found.select("doc_id", "class_id")) == bag(expected)
+
+
 @pytest.mark.parametrize("smoothing", [0.05, 0])
 def test_families_and_chains_around_the_threshold(spark, smoothing):
     chance = random.Random(3)
