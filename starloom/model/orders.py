@@ -85,5 +85,6 @@ def locate(headers: DataFrame, warehouses: DataFrame, probe: DataFrame | HotKeys
     branches = latest_per_key(warehouses, BRANCH_KEY, ["row_id"]).selectExpr(
         *BRANCH_KEY, "warehouse_branch_code", "country_code", "city AS warehouse_city"
     )
-    orders = headers.select(*ORDER_KEY, "branch_code", "order_date", "order_close_date")
+    codes = ("branch_code", "retailer_site_code", "order_method_code")
+    orders = headers.select(*ORDER_KEY, *codes, "order_date", "order_close_date")
     return salted_join(orders, branches, BRANCH_KEY, "left", probe)

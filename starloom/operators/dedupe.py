@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import all_present, listed
-from starloom.operators.skew import HotKeys, hot_key_condition
+from starloom.operators.prefilter import key_filter
+from starloom.operators.skew import HotKeys, hot_key_condition, tasks_needed
 
 NEWEST = ("data_date", "row_id")
 
@@ -30,16 +31,30 @@ def mark_latest(
     flag: str,
     among: str = "true",
     probe: HotKeys | None = None,
+    mostly_unique: bool = False,
 ) -> DataFrame:
     """Keep every row and add `flag`, true for the one that `latest_per_key` would choose.
 
     Only rows with a whole key that meet the condition `among` compete. The others stay grouped by
     the task they come from, and so do the copies of a hot key until each task has a finalist.
-    `probe` spares looking for hot keys that are known already.
+    `probe` spares looking for hot keys that are known already. With `mostly_unique`, a large table's
+    keys are counted first, so that a row without a rival is read again instead of being shuffled.
     """
     competes = f"coalesce(({among}) AND {all_present(keys)}, false)"
-    marked = rows.selectExpr("*", f"{competes} AS {flag}", "spark_partition_id() AS _task")
+    marked = rows.selectExpr("*", f"{competes} AS {flag}")
     heats = ["_task"] if hot_key_condition(probe or rows.where(competes), keys) else []
+    if not mostly_unique or tasks_needed(rows) == 1:
+        return _flag_winners(marked, keys, order, flag, heats)
+    key = f"hash({listed(keys)})"
+    counted = rows.where(competes).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    rivals, alone = key_filter(counted.where("_rows > 1").selectExpr(key), key)(marked)
+    return _flag_winners(rivals, keys, order, flag, heats).unionByName(alone)
+
+
+def _flag_winners(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, heats: Sequence[str]
+) -> DataFrame:
+    marked = rows.selectExpr("*", "spark_partition_id() AS _task")
     for group in [*heats, f"IF({flag}, -1, _task)"]:
         rank = _rank([*keys, flag, group], order)
         marked = marked.withColumn(flag, F.expr(f"{flag} AND {rank} = 1"))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql import all_present, exprs, labels_where, listed, literal
 from starloom.operators.dimension import ACTIVE, Dimension, Role
+from starloom.operators.prefilter import Split, key_filter
 from starloom.operators.sequence import number_rows
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import salted_join, tasks_needed
 from starloom.sources.scratch import materialize
 
 ACTION = "merge_action"
@@ -48,14 +49,44 @@ def match(current: DataFrame, source: DataFrame, dimension: Dimension, day: date
     CLOSE:  a tracked column differs; the row keeps its values and ends on `day`.
     INSERT: a proposal with the source's values, for an unknown key or next to a closed row, whose
             version_num and data_date it carries.
+
+    A full extract mostly repeats what is stored. Of a large history-keeping dimension, the keys
+    that it repeats in every attribute are therefore updated without entering the join.
     """
+    hashes_alike = set(source.select(dimension.attribute_names).dtypes) <= set(current.dtypes)
+    if not (dimension.tracked and hashes_alike) or tasks_needed(current) == 1:
+        return _match_by_join(current, source, dimension, day, current)
+    split = _unsettled_keys(current, source, dimension)
+    (unsettled, repeated), (offered, _) = split(current), split(source)
+    touched = _update_stamps(dimension, day) | {ACTION: "'UPDATE'"}
+    columns = [f"{touched.get(name, name)} AS {name}" for name in (*dimension.schema, ACTION)]
+    matched = _match_by_join(unsettled, offered, dimension, day, current)
+    return matched.unionByName(repeated.selectExpr(*columns))
+
+
+def _unsettled_keys(current: DataFrame, source: DataFrame, dimension: Dimension) -> Split:
+    """Sets apart the keys with a row that only one side has, judged by a 64-bit hash of the row."""
+    key = f"hash({listed(dimension.keys)})"
+    # The hash passes over nulls, so it has to be told where they are.
+    digest = f"xxhash64({listed(f'{name}, isnull({name})' for name in dimension.attribute_names)})"
+
+    def hashed(rows: DataFrame, side: int, *needed: str) -> DataFrame:
+        mark = f"IF({all_present([*dimension.keys, *needed])}, {side}, -1) AS side"
+        return rows.selectExpr(f"{key} AS key", f"{digest} AS digest", mark)
+
+    both = hashed(current, 1, dimension.surrogate_key).union(hashed(source, 2))
+    seen = both.groupBy("key", "digest").agg(*exprs("bit_or(side) AS sides"))
+    return key_filter(seen.where("sides <> 3").select("key"), key)
+
+
+def _match_by_join(
+    current: DataFrame, source: DataFrame, dimension: Dimension, day: date, probe: DataFrame
+) -> DataFrame:
     today = literal(day)
     touched = {"update_date": today}
-    updated = touched | {name: f"_source.{name}" for name in dimension.overwritten}
-    if dimension.restamp_source:
-        updated["source_id"] = literal(dimension.source_id)
+    overwritten = {name: f"_source.{name}" for name in dimension.overwritten}
     assignments = {
-        "UPDATE": updated,
+        "UPDATE": _update_stamps(dimension, day) | overwritten,
         "CLOSE": touched | {"end_effective_date": today, "change_info": "'U'"},
         "INSERT": {name: f"_source.{name}" for name in _values(dimension)},
     }
@@ -67,7 +98,7 @@ def match(current: DataFrame, source: DataFrame, dimension: Dimension, day: date
     packed = _packed(source, dimension)
     if dimension.tracked:
         # A key can have many active rows. Surplus proposals caused by salting fold in `insert`.
-        paired = salted_join(current, packed, dimension.keys, "full")
+        paired = salted_join(current, packed, dimension.keys, "full", probe)
     else:
         paired = current.join(packed, dimension.keys, "full")
     decided = paired.selectExpr("*", f"explode({actions}) AS {ACTION}")
@@ -87,6 +118,9 @@ def insert(
         folded = proposed.groupBy(dimension.attribute_names).agg(
             *exprs("max(version_num) AS _last_version", "min(data_date) AS _first_loaded")
         )
+        if tasks_needed(still_current) > 1:
+            key = f"hash({listed(dimension.keys)})"
+            still_current, _ = key_filter(proposed.selectExpr(key), key)(still_current)
         taken = still_current.selectExpr(*dimension.keys).distinct()
         fresh = folded.join(taken, dimension.keys, "left_anti")
         values |= {
@@ -149,6 +183,11 @@ def detect_changes(target: DataFrame, source: DataFrame, dimension: Dimension) -
     )
 
 
+def _update_stamps(dimension: Dimension, day: date) -> dict[str, str]:
+    source_id = {"source_id": literal(dimension.source_id)} if dimension.restamp_source else {}
+    return {"update_date": literal(day)} | source_id
+
+
 def _values(dimension: Dimension) -> list[str]:
     return [name for name in dimension.attribute_names if name not in dimension.keys]
 

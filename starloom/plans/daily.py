@@ -14,13 +14,13 @@ from starloom.model.rules import STANDARD_RULES, RuleSet, rules_for
 from starloom.operators.rules import LATE, passes_all
 from starloom.plans.facts import ORDER_FACT, publish_order_fact
 from starloom.plans.lookups import refresh_lookups
-from starloom.plans.orders import load_orders
+from starloom.plans.orders import load_orders, screened_lines
 from starloom.plans.products import load_products
 from starloom.plans.staging import PARSES, read_raw_files, stage_raw_files
 from starloom.plans.warehouse import Load, Warehouse
 from starloom.reports.revenue import monthly_revenue
 from starloom.sources.audit import Run, new_run_id
-from starloom.sources.scratch import materialize, temporary_folder
+from starloom.sources.scratch import materialize, releasing_scratch, temporary_folder
 from starloom.sources.tables import Table
 from starloom.sources.versions import VersionedTable
 
@@ -117,10 +117,16 @@ def run_order_day(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     run = Run(ORDER_DAY_JOB, load_date, run_id or new_run_id())
-    with _staged_day(warehouse, raw_folder, run, rule_set, ORDER_DAY_TABLES) as staged:
-        load_orders(warehouse, staged, run, rule_set=rule_set, carry_forward=True)
-    with warehouse.audit.logging_failure(run, ORDER_FACT):
-        return publish_order_fact(spark, staged, warehouse_folder)
+    with releasing_scratch(spark) as scratch:
+        with _staged_day(warehouse, raw_folder, run, rule_set, ORDER_DAY_TABLES) as staged:
+            loaded = load_orders(
+                warehouse, staged, run, rule_set=rule_set, carry_forward=True, keep_in=scratch
+            )
+        with warehouse.audit.logging_failure(run, ORDER_FACT):
+            # The fact accepts lines by the standard rules, whichever the load went by.
+            is_shared = loaded and rule_set == STANDARD_RULES
+            screened = screened_lines(spark, scratch) if is_shared else None
+            return publish_order_fact(spark, staged, warehouse_folder, screened)
 
 
 @contextmanager

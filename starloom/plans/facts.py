@@ -19,6 +19,7 @@ from starloom.model.rules import RETURN_RULES
 from starloom.model.tables import CODE_LOOKUP, PRODUCT_NAME
 from starloom.operators.dedupe import latest_per_key
 from starloom.operators.dimension import ACTIVE, Dimension
+from starloom.operators.drops import drop_of, latest_day
 from starloom.operators.history import join_version_in_force
 from starloom.operators.rules import (
     REASON,
@@ -28,7 +29,7 @@ from starloom.operators.rules import (
     split_rejects,
     tag_rejects,
 )
-from starloom.operators.skew import find_hot_keys, salted_join
+from starloom.operators.skew import HotKeys, find_hot_keys, salted_join
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.scratch import materialize, temporary_folder
 from starloom.sources.tables import read_table
@@ -51,11 +52,14 @@ CONFLICTING = "CONFLICTING FIGURES"
 
 
 def publish_order_fact(
-    spark: SparkSession, staging_folder: str, warehouse_folder: str
+    spark: SparkSession,
+    staging_folder: str,
+    warehouse_folder: str,
+    screened: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the order fact table and return it as stored."""
+    """Replace the order fact table and return it as stored. `screened` is as for `order_fact`."""
     names, codes = (read_table(spark, staging_folder, t) for t in (PRODUCT_NAME, CODE_LOOKUP))
-    fact = order_fact(OrderTables.read(spark, staging_folder), names, codes)
+    fact = order_fact(OrderTables.read(spark, staging_folder), names, codes, screened)
     return VersionedTable(spark, f"{warehouse_folder}/{ORDER_FACT}").replace(fact)
 
 
@@ -114,12 +118,19 @@ def with_version_summary(fact: DataFrame, versions: DataFrame, columns: Sequence
     )
 
 
-def order_fact(tables: OrderTables, product_names: DataFrame, codes: DataFrame) -> DataFrame:
+def order_fact(
+    tables: OrderTables,
+    product_names: DataFrame,
+    codes: DataFrame,
+    screened: DataFrame | None = None,
+) -> DataFrame:
     """One row per line of the latest drop, with its measures and the newest known names.
 
     Names are looked up as early as possible: countries per branch, and methods per order.
+    `screened` has accepted lines that a load has already joined to their headers and stored. If the
+    latest drop is among them, that work is not done again.
     """
-    latest = tables.latest()
+    day = latest_day(tables.lines)
     methods = _newest_names(codes, ORDER_METHOD_LOOKUP).selectExpr(
         "method_code AS order_method_code", "method_name"
     )
@@ -132,13 +143,24 @@ def order_fact(tables: OrderTables, product_names: DataFrame, codes: DataFrame)
     ).select("branch_code", "country_name")
     names = latest_per_key(product_names, ["product_number"])
 
-    hot_headers = find_hot_keys(latest.headers, ["order_method_code"], ["branch_code"])
-    hot_lines = find_hot_keys(latest.lines, ORDER_KEY, ["product_number"])
-    orders = accepted_headers(latest.headers)
-    orders = salted_join(orders, methods, ["order_method_code"], "left", hot_headers)
-    orders = salted_join(orders, branches, ["branch_code"], "left", hot_headers)
-    lines = salted_join(accepted_lines(latest.lines), orders, ORDER_KEY, "inner", hot_lines)
-    return salted_join(lines, names, ["product_number"], "left", hot_lines).selectExpr(
+    def described(rows: DataFrame, countries: DataFrame, hot: HotKeys) -> DataFrame:
+        rows = salted_join(rows, methods, ["order_method_code"], "left", hot)
+        return salted_join(rows, countries, ["branch_code"], "left", hot)
+
+    if screened is not None and latest_day(screened) == day:
+        lines = drop_of(screened, day)
+        hot = find_hot_keys(lines, ["order_method_code"], ["branch_code"], ["product_number"])
+        lines = salted_join(lines, names, ["product_number"], "left", hot)
+        # Spark overrates the size of a join, and would shuffle all lines to meet the branches.
+        lines = described(lines, materialize(branches), hot)
+    else:
+        latest = tables.on(day)
+        hot_headers = find_hot_keys(latest.headers, ["order_method_code"], ["branch_code"])
+        hot_lines = find_hot_keys(latest.lines, ORDER_KEY, ["product_number"])
+        orders = described(accepted_headers(latest.headers), branches, hot_headers)
+        lines = salted_join(accepted_lines(latest.lines), orders, ORDER_KEY, "inner", hot_lines)
+        lines = salted_join(lines, names, ["product_number"], "left", hot_lines)
+    return lines.selectExpr(
         "order_detail_code",
         "order_number",
         "order_date",

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import exprs
@@ -37,19 +37,21 @@ def load_orders(
     dimension: Dimension = DIM_ORDER,
     rule_set: RuleSet = STANDARD_RULES,
     carry_forward: bool = False,
+    keep_in: str | None = None,
     **options,
 ) -> dict | None:
     """Close changed versions, open new ones and refresh the others from the run day's drop.
 
     `options` are those of `Warehouse.load`. Returns the audit entry; None if the day has no drop.
     Loading the same drop again changes no row. With `carry_forward`, a branch that the day's lookup
-    lacks keeps its newest earlier warehouse row.
+    lacks keeps its newest earlier warehouse row. `keep_in` is an empty folder that outlasts a load
+    without retries, and in which it leaves its `screened_lines`.
     """
 
     def screening(scratch: str) -> Delivery | None:
         tables = OrderTables.read(warehouse.spark, staging_folder)
         drop = tables.carried_to(run.load_date) if carry_forward else tables.on(run.load_date)
-        return None if drop.lines.isEmpty() else screen_orders(drop, scratch, rule_set)
+        return None if drop.lines.isEmpty() else screen_orders(drop, keep_in or scratch, rule_set)
 
     return warehouse.load(dimension, run, screening, **options)
 
@@ -107,6 +109,11 @@ def screen_orders(
     return Delivery(split_rejects(judged).accepted, rejected, judged)
 
 
+def screened_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted lines, with their header's columns, that `screen_orders` stored in `folder`."""
+    return split_rejects(spark.read.parquet(f"{folder}/lines")).accepted
+
+
 def line_accounts(warehouse: Warehouse) -> DataFrame:
     """Per drop, how many order lines were loaded, late or rejected, from the audit log alone."""
     entries = warehouse.audit.read().where(

@@ -92,6 +92,13 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def calls_of(monkeypatch, module, name: str) -> list[tuple]:
+    """A list that receives the arguments of every later call of a module's function."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args: calls.append(args) or function(*args))
+    return calls
+
+
 def line(row_id: int, code: int | None, day: date = DAY1, **values: object) -> dict:
     """A valid order line of order 1."""
     return {
