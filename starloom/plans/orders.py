@@ -21,7 +21,7 @@ from starloom.model.tables import ORDER_DETAILS, ORDER_HEADER, WAREHOUSE
 from starloom.operators import history
 from starloom.operators.dimension import Dimension
 from starloom.operators.rules import REASON, primary_key, split_rejects, tag_rejects, tag_superseded
-from starloom.operators.skew import find_hot_keys, salted_join
+from starloom.operators.skew import bounded_tasks, find_hot_keys, salted_join
 from starloom.plans.warehouse import Delivery, Warehouse, as_rejects
 from starloom.sources.audit import QUARANTINED, SUCCESS, Run, new_run_id, utc_now
 from starloom.sources.scratch import materialize
@@ -88,18 +88,21 @@ def screen_orders(
     header_rules = rules_for(ORDER_HEADER, rule_set)
     hot_lines = find_hot_keys(tables.lines, ORDER_KEY, filled=LINE_KEY)
     hot_headers = find_hot_keys(tables.headers, BRANCH_KEY, filled=ORDER_KEY)
-    lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY, probe=hot_lines)
-    headers = materialize(
-        tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY, probe=hot_headers),
-        f"{scratch}/headers",
-    )
-    accepted = valid_headers(split_rejects(headers).accepted, header_rules)
-    located = locate(accepted, tables.warehouses, hot_headers).selectExpr("*", "true AS has_header")
-    joined = salted_join(lines, located, ORDER_KEY, "left", hot_lines)
-    reason = f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))"
-    judged = materialize(
-        joined.withColumn(REASON, F.expr(reason)), f"{scratch}/lines", partition_by=["data_date"]
-    )
+    with bounded_tasks(*tables):
+        lines = tag_superseded(tag_rejects(tables.lines, line_rules), LINE_KEY, probe=hot_lines)
+        headers = materialize(
+            tag_superseded(tag_rejects(tables.headers, header_rules), ORDER_KEY, probe=hot_headers),
+            f"{scratch}/headers",
+        )
+        accepted = valid_headers(split_rejects(headers).accepted, header_rules)
+        located = locate(accepted, tables.warehouses, hot_headers)
+        joined = salted_join(
+            lines, located.selectExpr("*", "true AS has_header"), ORDER_KEY, "left", hot_lines
+        )
+        reason = F.expr(f"coalesce({REASON}, IF(has_header, NULL, '{NO_ACCEPTED_HEADER}'))")
+        judged = materialize(
+            joined.withColumn(REASON, reason), f"{scratch}/lines", partition_by=["data_date"]
+        )
     branches = tag_rejects(tables.warehouses, [primary_key("branch_code")])
     rejected = (
         as_rejects(judged, ORDER_DETAILS)

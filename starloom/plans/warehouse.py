@@ -22,7 +22,9 @@ from starloom.functions.sql import exprs, listed, literal
 from starloom.operators import merge
 from starloom.operators.dimension import ACTIVE, Dimension
 from starloom.operators.drops import drop_of
+from starloom.operators.prefilter import key_filter
 from starloom.operators.rules import LATE, REASON, Screened
+from starloom.operators.skew import bounded_tasks, tasks_needed
 from starloom.session import concurrently
 from starloom.sources.audit import QUARANTINED, AuditLog, Run, utc_now
 from starloom.sources.parquet import no_rows, read_parquet, write_parquet
@@ -139,12 +141,13 @@ class StoredDimension:
             raise ValueError(f"{day} cannot be loaded after {last_day}")
         folder = self.table.new_folder()
         merging = partial(self._write_merge, base, source.accepted, day, folder)
-        if source.rejected is None and source.judged is None:
-            return merging()
         receipt = f"{folder}/receipt"
-        (merged, counts), received = concurrently(
-            self.table.spark, [merging, partial(self._write_receipt, source, receipt)]
-        )
+        with bounded_tasks(self.current(base), source.accepted):
+            if source.rejected is None and source.judged is None:
+                return merging()
+            (merged, counts), received = concurrently(
+                self.table.spark, [merging, partial(self._write_receipt, source, receipt)]
+            )
         parts = {f"{REJECTED}{day}": [receipt]}
         if source.judged is not None:
             checksum = received.pop("checksum")
@@ -156,8 +159,12 @@ class StoredDimension:
     ) -> tuple[Version, dict] | None:
         """Add those of a past day's rows that are new to its quarantine; None if there are none."""
         part, receipt = f"{REJECTED}{day}", f"{self.table.new_folder()}/receipt"
-        unknown = rows.join(self.table.read(part, ID_SCHEMA, base), "row_id", "left_anti")
-        late, found = materialize_measured(unknown.withColumn(REASON, F.lit(LATE)), size="count(*)")
+        known = self.table.read(part, ID_SCHEMA, base)
+        with bounded_tasks(known, rows):
+            if tasks_needed(known) > 1:
+                known, _ = key_filter(rows.selectExpr("bigint(row_id)"), "row_id")(known)
+            unknown = rows.join(known, "row_id", "left_anti").withColumn(REASON, F.lit(LATE))
+            late, found = materialize_measured(unknown, size="count(*)")
         if not found["size"]:
             return None
         counts = self._write_receipt(
